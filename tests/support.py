@@ -1,7 +1,7 @@
 """Building small tables and comparing results."""
 
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.plain_sql import plain_sql
 from tillworks.sources import schemas
 from tillworks.sources.schemas import Table
 
@@ -90,3 +91,12 @@ def assert_same_rows(actual: Iterable[tuple], expected: Iterable[tuple], *, orde
     for got, wanted in zip(actual, expected):
         assert len(got) == len(wanted) and all(map(same, got, wanted)), f"got {got}, expected {wanted}"
     assert len(actual) == len(expected), f"got {len(actual)} rows, expected {len(expected)}"
+
+
+def assert_matches_sql(result: DataFrame, query: Callable, data_dir: str) -> int:
+    """Compare with the query's plain SQL, row order included if that sorts. Returns the number of rows."""
+    statement = plain_sql(query)
+    expected, rows = run_sql(data_dir, statement), rows_of(result)
+    assert result.columns == expected.columns
+    assert_same_rows(rows, expected.fetchall(), ordered="\nORDER BY" in statement)
+    return len(rows)

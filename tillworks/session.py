@@ -11,6 +11,8 @@ def open_session(master: str | None = None, settings: Mapping[str, str] | None =
         SparkSession.builder.appName("tillworks")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
+        # Recording the Python call site of every expression triples the time that it takes to build a plan.
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config(map=dict(settings or {}))
     )
     if master:

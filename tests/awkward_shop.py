@@ -56,6 +56,8 @@ ORDERS = [
     (15, 99, "2025-03-09 02:30", "deleted", "0.00"),
     (16, 6, "2022-03-09 03:00", "pending", "5.00", "Old", "Old", None, None, "DELETED ROW FOR BLOAT"),
     (17, 6, "2025-03-09 02:30", None, "6.00", None, None, None, None, "deleted row for bloat"),
+    (18, 7, "2025-04-01", "completed", "7.00"),
+    (19, 7, "2025-04-01", "cancelled", "7.00", "Dock 2", None, "paypal", None, "changed my mind"),
     (HUGE_ID, HUGE_ID, "2025-06-17 23:59:59", "completed", "99999999.99"),
     *((100 + n, 1, "2025-06-10", "completed", 490 + 2 * n) for n in range(8)),
     *((200 + n, 1, f"2025-0{1 + n % 6}-1{n}", "shipped" if n % 3 else "completed", n * 150 or None) for n in range(10)),
@@ -82,6 +84,7 @@ ORDER_ITEMS = [
     (17, 11, 3, 1, "20.00", None),
     (18, 1, 7, 1, "600.00", "0"),
     (19, 10, 4, 1, "30.00", "0"),
+    (20, 9, 2, 1, "10.00", "0"),
     (HUGE_ID, HUGE_ID, 7, 1, "99999999.99", "0"),
     *((100 + n, 100, (1, 1, 4, 7, 6)[n % 5], 1, "3.33", "12.50") for n in range(15)),
     *((200 + n, 200 + n, 1, n, "1.00", "0") for n in range(10)),

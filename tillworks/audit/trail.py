@@ -49,33 +49,26 @@ def audit_field_changes(audit_log: DataFrame) -> DataFrame:
 
 
 def audit_trail_gaps(audit_log: DataFrame) -> DataFrame:
-    """The writes that do not follow from the same row's previous write, a sign of lost or doubled entries.
-
-    Images are compared by a digest of their canonical form, so that no image is shuffled.
-    """
-    operation = F.col("operation")
-    writes = write_entries(audit_log.filter(F.col("table_name").isNotNull())).filter(F.col("row_id").isNotNull())
-    writes = with_objects(writes, old=F.col("old_data")).select(
-        "audit_id",
-        "table_name",
-        "row_id",
-        "operation",
-        F.unhex(F.sha2(canonical_json(F.col("old")), 256)).alias("found"),
-        F.unhex(F.sha2(canonical_json(F.col("image")), 256)).alias("left"),
-    )
+    """The writes that do not follow from the same row's previous write, a sign of lost or doubled entries."""
+    writes = write_entries(audit_log).dropna(subset=["table_name", "row_id"]).drop("image", "user_name", "logged_at")
     sequenced = ordered_window(
         materialize(writes, "audit-writes"),
         ["table_name", "row_id"],
         ["audit_id"],
-        lags={"previous_audit_id": "audit_id", "previous_operation": "operation", "previously_left": "left"},
+        lags={"previous_audit_id": "audit_id", "previous_operation": "operation", "previous_data": "new_data"},
+    )
+    # Most images repeat the previous one letter for letter. Only the others are parsed and compared as JSON.
+    reworded = ~F.col("old_data").eqNullSafe(F.col("previous_data"))
+    compared = with_objects(
+        sequenced, found=F.when(reworded, F.col("old_data")), expected=F.when(reworded, F.col("previous_data"))
     )
     was_live = F.col("previous_operation") != "DELETE"
     problem = (
-        F.when(operation == "INSERT", F.when(was_live, "insert_on_live"))
+        F.when(F.col("operation") == "INSERT", F.when(was_live, "insert_on_live"))
         .when(~was_live, "write_after_delete")
-        .when(was_live & ~F.col("found").eqNullSafe(F.col("previously_left")), "image_mismatch")
+        .when(was_live & ~canonical_json(F.col("found")).eqNullSafe(canonical_json(F.col("expected"))), "image_mismatch")
     )
-    gaps = sequenced.select("audit_id", "table_name", "row_id", "previous_audit_id", problem.alias("problem"))
+    gaps = compared.select("audit_id", "table_name", "row_id", "previous_audit_id", problem.alias("problem"))
     return gaps.dropna(subset="problem")
 
 

@@ -1,4 +1,4 @@
-"""The named queries: every public function of a package's ``queries`` module.
+"""The named queries.
 
 Each takes a session and a data folder, has defaults for everything else, and returns a DataFrame.
 """
@@ -9,12 +9,27 @@ from importlib import import_module
 
 from pyspark.sql import DataFrame
 
-PACKAGES = ("plans", "reports", "changes", "quality", "audit", "health", "streaming", "models", "synthetic")
+# Every public function that these modules define is a named query.
+MODULES = (
+    "plans.queries",
+    "reports.queries",
+    "changes.queries",
+    "quality.queries",
+    "audit.queries",
+    "health.queries",
+    "streaming.queries",
+    "models.queries",
+    "synthetic.queries",
+    "backoffice.orders",
+    "backoffice.customers",
+    "backoffice.products",
+    "backoffice.upkeep",
+)
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """All named queries, package by package."""
-    modules = [import_module(f"tillworks.{package}.queries") for package in PACKAGES]
+    """All named queries, module by module."""
+    modules = [import_module(f"tillworks.{name}") for name in MODULES]
     return {
         name: member
         for module in modules

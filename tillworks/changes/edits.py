@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.operators.mutations import delete_where, update_where
 from tillworks.reports.orders import line_totals
 from tillworks.sources.schemas import MONEY
+from tillworks.sources.tables import materialize
 
 # The marks by which copied rows are recognized. In the LIKE pattern, "_" is any one character.
 COPY_STATUS = "deleted"
@@ -20,15 +21,21 @@ SHIPPING_FILLER = "Shipping address padding. " * 3
 BILLING_FILLER = "Billing address padding. " * 3
 
 
-def recompute_totals(orders: DataFrame, order_items: DataFrame, condition: Column | bool = True) -> DataFrame:
-    """Set the total of the matching orders to the value of their lines, 0 without any.
+def derived_totals(order_items: DataFrame) -> DataFrame:
+    """Each order's ``line_total``, computed once for ``with_derived_totals`` and ``overflowing_orders``."""
+    return materialize(line_totals(order_items).select("order_id", "line_total"), "totals")
 
-    A total too large for the column is left as it was, and the extra column ``overflowed`` says so.
-    """
-    totals = line_totals(order_items).select("order_id", "line_total")
+
+def with_derived_totals(orders: DataFrame, totals: DataFrame, condition: Column | bool = True) -> DataFrame:
+    """Give the matching orders the total of their lines, 0 without any, unless it is too large for the column."""
     new_total = F.zeroifnull("line_total").try_cast(MONEY)
-    flagged = orders.join(totals, "order_id", "left").withColumn("overflowed", new_total.isNull() & condition)
-    return update_where(flagged, new_total.isNotNull() & condition, {"total_amount": new_total}).drop("line_total")
+    joined = orders.join(totals, "order_id", "left")
+    return update_where(joined, new_total.isNotNull() & condition, {"total_amount": new_total}).drop("line_total")
+
+
+def overflowing_orders(orders: DataFrame, totals: DataFrame) -> DataFrame:
+    """The orders whose ``line_total`` is too large for the column, and which therefore keep their old total."""
+    return totals.filter(F.col("line_total").try_cast(MONEY).isNull()).join(orders.select("order_id"), "order_id")
 
 
 def order_copies(orders: DataFrame) -> DataFrame:

@@ -19,11 +19,12 @@ from tillworks.sources.schemas import (
     INSERT_FEED,
     ORDER_ITEMS,
     ORDERS,
+    PENDING,
     PRODUCTS,
     SNAPSHOT_DATE,
     Table,
 )
-from tillworks.sources.tables import materialize, read_table, read_tables, store_by_month, store_table
+from tillworks.sources.tables import read_table, read_tables, store_by_month, store_table
 
 log = logging.getLogger(__name__)
 
@@ -54,9 +55,11 @@ def load_order_items(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def recompute_order_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Set every order's total from its lines, and show the totals and which of them overflowed."""
-    recomputed = materialize(edits.recompute_totals(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS)), "totals")
-    store_table(recomputed, output_folder(spark, data_dir, output_dir), ORDERS)
-    return recomputed.select("order_id", "total_amount", "overflowed")
+    orders, order_items = read_tables(spark, data_dir, ORDERS, ORDER_ITEMS)
+    totals = edits.derived_totals(order_items)
+    stored = store_table(edits.with_derived_totals(orders, totals), output_folder(spark, data_dir, output_dir), ORDERS)
+    flagged = stored.join(edits.overflowing_orders(orders, totals), "order_id", "left")
+    return flagged.select("order_id", "total_amount", F.col("line_total").isNotNull().alias("overflowed"))
 
 
 def clone_orders(
@@ -137,7 +140,7 @@ def write_orders_by_month(spark: SparkSession, data_dir: str, output_dir: str |
     All orders replace a table of the pending ones, and a later write in keep mode must change nothing.
     """
     orders = read_table(spark, data_dir, ORDERS)
-    pending = orders.filter(F.col("status") == "pending")
+    pending = orders.filter(F.col("status") == PENDING)
     folder = output_folder(spark, data_dir, output_dir)
     store_by_month(pending, folder, ORDERS, "order_date")
     store_by_month(orders, folder, ORDERS, "order_date")

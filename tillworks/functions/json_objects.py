@@ -60,10 +60,13 @@ def canonical_json(value: Column) -> Column:
         lossless = number.cast("double") == token.try_cast("double")
         return F.when(lossless, F.to_json(number.cast("variant"))).otherwise(token)
 
-    text = F.to_json(value)
-    tokens = F.regexp_extract_all(text, F.lit(JSON_TOKEN), 0)
-    rewritten = F.array_join(F.transform(tokens, in_plain_digits), "")
-    return F.when(text.rlike(FLOATING_NUMBER), rewritten).otherwise(text)
+    def rewritten(text: Column) -> Column:
+        tokens = F.regexp_extract_all(text, F.lit(JSON_TOKEN), 0)
+        plain = F.array_join(F.transform(tokens, in_plain_digits), "")
+        return F.when(text.rlike(FLOATING_NUMBER), plain).otherwise(text)
+
+    # Passing the text through a one-element array prints the variant once instead of in each branch.
+    return F.transform(F.array(F.to_json(value)), rewritten)[0]
 
 
 def _member(json_object: str, key: str, data_type: str) -> Column:

@@ -12,9 +12,14 @@ SIZE_UNITS = ("bytes", "kB", "MB", "GB", "TB", "PB")
 NEXT_UNIT_AT = 10240
 
 
+def net_unit_price() -> Column:
+    """An order line's exact unit price after its percentage discount; null if the discount is null."""
+    return F.col("unit_price") * (1 - F.col("discount") * F.lit(HUNDREDTH))
+
+
 def line_value() -> Column:
-    """An order line's exact value after its percentage discount; null if the discount is null."""
-    return F.col("quantity") * F.col("unit_price") * (1 - F.col("discount") * F.lit(HUNDREDTH))
+    """An order line's exact value after its discount; null if the discount is null."""
+    return F.col("quantity") * net_unit_price()
 
 
 def total_in_cents(value: Column | str) -> Column:

@@ -64,8 +64,11 @@ def suggest(purchases: DataFrame, model_path: str, count: int = 10) -> DataFrame
 
     first_places = owned.withColumn("place", 1 + F.pmod(F.xxhash64("customer_id", "place"), count))
     candidates = join_spread(free, shelves, ["shelf", "place"], spread_by="customer_id", like=first_places)
+    score = F.col("purchases") * F.col("per_purchase") + F.col("base")
     scored = (
-        candidates.select("customer_id", "product_id", (F.col("purchases") * F.col("per_purchase") + F.col("base")).alias("score"))
+        candidates.select("customer_id", "product_id", score.alias("score"))
+        # A customer has at most ``count`` candidates per shelf, so one shuffle can serve both steps below.
+        .repartition("customer_id")
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"))
     )

@@ -3,7 +3,7 @@
 Every pass is written to shared scratch space, so a lost executor costs one pass at most.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tillworks.operators.frames import union_all
@@ -31,12 +31,12 @@ def follow_chains(links: DataFrame) -> DataFrame:
             (F.col("depth") + F.zeroifnull("onward.depth")).alias("depth"),
             F.coalesce("onward.ended", F.lit(True)).alias("ended"),
         )
-        jumped = materialize(jumped, "chains")
+        progress = Observation()
+        jumped = materialize(jumped.observe(progress, (F.min("ended") < F.max("ended")).alias("mixed")), "chains")
         finished.append(jumped.filter("ended"))
         pending = jumped.filter(~F.col("ended"))
         # The pending node closest to a root ends in every pass. If none did, only cycles remain.
-        ended, followed = jumped.agg(F.count_if("ended"), F.count("*")).first()
-        if ended in (0, followed):
+        if not progress.get["mixed"]:
             return union_all(finished).drop("ended").unionByName(pending.select("node"), allowMissingColumns=True)
 
 

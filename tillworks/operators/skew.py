@@ -8,6 +8,7 @@ probe only decides which task handles a row. Every row is processed, and no resu
 import json
 from collections import Counter
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,13 @@ PROBE_ROWS_PER_SLICE = 40
 EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
 
+class Cut(NamedTuple):
+    """A point at which two slices meet: the hash of the key that it falls in, and its ``position`` as JSON."""
+
+    key_hash: int
+    position: str
+
+
 def key_hash(keys: Sequence[str]) -> Column:
     """One number per key. Keys that collide are merely split alike."""
     return F.xxhash64(*keys) if keys else F.lit(0).cast("bigint")
@@ -31,8 +39,8 @@ def position(keys: Sequence[str], order_by: Sequence[Column] = ()) -> Column:
     return F.struct(key_hash(keys).alias("key"), *ordering)
 
 
-def hot_cuts(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column] = ()) -> list[tuple[int, str]]:
-    """Where to cut the keys that span more than a slice, as ascending (key hash, position as JSON)."""
+def hot_cuts(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column] = ()) -> list[Cut]:
+    """Where to cut the keys that span more than a slice, in ascending order. A small table needs no cuts."""
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
@@ -46,9 +54,9 @@ def hot_cuts(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column] =
     ascending = F.sort_array(F.collect_list(position(keys, order_by)))
     evenly_spaced = F.filter(ascending, lambda _, index: index % step == step // 2)
     points = probe.agg(F.transform(evenly_spaced, lambda point: F.to_json(point, EXACT_JSON))).first()[0]
-    cuts = [(json.loads(point)["key"], point) for point in points]
-    cuts_per_key = Counter(key for key, _ in cuts)
-    return [(key, point) for key, point in cuts if cuts_per_key[key] > 1]
+    cuts = [Cut(json.loads(point)["key"], point) for point in points]
+    cuts_per_key = Counter(cut.key_hash for cut in cuts)
+    return [cut for cut in cuts if cuts_per_key[cut.key_hash] > 1]
 
 
 def join_spread(
@@ -73,7 +81,7 @@ def join_spread(
         raise ValueError(f"A {how} join would repeat the unmatched lookup rows of a hot key.")
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise ValueError(f"The keys {keys} must have the same types on both sides.")
-    cuts_per_key = Counter(key for key, _ in hot_cuts(rows if like is None else like, keys))
+    cuts_per_key = Counter(cut.key_hash for cut in hot_cuts(rows if like is None else like, keys))
     if not cuts_per_key:
         return rows.join(lookup, list(keys), how)
 

@@ -5,12 +5,13 @@ windowed in parallel, and each slice is then corrected by a one-row summary of t
 """
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
-from tillworks.operators.skew import EXACT_JSON, hot_cuts, key_hash, position
+from tillworks.operators.skew import EXACT_JSON, Cut, hot_cuts, join_spread, key_hash, position
 
 
 def ordered_window(
@@ -36,16 +37,15 @@ def ordered_window(
         like: a cheap frame with similar keys and order, to choose the slices from if ``rows`` is costly.
     """
     order = [F.col(column) if isinstance(column, str) else column for column in order_by]
-    sums, lags = sums or {}, lags or {}
+    window = _SlicedWindow(keys, order, sums or {}, lags or {})
     cuts = hot_cuts(rows if like is None else like, keys, order)
     if cuts:
-        sliced = _with_slices(rows, keys, order, cuts, spread_ties_by)
-        within = _window_columns(sliced, [*keys, "_slice", "_salt"], order, sums, lags)
-        windowed = _corrected(within, _carried_over(sliced, keys, order, sums, lags), sums, lags)
+        sliced = window.with_slices(rows, cuts, spread_ties_by)
+        windowed = window.corrected(window.within(sliced, "_slice", "_salt"), window.carried_over(sliced))
     else:
-        windowed = _window_columns(rows, keys, order, sums, lags)
+        windowed = window.within(rows)
     counts = [F.col(column).alias(name) for column, name in (("_rank", rank), ("_size", size)) if name]
-    return windowed.select(*rows.columns, *counts, *sums, *lags)
+    return windowed.select(*rows.columns, *counts, *window.sums, *window.lags)
 
 
 def with_serial_ids(rows: DataFrame, name: str, order_by: str, first_id: int) -> DataFrame:
@@ -54,7 +54,9 @@ def with_serial_ids(rows: DataFrame, name: str, order_by: str, first_id: int) ->
     return numbered.withColumn(name, F.col("_number") + (first_id - 1)).drop("_number")
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, row_id: str, like: DataFrame | None = None):
+def exact_medians(
+    rows: DataFrame, keys: Sequence[str], value: str, row_id: str, like: DataFrame | None = None
+) -> DataFrame:
     """Each group's ``value_count`` and ``median``, for values that are not null.
 
     Spark's own ``median`` holds all of a group's values in one task's memory.
@@ -64,6 +66,14 @@ def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, row_id: str,
     return middle.groupBy(*keys, "value_count").agg(F.avg(value).alias("median"))
 
 
+def above_group_mean(rows: DataFrame, key: str, value: str, row_id: str) -> DataFrame:
+    """The rows whose ``value`` exceeds the mean of their group, compared without dividing or rounding."""
+    valued = rows.filter(F.col(value).isNotNull())
+    totals = valued.groupBy(key).agg(F.sum(value).alias("_total"), F.count("*").alias("_count"))
+    compared = join_spread(valued, totals, [key], spread_by=row_id)
+    return compared.filter(F.col(value) * F.col("_count") > F.col("_total")).select(*rows.columns)
+
+
 def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column | str], count: int) -> DataFrame:
     """The first ``count`` rows of each group, with their ``position`` from 1.
 
@@ -73,79 +83,96 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Colum
     return numbered.filter(F.col("position") <= count)
 
 
-def _window_columns(rows, keys, order, sums, lags) -> DataFrame:
-    ordered = Window.partitionBy(*keys).orderBy(*order)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return rows.select(
-        "*",
-        F.rank().over(ordered).cast("bigint").alias("_rank"),
-        F.count("*").over(whole).alias("_size"),
-        *(F.sum(column).over(ordered).alias(name) for name, column in sums.items()),
-        *(F.lag(column).over(ordered).alias(name) for name, column in lags.items()),
-    )
+@dataclass(frozen=True)
+class _SlicedWindow:
+    keys: Sequence[str]
+    order: Sequence[Column]
+    sums: Mapping[str, str]
+    lags: Mapping[str, str]
 
+    def with_slices(self, rows: DataFrame, cuts: Sequence[Cut], spread_ties_by: str | None) -> DataFrame:
+        """Number the slices of the hot groups in order; ``_slice`` is null in all other groups.
 
-def _with_slices(rows, keys, order, cuts, spread_ties_by) -> DataFrame:
-    """Number the slices of the hot groups in order; ``_slice`` is null in all other groups.
+        Rows that equal a cut form an odd-numbered slice of their own. They all tie, so it does not matter
+        which of them share a task, and ``_salt`` deals them out.
+        """
+        is_hot = key_hash(self.keys).isin(sorted({cut.key_hash for cut in cuts}))
+        place, passed = F.col("_place"), F.col("_passed")
+        rows = rows.withColumns(
+            {"_hot": is_hot, "_place": position(self.keys, self.order), "_passed": F.when(is_hot, 0)}
+        )
+        as_json = f"[{','.join(cut.position for cut in cuts)}]"
+        points = F.from_json(F.lit(as_json), ArrayType(rows.schema["_place"].dataType), EXACT_JSON)
+
+        # A binary search for the number of cuts at or before the row, unrolled so that it is compiled.
+        for step in (2**power for power in reversed(range(len(cuts).bit_length()))):
+            advance = F.when(F.get(points, passed + (step - 1)) <= place, step).otherwise(0)
+            rows = rows.withColumn("_passed", passed + advance)
+
+        rows = rows.withColumn("_slice", 2 * passed - F.get(points, passed - 1).eqNullSafe(place).cast("int"))
+        salt = F.pmod(F.hash(spread_ties_by), len(cuts)) if spread_ties_by else F.lit(0)
+        return rows.withColumn("_salt", F.when(_all_tied(), salt).otherwise(0))
+
+    def within(self, rows: DataFrame, *subdivisions: str) -> DataFrame:
+        """The window columns as they come out inside each group, or inside each part of one."""
+        ordered = Window.partitionBy(*self.keys, *subdivisions).orderBy(*self.order)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        return rows.select(
+            "*",
+            F.rank().over(ordered).cast("bigint").alias("_rank"),
+            F.count("*").over(whole).alias("_size"),
+            *(F.sum(column).over(ordered).alias(name) for name, column in self.sums.items()),
+            *(F.lag(column).over(ordered).alias(name) for name, column in self.lags.items()),
+        )
 
-    Rows that equal a cut form an odd-numbered slice of their own. They all tie, so it does not matter
-    which of them share a task, and ``_salt`` deals them out.
-    """
-    place = position(keys, order)
-    array_type = ArrayType(rows.select(place).schema[0].dataType)
-    points = F.from_json(F.lit(f"[{','.join(point for _, point in cuts)}]"), array_type, EXACT_JSON)
-    halving_steps = F.lit([2**power for power in reversed(range(len(cuts).bit_length()))])
-
-    def advance(passed: Column, step: Column) -> Column:
-        return F.when(F.get(points, passed + step - 1) <= F.col("_place"), passed + step).otherwise(passed)
-
-    def slice_number(passed: Column) -> Column:
-        return 2 * passed - F.get(points, passed - 1).eqNullSafe(F.col("_place")).cast("int")
-
-    is_hot = key_hash(keys).isin(list({key for key, _ in cuts}))
-    binary_search = F.aggregate(halving_steps, F.lit(0), advance, slice_number)
-    salt = F.pmod(F.hash(spread_ties_by), len(cuts)) if spread_ties_by else F.lit(0)
-    return (
-        rows.withColumns({"_place": place, "_hot": is_hot, "_group": F.struct(*keys or [F.lit(0)])})
-        .withColumn("_slice", F.when(F.col("_hot"), binary_search))
-        .withColumn("_salt", F.when(F.col("_slice") % 2 == 1, salt).otherwise(0))
-    )
-
-
-def _carried_over(sliced, keys, order, sums, lags) -> DataFrame:
-    """What each slice of a hot group inherits from the slices before it."""
-    totals = (
-        sliced.filter("_hot")
-        .groupBy("_group", "_slice")
-        .agg(
-            F.count("*").alias("_rows"),
-            *(F.sum(column).alias(name) for name, column in sums.items()),
-            *(F.max_by(column, F.struct(*order)).alias(name) for name, column in lags.items()),
+    def carried_over(self, sliced: DataFrame) -> DataFrame:
+        """What each slice of a hot group inherits. In a slice of ties, the sums include the slice itself."""
+        totals = (
+            sliced.filter("_hot")
+            .groupBy(self._group(), "_slice")
+            .agg(
+                F.count("*").alias("_rows"),
+                *(F.sum(column).alias(name) for name, column in self.sums.items()),
+                *(F.max_by(column, self._sort_key()).alias(name) for name, column in self.lags.items()),
+            )
+        )
+        group = Window.partitionBy("_group")
+        through = group.orderBy("_slice")
+        before = through.rowsBetween(Window.unboundedPreceding, -1)
+        carried = F.struct(
+            F.sum("_rows").over(before).alias("_rank"),
+            F.sum("_rows").over(group).alias("_size"),
+            *(
+                F.when(_all_tied(), F.sum(name).over(through)).otherwise(F.sum(name).over(before)).alias(name)
+                for name in self.sums
+            ),
+            *(F.lag(name).over(through).alias(name) for name in self.lags),
         )
-    )
-    group = Window.partitionBy("_group")
-    through = group.orderBy("_slice")
-    before = through.rowsBetween(Window.unboundedPreceding, -1)
-    all_tied = F.col("_slice") % 2 == 1
-    carried = F.struct(
-        F.sum("_rows").over(before).alias("_rank"),
-        F.sum("_rows").over(group).alias("_size"),
-        *(F.when(all_tied, F.sum(n).over(through)).otherwise(F.sum(n).over(before)).alias(n) for n in sums),
-        *(F.lag(name).over(through).alias(name) for name in lags),
-    )
-    return totals.select("_group", "_slice", carried.alias("_carried"))
-
-
-def _corrected(within, carried_over, sums, lags) -> DataFrame:
-    carried = F.col("_carried")
-    corrections = {
-        "_rank": F.col("_rank") + F.zeroifnull(carried["_rank"]),
-        "_size": F.coalesce(carried["_size"], F.col("_size")),
-    }
-    for name in sums:
-        own = F.when(F.zeroifnull("_slice") % 2 == 0, F.col(name))
-        corrections[name] = F.coalesce(own + carried[name], own, carried[name]).cast(within.schema[name].dataType)
-    for name in lags:
-        corrections[name] = F.when(F.col("_rank") == 1, carried[name]).otherwise(F.col(name))
-    # At most three short rows per cut, and the number of shuffle partitions bounds the cuts.
-    return within.join(F.broadcast(carried_over), ["_group", "_slice"], "left").withColumns(corrections)
+        return totals.select("_group", "_slice", carried.alias("_carried"))
+
+    def corrected(self, within: DataFrame, carried_over: DataFrame) -> DataFrame:
+        """Turn the columns computed inside each slice into those of the whole group."""
+        carried = F.col("_carried")
+        corrections = {
+            "_rank": F.col("_rank") + F.zeroifnull(carried["_rank"]),
+            "_size": F.coalesce(carried["_size"], F.col("_size")),
+        }
+        for name in self.sums:
+            own = F.when(_all_tied(), None).otherwise(F.col(name))
+            corrections[name] = F.coalesce(own + carried[name], own, carried[name]).cast(within.schema[name].dataType)
+        for name in self.lags:
+            corrections[name] = F.when(F.col("_rank") == 1, carried[name]).otherwise(F.col(name))
+        # At most three rows per cut are broadcast, and the number of shuffle partitions bounds the cuts.
+        joined = within.select("*", self._group()).join(F.broadcast(carried_over), ["_group", "_slice"], "left")
+        return joined.withColumns(corrections)
+
+    def _group(self) -> Column:
+        """The keys as one value, which unlike the keys themselves is never null in a join."""
+        return F.struct(*self.keys or ["_hot"]).alias("_group")
+
+    def _sort_key(self) -> Column:
+        return F.struct(*self.order) if len(self.order) > 1 else self.order[0]
+
+
+def _all_tied() -> Column:
+    return F.col("_slice") % 2 == 1

@@ -95,9 +95,12 @@ def build_database(spark: SparkSession, input_dir: str, output_dir: str) -> Data
     inputs = {table: read_table(spark, input_dir, table) for table in SHOP_TABLES}
     for_each(spark, SHOP_TABLES, lambda table: require_valid(inputs[table], table, lengths=False, unique_columns=False))
 
-    orders = materialize(edits.recompute_totals(edits.without_order_copies(inputs[ORDERS]), inputs[ORDER_ITEMS]), "totals")
-    store(orders.filter("overflowed").select("order_id", "total_amount"), f"{output_dir}/overflowed_orders")
-    cleaned = inputs | {ORDERS: orders, CUSTOMERS: edits.without_customer_copies(inputs[CUSTOMERS])}
+    orders, totals = edits.without_order_copies(inputs[ORDERS]), edits.derived_totals(inputs[ORDER_ITEMS])
+    store(edits.overflowing_orders(orders, totals), f"{output_dir}/overflowed_orders")
+    cleaned = inputs | {
+        ORDERS: edits.with_derived_totals(orders, totals),
+        CUSTOMERS: edits.without_customer_copies(inputs[CUSTOMERS]),
+    }
     return union_all(
         rows.agg(
             F.lit(table.name).alias("table_name"),
@@ -112,8 +115,8 @@ def build_database(spark: SparkSession, input_dir: str, output_dir: str) -> Data
 def _churn_orders(orders: _Tracked, lines: DataFrame, now: Column) -> _Tracked:
     first_half = F.col("order_id") <= orders.inserted // 2
     first_quarter = F.col("order_id") <= orders.inserted // 4
-    totalled = materialize(edits.recompute_totals(orders.rows, lines.filter(first_half), first_half), "totals")
-    orders = orders.after_update(first_half, totalled)
+    totalled = edits.with_derived_totals(orders.rows, edits.derived_totals(lines.filter(first_half)), first_half)
+    orders = orders.after_update(first_half, materialize(totalled, "orders"))
     orders = orders.with_copies(edits.order_copies(orders.rows.filter(first_half)), now)
     orders = replace(orders, rows=edits.without_order_copies(orders.rows))
     return orders.after_update(first_quarter, edits.fill_addresses(orders.rows, first_quarter))
@@ -123,7 +126,7 @@ def _churn_customers(customers: _Tracked, now: Column) -> _Tracked:
     first_half = F.col("customer_id") <= customers.inserted // 2
     first_fifth = F.col("customer_id") <= customers.inserted // 5
     customers = customers.with_copies(edits.customer_copies(customers.rows.filter(first_half)), now)
-    customers = replace(customers, rows=materialize(edits.without_customer_copies(customers.rows), "customers"))
+    customers = replace(customers, rows=edits.without_customer_copies(customers.rows))
     return customers.after_update(first_fifth, edits.extend_addresses(customers.rows, first_fifth))
 
 

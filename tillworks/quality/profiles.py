@@ -3,7 +3,7 @@
 from collections import defaultdict
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import HUNDREDTH
@@ -15,42 +15,49 @@ from tillworks.sources.schemas import MONEY, TIMESTAMP
 
 NAME = ("table_name", "column_name")
 
+# Aggregates over one column. As SQL they reach the JVM in one call per table, not in dozens per column.
+EXTREMES = """
+    count(*) AS row_count, count(*) - count({column}) AS null_count,
+    string(min({column})) AS min_value, string(max({column})) AS max_value, typeof(min({column})) AS data_type
+"""
+SKETCH = f"""
+    count(*) AS row_count, count({{column}}) AS value_count,
+    hll_sketch_agg(if({{column}} IS NULL, NULL, xxhash64({{column}})), {DISTINCT_SKETCH_BITS}) AS sketch
+"""
+
 
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's rows, nulls, exact number of distinct values, and least and greatest value as text."""
-    distinct = union_all(
-        counts.groupBy("column").agg(F.count("*").alias("distinct_count")) for counts in _value_counts(tables).values()
-    )
-    extremes = union_all(_per_column(name, rows, _exact_figures(rows)) for name, rows in tables.items())
+
+    def to_the_second(name: str) -> Column:
+        is_time = F.col("data_type") == TIMESTAMP
+        return F.when(is_time, F.substring_index(name, ".", 1)).otherwise(F.col(name)).alias(name)
+
+    distinct = union_all(counts.groupBy("column").count() for counts in _value_counts(tables).values())
+    extremes = union_all(_per_column(table, rows, rows.groupBy(), EXTREMES) for table, rows in tables.items())
     return extremes.join(_with_names(distinct, tables), list(NAME), "left").select(
-        *NAME, "row_count", "null_count", F.zeroifnull("distinct_count").alias("distinct_count"), "min_value", "max_value"
+        *NAME,
+        "row_count",
+        "null_count",
+        F.zeroifnull("count").alias("distinct_count"),
+        to_the_second("min_value"),
+        to_the_second("max_value"),
     )
 
 
 def approx_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's rows, nulls and estimated distinct values, from one scan that shuffles only sketches."""
-
-    def sketched(rows: DataFrame, name: str) -> Column:
-        hashed = F.when(rows[name].isNotNull(), F.xxhash64(name))
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("rows"),
-            F.count(name).alias("values"),
-            F.hll_sketch_agg(hashed, DISTINCT_SKETCH_BITS).alias("sketch"),
-        ).alias(name)
-
-    def merged(name: str) -> list[Column]:
-        rows, values = F.zeroifnull(F.sum(f"{name}.rows")), F.zeroifnull(F.sum(f"{name}.values"))
-        estimate = F.least(F.hll_sketch_estimate(F.hll_union_agg(f"{name}.sketch")), values)
-        return [rows.alias("row_count"), (rows - values).alias("null_count"), estimate.alias("distinct_estimate")]
-
-    return union_all(
-        _per_column(
-            table,
-            by_task_group(rows).agg(*(sketched(rows, name) for name in rows.columns)),
-            {name: merged(name) for name in rows.columns},
-        )
+    # The aggregate over no rows gives the columns of an empty table, which has no task groups, a row too.
+    sketches = union_all(
+        _per_column(table, rows, groups, SKETCH)
         for table, rows in tables.items()
+        for groups in (by_task_group(rows), rows.limit(0).groupBy())
+    )
+    estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
+    return sketches.groupBy(*NAME).agg(
+        F.sum("row_count").alias("row_count"),
+        F.sum(F.col("row_count") - F.col("value_count")).alias("null_count"),
+        F.least(estimate, F.sum("value_count")).alias("distinct_estimate"),
     )
 
 
@@ -126,23 +133,12 @@ def _with_names(figures: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
     )
 
 
-def _exact_figures(rows: DataFrame) -> dict[str, list[Column]]:
-    def as_text(value: Column, data_type: str) -> Column:
-        text = value.cast("string")
-        return F.substring_index(text, ".", 1) if data_type == TIMESTAMP else text
-
-    return {
-        name: [
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            as_text(F.min(name), data_type).alias("min_value"),
-            as_text(F.max(name), data_type).alias("max_value"),
-        ]
-        for name, data_type in rows.dtypes
-    }
-
-
-def _per_column(table: str, rows: DataFrame, figures: Mapping[str, list[Column]]) -> DataFrame:
-    """Compute the aggregates of all columns in one pass and give each column a row, even for an empty table."""
-    entries = (F.struct(F.lit(name).alias("column_name"), *aggregates) for name, aggregates in figures.items())
-    return rows.agg(F.array(*entries).alias("entries")).select(F.lit(table).alias("table_name"), F.inline("entries"))
+def _per_column(table: str, rows: DataFrame, groups: GroupedData, aggregates: str) -> DataFrame:
+    """Compute ``aggregates`` for all columns in one pass, and give each column of each group its own row."""
+    quoted = ("`" + name.replace("`", "``") + "`" for name in rows.columns)
+    entries = ", ".join(f"struct({aggregates.format(column=column)})" for column in quoted)
+    return (
+        groups.agg(F.expr(f"array({entries})").alias("entries"))
+        .select(F.posexplode("entries").alias("number", "entry"))
+        .select(F.lit(table).alias("table_name"), F.lit(rows.columns)[F.col("number")].alias("column_name"), "entry.*")
+    )

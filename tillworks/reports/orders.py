@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import day_of
 from tillworks.functions.numbers import line_value, total_in_cents
 from tillworks.operators.skew import join_spread
-from tillworks.operators.windows import ordered_window
-from tillworks.reports.customers import customer_totals
+from tillworks.operators.windows import above_group_mean, ordered_window
 from tillworks.sources.schemas import COMPLETED
 
 
@@ -21,12 +20,8 @@ def line_totals(order_items: DataFrame) -> DataFrame:
 
 
 def above_average_orders(orders: DataFrame) -> DataFrame:
-    """The orders worth more than their customer's mean order, compared without dividing or rounding."""
-    priced = orders.filter(F.col("total_amount").isNotNull())
-    totals = customer_totals(priced).select("customer_id", "amount_count", "total_spent")
-    compared = join_spread(priced, totals, ["customer_id"], spread_by="order_id")
-    above = F.col("total_amount") * F.col("amount_count") > F.col("total_spent")
-    return compared.filter(above).select(*orders.columns)
+    """The orders worth more than the mean of their customer's orders, themselves included."""
+    return above_group_mean(orders, "customer_id", "total_amount", row_id="order_id")
 
 
 def order_analysis(orders: DataFrame, order_items: DataFrame, customers: DataFrame) -> DataFrame:

@@ -30,12 +30,13 @@ class BatchedTable:
         """The numbers of the batches that are completely written."""
         return self._committed("batch")
 
-    def upsert(self, batch: int, rows: DataFrame) -> None:
-        """Insert or replace ``rows``, one per key. Batches are numbered from 0 and written in ascending order."""
+    def upsert(self, batch: int, rows: DataFrame) -> DataFrame:
+        """Insert or replace ``rows``, one per key, and return them as stored. Batch numbers ascend from 0."""
         typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
         self._write("batch", batch, typed)
         if len(self._parts(before=batch + 1)) > self.compact_after:
             self._write("snapshot", batch, self.read(before=batch + 1))
+        return self.spark.read.schema(self.schema).parquet(self._path("batch", batch))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
         """The table as it is, or as it was before a batch; all of it, or the rows with the keys of ``matching``."""

@@ -39,6 +39,12 @@ def folder_names(spark: SparkSession, parent: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
+def count_data_files(spark: SparkSession, folder: str) -> int:
+    """The number of Parquet files directly inside ``folder``; 0 if it is itself a file."""
+    file_system, pattern = _locate(spark, f"{folder}/*.parquet")
+    return len(file_system.globStatus(pattern) or [])
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()

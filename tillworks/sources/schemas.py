@@ -9,8 +9,10 @@ from pyspark.sql import functions as F
 # The day that the named queries treat as today unless told otherwise, so that they are repeatable.
 SNAPSHOT_DATE = date(2025, 6, 18)
 
-# The status of an order that counts as a sale.
+# Order statuses. Only a completed order counts as a sale.
+PENDING = "pending"
 COMPLETED = "completed"
+CANCELLED = "cancelled"
 
 MONEY = "decimal(10,2)"
 TIMESTAMP = "timestamp_ntz"
@@ -100,7 +102,7 @@ ORDERS = Table(
         Field("order_id", "bigint", required=True, unique=True),
         Field("customer_id", "bigint", required=True),
         Field("order_date", TIMESTAMP, default=NOW),
-        Field("status", max_length=50, default="pending"),
+        Field("status", max_length=50, default=PENDING),
         Field("total_amount", MONEY),
         Field("shipping_address"),
         Field("billing_address"),

@@ -7,11 +7,18 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tillworks.sources.folders import count_data_files
 from tillworks.sources.schemas import Table
 from tillworks.sources.tables import read_table, store
 
-STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State without a watermark only grows, so it is kept off the heap and only its changes are uploaded.
+STATE_STORE_DEFAULTS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 @dataclass(frozen=True)
@@ -29,18 +36,17 @@ class StreamJob:
     def start(self, **trigger) -> StreamingQuery:
         """Start with the given ``DataStreamWriter.trigger`` arguments, or with batches back to back.
 
-        State without a watermark only grows, so it goes to RocksDB, off the heap, unless the session has
-        chosen a state store itself.
+        Settings that the session has made itself take precedence over ``STATE_STORE_DEFAULTS``.
         """
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        writer = writer.trigger(**trigger) if trigger else writer
-        if self.spark.conf.get(STATE_STORE_SETTING, None):
-            return writer.start()
-        self.spark.conf.set(STATE_STORE_SETTING, ROCKSDB_STATE_STORE)
+        unset = [name for name in STATE_STORE_DEFAULTS if self.spark.conf.get(name, None) is None]
         try:
-            return writer.start()
+            for name in unset:
+                self.spark.conf.set(name, STATE_STORE_DEFAULTS[name])
+            return (writer.trigger(**trigger) if trigger else writer).start()
         finally:
-            self.spark.conf.unset(STATE_STORE_SETTING)
+            for name in unset:
+                self.spark.conf.unset(name)
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
@@ -49,21 +55,14 @@ class StreamJob:
 
 
 def job_per_batch(
-    changes: DataFrame, folder: str, apply: Callable[[int, DataFrame], None], result: Callable[[], DataFrame]
+    changes: DataFrame, folder: str, apply: Callable[[int, DataFrame], object], result: Callable[[], DataFrame]
 ) -> StreamJob:
-    """A job that hands each batch's number and new or changed rows to ``apply``, which may read them often.
+    """A job that hands each batch's number and its new or changed rows to ``apply``.
 
     After a failure the last batch comes again under the same number.
     """
-
-    def handle(rows: DataFrame, batch: int) -> None:
-        rows.persist()
-        try:
-            apply(batch, rows)
-        finally:
-            rows.unpersist()
-
-    return StreamJob(changes.sparkSession, folder, changes.writeStream.outputMode("update").foreachBatch(handle), result)
+    writer = changes.writeStream.outputMode("update").foreachBatch(lambda rows, batch: apply(batch, rows))
+    return StreamJob(changes.sparkSession, folder, writer, result)
 
 
 def read_stream(spark: SparkSession, path: str, table: Table, files_per_batch: int) -> DataFrame:
@@ -77,8 +76,8 @@ def replay(spark: SparkSession, data_dir: str, table: Table, folder: str, batche
     The table's own files are read where it has enough of them. Otherwise it is split once into ``folder``.
     """
     path = table.path(data_dir)
-    rows = read_table(spark, data_dir, table)
-    if len(rows.inputFiles()) < max(batches, 2):
+    if count_data_files(spark, path) < batches:
+        rows = read_table(spark, data_dir, table)
         path = table.path(f"{folder}/replayed")
-        rows = store(rows, path, replace=False, max_rows_per_file=math.ceil(rows.count() / batches))
-    return read_stream(spark, path, table, math.ceil(len(rows.inputFiles()) / batches))
+        store(rows, path, replace=False, max_rows_per_file=math.ceil(rows.count() / batches))
+    return read_stream(spark, path, table, math.ceil(count_data_files(spark, path) / batches))

@@ -12,6 +12,7 @@ from tillworks.health.storage import ROW, TABLE, bloat_figures, row_states, row_
 from tillworks.operators.frames import union_all
 from tillworks.operators.skew import join_spread
 from tillworks.sources.batched_table import BatchedTable
+from tillworks.sources.tables import store
 from tillworks.streaming.jobs import StreamJob, job_per_batch
 
 EXECUTIONS_SCHEMA = "exec_id bigint, started_at timestamp_ntz, exec_ms decimal(18,3), index_scans bigint"
@@ -44,11 +45,11 @@ def live_table_bloat(row_changes: DataFrame, folder: str) -> StreamJob:
     rows = BatchedTable(spark, f"{folder}/row_states", states.schema, ROW)
     tables = BatchedTable(spark, f"{folder}/table_counts", states.drop("row_key").schema, TABLE)
 
-    def apply(batch: int, changed: DataFrame) -> None:
+    def apply(batch: int, new_states: DataFrame) -> None:
+        changed = rows.upsert(batch, new_states)
         replaced = rows.read(before=batch, matching=changed)
         taken_back = replaced.withColumns({"versions": -F.col("versions"), "live": -F.col("live")})
         terms = union_all([changed.drop("row_key"), taken_back.drop("row_key"), tables.read(before=batch)])
-        rows.upsert(batch, changed)
         tables.upsert(batch, terms.groupBy(*TABLE).agg(F.sum("versions").alias("versions"), F.sum("live").alias("live")))
 
     return job_per_batch(states, folder, apply, lambda: tables.read().select(*TABLE, *bloat_figures()))
@@ -75,7 +76,10 @@ def unindexed_statements(
         .dropDuplicates(["exec_id", "scan_id"])
     )
 
-    def apply(batch: int, arrived: DataFrame) -> None:
+    def apply(batch: int, new_events: DataFrame) -> None:
+        # The batch is read several times below, and each read of the stream would run through its state again.
+        store(new_events, f"{folder}/current_batch")
+        arrived = spark.read.schema(events.schema).parquet(f"{folder}/current_batch")
         new_scans = arrived.filter(F.col("scan_id").isNotNull()).select(*early_scans.schema.names)
         new_executions = arrived.filter(F.col("scan_id").isNull()).select("exec_id", "started_at", "exec_ms")
         known = stored.read(before=batch, matching=new_scans.select("exec_id").distinct())

@@ -21,11 +21,11 @@ def with_objects(frame: DataFrame, **sources: Column) -> DataFrame:
         checksum = F.hash(text)
         wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
         parsed = F.when(text.rlike(r"\A\s*\{"), F.try_parse_json(wrapped))
-        complete = F.try_variant_get(name, "$[1]", "int") == checksum
+        complete = F.try_variant_get("_parsed", "$[1]", "int") == checksum
         # Exploding a one-element array keeps the optimizer from repeating the parse in later filters.
-        frame = frame.withColumn(name, F.explode(F.array(parsed)))
-        frame = frame.withColumn(name, F.when(complete, F.try_variant_get(name, "$[0]", "variant")))
-    return frame
+        frame = frame.withColumn("_parsed", F.explode(F.array(parsed)))
+        frame = frame.withColumn(name, F.when(complete, F.try_variant_get("_parsed", "$[0]", "variant")))
+    return frame.drop("_parsed")
 
 
 def has_key(json_object: str, key: str) -> Column:

@@ -1,23 +1,17 @@
 """How large the tables are and how many dead row versions their changes leave behind."""
 
-import math
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
 from tillworks.functions.numbers import readable_size, rounded_ratio
-from tillworks.operators.sketches import DISTINCT_SKETCH_BITS, by_task_group
+from tillworks.operators.sketches import count_and_estimate_distinct, possibly_frequent
 from tillworks.operators.windows import ordered_window
 from tillworks.sources.schemas import WRITE_OPERATIONS
 
 TABLE = ("schemaname", "tablename")
 ROW = (*TABLE, "row_key")
 
-# A frequent-items sketch that tracks k items undercounts by less than this factor times rows / k.
-SKETCH_ERROR_FACTOR = 3.5
-MAX_TRACKED_ROWS = 100_000
-
 
 def dataset_size(files: DataFrame) -> DataFrame:
     """The total bytes of a file inventory, as a number and as readable text."""
@@ -101,21 +95,11 @@ def hot_rows(row_changes: DataFrame, share: float = 0.002) -> DataFrame:
     A sketch proposes the candidates without shuffling the log. It counts copies too and so can only
     overrate a row; the updates of the few candidates are then counted without them.
     """
-    updates = row_writes(row_changes).filter(F.col("operation") == "UPDATE").withColumn("row", F.xxhash64(*ROW))
-    partial = by_task_group(updates).agg(
-        F.count("*").alias("delivered"), F.hll_sketch_agg("seq", DISTINCT_SKETCH_BITS).alias("events")
-    )
-    delivered, distinct = partial.agg(F.sum("delivered"), F.hll_sketch_estimate(F.hll_union_agg("events"))).first()
+    updates = row_writes(row_changes).filter(F.col("operation") == "UPDATE").withColumn("row_hash", F.xxhash64(*ROW))
+    delivered, distinct = count_and_estimate_distinct(updates, "seq")
+    # Halfway between the two shares, which leaves ample room for the error of the estimate.
     threshold = max(0.75 * share * distinct, 1)
-
-    # The sketch reports a row once its count exceeds twice the error. If copies inflate the log so much
-    # that no affordable sketch guarantees this, every row is counted instead.
-    tracked = math.ceil(2 * SKETCH_ERROR_FACTOR * (delivered or 1) / threshold)
-    if tracked <= MAX_TRACKED_ROWS:
-        sketches = by_task_group(updates).agg(F.expr(f"approx_top_k_accumulate(row, {tracked})").alias("sketch"))
-        frequent = sketches.agg(F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})"))
-        candidates = frequent.toDF("rows").select(F.explode("rows.item").alias("row"))
-        updates = updates.join(F.broadcast(candidates), "row", "left_semi")
+    updates = possibly_frequent(updates, "row_hash", threshold / max(delivered, 1))
     counted = updates.groupBy(*ROW).agg(F.count_distinct("seq").alias("updates_estimate"))
     return counted.filter(F.col("updates_estimate") >= threshold)
 

@@ -1,4 +1,6 @@
-"""Shared settings for estimates from mergeable sketches."""
+"""Estimates from mergeable sketches, which are shuffled in place of the rows."""
+
+import math
 
 from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
@@ -9,6 +11,10 @@ DISTINCT_SKETCH_BITS = 14
 # Quantile sketches of this size are off by less than 0.04% in rank, 99 times out of 100.
 QUANTILE_SKETCH_SIZE = 8192
 
+# A frequent-items sketch that tracks k values undercounts by less than this factor times rows / k.
+FREQUENCY_ERROR_FACTOR = 3.5
+MAX_TRACKED_VALUES = 100_000
+
 TASK_GROUPS = 512
 
 
@@ -19,3 +25,27 @@ def by_task_group(rows: DataFrame) -> GroupedData:
     task of a very large scan.
     """
     return rows.withColumn("_task_group", F.spark_partition_id() % TASK_GROUPS).groupBy("_task_group")
+
+
+def count_and_estimate_distinct(rows: DataFrame, column: str) -> tuple[int, int]:
+    """The exact number of rows and the estimated number of distinct values in an integer column."""
+    partial = by_task_group(rows).agg(
+        F.count("*").alias("rows"), F.hll_sketch_agg(column, DISTINCT_SKETCH_BITS).alias("sketch")
+    )
+    return tuple(partial.agg(F.zeroifnull(F.sum("rows")), F.hll_sketch_estimate(F.hll_union_agg("sketch"))).first())
+
+
+def possibly_frequent(rows: DataFrame, column: str, share: float) -> DataFrame:
+    """Drop rows whose value is surely in less than ``share`` of all rows. Some rarer values may remain.
+
+    If the share is too small for an affordable sketch to rule anything out, all rows remain.
+    """
+    # The sketch is certain to report a value once its count exceeds twice the error.
+    tracked = math.ceil(2 * FREQUENCY_ERROR_FACTOR / share)
+    if tracked > MAX_TRACKED_VALUES:
+        return rows
+    sketches = by_task_group(rows).agg(F.expr(f"approx_top_k_accumulate({column}, {tracked})").alias("sketch"))
+    merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {tracked}), {tracked})")
+    # Combining fails in a task that has no sketch. With a grouping key, such a task does not try.
+    frequent = sketches.groupBy(F.lit("all")).agg(merged.alias("values"))
+    return rows.join(F.broadcast(frequent.select(F.explode("values.item").alias(column))), column, "left_semi")

@@ -4,9 +4,10 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.reports import customers, orders, products, sales
+from tillworks.reports import customers, orders, products, reach, sales
+from tillworks.sources.folders import output_folder
 from tillworks.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SNAPSHOT_DATE
-from tillworks.sources.tables import read_table, read_tables
+from tillworks.sources.tables import read_table, read_tables, store
 
 
 def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,6 +31,12 @@ def category_sales_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.category_sales_rollup(*read_tables(spark, data_dir, PRODUCTS, ORDER_ITEMS, ORDERS))
 
 
+def approx_category_reach(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store a sketch of each category's monthly buyers, and estimate buyers per month and trailing year from them."""
+    sketches = reach.buyer_sketches(*read_tables(spark, data_dir, PRODUCTS, ORDER_ITEMS, ORDERS))
+    return reach.category_reach(store(sketches, f"{output_folder(spark, data_dir, output_dir)}/buyer_sketches"))
+
+
 def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count orders per customer name, including names that never ordered."""
     return customers.orders_per_customer(*read_tables(spark, data_dir, CUSTOMERS, ORDERS))

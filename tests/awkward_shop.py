@@ -24,7 +24,7 @@ CUSTOMERS = [
     (11, "Ann_DUP", "eleven@shop.example", "555-0111"),
     (12, "Ann_dup ", "e" * 252),
     (13, LONGEST_NAME, "thirteen@shop.example"),
-    (14, "～", "fourteen@shop.example"),
+    (14, "～", "fourteen@shop.example", "5" * 51),
     (HUGE_ID, "🎒dup", "huge@shop.example", "555 0111"),
 ]
 
@@ -99,15 +99,19 @@ def customer_image(customer_id, **others) -> str:
     return json.dumps({"id": customer_id, "customer_name": "Ada"} | others)
 
 
+FIRST_IMAGE_REWORDED = '{"total_amount":1.50,"status":"pending","customer_id":2,"id":500}'
+UNREADABLE_VALUES = order_image(2, order_date="2025-02-30 00:00:00", total_amount=1e9)
+STEPS = [order_image(9, f"step {n // 2}") for n in range(11)]
+
 AUDIT_LOG = [
     (1, "orders", "INSERT", "clerk", "2025-03-09 02:30", None, order_image(500, total_amount=1.5)),
-    (2, "orders", "UPDATE", "clerk", "2025-03-09 01:00", '{"total_amount":1.50,"status":"pending","customer_id":2,"id":500}', order_image(500, notes=None)),
+    (2, "orders", "UPDATE", "clerk", "2025-03-09 01:00", FIRST_IMAGE_REWORDED, order_image(500, notes=None)),
     (3, "orders", "UPDATE", "clerk", None, order_image(500, notes=None), order_image(500, None, total_amount=12.345)),
     (4, "orders", "UPDATE", None, "2025-03-10", order_image(500, "lost"), '{"id": 500}'),
     (5, "orders", "DELETE", "clerk", "2025-03-10", order_image(1), None),
     (6, "orders", "DELETE", "clerk", "2025-03-10", order_image(1), None),
     (7, "orders", "DELETE", "clerk", "2025-03-10", order_image(2), None),
-    (8, "orders", "INSERT", "clerk", "2025-03-10", None, order_image(2, order_date="2025-02-30 00:00:00", total_amount=1e9)),
+    (8, "orders", "INSERT", "clerk", "2025-03-10", None, UNREADABLE_VALUES),
     (9, "orders", "INSERT", "clerk", "2025-03-10", None, order_image(3, order_date="2025-03-09 02:30:00")),
     (10, "orders", "INSERT", "clerk", "2025-03-10", None, order_image(3, total_amount="7.005")),
     (11, "orders", "UPDATE", "clerk", "2025-03-10", order_image(4, total_amount=5), order_image("4", total_amount="5")),
@@ -120,7 +124,7 @@ AUDIT_LOG = [
     (20, "customers", "UPDATE", "clerk", "2025-03-11", customer_image(2), customer_image(2, city="Ely")),
     (23, "customers", "DELETE", "clerk", "2025-03-11", customer_image(3), None),
     *((30 + n, "customers", "SELECT", "reader", "2025-03-11", '{"id": 1}', None) for n in range(4)),
-    *((40 + n, "orders", "UPDATE", "job", f"2025-04-1{n}", order_image(9, f"step {(n - 1) // 2}"), order_image(9, f"step {n // 2}")) for n in range(10)),
+    *((40 + n, "orders", "UPDATE", "job", f"2025-04-1{n}", STEPS[n], STEPS[n + 1]) for n in range(10)),
     (24, "customers", "INSERT", "clerk", "2025-03-11", None, customer_image(700, email=None)),
     (22, "customers", "UPDATE", "clerk", "2025-03-12", customer_image(3), customer_image(3, phone="555-0199")),
 ]
@@ -199,7 +203,10 @@ ROW_CHANGES = [
     (11, "2025-06-04", "outlet", "orders", 1, "DELETE"),
     (12, "2025-06-01", "outlet", "only read", 1, "LOCK"),
     (13, "2025-06-01", "outlet", "only read", 1, None),
-    *((100 + n, f"2025-06-0{1 + n // 3}", "public", "orders", HUGE_ID, "UPDATE" if n % 5 else "DELETE") for n in range(18)),
+    *(
+        (100 + n, f"2025-06-0{1 + n // 3}", "public", "orders", HUGE_ID, "UPDATE" if n % 5 else "DELETE")
+        for n in range(18)
+    ),
     (1, "2025-06-05", "public", "orders", 1, "INSERT"),
     (14, "2025-06-05", "public", "orders", 4, "INSERT"),
 ]

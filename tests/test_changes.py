@@ -8,15 +8,23 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, at, frame, rows_of
+from tests.support import assert_same_rows, at, frame, rows_of, write_folder
 from tillworks.changes import edits, queries
 from tillworks.changes.loading import load
 from tillworks.operators.constraints import ConstraintError, store_checked
 from tillworks.operators.mutations import delete_where, update_where, with_defaults
+from tillworks.quality.queries import check_domain, check_not_null, check_unique
 from tillworks.sources.offers import feed_offers
 from tillworks.sources.schemas import AUDIT_LOG, CUSTOMER_INTAKE, CUSTOMERS, INSERT_FEED, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillworks.sources.tables import read_table
 
+GOOD_PRODUCT = '{"product_name": "Rope", "price": 1, "sku": "A"}'
+
+
+def folder_offering(folder, *product_payloads):
+    feed = [(number, "2025-06-12", "products", payload) for number, payload in enumerate(product_payloads)]
+    return write_folder(folder, {CUSTOMER_INTAKE: [(1, "2025-06-12", "Ada", "ada@shop.example")], INSERT_FEED: feed})
+
 
 def stored(spark, folder, table):
     return rows_of(read_table(spark, str(folder), table))
@@ -135,11 +143,11 @@ def test_conditions_and_suffixes_are_parameters(spark, awkward_dir, caplog):
 @pytest.mark.parametrize(
     ("bad_row", "violation"),
     [
-        ((1, "Axe", None, "1", "C"), ("product_id", "duplicate")),
-        ((4, "Axe", None, "1", "A"), ("sku", "duplicate")),
-        ((4, None, None, "1", "C"), ("product_name", "not_null")),
-        ((4, "Axe", "c" * 101, "1", "C"), ("category", "too_long")),
-        ((4, "Axe", None, "99999999.995", "C"), ("price", "bad_value")),
+        ((1, "Axe", None, "1", "C"), "product_id duplicate"),
+        ((4, "Axe", None, "1", "A"), "sku duplicate"),
+        ((4, None, None, "1", "C"), "product_name not_null"),
+        ((4, "Axe", "c" * 101, "1", "C"), "category too_long"),
+        ((4, "Axe", None, "99999999.995", "C"), "price bad_value"),
     ],
 )
 def test_a_checked_write_refuses_violations_and_writes_nothing(spark, tmp_path, bad_row, violation):
@@ -149,7 +157,26 @@ def test_a_checked_write_refuses_violations_and_writes_nothing(spark, tmp_path,
 
     good_rows = [(1, "Axe", "🎒" * 100, "1.005", "A"), (2, "", None, "2", None), (3, "Axe", None, "3", None)]
     with pytest.raises(ConstraintError) as refusal:
-        store_checked(products([*good_rows, bad_row]), str(tmp_path), PRODUCTS)
+        store_checked({ORDERS: frame(spark, ORDERS, []), PRODUCTS: products([*good_rows, bad_row])}, str(tmp_path))
     assert list(refusal.value.violations) == [violation]
     assert not any(tmp_path.iterdir())
-    assert store_checked(products(good_rows), str(tmp_path), PRODUCTS).count() == 3
+    assert store_checked({PRODUCTS: products(good_rows)}, str(tmp_path))[PRODUCTS].count() == 3
+
+
+@pytest.mark.parametrize(
+    ("check", "payload", "reason"),
+    [
+        (check_unique, '{"product_name": "Axe", "price": 1, "sku": "A"}', "duplicate"),
+        (check_not_null, '{"product_name": "Axe"}', "not_null"),
+        (check_domain, '{"product_name": "Axe", "price": 1e9}', "bad_value"),
+    ],
+)
+def test_one_bad_offer_stops_a_checked_load_of_all_tables(spark, tmp_path, check, payload, reason):
+    with pytest.raises(ConstraintError, match=f"products: {reason} in 1 rows"):
+        check(spark, folder_offering(tmp_path / "in", GOOD_PRODUCT, payload), str(tmp_path / "out"))
+    assert not (tmp_path / "out").exists()
+
+
+def test_a_checked_load_of_good_offers_writes_them_all(spark, tmp_path):
+    assert check_unique(spark, folder_offering(tmp_path / "in", GOOD_PRODUCT), str(tmp_path / "out")).isEmpty()
+    assert [len(stored(spark, tmp_path / "out", table)) for table in (CUSTOMERS, PRODUCTS, ORDERS)] == [1, 1, 0]

@@ -62,7 +62,7 @@ def is_close_count(estimate: int, exact: int) -> bool:
 
 def is_quantile(value, ascending: list, quantile: float, tolerance: float) -> bool:
     below, up_to = bisect_left(ascending, value), bisect_right(ascending, value)
-    return below < up_to and below / len(ascending) <= quantile + tolerance and up_to / len(ascending) >= quantile - tolerance
+    return below < up_to and below / len(ascending) - tolerance <= quantile <= up_to / len(ascending) + tolerance
 
 
 def test_column_profile(spark, data_dir):

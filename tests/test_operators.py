@@ -79,7 +79,8 @@ def test_exact_medians(events, split_hot_keys):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, events, split_hot_keys, how):
-    lookup = spark.createDataFrame([("hot", 1), ("hot", 2), ("cold 3", 3), (None, 4), ("unused", 5)], "key string, v int")
+    entries = [("hot", 1), ("hot", 2), ("cold 3", 3), (None, 4), ("unused", 5)]
+    lookup = spark.createDataFrame(entries, "key string, value int")
     spread = join_spread(events, lookup, ["key"], how, spread_by="id")
     assert_same_rows(rows_of(spread), rows_of(events.join(lookup, "key", how)))
 

@@ -62,8 +62,8 @@ def test_shuffled_arrival_and_a_crash_do_not_change_the_result(spark, awkward_di
 
 
 def test_an_older_entry_does_not_revive_a_deleted_customer(spark, tmp_path):
-    for entry in [(9, "customers", "DELETE", None, None, '{"id": 1}'), (8, "customers", "UPDATE", None, None, None, '{"id": 1}')]:
-        deliver(tmp_path, AUDIT_LOG, [entry])
+    for audit_id, operation in [(9, "DELETE"), (8, "UPDATE")]:
+        deliver(tmp_path, AUDIT_LOG, [(audit_id, "customers", operation, None, None, '{"id": 1}', '{"id": 1}')])
         audit_log = read_stream(spark, str(tmp_path / AUDIT_LOG.name), AUDIT_LOG, files_per_batch=1)
         job = shop.customer_replica(audit_log, frame(spark, CUSTOMERS, [(1, "Ada"), (2, "Bo")]), str(tmp_path / "job"))
         assert rows_of(job.catch_up(), "customer_name") == [("Bo",)]

@@ -3,7 +3,8 @@ WITH updates AS (
     FROM audit_log
     WHERE operation = 'UPDATE' AND json_type(old_image) = 'OBJECT' AND json_type(new_image) = 'OBJECT'
 ), fields AS (
-    SELECT audit_id, field_name, table_name, (old_image->field_name)::TEXT AS was, (new_image->field_name)::TEXT AS became
+    SELECT audit_id, field_name, table_name, (old_image->field_name)::TEXT AS was,
+           (new_image->field_name)::TEXT AS became
     FROM (SELECT *, unnest(list_distinct(json_keys(old_image) || json_keys(new_image))) AS field_name FROM updates)
 )
 SELECT audit_id, field_name, table_name,

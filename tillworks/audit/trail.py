@@ -63,10 +63,11 @@ def audit_trail_gaps(audit_log: DataFrame) -> DataFrame:
         sequenced, found=F.when(reworded, F.col("old_data")), expected=F.when(reworded, F.col("previous_data"))
     )
     was_live = F.col("previous_operation") != "DELETE"
+    same_image = canonical_json(F.col("found")).eqNullSafe(canonical_json(F.col("expected")))
     problem = (
         F.when(F.col("operation") == "INSERT", F.when(was_live, "insert_on_live"))
         .when(~was_live, "write_after_delete")
-        .when(was_live & ~canonical_json(F.col("found")).eqNullSafe(canonical_json(F.col("expected"))), "image_mismatch")
+        .when(was_live & ~same_image, "image_mismatch")
     )
     gaps = compared.select("audit_id", "table_name", "row_id", "previous_audit_id", problem.alias("problem"))
     return gaps.dropna(subset="problem")
@@ -81,9 +82,8 @@ def order_status_history(audit_log: DataFrame) -> DataFrame:
 
     followed = ordered_window(states, ["row_id"], ["audit_id"], lags={"previous_state": "state"})
     starts = followed.filter(~F.col("state").eqNullSafe(F.col("previous_state"))).drop("previous_state")
-    periods = ordered_window(
-        materialize(starts, "periods"), ["row_id"], [-F.col("audit_id")], rank="from_end", lags={"valid_to": "logged_at"}
-    )
+    starts, newest_first = materialize(starts, "periods"), -F.col("audit_id")
+    periods = ordered_window(starts, ["row_id"], [newest_first], rank="from_end", lags={"valid_to": "logged_at"})
     return periods.select(
         F.col("row_id").alias("order_id"),
         F.col("audit_id").alias("first_audit_id"),

@@ -41,7 +41,8 @@ def future_dated_orders(spark: SparkSession, data_dir: str, run_date: date = SNA
 def largest_orders(spark: SparkSession, data_dir: str, limit: int = 20) -> DataFrame:
     """Rank the 20 orders with the highest totals."""
     priced = read_table(spark, data_dir, ORDERS).filter(F.col("total_amount").isNotNull())
-    return priced.select("order_id", "customer_id", "total_amount").orderBy(F.desc("total_amount"), "order_id").limit(limit)
+    largest = priced.orderBy(F.desc("total_amount"), "order_id").limit(limit)
+    return largest.select("order_id", "customer_id", "total_amount")
 
 
 def order_size_bands(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Validating offered rows and appending the good ones to a table."""
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 from functools import reduce
 from operator import or_
@@ -8,9 +8,9 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.constraints import is_too_long
+from tillworks.operators.constraints import ConstraintError, is_too_long
 from tillworks.operators.mutations import append, as_new_rows, next_id
-from tillworks.sources.offers import offered_fields, typed_value
+from tillworks.sources.offers import is_misfit, offered_fields, typed_value
 from tillworks.sources.schemas import Table
 from tillworks.sources.tables import materialize, store, store_table
 
@@ -36,7 +36,7 @@ def rejection_reason(table: Table) -> Column:
     """The first rule that an offer breaks on its own, or null."""
     fields = offered_fields(table)
     missing = (F.col(field.name).isNull() for field in fields if field.required)
-    misfits = (F.col(field.name).isNotNull() & typed_value(field).isNull() for field in fields if field.type != "string")
+    misfits = (is_misfit(field) for field in fields if field.type != "string")
     overlong = (is_too_long(field) for field in fields if field.max_length)
     return (
         F.when(F.col("malformed"), "malformed")
@@ -80,7 +80,21 @@ def load(offers: DataFrame, stored: DataFrame, table: Table, output_dir: str, fi
     New rows are numbered in ``source_id`` order from ``first_id``, by default right after the largest
     stored id. Old and new rows are committed in one write, so no reader sees a half-loaded table.
     """
-    judged = materialize(with_reasons(offers, stored, table), "offers")
+    return _write(materialize(with_reasons(offers, stored, table), "offers"), stored, table, output_dir, first_id)
+
+
+def load_all_or_nothing(
+    offers: Mapping[Table, DataFrame], stored: Mapping[Table, DataFrame], output_dir: str
+) -> dict[Table, Load]:
+    """Load the offers of several tables if every one is valid. Otherwise raise ``ConstraintError``, writing nothing."""
+    judged = {table: materialize(with_reasons(rows, stored[table], table), "offers") for table, rows in offers.items()}
+    for table, rows in judged.items():
+        if reasons := dict(rows.dropna(subset="reason").groupBy("reason").count().collect()):
+            raise ConstraintError(table, reasons)
+    return {table: _write(rows, stored[table], table, output_dir) for table, rows in judged.items()}
+
+
+def _write(judged: DataFrame, stored: DataFrame, table: Table, output_dir: str, first_id: int | None = None) -> Load:
     rejected = store_rejected(judged, table, output_dir)
     first_id = next_id(stored, table) if first_id is None else first_id
     new_rows = as_new_rows(accepted_rows(judged, table), table, "source_id", first_id, F.col("received_at"))

@@ -77,7 +77,8 @@ def clone_customers(
     """Append a renamed copy of every customer, refusing copies that are too long or repeat an email."""
     customers = read_table(spark, data_dir, CUSTOMERS)
     offers = row_offers(edits.customer_copies(customers).withColumn("received_at", midnight(run_date)), CUSTOMERS)
-    return load(offers, customers, CUSTOMERS, output_folder(spark, data_dir, output_dir)).table
+    altered_columns = CUSTOMERS.strict_only_on("customer_name", "email")
+    return load(offers, customers, altered_columns, output_folder(spark, data_dir, output_dir)).table
 
 
 def purge_marked_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -5,6 +5,7 @@ WITH copies AS (
 )
 SELECT * FROM shop_customers
 UNION ALL
-SELECT * REPLACE ((SELECT max(customer_id) FROM shop_customers) + row_number() OVER (ORDER BY customer_id) AS customer_id)
+SELECT * REPLACE ((SELECT max(customer_id) FROM shop_customers)
+           + row_number() OVER (ORDER BY customer_id) AS customer_id)
 FROM copies
 WHERE length(customer_name) <= 255 AND length(email) <= 255 AND email NOT IN (SELECT email FROM shop_customers)

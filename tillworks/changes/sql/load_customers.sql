@@ -15,7 +15,8 @@ WITH checked AS (
     FROM checked
 )
 SELECT intake_id, outcome,
-       (SELECT coalesce(max(customer_id), 0) FROM shop_customers) + row_number() OVER (ORDER BY intake_id) AS customer_id,
+       (SELECT coalesce(max(customer_id), 0) FROM shop_customers)
+           + row_number() OVER (ORDER BY intake_id) AS customer_id,
        email, 'USA' AS country, received_at AS created_at
 FROM judged
 WHERE outcome = 'loaded'

@@ -21,7 +21,8 @@ WITH delivered AS (
     FROM offered
 )
 SELECT feed_id, outcome,
-       (SELECT coalesce(max(order_item_id), 0) FROM shop_order_items) + row_number() OVER (ORDER BY feed_id) AS order_item_id,
+       (SELECT coalesce(max(order_item_id), 0) FROM shop_order_items)
+           + row_number() OVER (ORDER BY feed_id) AS order_item_id,
        order_text::BIGINT AS order_id, product_text::BIGINT AS product_id, quantity_text::INT AS quantity,
        price::DECIMAL(10, 2) AS unit_price, percent_off::DECIMAL(5, 2) AS discount
 FROM judged

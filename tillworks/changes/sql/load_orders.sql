@@ -1,11 +1,14 @@
 WITH delivered AS (
-    SELECT DISTINCT feed_id, received_at, TRY_CAST(payload AS JSON) AS offer FROM insert_feed WHERE target_table = 'orders'
+    SELECT DISTINCT feed_id, received_at, TRY_CAST(payload AS JSON) AS offer
+    FROM insert_feed WHERE target_table = 'orders'
 ), offered AS (
     SELECT feed_id, json_type(offer) AS kind, offer->>'customer_id' AS customer, offer->>'order_date' AS date_text,
-           if(json_exists(offer, 'order_date'), try_strptime(date_text, '%Y-%m-%d %H:%M:%S'), received_at) AS order_date,
+           if(json_exists(offer, 'order_date'), try_strptime(date_text, '%Y-%m-%d %H:%M:%S'), received_at)
+               AS order_date,
            if(json_exists(offer, 'status'), offer->>'status', 'pending') AS status,
            offer->>'total_amount' AS amount_text, round(TRY_CAST(amount_text AS DECIMAL(38, 18)), 2) AS amount,
-           offer->>'payment_method' AS payment_method, offer->>'shipping_method' AS shipping_method, offer->>'notes' AS notes
+           offer->>'payment_method' AS payment_method, offer->>'shipping_method' AS shipping_method,
+           offer->>'notes' AS notes
     FROM delivered
 ), judged AS (
     SELECT *,

@@ -10,7 +10,8 @@ SELECT customer_id, winners.* EXCLUDE (intake_id, received_at), country, created
        received_at AS updated_at, 'updated' AS action
 FROM winners JOIN shop_customers USING (email)
 UNION ALL BY NAME
-SELECT (SELECT coalesce(max(customer_id), 0) FROM shop_customers) + row_number() OVER (ORDER BY intake_id) AS customer_id,
+SELECT (SELECT coalesce(max(customer_id), 0) FROM shop_customers)
+           + row_number() OVER (ORDER BY intake_id) AS customer_id,
        * EXCLUDE (intake_id, received_at), 'USA' AS country, received_at AS created_at,
        received_at AS updated_at, 'inserted' AS action
 FROM winners ANTI JOIN shop_customers USING (email)

@@ -14,12 +14,13 @@ PRIMARY_KEY_PATTERN = "%_pkey"
 def least_used_indexes(index_catalog: DataFrame, index_access: DataFrame, limit: int = 10) -> DataFrame:
     """The catalogued indexes with the fewest scans, unused ones first, with their sizes."""
     scans = index_access.groupBy(*INDEX).agg(F.count_distinct("scan_id").alias("idx_scan"))
+    index_size = readable_size(F.col("size_bytes")).alias("index_size")
     return (
         index_catalog.join(scans, INDEX, "left")
         .fillna(0, ["idx_scan"])
         .orderBy("idx_scan", "index_id")
         .limit(limit)
-        .select("schemaname", "tablename", "indexname", "idx_scan", readable_size(F.col("size_bytes")).alias("index_size"))
+        .select("schemaname", "tablename", "indexname", "idx_scan", index_size)
     )
 
 

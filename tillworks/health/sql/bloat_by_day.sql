@@ -6,7 +6,8 @@ WITH writes AS (
 )
 SELECT DISTINCT schemaname, tablename, day,
        count(*) OVER (PARTITION BY schemaname, tablename, day) AS writes,
-       count(*) FILTER (is_live AND NOT was_live) OVER so_far - count(*) FILTER (was_live AND NOT is_live) OVER so_far AS live_tuples,
+       count(*) FILTER (is_live AND NOT was_live) OVER so_far
+           - count(*) FILTER (was_live AND NOT is_live) OVER so_far AS live_tuples,
        count(*) FILTER (was_live) OVER so_far AS dead_tuples
 FROM writes
 WINDOW so_far AS (PARTITION BY schemaname, tablename ORDER BY day)

@@ -5,7 +5,8 @@ WITH totals AS (
     GROUP BY ALL
 )
 SELECT left(query_text, 60) AS query_preview, calls,
-       ((sign(microseconds) * ((abs(microseconds) + 5 * calls) // (10 * calls)))::BIGINT * 0.01)::DECIMAL(20, 2) AS avg_ms,
+       ((sign(microseconds) * ((abs(microseconds) + 5 * calls) // (10 * calls)))::BIGINT * 0.01)::DECIMAL(20, 2)
+           AS avg_ms,
        round(microseconds::BIGINT * 0.001, 2)::DECIMAL(28, 2) AS total_ms
 FROM totals
 ORDER BY microseconds / calls DESC, query_text

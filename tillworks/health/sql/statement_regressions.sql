@@ -8,7 +8,8 @@ WITH runs AS (
     FROM runs
     GROUP BY ALL
 )
-SELECT query_text, earlier_calls, recent_calls, earlier::DOUBLE AS earlier_median_ms, lately::DOUBLE AS recent_median_ms,
+SELECT query_text, earlier_calls, recent_calls, earlier::DOUBLE AS earlier_median_ms,
+       lately::DOUBLE AS recent_median_ms,
        lately::DOUBLE / earlier::DOUBLE AS slowdown
 FROM medians
 WHERE earlier_calls >= 5 AND recent_calls >= 5 AND earlier > 0 AND lately > 2 * earlier

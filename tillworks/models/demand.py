@@ -54,11 +54,10 @@ def _calendar_pattern(history: DataFrame, first_day: date, last_day: date) -> Da
     years = F.datediff("day", F.lit(first_day)) / DAYS_PER_YEAR
     weekdays = [(F.weekday("day") == weekday).cast("double") for weekday in range(1, 7)]
     seasons = [wave(2 * math.pi * years) for wave in (F.sin, F.cos)]
-    calendar = calendar.withColumns(
-        {"features": array_to_vector(F.array(*weekdays, *seasons, years)), "weight": _weight(first_day, PATTERN_HALF_LIFE)}
-    )
-    regression = GeneralizedLinearRegression(family="poisson", weightCol="weight", predictionCol="expected", regParam=0.001)
-    return regression.fit(calendar.filter(F.col("day") < first_day)).transform(calendar).select("day", "expected")
+    calendar = calendar.withColumn("features", array_to_vector(F.array(*weekdays, *seasons, years)))
+    past = calendar.filter(F.col("day") < first_day).withColumn("weight", _weight(first_day, PATTERN_HALF_LIFE))
+    model = GeneralizedLinearRegression(family="poisson", weightCol="weight", regParam=0.001).fit(past)
+    return model.transform(calendar).select("day", F.col("prediction").alias("expected"))
 
 
 def _weight(first_day: date, half_life: int) -> Column:

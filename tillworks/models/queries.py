@@ -48,7 +48,10 @@ def product_recommendations(
 
 
 def category_demand_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, first_day: date = SNAPSHOT_DATE - timedelta(days=28)
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    first_day: date = SNAPSHOT_DATE - timedelta(days=28),
 ) -> DataFrame:
     """Write a four-week forecast of each category's daily orders, beside the orders that came."""
     actual = materialize(demand.daily_demand(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS, PRODUCTS)), "demand")

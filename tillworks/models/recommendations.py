@@ -43,7 +43,8 @@ def fit(purchases: DataFrame, model_path: str) -> None:
     ranked = ordered_window(totalled, ["shelf"], [-F.col("buyers"), "product_id"], rank="place", like=shelved)
     per_purchase = F.when(F.col("shelf") == WHOLE_SHOP, 0).otherwise(F.col("buyers") / F.col("shelf_buyers"))
     base = F.col("buyers") * _prior_strength(purchases) / purchases.count()
-    store(ranked.select("shelf", "place", "product_id", per_purchase.alias("per_purchase"), base.alias("base")), model_path)
+    model = ranked.select("shelf", "place", "product_id", per_purchase.alias("per_purchase"), base.alias("base"))
+    store(model, model_path)
 
 
 def suggest(purchases: DataFrame, model_path: str, count: int = 10) -> DataFrame:
@@ -60,7 +61,7 @@ def suggest(purchases: DataFrame, model_path: str, count: int = 10) -> DataFrame
     place, nth = F.col("place"), F.col("nth")
     gap_before = _places(F.zeroifnull("previous") + 1, F.least(place - 1, count + nth - 1))
     after_last = _places(place + 1, F.when(nth == F.col("purchases"), count + nth))
-    free = sequenced.select("customer_id", "shelf", "purchases", F.explode(F.concat(gap_before, after_last)).alias("place"))
+    free = sequenced.withColumn("place", F.explode(F.concat(gap_before, after_last)))
 
     first_places = owned.withColumn("place", 1 + F.pmod(F.xxhash64("customer_id", "place"), count))
     candidates = join_spread(free, shelves, ["shelf", "place"], spread_by="customer_id", like=first_places)

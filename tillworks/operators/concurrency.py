@@ -11,8 +11,12 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
-def for_each(spark: SparkSession, items: Iterable[Item], action: Callable[[Item], Result]) -> dict[Item, Result]:
-    """Each item's result. If an action fails, the others still finish before its error is raised."""
+def for_each(items: Iterable[Item], action: Callable[[Item], Result]) -> dict[Item, Result]:
+    """Each item's result. If an action fails, the others still finish before its error is raised.
+
+    The actions inherit the caller's job group and tags, so cancelling those cancels them too.
+    """
+    inheriting = inheritable_thread_target(SparkSession.active())
     with ThreadPoolExecutor() as pool:
-        futures = {item: pool.submit(inheritable_thread_target(spark)(action), item) for item in items}
+        futures = {item: pool.submit(inheriting(action), item) for item in items}
     return {item: future.result() for item, future in futures.items()}

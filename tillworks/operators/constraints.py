@@ -1,18 +1,21 @@
 """Required, unique, length and type rules, which Parquet tables do not enforce by themselves."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillworks.operators.concurrency import for_each
 from tillworks.operators.frames import union_all
 from tillworks.sources.schemas import Field, Table
 from tillworks.sources.tables import store_table
 
 
 class ConstraintError(ValueError):
-    """Rows break their table's rules. ``violations`` maps (column, rule) to the number of such rows."""
+    """Rows break their table's rules. ``violations`` maps each broken rule to the number of such rows."""
 
-    def __init__(self, table: Table, violations: dict[tuple[str, str], int]):
-        found = ", ".join(f"{column} {rule} in {count} rows" for (column, rule), count in sorted(violations.items()))
+    def __init__(self, table: Table, violations: Mapping[str, int]):
+        found = ", ".join(f"{rule} in {count} rows" for rule, count in sorted(violations.items()))
         super().__init__(f"{table.name}: {found}")
         self.violations = violations
 
@@ -22,42 +25,35 @@ def is_too_long(field: Field) -> Column:
     return F.char_length(field.name) > field.max_length
 
 
-def violations(rows: DataFrame, table: Table, *, lengths: bool = True, unique_columns: bool = True) -> DataFrame:
-    """The number of rows per ``column_name`` and broken ``rule``. Rules that hold give no row.
-
-    The primary key, required columns and types are always checked.
-    """
-    rules = []
+def violations(rows: DataFrame, table: Table) -> dict[str, int]:
+    """The number of rows per broken rule, such as ``{"email duplicate": 2}``."""
+    types = dict(rows.dtypes)
+    broken = {}
     for field in table.fields:
         value = F.col(field.name)
         if field.required:
-            rules.append((field.name, "not_null", value.isNull()))
-        if field.max_length and lengths:
-            rules.append((field.name, "too_long", is_too_long(field)))
-        if rows.schema[field.name].dataType.simpleString() != field.type:
-            rules.append((field.name, "bad_value", value.isNotNull() & value.try_cast(field.type).isNull()))
-    tallies = F.array(*(_tally(name, rule, F.count_if(broken)) for name, rule, broken in rules))
-    counts = [rows.agg(tallies.alias("tallies")).select(F.inline("tallies"))]
-
-    for field in table.fields:
-        if field.unique and (unique_columns or field.name == table.key):
-            repeated = rows.filter(F.col(field.name).isNotNull()).groupBy(field.name).count().filter("count > 1")
-            counts.append(repeated.agg(_tally(field.name, "duplicate", F.sum("count")).alias("tally")).select("tally.*"))
-    return union_all(counts).filter(F.col("row_count") > 0)
-
-
-def require_valid(rows: DataFrame, table: Table, *, lengths: bool = True, unique_columns: bool = True) -> None:
-    """Raise ``ConstraintError`` if there are ``violations``."""
-    found = violations(rows, table, lengths=lengths, unique_columns=unique_columns).collect()
-    if found:
-        raise ConstraintError(table, {(row.column_name, row.rule): row.row_count for row in found})
-
-
-def store_checked(rows: DataFrame, folder: str, table: Table) -> DataFrame:
-    """Write the table if it keeps all its rules. Otherwise raise ``ConstraintError`` and write nothing."""
-    require_valid(rows, table)
-    return store_table(rows, folder, table)
-
-
-def _tally(column: str, rule: str, count: Column) -> Column:
-    return F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule"), count.alias("row_count"))
+            broken[f"{field.name} not_null"] = value.isNull()
+        if field.max_length:
+            broken[f"{field.name} too_long"] = is_too_long(field)
+        if types[field.name] != field.type:
+            broken[f"{field.name} bad_value"] = value.isNotNull() & value.try_cast(field.type).isNull()
+    tallies = [rows.agg(*(F.count_if(condition).alias(rule) for rule, condition in broken.items()))]
+
+    for name in (field.name for field in table.fields if field.unique):
+        repeated = rows.filter(F.col(name).isNotNull()).groupBy(name).count().filter(F.col("count") > 1)
+        tallies.append(repeated.agg(F.sum("count").alias(f"{name} duplicate")))
+    per_rule = union_all(tally.unpivot([], None, "rule", "rows") for tally in tallies)
+    return {rule: count for rule, count in per_rule.collect() if count}
+
+
+def store_checked(tables: Mapping[Table, DataFrame], folder: str) -> dict[Table, DataFrame]:
+    """Write the tables if all of them keep their rules. Otherwise raise ``ConstraintError`` and write nothing."""
+    require_valid(tables)
+    return for_each(tables, lambda table: store_table(tables[table], folder, table))
+
+
+def require_valid(tables: Mapping[Table, DataFrame]) -> None:
+    """Raise ``ConstraintError`` for the first table that has ``violations``."""
+    for table, found in for_each(tables, lambda table: violations(tables[table], table)).items():
+        if found:
+            raise ConstraintError(table, found)

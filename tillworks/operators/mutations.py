@@ -21,7 +21,8 @@ def next_id(rows: DataFrame, table: Table) -> int:
 
 def with_defaults(rows: DataFrame, table: Table, now: Column) -> DataFrame:
     """Add the table's columns that ``rows`` lacks, with their defaults. Nulls that are there stay null."""
-    return rows.withColumns({field.name: field.default_at(now) for field in table.fields if field.name not in rows.columns})
+    omitted = (field for field in table.fields if field.name not in rows.columns)
+    return rows.withColumns({field.name: field.default_at(now) for field in omitted})
 
 
 def as_new_rows(rows: DataFrame, table: Table, order_by: str, first_id: int, now: Column) -> DataFrame:
@@ -55,8 +56,8 @@ def merge(stored: DataFrame, changes: DataFrame, table: Table, updated_columns:
     An ``inserted`` row is added whole, an ``updated`` row sets ``updated_columns`` and leaves the
     others as stored, and a ``deleted`` row is removed.
     """
-    existing = changes.filter(F.col("action") != "inserted")
-    matched = stored.join(existing.select(table.key, "action", F.struct(*updated_columns).alias("new")), table.key, "left")
-    remaining = delete_where(matched, F.col("action") == "deleted")
-    updated = update_where(remaining, F.col("action") == "updated", {name: F.col("new")[name] for name in updated_columns})
-    return append(updated, changes.filter(F.col("action") == "inserted"), table)
+    action = F.col("action")
+    existing = changes.filter(action != "inserted").select(table.key, action, F.struct(*updated_columns).alias("new"))
+    remaining = delete_where(stored.join(existing, table.key, "left"), action == "deleted")
+    updated = update_where(remaining, action == "updated", {name: F.col("new")[name] for name in updated_columns})
+    return append(updated, changes.filter(action == "inserted"), table)

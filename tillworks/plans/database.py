@@ -13,10 +13,10 @@ from pyspark.sql import functions as F
 
 from tillworks.changes import edits
 from tillworks.functions.dates import midnight
-from tillworks.operators.constraints import require_valid
+from tillworks.operators.concurrency import for_each
+from tillworks.operators.constraints import require_valid, store_checked
 from tillworks.operators.frames import union_all
 from tillworks.operators.mutations import append, as_new_rows
-from tillworks.plans.concurrency import for_each
 from tillworks.quality.profiles import approx_column_profile
 from tillworks.sources.schemas import CUSTOMERS, MONEY, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, Table
 from tillworks.sources.tables import materialize, read_table, store, store_table
@@ -71,8 +71,8 @@ def seed_database(
         ORDER_ITEMS: _Tracked(ORDER_ITEMS, lines, sizes.order_items),
     }
 
-    for_each(spark, SHOP_TABLES, lambda table: require_valid(tracked[table].rows, table))
-    stored = _publish(spark, {table: tracked[table].rows for table in SHOP_TABLES}, output_dir)
+    stored = store_checked({table: history.rows for table, history in tracked.items()}, output_dir)
+    _store_statistics(stored, output_dir)
     return union_all(
         stored[table].agg(
             F.lit(table.name).alias("table_name"),
@@ -93,7 +93,7 @@ def build_database(spark: SparkSession, input_dir: str, output_dir: str) -> Data
     table's stored rows, deleted rows and a control sum of its money column.
     """
     inputs = {table: read_table(spark, input_dir, table) for table in SHOP_TABLES}
-    for_each(spark, SHOP_TABLES, lambda table: require_valid(inputs[table], table, lengths=False, unique_columns=False))
+    require_valid({table.strict_only_on(table.key): rows for table, rows in inputs.items()})
 
     orders, totals = edits.without_order_copies(inputs[ORDERS]), edits.derived_totals(inputs[ORDER_ITEMS])
     store(edits.overflowing_orders(orders, totals), f"{output_dir}/overflowed_orders")
@@ -101,6 +101,8 @@ def build_database(spark: SparkSession, input_dir: str, output_dir: str) -> Data
         ORDERS: edits.with_derived_totals(orders, totals),
         CUSTOMERS: edits.without_customer_copies(inputs[CUSTOMERS]),
     }
+    stored = for_each(cleaned, lambda table: store_table(cleaned[table], output_dir, table))
+    _store_statistics(stored, output_dir)
     return union_all(
         rows.agg(
             F.lit(table.name).alias("table_name"),
@@ -108,7 +110,7 @@ def build_database(spark: SparkSession, input_dir: str, output_dir: str) -> Data
             (inputs[table].count() - F.count("*")).alias("rows_deleted"),
             F.sum(AMOUNT_COLUMNS.get(table, F.lit(None).cast(MONEY))).alias("amount_sum"),
         )
-        for table, rows in _publish(spark, cleaned, output_dir).items()
+        for table, rows in stored.items()
     )
 
 
@@ -130,8 +132,6 @@ def _churn_customers(customers: _Tracked, now: Column) -> _Tracked:
     return customers.after_update(first_fifth, edits.extend_addresses(customers.rows, first_fifth))
 
 
-def _publish(spark: SparkSession, tables: Mapping[Table, DataFrame], output_dir: str) -> dict[Table, DataFrame]:
-    stored = for_each(spark, tables, lambda table: store_table(tables[table], output_dir, table))
-    statistics = approx_column_profile({table.name: rows for table, rows in stored.items()})
+def _store_statistics(tables: Mapping[Table, DataFrame], output_dir: str) -> None:
+    statistics = approx_column_profile({table.name: rows for table, rows in tables.items()})
     store(statistics, f"{output_dir}/column_statistics")
-    return stored

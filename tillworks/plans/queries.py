@@ -111,8 +111,8 @@ def incremental_sales_summary(
 ) -> DataFrame:
     """Build the stored summary from three batches of orders by time of entry, the second delivered twice."""
     orders = read_table(spark, data_dir, ORDERS)
-    entered = F.col("created_at")
-    batch_of = F.when(entered < midnight(second_batch_from), 1).when(entered < midnight(third_batch_from), 2).otherwise(3)
+    entered, second, third = F.col("created_at"), midnight(second_batch_from), midnight(third_batch_from)
+    batch_of = F.when(entered < second, 1).when(entered < third, 2).otherwise(3)
     summary = summaries.IncrementalSummary(spark, output_folder(spark, data_dir, output_dir))
     for batch in (1, 2, 2, 3):
         summary.apply(batch, orders.filter(batch_of == batch))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillworks.health.indexes import least_used_indexes
 from tillworks.health.statements import slowest_queries
 from tillworks.health.storage import dataset_size, table_bloat
-from tillworks.plans.concurrency import for_each
+from tillworks.operators.concurrency import for_each
 from tillworks.reports.customers import frequent_big_spenders, orders_per_customer
 from tillworks.reports.orders import above_average_orders
 from tillworks.reports.products import top_products
@@ -38,7 +38,7 @@ def run_shop_reports(
         "top_products": lambda: top_products(products, order_items, orders, run_date=run_date),
         "above_average_orders": lambda: above_average_orders(orders),
     }
-    return for_each(spark, reports, lambda name: _run_once(spark, f"{output_dir}/{run_date}", name, reports[name]))
+    return for_each(reports, lambda name: _run_once(spark, f"{output_dir}/{run_date}", name, reports[name]))
 
 
 def run_health_reports(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
@@ -52,7 +52,7 @@ def run_health_reports(spark: SparkSession, input_dir: str, output_dir: str) ->
         "slowest_queries": slowest_queries(query_log),
         "least_used_indexes": least_used_indexes(index_catalog, index_access),
     }
-    return for_each(spark, reports, lambda name: store(reports[name], f"{output_dir}/{name}"))
+    return for_each(reports, lambda name: store(reports[name], f"{output_dir}/{name}"))
 
 
 def _run_once(spark: SparkSession, folder: str, name: str, report: Callable[[], DataFrame]) -> DataFrame:

@@ -6,7 +6,8 @@ UNION ALL
 SELECT 'customer_summary', count(DISTINCT customer_id), count(order_id)
 FROM shop_customers LEFT JOIN shop_orders USING (customer_id)
 UNION ALL
-SELECT 'customer_order_patterns', count(DISTINCT customer_id), count(DISTINCT customer_id || ' ' || yearweek(order_date))
+SELECT 'customer_order_patterns', count(DISTINCT customer_id),
+       count(DISTINCT customer_id || ' ' || yearweek(order_date))
 FROM shop_customers LEFT JOIN shop_orders USING (customer_id)
 UNION ALL
 SELECT 'sales_summary', count(DISTINCT coalesce(strftime(order_date, '%Y-%m'), 'undated')), count(*)

@@ -4,7 +4,8 @@ WITH live_rows AS (
     GROUP BY schemaname, tablename, row_key
     HAVING arg_max(operation, seq) <> 'DELETE'
 )
-SELECT 'dataset_size' AS report, 1::BIGINT AS row_count, coalesce(sum(size_bytes), 0)::BIGINT AS figure FROM storage_files
+SELECT 'dataset_size' AS report, 1::BIGINT AS row_count, coalesce(sum(size_bytes), 0)::BIGINT AS figure
+FROM storage_files
 UNION ALL
 SELECT 'table_bloat', count(schemaname || tablename), (SELECT count(*) FROM live_rows)
 FROM (SELECT schemaname, tablename FROM storage_files UNION SELECT schemaname, tablename FROM row_changes)

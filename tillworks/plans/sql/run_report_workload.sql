@@ -16,7 +16,8 @@ FROM (
 UNION ALL
 SELECT 'top_products', count(*), coalesce(sum(sold), 0)::BIGINT
 FROM (
-    SELECT sum(quantity) AS sold FROM shop_order_items JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)
+    SELECT sum(quantity) AS sold
+    FROM shop_order_items JOIN shop_orders USING (order_id) JOIN shop_products USING (product_id)
     WHERE order_date > TIMESTAMP '2025-05-19' GROUP BY product_id ORDER BY sold DESC LIMIT 20
 )
 UNION ALL

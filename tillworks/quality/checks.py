@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillworks.operators.constraints import is_too_long
 from tillworks.operators.frames import union_all
-from tillworks.sources.offers import offered_fields, typed_value
+from tillworks.sources.offers import is_misfit, offered_fields
 from tillworks.sources.schemas import Field, Table
 
 
@@ -55,13 +55,12 @@ def out_of_range_values(offers: Mapping[Table, DataFrame]) -> DataFrame:
     def problem(field: Field) -> Column:
         if field.max_length:
             return F.when(is_too_long(field), "too_long")
-        return F.when(F.col(field.name).isNotNull() & typed_value(field).isNull(), "bad_number")
+        return F.when(is_misfit(field), "bad_number")
 
     def per_table(table: Table, rows: DataFrame) -> DataFrame:
-        limited = [field for field in offered_fields(table) if field.max_length or field.type.startswith(("int", "decimal"))]
-        problems = rows.select(
-            F.lit(table.name).alias("table_name"), "source_id", *(problem(field).alias(field.name) for field in limited)
-        )
-        return problems.unpivot(["table_name", "source_id"], None, "column_name", "problem")
+        limited = (f for f in offered_fields(table) if f.max_length or f.type.startswith(("int", "decimal")))
+        problems = (problem(field).alias(field.name) for field in limited)
+        judged = rows.select(F.lit(table.name).alias("table_name"), "source_id", *problems)
+        return judged.unpivot(["table_name", "source_id"], None, "column_name", "problem")
 
     return union_all(per_table(table, rows) for table, rows in offers.items()).dropna(subset="problem")

@@ -13,14 +13,15 @@ from tillworks.sources.schemas import ORDER_ITEMS, ORDERS, Table
 from tillworks.sources.tables import materialize
 
 
-def orphan_references(customers: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame) -> DataFrame:
+def orphan_references(
+    customers: DataFrame, products: DataFrame, orders: DataFrame, order_items: DataFrame
+) -> DataFrame:
     """The missing customers, orders and products that rows point to, with the number and first id of those rows."""
 
     def orphans(table: Table, rows: DataFrame, column: str, targets: DataFrame) -> DataFrame:
         used = rows.groupBy(column).agg(F.count("*").alias("row_count"), F.min(table.key).alias("first_row_id"))
-        return used.join(targets, column, "left_anti").select(
-            F.lit(f"{table.name}.{column}").alias("link"), F.col(column).alias("missing_id"), "row_count", "first_row_id"
-        )
+        missing = used.join(targets, column, "left_anti").withColumnRenamed(column, "missing_id")
+        return missing.select(F.lit(f"{table.name}.{column}").alias("link"), "*")
 
     return union_all(
         [
@@ -66,8 +67,12 @@ def _contact_links(customers: DataFrame) -> DataFrame:
     """Link each account to the first one with the same contact, which takes one link per account, not per pair."""
     email = F.nullif(ascii_lower(F.trim("email")), F.lit(""))
     phone = F.when(F.col("phone").rlike("[1-9]"), F.regexp_replace("phone", "[^0-9]", ""))
-    both = F.create_map(F.lit("email"), email, F.lit("phone"), phone)
-    contacts = materialize(customers.select("customer_id", F.explode(both).alias("kind", "contact")).dropna(), "contacts")
-    holders = contacts.groupBy("kind", "contact").agg(F.min("customer_id").alias("first"), F.count("*").alias("accounts"))
-    linked = join_spread(contacts, holders.filter(F.col("accounts") > 1), ["kind", "contact"], spread_by="customer_id")
+    both = F.explode(F.create_map(F.lit("email"), email, F.lit("phone"), phone))
+    contacts = materialize(customers.select("customer_id", both.alias("kind", "contact")).dropna(), "contacts")
+    shared = (
+        contacts.groupBy("kind", "contact")
+        .agg(F.min("customer_id").alias("first"), F.count("*").alias("accounts"))
+        .filter(F.col("accounts") > 1)
+    )
+    linked = join_spread(contacts, shared, ["kind", "contact"], spread_by="customer_id")
     return linked.select(F.col("first").alias("a"), F.col("customer_id").alias("b"))

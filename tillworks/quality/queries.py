@@ -1,9 +1,15 @@
-"""The data quality checks as named queries over a data folder."""
+"""The data quality checks as named queries over a data folder.
+
+Given an ``output_dir``, the three checks of offered rows also act as a checked write: they load all
+offers into it, or raise ``ConstraintError`` and write nothing if any offer breaks a rule.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.changes.loading import load_all_or_nothing
 from tillworks.operators.frames import union_all
 from tillworks.quality import checks, integrity, profiles
+from tillworks.sources.folders import output_folder
 from tillworks.sources.offers import all_offers
 from tillworks.sources.schemas import (
     CUSTOMER_INTAKE,
@@ -18,19 +24,22 @@ from tillworks.sources.schemas import (
 from tillworks.sources.tables import read_table, read_tables
 
 
-def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_unique(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the emails and SKUs that would be repeated if every offered row were loaded."""
+    _checked_write(spark, data_dir, output_dir)
     stored = {table: read_table(spark, data_dir, table) for table in (CUSTOMERS, PRODUCTS)}
     return checks.clashing_values(stored, _offers(spark, data_dir))
 
 
-def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_not_null(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Count, per required column, the offered rows that lack it."""
+    _checked_write(spark, data_dir, output_dir)
     return checks.missing_values(_offers(spark, data_dir))
 
 
-def check_domain(spark: SparkSession, data_dir: str) -> DataFrame:
+def check_domain(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the offered values that are too long or do not fit their numeric column."""
+    _checked_write(spark, data_dir, output_dir)
     return checks.out_of_range_values(_offers(spark, data_dir))
 
 
@@ -72,6 +81,12 @@ def approx_amount_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _checked_write(spark: SparkSession, data_dir: str, output_dir: str | None) -> None:
+    if output_dir is not None:
+        stored = {table: read_table(spark, data_dir, table) for table in SHOP_TABLES}
+        load_all_or_nothing(_offers(spark, data_dir), stored, output_folder(spark, data_dir, output_dir))
+
+
 def _offers(spark: SparkSession, data_dir: str) -> dict[Table, DataFrame]:
     return all_offers(*read_tables(spark, data_dir, CUSTOMER_INTAKE, INSERT_FEED))
 

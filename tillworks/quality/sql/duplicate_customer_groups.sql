@@ -1,5 +1,7 @@
 WITH RECURSIVE contacts AS (
-    SELECT customer_id, 'email ' || translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS contact
+    SELECT customer_id,
+           'email ' || translate(trim(email, ' '), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')
+               AS contact
     FROM shop_customers
     WHERE trim(email, ' ') <> ''
     UNION ALL

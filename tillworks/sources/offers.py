@@ -26,14 +26,19 @@ def typed_value(field: Field) -> Column:
     return F.when(F.array_contains("omitted", field.name), default).otherwise(parse_as(F.col(field.name), field.type))
 
 
+def is_misfit(field: Field) -> Column:
+    """Whether an offer gives a column a text that does not fit the column's type."""
+    return F.col(field.name).isNotNull() & parse_as(F.col(field.name), field.type).isNull()
+
+
 def row_offers(rows: DataFrame, table: Table) -> DataFrame:
     """Offers from rows that have ``source_id``, ``received_at`` and some of the table's columns."""
-    fields = offered_fields(table)
-    omitted = [field.name for field in fields if field.name not in rows.columns]
+    names = [field.name for field in offered_fields(table)]
+    omitted = [name for name in names if name not in rows.columns]
     return rows.select(
         "source_id",
         "received_at",
-        *((F.lit(None) if field.name in omitted else F.col(field.name)).cast("string").alias(field.name) for field in fields),
+        *((F.lit(None) if name in omitted else F.col(name)).cast("string").alias(name) for name in names),
         F.lit(False).alias("malformed"),
         F.lit(omitted).cast("array<string>").alias("omitted"),
     )

@@ -1,6 +1,6 @@
 """The shop's tables, feeds and monitoring logs, with their types, defaults and constraints."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 
 from pyspark.sql import Column
@@ -60,6 +60,11 @@ class Table:
     def path(self, folder: str) -> str:
         return f"{folder}/{self.stored_as}.parquet"
 
+    def strict_only_on(self, *columns: str) -> "Table":
+        """The same table without the length and uniqueness rules of all other columns."""
+        fields = (f if f.name in columns else replace(f, unique=False, max_length=None) for f in self.fields)
+        return replace(self, fields=tuple(fields))
+
 
 ROW_TIMES = (Field("created_at", TIMESTAMP, default=NOW), Field("updated_at", TIMESTAMP, default=NOW))
 

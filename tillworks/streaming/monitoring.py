@@ -50,7 +50,7 @@ def live_table_bloat(row_changes: DataFrame, folder: str) -> StreamJob:
         replaced = rows.read(before=batch, matching=changed)
         taken_back = replaced.withColumns({"versions": -F.col("versions"), "live": -F.col("live")})
         terms = union_all([changed.drop("row_key"), taken_back.drop("row_key"), tables.read(before=batch)])
-        tables.upsert(batch, terms.groupBy(*TABLE).agg(F.sum("versions").alias("versions"), F.sum("live").alias("live")))
+        tables.upsert(batch, terms.groupBy(*TABLE).agg(*(F.sum(name).alias(name) for name in ("versions", "live"))))
 
     return job_per_batch(states, folder, apply, lambda: tables.read().select(*TABLE, *bloat_figures()))
 

@@ -41,7 +41,11 @@ def feed_intake(feed: DataFrame, folder: str) -> StreamJob:
     )
     spark, path = feed.sparkSession, f"{folder}/landed"
     writer = landed.writeStream.format("parquet").partitionBy("destination").option("path", path)
-    return StreamJob(spark, folder, writer, lambda: spark.read.schema(landed.schema).parquet(path).select(*landed.columns))
+
+    def result() -> DataFrame:
+        return spark.read.schema(landed.schema).parquet(path).select(*landed.columns)
+
+    return StreamJob(spark, folder, writer, result)
 
 
 def live_sales_summary(orders: DataFrame, folder: str) -> StreamJob:
@@ -62,10 +66,11 @@ def live_repeat_customers(orders: DataFrame, customers: DataFrame, folder: str,
 
     def apply(batch: int, new_orders: DataFrame) -> None:
         earliest = top_per_group(new_orders.dropna(subset="order_date"), ["customer_id"], ["order_date"], remembered)
+        dates = earliest.select("customer_id", F.array("order_date").alias("first_dates"))
         pieces = (
             stored.read(before=batch, matching=new_orders.select("customer_id").distinct())
             .unionByName(customer_totals(new_orders), allowMissingColumns=True)
-            .unionByName(earliest.select("customer_id", F.array("order_date").alias("first_dates")), allowMissingColumns=True)
+            .unionByName(dates, allowMissingColumns=True)
         )
         merged = pieces.groupBy("customer_id").agg(
             F.sum("order_count").alias("order_count"),

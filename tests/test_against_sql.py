@@ -1,23 +1,39 @@
-"""Every named query that SQL can state returns what DuckDB computes from that SQL."""
+"""Every named query that SQL can state returns what DuckDB computes from that SQL.
+
+Each is run on the sample shop, on awkward rows with hot keys split, and on empty tables.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from tests.support import assert_matches_sql
 from tillworks.catalog import named_queries
+from tillworks.operators.skew import MIN_SLICE_ROWS_SETTING
 from tillworks.plain_sql import plain_sql
 
-pytestmark = pytest.mark.parametrize(
-    "query", [query for query in named_queries().values() if plain_sql(query)], ids=lambda query: query.__name__
-)
+QUERIES = {name: query for name, query in named_queries().items() if plain_sql(query)}
 
 
-def test_on_the_shop(spark, shop_dir, query):
-    assert assert_matches_sql(query(spark, shop_dir), query, shop_dir) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, shop_dir, awkward_dir, empty_dir):
+    """The selected comparisons as futures. One at a time, they would leave most cores idle while Spark plans."""
 
+    def compare(name: str, data: str) -> int:
+        data_dir = {"shop": shop_dir, "awkward": awkward_dir, "empty": empty_dir}[data]
+        session = spark.newSession()
+        if data == "awkward":
+            session.conf.set(MIN_SLICE_ROWS_SETTING, 2)
+        return assert_matches_sql(QUERIES[name](session, data_dir), QUERIES[name], data_dir)
 
-def test_on_awkward_rows_with_hot_keys_split(spark, awkward_dir, split_hot_keys, query):
-    assert assert_matches_sql(query(spark, awkward_dir), query, awkward_dir) > 0
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(max_workers=6)
+    yield {(case["name"], case["data"]): pool.submit(compare, **case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-def test_on_empty_tables(spark, empty_dir, query):
-    assert_matches_sql(query(spark, empty_dir), query, empty_dir)
+@pytest.mark.parametrize("data", ["shop", "awkward", "empty"])
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(comparisons, name, data):
+    matching_rows = comparisons[name, data].result()
+    assert matching_rows > 0 or data == "empty"

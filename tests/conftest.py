@@ -5,8 +5,7 @@ from pathlib import Path
 import pytest
 
 from tests import awkward_shop
-from tests.support import write_folder
-from tillworks.operators.skew import MIN_SLICE_ROWS_SETTING
+from tests.support import AS_IF_HUGE, write_folder
 from tillworks.session import open_session
 
 
@@ -51,26 +50,28 @@ def empty_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def setting(spark):
-    """Change a session setting for the length of a ``with`` block."""
+def settings(spark):
+    """Change session settings for the length of a ``with`` block."""
 
     @contextmanager
-    def changed(name: str, value):
-        before = spark.conf.get(name, None)
-        spark.conf.set(name, value)
+    def changed(values: dict):
+        before = {name: spark.conf.get(name, None) for name in values}
+        for name, value in values.items():
+            spark.conf.set(name, value)
         try:
             yield
         finally:
-            if before is None:
-                spark.conf.unset(name)
-            else:
-                spark.conf.set(name, before)
+            for name, value in before.items():
+                if value is None:
+                    spark.conf.unset(name)
+                else:
+                    spark.conf.set(name, value)
 
     return changed
 
 
 @pytest.fixture
-def split_hot_keys(setting):
+def split_hot_keys(settings):
     """Treat a handful of rows as too many for one task, so that small tables take the paths of huge ones."""
-    with setting(MIN_SLICE_ROWS_SETTING, 2):
+    with settings(AS_IF_HUGE):
         yield

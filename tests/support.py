@@ -11,12 +11,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from tillworks.operators.skew import MIN_SLICE_ROWS_SETTING
 from tillworks.plain_sql import plain_sql
 from tillworks.sources import schemas
 from tillworks.sources.schemas import Table
 
 ALL_TABLES = [value for value in vars(schemas).values() if isinstance(value, Table)]
 
+# Settings under which a handful of rows is too many for one task or for a broadcast.
+AS_IF_HUGE = {MIN_SLICE_ROWS_SETTING: 2, "spark.sql.autoBroadcastJoinThreshold": -1}
+
 ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),

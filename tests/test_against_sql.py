@@ -7,9 +7,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql
 from tillworks.catalog import named_queries
-from tillworks.operators.skew import MIN_SLICE_ROWS_SETTING
 from tillworks.plain_sql import plain_sql
 
 QUERIES = {name: query for name, query in named_queries().items() if plain_sql(query)}
@@ -23,7 +22,8 @@ def comparisons(request, spark, shop_dir, awkward_dir, empty_dir):
         data_dir = {"shop": shop_dir, "awkward": awkward_dir, "empty": empty_dir}[data]
         session = spark.newSession()
         if data == "awkward":
-            session.conf.set(MIN_SLICE_ROWS_SETTING, 2)
+            for setting, value in AS_IF_HUGE.items():
+                session.conf.set(setting, value)
         return assert_matches_sql(QUERIES[name](session, data_dir), QUERIES[name], data_dir)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]

@@ -92,9 +92,9 @@ def test_spread_join_refuses_what_it_would_get_wrong(events):
         join_spread(events, events.withColumn("moment", F.col("id")), ["moment"], spread_by="id")
 
 
-def test_no_task_gets_the_whole_hot_key(spark, lopsided, setting):
+def test_no_task_gets_the_whole_hot_key(spark, lopsided, settings):
     lookup = spark.range(600_000).select(F.col("id").alias("key"), F.col("id").alias("value"))
-    with setting("spark.sql.autoBroadcastJoinThreshold", -1), setting("spark.sql.adaptive.enabled", False):
+    with settings({"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.adaptive.enabled": False}):
         assert largest_task_share(lopsided.join(lookup, "key"), "value") > 1 / 3
         assert largest_task_share(join_spread(lopsided, lookup, ["key"], spread_by="id"), "value") < 1 / 4
         for keys in (["key"], []):
@@ -143,7 +143,11 @@ def test_frequent_pairs(spark, min_baskets, block_size):
     baskets = [sorted(chance.sample(range(60), size)) for size in [60, 45, 30, 30, 12, 9, *[3] * 25, 1]]
     support = Counter(item for basket in baskets for item in basket)
     together = Counter(pair for basket in baskets for pair in combinations(basket, 2))
-    expected = [(a, b, n, support[a], support[b]) for (a, b), n in together.items() if n >= min_baskets]
+    expected = [
+        (a, b, count, support[a], support[b], count * len(baskets) / (support[a] * support[b]))
+        for (a, b), count in together.items()
+        if count >= min_baskets
+    ]
 
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
     members = materialize(spark.createDataFrame(rows, "basket bigint, item bigint"), "members")

@@ -26,7 +26,7 @@ def shop_rows(spark, folder):
     return [sorted(rows_of(rows)) for rows in read_tables(spark, str(folder), *SHOP_TABLES)]
 
 
-def test_seeding_applies_each_step_to_its_share_and_is_repeatable(spark, tmp_path, setting):
+def test_seeding_applies_each_step_to_its_share_and_is_repeatable(spark, tmp_path, settings):
     folder, sizes = str(tmp_path), Sizes(customers=11, products=3, orders=23, order_items=60)
     seed_database(spark, folder, sizes, seed=5, run_date=SNAPSHOT_DATE)
     customers, _, orders, lines = read_tables(spark, folder, *SHOP_TABLES)
@@ -40,7 +40,7 @@ def test_seeding_applies_each_step_to_its_share_and_is_repeatable(spark, tmp_pat
     assert spark.read.parquet(f"{folder}/column_statistics").count() == 38
 
     first_run = shop_rows(spark, folder)
-    with setting("spark.sql.shuffle.partitions", 3), setting("spark.sql.adaptive.enabled", False):
+    with settings({"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": False}):
         seed_database(spark, folder, sizes, seed=5, run_date=SNAPSHOT_DATE)
     assert shop_rows(spark, folder) == first_run
 

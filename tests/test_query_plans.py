@@ -50,6 +50,10 @@ def test_a_large_ranking_gathers_only_its_slice_totals_in_one_task(spark, shop_d
     assert "hashpartitioning(_slice" in plan
 
 
+def test_recent_sales_skip_the_lines_of_older_orders_in_the_scan(spark, shop_dir, capsys):
+    assert "GreaterThanOrEqual(order_id," in plan_of(reports.top_products(spark, shop_dir), capsys)
+
+
 def test_top_lists_are_cut_before_they_are_gathered(spark, shop_dir, capsys):
     assert "TakeOrderedAndProject" in plan_of(reports.top_products(spark, shop_dir), capsys)
     assert "row_number(), 3, Partial" in plan_of(reports.top_products_per_category(spark, shop_dir), capsys)

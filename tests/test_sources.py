@@ -30,9 +30,9 @@ def test_orders_stored_by_month_come_back_unchanged(spark, awkward_dir, tmp_path
     assert_same_rows(rows_of(read_table(spark, str(tmp_path), ORDERS)), rows_of(orders))
 
 
-def test_replacing_by_month_leaves_no_older_month_behind(spark, awkward_dir, tmp_path, setting):
+def test_replacing_by_month_leaves_no_older_month_behind(spark, awkward_dir, tmp_path, settings):
     orders = read_table(spark, awkward_dir, ORDERS)
-    with setting("spark.sql.sources.partitionOverwriteMode", "dynamic"):
+    with settings({"spark.sql.sources.partitionOverwriteMode": "dynamic"}):
         store_by_month(orders, str(tmp_path), ORDERS, "order_date")
         assert store_by_month(orders.filter("order_id = 1"), str(tmp_path), ORDERS, "order_date").count() == 1
 

@@ -21,25 +21,27 @@ def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = 500)
     """The pairs of items that are together in at least ``min_baskets`` baskets.
 
     ``members`` holds distinct (``basket``, ``item``) rows and is read several times. The result has
-    ``a`` < ``b``, the number of baskets with both in ``together``, and with each in ``with_a`` and
-    ``with_b``. A basket counts as oversized above ``block_size`` items.
+    ``a`` < ``b``, the number of baskets with both in ``together`` and with each in ``with_a`` and
+    ``with_b``, and the ``lift`` over chance. A basket counts as oversized above ``block_size`` items.
     """
     support = members.groupBy("item").agg(F.count("*").alias("baskets"))
     support = materialize(support.filter(F.col("baskets") >= min_baskets), "support")
     frequent = join_spread(members, support, ["item"], "left_semi", spread_by="basket")
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    oversized = materialize(sizes.filter(F.col("size") > block_size), "oversized")
+    basket_count, largest = sizes.agg(F.count("*"), F.zeroifnull(F.max("size"))).first()
 
-    if oversized.isEmpty():
+    if largest <= block_size:
         counts = _count_pairs(_whole_baskets(frequent))
     else:
+        oversized = sizes.filter(F.col("size") > block_size)
         sized = join_spread(frequent, oversized, ["basket"], "left", spread_by="item", like=members)
         counts = _count_with_oversized(materialize(sized, "members"), min_baskets, block_size)
 
     pairs = materialize(counts.filter(F.col("together") >= min_baskets), "pairs")
     with_a = join_spread(pairs, support.toDF("a", "with_a"), ["a"], spread_by="b")
     with_both = join_spread(with_a, support.toDF("b", "with_b"), ["b"], spread_by="a", like=pairs)
-    return with_both.select("a", "b", "together", "with_a", "with_b")
+    lift = F.col("together") * float(basket_count) / (F.col("with_a").cast("double") * F.col("with_b"))
+    return with_both.select("a", "b", "together", "with_a", "with_b", lift.alias("lift"))
 
 
 def _count_with_oversized(members: DataFrame, min_baskets: int, block_size: int) -> DataFrame:

@@ -70,24 +70,31 @@ def join_spread(
 ) -> DataFrame:
     """Join ``rows``, in which a key may dominate, to a ``lookup`` with one or a few rows per key.
 
-    The rows of a hot key are dealt out over several tasks by a hash of ``spread_by``, so a retried task
-    deals them the same way, and only that key's lookup rows are repeated. Adaptive execution cannot
-    do this when the lookup is itself an aggregate on the key.
+    A lookup under the session's broadcast threshold is left to Spark. Otherwise the rows of a hot key are
+    dealt out over several tasks by a hash of ``spread_by``, so that a retried task deals them the same
+    way, and only that key's lookup rows are repeated. Adaptive execution cannot do this when the lookup
+    is itself an aggregate on the key.
 
-    ``rows`` is read twice more to find the hot keys. If it is costly, pass as ``like`` a cheap frame
-    whose keys are spread similarly.
+    Finding the hot keys reads the key columns of ``rows`` twice more. If ``rows`` is costly, pass as
+    ``like`` a cheap frame whose keys are spread similarly.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched lookup rows of a hot key.")
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise ValueError(f"The keys {keys} must have the same types on both sides.")
-    cuts_per_key = Counter(cut.key_hash for cut in hot_cuts(rows if like is None else like, keys))
-    if not cuts_per_key:
+    cuts = [] if _is_broadcast_by_spark(lookup) else hot_cuts(rows if like is None else like, keys)
+    if not cuts:
         return rows.join(lookup, list(keys), how)
 
+    cuts_per_key = Counter(cut.key_hash for cut in cuts)
     hashes = list(cuts_per_key)
     cuts_of = F.map_from_arrays(F.lit(hashes).cast("array<bigint>"), F.lit(list(cuts_per_key.values())))
     last_salt = F.when(key_hash(keys).isin(hashes), cuts_of[key_hash(keys)]).otherwise(0)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), last_salt + 1))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+
+
+def _is_broadcast_by_spark(lookup: DataFrame) -> bool:
+    estimated_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return estimated_bytes <= lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,6 +1,7 @@
 """Joins from order lines to their orders and products, either of which may own most of the lines."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tillworks.operators.skew import join_spread
 
@@ -11,6 +12,15 @@ def with_orders(lines: DataFrame, orders: DataFrame, like: DataFrame | None = No
     return join_spread(lines, heads, ["order_id"], spread_by="order_item_id", like=like)
 
 
+def within_ids_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
+    """Skip the lines that a join to ``orders`` would drop for lying outside their range of ids.
+
+    Ids are serial, so recent orders span a narrow range, and the scan passes over most of the lines unread.
+    """
+    lowest, highest = orders.agg(F.min("order_id"), F.max("order_id")).first()
+    return lines.filter(F.col("order_id").between(lowest, highest))
+
+
 def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The lines of the given products, with the product's ``category``."""
     return join_spread(lines, products.select("product_id", "category"), ["product_id"], spread_by="order_item_id")

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import in_last_days, month_start
 from tillworks.operators.baskets import frequent_pairs
 from tillworks.operators.windows import top_per_group
-from tillworks.reports.lines import with_orders
+from tillworks.reports.lines import with_orders, within_ids_of
 from tillworks.sources.tables import materialize
 
 
@@ -21,7 +21,8 @@ def top_products(
     run_date: date | None = None,
 ) -> DataFrame:
     """The products with the most units sold in the last ``days`` days, with their numbers of buyers."""
-    sold = with_orders(order_items, orders.filter(in_last_days("order_date", days, run_date)))
+    recent = orders.filter(in_last_days("order_date", days, run_date))
+    sold = with_orders(within_ids_of(order_items, recent), recent)
     return (
         _units_and_buyers(sold, "product_id")
         .join(products, "product_id")
@@ -66,17 +67,8 @@ def product_stock_cover(
 def products_bought_together(order_items: DataFrame, min_orders: int = 3) -> DataFrame:
     """Pairs of products that share at least ``min_orders`` orders, and how far that exceeds chance (lift)."""
     bought = order_items.filter(F.col("quantity") > 0).select("order_id", "product_id").distinct()
-    members = materialize(bought.toDF("basket", "item"), "baskets")
-    basket_count = members.select("basket").distinct().count()
-    by_chance = F.col("with_a").cast("double") * F.col("with_b")
-    return frequent_pairs(members, min_orders).select(
-        F.col("a").alias("product_a"),
-        F.col("b").alias("product_b"),
-        F.col("together").alias("pair_orders"),
-        F.col("with_a").alias("orders_a"),
-        F.col("with_b").alias("orders_b"),
-        (F.col("together") * float(basket_count) / by_chance).alias("lift"),
-    )
+    pairs = frequent_pairs(materialize(bought.toDF("basket", "item"), "baskets"), min_orders)
+    return pairs.toDF("product_a", "product_b", "pair_orders", "orders_a", "orders_b", "lift")
 
 
 def _units_and_buyers(sold: DataFrame, *keys: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.functions.dates import day_of, in_last_days, month_start
 from tillworks.functions.numbers import line_value, ratio, total_in_cents
 from tillworks.operators.frames import union_all
-from tillworks.reports.lines import with_category
+from tillworks.reports.lines import with_category, with_orders
 from tillworks.sources.schemas import COMPLETED
 
 
@@ -89,29 +89,28 @@ def daily_revenue_trend(orders: DataFrame, days: int = 30) -> DataFrame:
 def category_sales_rollup(products: DataFrame, order_items: DataFrame, orders: DataFrame) -> DataFrame:
     """Units, net revenue, orders and buyers of completed orders per category and month, per category, and in all.
 
-    Lines are first reduced to one row per order and category and one per order, after which counting
-    rows counts distinct orders at every level.
+    Lines are first reduced to one row per order and category. Orders can then be counted as rows, taking
+    each order's first row for the total, which leaves only the buyers to be counted as distinct values.
     """
+    completed = orders.filter(F.col("status") == COMPLETED)
     per_order = (
-        with_category(order_items, products)
-        .withColumn("value", line_value())
-        .groupingSets([["order_id", "category"], ["order_id"]], "order_id", "category")
-        .agg(
-            F.sum("quantity").alias("units"),
-            F.sum("value").alias("value"),
-            (F.grouping("category") == 1).alias("whole_order"),
-        )
+        with_orders(with_category(order_items, products), completed, like=order_items)
+        .groupBy("order_id", "customer_id", month_start("order_date").alias("month"), "category")
+        .agg(F.sum("quantity").alias("units"), F.sum(line_value()).alias("value"))
+        .withColumn("nth_category", F.row_number().over(Window.partitionBy("order_id").orderBy("category")))
     )
-    levels = F.when(F.col("whole_order"), F.lit(["total"])).otherwise(F.lit(["category", "month"]))
-    month = F.when(F.col("level") == "month", month_start("order_date"))
+    level = F.col("level")
     return (
-        per_order.join(orders.filter(F.col("status") == COMPLETED), "order_id")
-        .withColumn("level", F.explode(levels))
-        .groupBy("level", "category", month.alias("month"))
+        per_order.withColumn("level", F.explode(F.lit(["total", "category", "month"])))
+        .groupBy(
+            level,
+            F.when(level != "total", F.col("category")).alias("category"),
+            F.when(level == "month", F.col("month")).alias("month"),
+        )
         .agg(
             F.sum("units").alias("units"),
             total_in_cents("value").alias("revenue"),
-            F.count("*").alias("order_count"),
+            F.count_if((level != "total") | (F.col("nth_category") == 1)).alias("order_count"),
             F.count_distinct("customer_id").alias("unique_customers"),
         )
     )

@@ -7,7 +7,7 @@ import json
 
 from tillworks.sources import schemas
 
-HUGE_ID = 2**62
+HUGE_ID = 2**62 + 1
 LONGEST_NAME = "🎒" * 255
 
 CUSTOMERS = [

@@ -48,11 +48,10 @@ def rounded_ratio(numerator: Column, denominator: Column) -> Column:
 
 def readable_size(size_bytes: Column) -> Column:
     """Bytes as text in the first unit whose rounded value is below 10240, such as ``10 kB``."""
-    candidates = []
-    for power, unit in enumerate(SIZE_UNITS):
-        halves = F.call_function("div", size_bytes, F.lit(1024**power // 2)) if power else None
-        value = F.call_function("div", halves + halves % 2, F.lit(2)) if power else size_bytes
-        text = F.concat(value.cast("string"), F.lit(f" {unit}"))
-        fits = value.between(1 - NEXT_UNIT_AT, NEXT_UNIT_AT - 1)
-        candidates.append(text if unit == SIZE_UNITS[-1] else F.when(fits, text))
-    return F.coalesce(*candidates)
+    exact = size_bytes.cast("decimal(20,0)")
+    text = None
+    for power, unit in reversed(list(enumerate(SIZE_UNITS))):
+        value = (exact / 1024**power).cast("decimal(20,0)")
+        in_unit = F.concat(value, F.lit(f" {unit}"))
+        text = in_unit if text is None else F.when(F.abs(value) < NEXT_UNIT_AT, in_unit).otherwise(text)
+    return text

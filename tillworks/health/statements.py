@@ -140,8 +140,8 @@ def lock_wait_roots(query_log: DataFrame) -> DataFrame:
     """Trace each blocked execution to the head of its wait chain: ``resolved``, ``unlogged`` or ``deadlock``."""
     blocked = F.col("blocked_by").isNotNull()
     chains = follow_chains(query_log.filter(blocked).select("exec_id", "blocked_by").distinct().toDF("node", "parent"))
-    heads = query_log.filter(~blocked).select(F.col("exec_id").alias("root"))
-    logged_roots = heads.join(chains.select("root").distinct(), "root", "left_semi").distinct()
+    heads = query_log.filter(~blocked).select(F.col("exec_id").alias("root")).distinct()
+    logged_roots = heads.join(chains.select("root").distinct(), "root", "left_semi")
     traced = join_spread(chains, logged_roots.withColumn("logged", F.lit(True)), ["root"], "left", spread_by="node")
     outcome = F.when(F.col("root").isNull(), "deadlock").when(F.col("logged"), "resolved").otherwise("unlogged")
     return traced.select(

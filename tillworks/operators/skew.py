@@ -10,12 +10,13 @@ from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 MIN_SLICE_ROWS_SETTING = "spark.tillworks.minRowsPerSlice"
 DEFAULT_MIN_SLICE_ROWS = 10_000
 SLICES_PER_PARTITION = 4
+MAX_SLICES = 8192
 PROBE_ROWS_PER_SLICE = 40
 
 EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -40,12 +41,9 @@ def position(keys: Sequence[str], order_by: Sequence[Column] = ()) -> Column:
 
 
 def hot_cuts(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column] = ()) -> list[Cut]:
-    """Where to cut the keys that span more than a slice, in ascending order. A small table needs no cuts."""
-    spark = rows.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    min_slice_rows = int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    """Where to cut the keys that span more than a slice, in ascending order. Without keys, the table is one key."""
     row_count = rows.count()
-    slices = min(partitions * SLICES_PER_PARTITION, row_count // min_slice_rows)
+    slices = _slice_count(rows.sparkSession, row_count, whole_table=not keys)
     if slices < 2:
         return []
 
@@ -95,6 +93,15 @@ def join_spread(
     return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
+def _slice_count(spark: SparkSession, row_count: int, *, whole_table: bool) -> int:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    worthwhile = row_count // int(spark.conf.get(MIN_SLICE_ROWS_SETTING, str(DEFAULT_MIN_SLICE_ROWS)))
+    if whole_table:
+        # Even a modest table is cut, so that a trial on a sample runs the same plan as the full job.
+        worthwhile = max(worthwhile, min(partitions, row_count // PROBE_ROWS_PER_SLICE))
+    return min(worthwhile, partitions * SLICES_PER_PARTITION, MAX_SLICES)
+
+
 def _is_broadcast_by_spark(lookup: DataFrame) -> bool:
     estimated_bytes = lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     return estimated_bytes <= lookup.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

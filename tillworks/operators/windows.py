@@ -162,13 +162,13 @@ class _SlicedWindow:
             corrections[name] = F.coalesce(own + carried[name], own, carried[name]).cast(within.schema[name].dataType)
         for name in self.lags:
             corrections[name] = F.when(F.col("_rank") == 1, carried[name]).otherwise(F.col(name))
-        # At most three rows per cut are broadcast, and the number of shuffle partitions bounds the cuts.
+        # At most three rows per cut are broadcast, and there are about MAX_SLICES cuts at most.
         joined = within.select("*", self._group()).join(F.broadcast(carried_over), ["_group", "_slice"], "left")
         return joined.withColumns(corrections)
 
     def _group(self) -> Column:
-        """The keys as one value, which unlike the keys themselves is never null in a join."""
-        return F.struct(*self.keys or ["_hot"]).alias("_group")
+        """The keys as one value, which is never null in a join and is a real column even without any keys."""
+        return F.struct(*self.keys, (F.col("_slice") >= 0).alias("_sliced")).alias("_group")
 
     def _sort_key(self) -> Column:
         return F.struct(*self.order) if len(self.order) > 1 else self.order[0]

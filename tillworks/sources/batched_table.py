@@ -15,7 +15,7 @@ from tillworks.sources.tables import store
 class BatchedTable:
     """Each batch writes only its own rows, to its own folder, and readers take each key's newest row.
 
-    A batch therefore costs what it changes, not what the table holds, and writing it again after a
+    A write therefore costs what it changes, not what the table holds, and writing a batch again after a
     failure replaces the first attempt. Once ``compact_after`` batches have piled up they are folded into
     a snapshot, which bounds the rows per key that a reader meets. Without ``keys``, rows are only appended.
     """

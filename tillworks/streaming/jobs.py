@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillworks.sources.folders import count_data_files
+from tillworks.sources.folders import count_data_files, is_local
 from tillworks.sources.schemas import Table
 from tillworks.sources.tables import read_table, store
 
@@ -39,10 +39,14 @@ class StreamJob:
         Settings that the session has made itself take precedence over ``STATE_STORE_DEFAULTS``.
         """
         writer = self.writer.option("checkpointLocation", f"{self.folder}/progress")
-        unset = [name for name in STATE_STORE_DEFAULTS if self.spark.conf.get(name, None) is None]
+        defaults = dict(STATE_STORE_DEFAULTS)
+        if is_local(self.spark):
+            # State partitions are never merged, and Spark's 200 would swamp one machine in every batch.
+            defaults["spark.sql.shuffle.partitions"] = self.spark.sparkContext.defaultParallelism
+        unset = [name for name in defaults if self.spark.conf.get(name, None) is None]
         try:
             for name in unset:
-                self.spark.conf.set(name, STATE_STORE_DEFAULTS[name])
+                self.spark.conf.set(name, defaults[name])
             return (writer.trigger(**trigger) if trigger else writer).start()
         finally:
             for name in unset:

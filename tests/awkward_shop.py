@@ -204,8 +204,8 @@ ROW_CHANGES = [
     (12, "2025-06-01", "outlet", "only read", 1, "LOCK"),
     (13, "2025-06-01", "outlet", "only read", 1, None),
     *(
-        (100 + n, f"2025-06-0{1 + n // 3}", "public", "orders", HUGE_ID, "UPDATE" if n % 5 else "DELETE")
-        for n in range(18)
+        (100 + n, f"2025-06-0{1 + n // 15}", "public", "orders", HUGE_ID, "UPDATE" if n % 5 else "DELETE")
+        for n in range(93)
     ),
     (1, "2025-06-05", "public", "orders", 1, "INSERT"),
     (14, "2025-06-05", "public", "orders", 4, "INSERT"),

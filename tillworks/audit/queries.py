@@ -13,6 +13,11 @@ def audit_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     return trail.audit_activity(read_table(spark, data_dir, AUDIT_LOG))
 
 
+def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each user's audited activity into sessions, in which bulk reading or writing stands out."""
+    return trail.user_sessions(read_table(spark, data_dir, AUDIT_LOG))
+
+
 def audit_field_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the fields that each audited update added, removed or changed."""
     return trail.audit_field_changes(read_table(spark, data_dir, AUDIT_LOG))

@@ -1,4 +1,6 @@
-"""Reports over audit entries and their JSON images. ``audit_id``, not ``logged_at``, orders the entries."""
+"""Reports over audit entries and their JSON images. ``audit_id``, not ``logged_at``, orders a row's writes."""
+
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -32,6 +34,29 @@ def audit_activity(audit_log: DataFrame) -> DataFrame:
     )
 
 
+def user_sessions(audit_log: DataFrame, pause: timedelta = timedelta(minutes=30)) -> DataFrame:
+    """Each user's spells of activity, which a gap longer than ``pause`` ends, with their reads and writes.
+
+    A service account may own most of the entries and never pause, which ``session_window`` would leave
+    to one task. Here the entries that open a session are marked, and a running count of marks numbers them.
+    """
+    entries = audit_log.dropna(subset=["user_name", "logged_at"]).drop("table_name", "old_data", "new_data")
+    in_time_order = ["logged_at", "audit_id"]
+    followed = ordered_window(entries, ["user_name"], in_time_order, lags={"previous_at": "logged_at"})
+    opens = F.when(F.col("logged_at") - F.col("previous_at") <= pause, 0).otherwise(1)
+    marked = materialize(followed.select(*entries.columns, opens.alias("opens")), "audit-entries")
+    return (
+        ordered_window(marked, ["user_name"], in_time_order, sums={"session_number": "opens"})
+        .groupBy("user_name", "session_number")
+        .agg(
+            F.min("logged_at").alias("started_at"),
+            F.max("logged_at").alias("ended_at"),
+            F.count_if(F.col("operation") == "SELECT").alias("reads"),
+            F.count_if(F.col("operation").isin(*WRITE_OPERATIONS)).alias("writes"),
+        )
+    )
+
+
 def audit_field_changes(audit_log: DataFrame) -> DataFrame:
     """The top-level fields that each update ``added``, ``removed`` or ``changed``. JSON null is a value."""
     updates = audit_log.filter((F.col("operation") == "UPDATE") & (F.col("old_data") != F.col("new_data")))

@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.changes.edits import COPY_NAME_PATTERN
+from tillworks.changes.copies import COPY_NAME_PATTERN
 from tillworks.functions.dates import day_of, in_last_days, midnight, whole_years_between
 from tillworks.functions.draws import Draws
 from tillworks.plans import reporting_layer

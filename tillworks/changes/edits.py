@@ -1,20 +1,13 @@
-"""The shop's standard bulk edits: deriving totals, making and removing marked copies, padding addresses."""
+"""The shop's standard bulk edits: deriving order totals from the lines, and padding addresses."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.operators.mutations import delete_where, update_where
+from tillworks.operators.mutations import update_where
 from tillworks.reports.orders import line_totals
 from tillworks.sources.schemas import MONEY
 from tillworks.sources.tables import materialize
 
-# The marks by which copied rows are recognized. In the LIKE pattern, "_" is any one character.
-COPY_STATUS = "deleted"
-COPY_NOTE = "DELETED ROW FOR BLOAT"
-COPY_NAME_SUFFIX = "_dup"
-COPY_NAME_PATTERN = "%_dup"
-COPY_EMAIL_PREFIX = "dup_"
-
 # Filler text that the address updates write to make rows larger.
 ADDRESS_SUFFIX = " - " + "Extra data for size. " * 3
 SHIPPING_FILLER = "Shipping address padding. " * 3
@@ -38,33 +31,6 @@ def overflowing_orders(orders: DataFrame, totals: DataFrame) -> DataFrame:
     return totals.filter(F.col("line_total").try_cast(MONEY).isNull()).join(orders.select("order_id"), "order_id")
 
 
-def order_copies(orders: DataFrame) -> DataFrame:
-    """A marked copy of each order, still without an id or defaults; ``source_id`` names the original."""
-    kept = orders.select(F.col("order_id").alias("source_id"), "customer_id", "order_date", "total_amount")
-    return kept.withColumns({"status": F.lit(COPY_STATUS), "notes": F.lit(COPY_NOTE)})
-
-
-def customer_copies(customers: DataFrame) -> DataFrame:
-    """A renamed copy of each customer, still without an id or defaults; ``source_id`` names the original."""
-    kept = customers.withColumnRenamed("customer_id", "source_id").drop("country", "created_at", "updated_at")
-    return kept.withColumns(
-        {
-            "customer_name": F.concat("customer_name", F.lit(COPY_NAME_SUFFIX)),
-            "email": F.concat(F.lit(COPY_EMAIL_PREFIX), "email"),
-        }
-    )
-
-
-def without_order_copies(orders: DataFrame) -> DataFrame:
-    """The orders that have neither a copy's note nor its status."""
-    return delete_where(orders, (F.col("notes") == COPY_NOTE) | (F.col("status") == COPY_STATUS))
-
-
-def without_customer_copies(customers: DataFrame) -> DataFrame:
-    """The customers whose name is not that of a copy."""
-    return delete_where(customers, F.col("customer_name").like(COPY_NAME_PATTERN))
-
-
 def extend_addresses(customers: DataFrame, condition: Column | bool = True, suffix: str = ADDRESS_SUFFIX) -> DataFrame:
     """Append ``suffix`` to the address of the matching customers. A null address stays null."""
     return update_where(customers, F.lit(condition), {"address": F.concat("address", F.lit(suffix))})

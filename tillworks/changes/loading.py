@@ -80,7 +80,8 @@ def load(offers: DataFrame, stored: DataFrame, table: Table, output_dir: str, fi
     New rows are numbered in ``source_id`` order from ``first_id``, by default right after the largest
     stored id. Old and new rows are committed in one write, so no reader sees a half-loaded table.
     """
-    return _write(materialize(with_reasons(offers, stored, table), "offers"), stored, table, output_dir, first_id)
+    judged = materialize(with_reasons(offers, stored, table), "offers")
+    return load_judged(judged, stored, table, output_dir, first_id)
 
 
 def load_all_or_nothing(
@@ -91,10 +92,13 @@ def load_all_or_nothing(
     for table, rows in judged.items():
         if reasons := dict(rows.dropna(subset="reason").groupBy("reason").count().collect()):
             raise ConstraintError(table, reasons)
-    return {table: _write(rows, stored[table], table, output_dir) for table, rows in judged.items()}
+    return {table: load_judged(rows, stored[table], table, output_dir) for table, rows in judged.items()}
 
 
-def _write(judged: DataFrame, stored: DataFrame, table: Table, output_dir: str, first_id: int | None = None) -> Load:
+def load_judged(
+    judged: DataFrame, stored: DataFrame, table: Table, output_dir: str, first_id: int | None = None
+) -> Load:
+    """``load`` for offers that already have their ``reason``. They are read several times."""
     rejected = store_rejected(judged, table, output_dir)
     first_id = next_id(stored, table) if first_id is None else first_id
     new_rows = as_new_rows(accepted_rows(judged, table), table, "source_id", first_id, F.col("received_at"))

@@ -6,12 +6,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.changes import edits, merging
+from tillworks.changes import copies, edits, merging
 from tillworks.changes.loading import load
 from tillworks.functions.dates import midnight
-from tillworks.operators.mutations import append, as_new_rows, next_id
 from tillworks.sources.folders import output_folder
-from tillworks.sources.offers import feed_offers, intake_offers, row_offers
+from tillworks.sources.offers import feed_offers, intake_offers
 from tillworks.sources.schemas import (
     AUDIT_LOG,
     CUSTOMER_INTAKE,
@@ -66,9 +65,8 @@ def clone_orders(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
     """Append a marked copy of every order under new ids, and return the doubled table."""
-    orders = read_table(spark, data_dir, ORDERS)
-    copies = as_new_rows(edits.order_copies(orders), ORDERS, "source_id", next_id(orders, ORDERS), midnight(run_date))
-    return store_table(append(orders, copies, ORDERS), output_folder(spark, data_dir, output_dir), ORDERS)
+    doubled = copies.with_order_copies(read_table(spark, data_dir, ORDERS), midnight(run_date))
+    return store_table(doubled, output_folder(spark, data_dir, output_dir), ORDERS)
 
 
 def clone_customers(
@@ -76,15 +74,13 @@ def clone_customers(
 ) -> DataFrame:
     """Append a renamed copy of every customer, refusing copies that are too long or repeat an email."""
     customers = read_table(spark, data_dir, CUSTOMERS)
-    offers = row_offers(edits.customer_copies(customers).withColumn("received_at", midnight(run_date)), CUSTOMERS)
-    altered_columns = CUSTOMERS.strict_only_on("customer_name", "email")
-    return load(offers, customers, altered_columns, output_folder(spark, data_dir, output_dir)).table
+    return copies.load_customer_copies(customers, midnight(run_date), output_folder(spark, data_dir, output_dir)).table
 
 
 def purge_marked_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Delete the orders marked as copies, log how many they were, and return the rest."""
     orders = read_table(spark, data_dir, ORDERS)
-    remaining = store_table(edits.without_order_copies(orders), output_folder(spark, data_dir, output_dir), ORDERS)
+    remaining = store_table(copies.without_order_copies(orders), output_folder(spark, data_dir, output_dir), ORDERS)
     log.info("Deleted %d orders", orders.count() - remaining.count())
     return remaining
 
@@ -93,7 +89,7 @@ def purge_duplicate_customers(spark: SparkSession, data_dir: str, output_dir: st
     """Delete the customers named like copies, log how many they were, and return the rest."""
     customers = read_table(spark, data_dir, CUSTOMERS)
     folder = output_folder(spark, data_dir, output_dir)
-    remaining = store_table(edits.without_customer_copies(customers), folder, CUSTOMERS)
+    remaining = store_table(copies.without_customer_copies(customers), folder, CUSTOMERS)
     log.info("Deleted %d customers", customers.count() - remaining.count())
     return remaining
 

@@ -1,9 +1,10 @@
-"""Which indexes earn their keep."""
+"""Which indexes earn their keep, and where one is missing."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.numbers import readable_size
+from tillworks.health.statements import MONITORING_PATTERN, statement_fingerprints
 
 INDEX = ["schemaname", "indexname"]
 
@@ -39,3 +40,10 @@ def index_drop_candidates(index_catalog: DataFrame, index_access: DataFrame, sch
     )
     candidates = index_catalog.filter(droppable).select("indexname", "tablename", "size_bytes")
     return candidates.join(usage, "indexname", "left").fillna(0, ["idx_scan", "executions"])
+
+
+def missing_index_suspects(query_log: DataFrame, index_access: DataFrame, slow_ms: int = 1000) -> DataFrame:
+    """Calls and run time, per statement shape, of the executions that were slow and scanned no index at all."""
+    slow = query_log.filter((F.col("exec_ms") > slow_ms) & ~F.col("query_text").like(MONITORING_PATTERN))
+    executions = slow.select("exec_id", "query_text", "exec_ms").distinct()
+    return statement_fingerprints(executions.join(index_access.select("exec_id").distinct(), "exec_id", "left_anti"))

@@ -20,6 +20,11 @@ def table_bloat(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.table_bloat(*read_tables(spark, data_dir, ROW_CHANGES, STORAGE_FILES))
 
 
+def vacuum_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the tables with enough dead row versions to be worth cleaning, and the space that this would free."""
+    return storage.vacuum_candidates(*read_tables(spark, data_dir, ROW_CHANGES, STORAGE_FILES))
+
+
 def compact_row_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a change log that holds only the current version of each live row."""
     compacted = storage.compact_row_changes(read_table(spark, data_dir, ROW_CHANGES))
@@ -66,6 +71,16 @@ def lock_wait_roots(spark: SparkSession, data_dir: str) -> DataFrame:
     return statements.lock_wait_roots(read_table(spark, data_dir, QUERY_LOG))
 
 
+def blocking_statements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which statement shapes hold up other executions with their locks."""
+    return statements.blocking_statements(read_table(spark, data_dir, QUERY_LOG))
+
+
+def missing_index_suspects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total the time of slow executions that used no index by statement shape, to show where an index may pay."""
+    return indexes.missing_index_suspects(*read_tables(spark, data_dir, QUERY_LOG, INDEX_ACCESS))
+
+
 def least_used_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the ten indexes with the fewest scans."""
     return indexes.least_used_indexes(*read_tables(spark, data_dir, INDEX_CATALOG, INDEX_ACCESS))

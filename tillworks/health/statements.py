@@ -30,9 +30,9 @@ def run_time_totals() -> list[Column]:
 
 
 def run_time_figures() -> list[Column]:
-    """``run_time_totals`` as report columns, with the mean."""
-    calls, total = F.col("calls"), F.col("total_ms")
-    return [calls, total.cast("decimal(28,3)"), ratio(total, calls).alias("mean_ms"), F.col("max_ms")]
+    """The total, mean and longest run time, from ``run_time_totals``."""
+    total = F.col("total_ms")
+    return [total.cast("decimal(28,3)"), ratio(total, F.col("calls")).alias("mean_ms"), F.col("max_ms")]
 
 
 def slowest_queries(query_log: DataFrame, limit: int = 5, exclude: str = MONITORING_PATTERN) -> DataFrame:
@@ -67,8 +67,7 @@ def statement_fingerprints(query_log: DataFrame) -> DataFrame:
             F.sum("total_ms").alias("total_ms"),
             F.max("max_ms").alias("max_ms"),
         )
-        .select("fingerprint", "variants", *run_time_figures())
-        .select("fingerprint", "calls", "variants", "total_ms", "mean_ms", "max_ms")
+        .select("fingerprint", "calls", "variants", *run_time_figures())
     )
 
 
@@ -149,5 +148,23 @@ def lock_wait_roots(query_log: DataFrame) -> DataFrame:
     )
 
 
+def blocking_statements(query_log: DataFrame) -> DataFrame:
+    """The statement shapes at the head of wait chains, with how many executions they held up and how deeply."""
+    per_head = (
+        lock_wait_roots(query_log)
+        .groupBy(F.col("root_exec_id").alias("exec_id"))
+        .agg(F.count("*").alias("blocked"), F.max("depth").alias("depth"))
+    )
+    return (
+        per_head.join(query_log.select("exec_id", "query_text").dropna().distinct(), "exec_id")
+        .groupBy(statement_fingerprint("query_text").alias("fingerprint"))
+        .agg(
+            F.count("*").alias("blocking_executions"),
+            F.sum("blocked").alias("blocked_executions"),
+            F.max("depth").alias("longest_chain"),
+        )
+    )
+
+
 def _run_times(query_log: DataFrame) -> DataFrame:
     return timed_executions(query_log).select("exec_id", "query_text", "exec_ms").distinct()

@@ -40,19 +40,19 @@ def bloat_figures() -> list[Column]:
 
 def table_bloat(row_changes: DataFrame, files: DataFrame) -> DataFrame:
     """Size, live rows and dead versions of every table that has files or events, largest first."""
-    states = row_states(row_writes(row_changes).select(*ROW, "seq", "operation").distinct())
-    figures = (
-        states.drop("row_key")
-        .unionByName(row_changes.select(*TABLE), allowMissingColumns=True)
-        .unionByName(files.select(*TABLE, "size_bytes"), allowMissingColumns=True)
-    )
-    return (
-        figures.dropna(subset=TABLE)
-        .groupBy(*TABLE)
-        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("size_bytes", "versions", "live")))
-        .orderBy(F.desc("size_bytes"), *TABLE)
-        .select(*TABLE, readable_size(F.col("size_bytes")).alias("size"), *bloat_figures())
-    )
+    largest_first = _table_totals(row_changes, files).orderBy(F.desc("size_bytes"), *TABLE)
+    return largest_first.select(*TABLE, readable_size(F.col("size_bytes")).alias("size"), *bloat_figures())
+
+
+def vacuum_candidates(row_changes: DataFrame, files: DataFrame, base: int = 50, percent: int = 20) -> DataFrame:
+    """The tables with more dead versions than ``base`` plus ``percent`` of their live rows.
+
+    ``reclaimable_bytes`` assumes that all versions of a table take the same space.
+    """
+    tables = _table_totals(row_changes, files).select("*", *bloat_figures())
+    due = tables.filter(100 * (F.col("dead_tuples") - base) > percent * F.col("live_tuples"))
+    reclaimable = F.expr("CAST(size_bytes AS DECIMAL(19, 0)) * dead_tuples div versions")
+    return due.select(*TABLE, "live_tuples", "dead_tuples", reclaimable.alias("reclaimable_bytes"))
 
 
 def compact_row_changes(row_changes: DataFrame) -> DataFrame:
@@ -104,5 +104,17 @@ def hot_rows(row_changes: DataFrame, share: float = 0.002) -> DataFrame:
     return counted.filter(F.col("updates_estimate") >= threshold)
 
 
+def _table_totals(row_changes: DataFrame, files: DataFrame) -> DataFrame:
+    states = row_states(row_writes(row_changes).select(*ROW, "seq", "operation").distinct())
+    return (
+        states.drop("row_key")
+        .unionByName(row_changes.select(*TABLE), allowMissingColumns=True)
+        .unionByName(files.select(*TABLE, "size_bytes"), allowMissingColumns=True)
+        .dropna(subset=TABLE)
+        .groupBy(*TABLE)
+        .agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in ("size_bytes", "versions", "live")))
+    )
+
+
 def _leaves_version() -> Column:
     return F.col("operation") != "DELETE"

@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.changes import edits
+from tillworks.changes.copies import customer_copies, order_copies, without_customer_copies, without_order_copies
 from tillworks.functions.dates import midnight
 from tillworks.operators.concurrency import for_each
 from tillworks.operators.constraints import require_valid, store_checked
@@ -95,11 +96,11 @@ def build_database(spark: SparkSession, input_dir: str, output_dir: str) -> Data
     inputs = {table: read_table(spark, input_dir, table) for table in SHOP_TABLES}
     require_valid({table.strict_only_on(table.key): rows for table, rows in inputs.items()})
 
-    orders, totals = edits.without_order_copies(inputs[ORDERS]), edits.derived_totals(inputs[ORDER_ITEMS])
+    orders, totals = without_order_copies(inputs[ORDERS]), edits.derived_totals(inputs[ORDER_ITEMS])
     store(edits.overflowing_orders(orders, totals), f"{output_dir}/overflowed_orders")
     cleaned = inputs | {
         ORDERS: edits.with_derived_totals(orders, totals),
-        CUSTOMERS: edits.without_customer_copies(inputs[CUSTOMERS]),
+        CUSTOMERS: without_customer_copies(inputs[CUSTOMERS]),
     }
     stored = for_each(cleaned, lambda table: store_table(cleaned[table], output_dir, table))
     _store_statistics(stored, output_dir)
@@ -119,16 +120,16 @@ def _churn_orders(orders: _Tracked, lines: DataFrame, now: Column) -> _Tracked:
     first_quarter = F.col("order_id") <= orders.inserted // 4
     totalled = edits.with_derived_totals(orders.rows, edits.derived_totals(lines.filter(first_half)), first_half)
     orders = orders.after_update(first_half, materialize(totalled, "orders"))
-    orders = orders.with_copies(edits.order_copies(orders.rows.filter(first_half)), now)
-    orders = replace(orders, rows=edits.without_order_copies(orders.rows))
+    orders = orders.with_copies(order_copies(orders.rows.filter(first_half)), now)
+    orders = replace(orders, rows=without_order_copies(orders.rows))
     return orders.after_update(first_quarter, edits.fill_addresses(orders.rows, first_quarter))
 
 
 def _churn_customers(customers: _Tracked, now: Column) -> _Tracked:
     first_half = F.col("customer_id") <= customers.inserted // 2
     first_fifth = F.col("customer_id") <= customers.inserted // 5
-    customers = customers.with_copies(edits.customer_copies(customers.rows.filter(first_half)), now)
-    customers = replace(customers, rows=edits.without_customer_copies(customers.rows))
+    customers = customers.with_copies(customer_copies(customers.rows.filter(first_half)), now)
+    customers = replace(customers, rows=without_customer_copies(customers.rows))
     return customers.after_update(first_fifth, edits.extend_addresses(customers.rows, first_fifth))
 
 

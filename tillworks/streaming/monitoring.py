@@ -31,7 +31,8 @@ def live_statement_stats(query_log: DataFrame, folder: str) -> StreamJob:
     )
     keys = ["hour_start", "query_text"]
     stored = BatchedTable(query_log.sparkSession, f"{folder}/statement_stats", totals.schema, keys)
-    return job_per_batch(totals, folder, stored.upsert, lambda: stored.read().select(*keys, *run_time_figures()))
+    columns = [*keys, "calls", *run_time_figures()]
+    return job_per_batch(totals, folder, stored.upsert, lambda: stored.read().select(*columns))
 
 
 def live_table_bloat(row_changes: DataFrame, folder: str) -> StreamJob:

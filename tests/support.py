@@ -3,7 +3,6 @@
 import math
 from collections.abc import Callable, Iterable, Mapping
 from datetime import datetime
-from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -36,25 +35,20 @@ def at(text: str) -> datetime:
     return datetime.fromisoformat(text)
 
 
-def arrow_table(table: Table, rows: Iterable[tuple | Mapping]) -> pa.Table:
-    """Rows are dicts, or tuples of the leading columns. Times and decimals may be given as text."""
+def arrow_table(shape: Table | str, rows: Iterable[tuple | Mapping]) -> pa.Table:
+    """Rows for a table or a schema, as dicts or as tuples of the leading columns. Times and decimals may be text."""
+    types = dict(column.split() for column in (shape if isinstance(shape, str) else shape.schema).split(", "))
+    records = [row if isinstance(row, Mapping) else dict(zip(types, row)) for row in rows]
 
-    def typed(value, data_type: str):
-        if value is not None and data_type.startswith("decimal"):
-            return Decimal(str(value))
-        return at(value) if isinstance(value, str) and data_type == "timestamp_ntz" else value
+    def column(name: str) -> pa.Array:
+        values = [record.get(name) for record in records]
+        return pa.array([None if value is None else str(value) for value in values]).cast(ARROW_TYPES[types[name]])
 
-    records = [row if isinstance(row, Mapping) else dict(zip(table.columns, row)) for row in rows]
-    return pa.table(
-        {
-            field.name: pa.array([typed(row.get(field.name), field.type) for row in records], ARROW_TYPES[field.type])
-            for field in table.fields
-        }
-    )
+    return pa.table({name: column(name) for name in types})
 
 
-def frame(spark: SparkSession, table: Table, rows: Iterable[tuple | Mapping]) -> DataFrame:
-    return spark.createDataFrame(arrow_table(table, rows), table.schema)
+def frame(spark: SparkSession, shape: Table | str, rows: Iterable[tuple | Mapping]) -> DataFrame:
+    return spark.createDataFrame(arrow_table(shape, rows), shape if isinstance(shape, str) else shape.schema)
 
 
 def write_folder(folder: Path, tables: Mapping[Table, Iterable[tuple | Mapping]]) -> str:

@@ -1,8 +1,10 @@
 """Every named query that SQL can state returns what DuckDB computes from that SQL.
 
-Each is run on the sample shop, on awkward rows with hot keys split, and on empty tables.
+Each is run on the sample shop, on awkward rows with hot keys split, and on empty tables. Its plan may
+neither pair all rows of two tables nor call Python for each row.
 """
 
+import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
@@ -12,6 +14,7 @@ from tillworks.catalog import named_queries
 from tillworks.plain_sql import plain_sql
 
 QUERIES = {name: query for name, query in named_queries().items() if plain_sql(query)}
+UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython"
 
 
 @pytest.fixture(scope="module")
@@ -24,7 +27,9 @@ def comparisons(request, spark, shop_dir, awkward_dir, empty_dir):
         if data == "awkward":
             for setting, value in AS_IF_HUGE.items():
                 session.conf.set(setting, value)
-        return assert_matches_sql(QUERIES[name](session, data_dir), QUERIES[name], data_dir)
+        result = QUERIES[name](session, data_dir)
+        assert not re.search(UNSCALABLE_STEPS, result._jdf.queryExecution().executedPlan().toString())
+        return assert_matches_sql(result, QUERIES[name], data_dir)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     pool = ThreadPoolExecutor(max_workers=6)

@@ -31,18 +31,18 @@ def stored(spark, folder, table):
 
 
 def test_an_update_sees_only_old_values(spark):
-    rows = spark.createDataFrame([(1, 2), (5, 3), (None, 4)], "a int, b int")
+    rows = frame(spark, "a int, b int", [(1, 2), (5, 3), (None, 4)])
     swapped = update_where(rows, F.col("a") < F.col("b"), {"a": F.col("b"), "b": F.col("a")})
     assert rows_of(swapped) == [(2, 1), (5, 3), (None, 4)]
 
 
 def test_a_delete_keeps_rows_whose_condition_is_null(spark):
-    rows = spark.createDataFrame([(1,), (2,), (None,)], "a int")
+    rows = frame(spark, "a int", [(1,), (2,), (None,)])
     assert rows_of(delete_where(rows, F.col("a") == 1)) == [(2,), (None,)]
 
 
 def test_defaults_fill_omitted_columns_and_not_nulls(spark):
-    rows = spark.createDataFrame([(1, None)], "order_id bigint, order_date timestamp_ntz")
+    rows = frame(spark, "order_id bigint, order_date timestamp_ntz", [(1, None)])
     filled = with_defaults(rows, ORDERS, F.lit("2025-01-02"))
     assert rows_of(filled, "order_date", "status", "notes", "created_at") == [(None, "pending", None, at("2025-01-02"))]
 
@@ -153,7 +153,7 @@ def test_conditions_and_suffixes_are_parameters(spark, awkward_dir, caplog):
 def test_a_checked_write_refuses_violations_and_writes_nothing(spark, tmp_path, bad_row, violation):
     def products(rows):
         schema = "product_id bigint, product_name string, category string, price string, sku string"
-        return with_defaults(spark.createDataFrame(rows, schema).coalesce(1), PRODUCTS, F.lit(None))
+        return with_defaults(frame(spark, schema, rows).coalesce(1), PRODUCTS, F.lit(None))
 
     good_rows = [(1, "Axe", "🎒" * 100, "1.005", "A"), (2, "", None, "2", None), (3, "Axe", None, "3", None)]
     with pytest.raises(ConstraintError) as refusal:

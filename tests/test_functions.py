@@ -6,7 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import at
+from tests.support import at, frame
 from tillworks.functions.dates import hour_start, in_last_days, month_start, week_start, whole_years_between
 from tillworks.functions.json_objects import canonical_json, has_key, integer_at, text_at, with_objects
 from tillworks.functions.numbers import readable_size, rounded_ratio
@@ -16,7 +16,7 @@ from tillworks.functions.text import parse_as, statement_fingerprint
 def check(spark, schema, expression, cases, prepare=lambda rows: rows):
     """Each case is the input columns followed by the expected value."""
     inputs = [case[:-1] for case in cases]
-    values = prepare(spark.createDataFrame(inputs, schema)).select(expression).collect()
+    values = prepare(frame(spark, schema, inputs)).select(expression).collect()
     assert [(*given, value) for given, (value,) in zip(inputs, values)] == cases
 
 

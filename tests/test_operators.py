@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 from tillworks.operators.baskets import frequent_pairs
 from tillworks.operators.graphs import connected_groups, follow_chains
 from tillworks.operators.skew import hot_cuts, join_spread
@@ -29,7 +29,7 @@ def events(spark):
         )
         for row_id in chance.sample(range(-(2**61), 2**61), 900)
     ]
-    return materialize(spark.createDataFrame(rows, "id bigint, key string, moment int, amount int"), "events")
+    return materialize(frame(spark, "id bigint, key string, moment int, amount int", rows), "events")
 
 
 @pytest.fixture(scope="module")
@@ -80,7 +80,7 @@ def test_exact_medians(events, split_hot_keys):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_spread_join_equals_a_plain_join(spark, events, split_hot_keys, how):
     entries = [("hot", 1), ("hot", 2), ("cold 3", 3), (None, 4), ("unused", 5)]
-    lookup = spark.createDataFrame(entries, "key string, value int")
+    lookup = frame(spark, "key string, value int", entries)
     spread = join_spread(events, lookup, ["key"], how, spread_by="id")
     assert_same_rows(rows_of(spread), rows_of(events.join(lookup, "key", how)))
 
@@ -118,7 +118,7 @@ def test_follow_chains(spark, split_hot_keys):
             node = parents[node]
         return (None, None) if node in seen else (node, len(seen))
 
-    links = spark.createDataFrame(list(parents.items()), "node bigint, parent bigint")
+    links = frame(spark, "node bigint, parent bigint", parents.items())
     assert_same_rows(rows_of(follow_chains(links)), [(node, *walk(node)) for node in parents])
 
 
@@ -133,7 +133,7 @@ def test_connected_groups(spark):
         merged = group_of[a] | group_of[b]
         group_of |= dict.fromkeys(merged, merged)
     expected = [(node, min(group)) for node, group in group_of.items() if node != min(group)]
-    labels = connected_groups(spark.createDataFrame(edges * 2, "a bigint, b bigint"))
+    labels = connected_groups(frame(spark, "a bigint, b bigint", edges * 2))
     assert_same_rows(rows_of(labels, "node", "root"), expected)
 
 
@@ -150,7 +150,7 @@ def test_frequent_pairs(spark, min_baskets, block_size):
     ]
 
     rows = [(number, item) for number, basket in enumerate(baskets) for item in basket]
-    members = materialize(spark.createDataFrame(rows, "basket bigint, item bigint"), "members")
+    members = materialize(frame(spark, "basket bigint, item bigint", rows), "members")
     assert_same_rows(rows_of(frequent_pairs(members, min_baskets, block_size)), expected)
 
 

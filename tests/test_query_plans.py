@@ -4,27 +4,14 @@ import re
 
 import pytest
 
-from tillworks.catalog import named_queries
-from tillworks.plans.queries import sql_lifetime_value
 from tillworks.reports import queries as reports
 
-LAZY_MODULES = ("tillworks.reports.queries", "tillworks.quality.queries", "tillworks.audit.queries")
-
 
 def plan_of(result, capsys) -> str:
     result.explain("formatted")
     return capsys.readouterr().out
 
 
-@pytest.mark.parametrize(
-    "query",
-    [sql_lifetime_value, *(query for query in named_queries().values() if query.__module__ in LAZY_MODULES)],
-    ids=lambda query: query.__name__,
-)
-def test_no_query_pairs_all_rows_or_leaves_the_jvm(spark, empty_dir, capsys, query):
-    assert not re.search("CartesianProduct|NestedLoopJoin|Python|Pandas", plan_of(query(spark, empty_dir), capsys))
-
-
 def test_the_customer_report_filters_in_the_scan_and_reads_only_what_it_needs(spark, shop_dir, capsys):
     plan = plan_of(reports.customer_report(spark, shop_dir), capsys)
     assert "EqualTo(status,completed)" in plan and "GreaterThan(order_date,2025-03-20T00:00)" in plan
@@ -43,11 +30,9 @@ def test_figures_per_customer_come_from_one_scan_of_the_orders(spark, shop_dir,
     assert len(re.findall(r"Location: .*shop_orders", plan_of(query(spark, shop_dir), capsys))) == 1
 
 
-def test_a_large_ranking_gathers_only_its_slice_totals_in_one_task(spark, shop_dir, capsys, split_hot_keys):
+def test_a_ranking_of_all_customers_is_not_gathered_in_one_task(spark, shop_dir, capsys):
     plan = plan_of(reports.customer_spend_ranking(spark, shop_dir), capsys)
-    gathered = re.findall(r"Input \[\d+\]: (.*)\nArguments: SinglePartition", plan)
-    assert len(gathered) == 1 and "_rows" in gathered[0] and "customer_id" not in gathered[0]
-    assert "hashpartitioning(_slice" in plan
+    assert "SinglePartition" not in plan and "hashpartitioning(_slice" in plan
 
 
 def test_recent_sales_skip_the_lines_of_older_orders_in_the_scan(spark, shop_dir, capsys):

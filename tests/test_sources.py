@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tests.support import assert_same_rows, rows_of
+from tests.support import assert_same_rows, frame, rows_of
 from tillworks.sources.batched_table import BatchedTable
 from tillworks.sources.folders import SHARED_FOLDER_SETTING, output_folder, scratch_folder
 from tillworks.sources.schemas import ORDERS
@@ -22,6 +22,16 @@ def test_keep_mode_keeps_a_table_but_not_an_interrupted_write(spark, tmp_path):
     assert store(spark.range(3), path, replace=False).count() == 3
 
 
+def test_a_table_is_not_replaced_by_rows_that_are_read_from_it(spark, tmp_path):
+    path = str(tmp_path / "old café")
+    table = store(spark.range(3), path)
+    with pytest.raises(ValueError, match="read from it"):
+        store(table.filter("id > 0"), path)
+    assert table.count() == 3
+    for _ in range(2):
+        assert store(table, str(tmp_path / "old")).count() == 3
+
+
 def test_orders_stored_by_month_come_back_unchanged(spark, awkward_dir, tmp_path):
     orders = read_table(spark, awkward_dir, ORDERS)
     store_by_month(orders, str(tmp_path), ORDERS, "order_date")
@@ -55,20 +65,20 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 
 def test_batched_table_equals_a_dictionary_across_repeats_and_compactions(spark, tmp_path):
-    schema = StructType.fromDDL("key int, value int")
-    table = BatchedTable(spark, str(tmp_path), schema, ["key"], compact_after=2)
+    schema = "key int, value int"
+    table = BatchedTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"], compact_after=2)
     states = [{}]
     for batch in range(6):
         changed = {batch: batch, batch // 2: -batch, None: batch}
         for _ in range(2):
-            table.upsert(batch, spark.createDataFrame(list(changed.items()), schema).coalesce(1))
+            table.upsert(batch, frame(spark, schema, changed.items()).coalesce(1))
         states.append(states[-1] | changed)
 
     assert table.batches() == list(range(6))
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
     for batch, state in enumerate(states):
         assert_same_rows(rows_of(table.read(before=batch)), state.items())
-    wanted = spark.createDataFrame([(1,), (None,), (99,)], "key int")
+    wanted = frame(spark, "key int", [(1,), (None,), (99,)])
     assert dict(rows_of(table.read(matching=wanted))) == {1: -3, None: 5}
 
 

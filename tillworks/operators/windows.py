@@ -9,7 +9,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from tillworks.operators.skew import EXACT_JSON, Cut, hot_cuts, join_spread, key_hash, position
 
@@ -97,12 +96,11 @@ class _SlicedWindow:
         which of them share a task, and ``_salt`` deals them out.
         """
         is_hot = key_hash(self.keys).isin(sorted({cut.key_hash for cut in cuts}))
+        own_place = position(self.keys, self.order)
+        place_type = rows.select(own_place).dtypes[0][1]
+        points = F.from_json(F.lit(f"[{','.join(cut.position for cut in cuts)}]"), f"array<{place_type}>", EXACT_JSON)
+        rows = rows.withColumns({"_hot": is_hot, "_place": own_place.cast(place_type), "_passed": F.when(is_hot, 0)})
         place, passed = F.col("_place"), F.col("_passed")
-        rows = rows.withColumns(
-            {"_hot": is_hot, "_place": position(self.keys, self.order), "_passed": F.when(is_hot, 0)}
-        )
-        as_json = f"[{','.join(cut.position for cut in cuts)}]"
-        points = F.from_json(F.lit(as_json), ArrayType(rows.schema["_place"].dataType), EXACT_JSON)
 
         # A binary search for the number of cuts at or before the row, unrolled so that it is compiled.
         for step in (2**power for power in reversed(range(len(cuts).bit_length()))):

@@ -2,8 +2,9 @@
 
 import tempfile
 import uuid
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -31,6 +32,15 @@ def output_folder(spark: SparkSession, data_dir: str, requested: str | None) ->
     return requested
 
 
+def reads_from(rows: DataFrame, folder: str) -> bool:
+    """Whether computing ``rows`` reads any file inside ``folder``."""
+    file_system, location = _locate(rows.sparkSession, folder)
+    if not file_system.exists(location):
+        return False
+    inside = _host_and_path(file_system.makeQualified(location).toUri().toString()) + "/"
+    return any(f"{_host_and_path(file)}/".startswith(inside) for file in rows.inputFiles())
+
+
 def is_complete(spark: SparkSession, path: str) -> bool:
     """Whether a write to ``path`` was committed. What an interrupted write leaves behind does not count."""
     file_system, marker = _locate(spark, f"{path}/_SUCCESS")
@@ -61,6 +71,11 @@ def _shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _host_and_path(uri: str) -> str:
+    parts = urlsplit(uri)
+    return unquote(parts.netloc + parts.path)
+
+
 def _qualified(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     return file_system.makeQualified(location).toString()

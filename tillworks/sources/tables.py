@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import month_start
-from tillworks.sources.folders import is_complete, scratch_folder
+from tillworks.sources.folders import is_complete, reads_from, scratch_folder
 from tillworks.sources.schemas import Table
 
 
@@ -45,6 +45,9 @@ def store(
     """
     spark = rows.sparkSession
     if replace or not is_complete(spark, path):
+        # Spark would delete the old table first and only then fail to read it.
+        if reads_from(rows, path):
+            raise ValueError(f"{path} cannot be replaced by rows that are read from it.")
         writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
         if max_rows_per_file:
             writer = writer.option("maxRecordsPerFile", max_rows_per_file)

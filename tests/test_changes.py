@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, at, frame, rows_of, write_folder
 from tillworks.changes import edits, queries
+from tillworks.changes.archiving import archive_orders
 from tillworks.changes.loading import load
 from tillworks.operators.constraints import ConstraintError, store_checked
 from tillworks.operators.mutations import delete_where, update_where, with_defaults
@@ -132,6 +133,14 @@ def test_purging_removes_exactly_what_cloning_added(spark, awkward_dir, tmp_path
     assert f"Deleted {len(original)} orders" in caplog.messages
 
 
+def test_an_archive_is_kept_or_replaced_as_asked(spark, tmp_path):
+    undated = frame(spark, ORDERS, [{"notes": "é🎒"}, {"notes": ""}, {"total_amount": 5}])
+    dated = frame(spark, ORDERS, [(4, 1, "2025-03-09 02:30")])
+    assert rows_of(archive_orders(undated, str(tmp_path), replace=False)) == [(None, 3, 5, 1, 2)]
+    assert rows_of(archive_orders(dated, str(tmp_path), replace=False)) == [(None, 3, 5, 1, 2)]
+    assert rows_of(archive_orders(dated, str(tmp_path))) == [(at("2025-03-01"), 1, None, 1, 0)]
+
+
 def test_conditions_and_suffixes_are_parameters(spark, awkward_dir, caplog):
     extended = queries.update_customer_addresses(spark, awkward_dir, condition="state = 'CO'", suffix="!")
     assert dict(rows_of(extended.dropna(subset="address"), "customer_id", "address")) == {2: "1 Elm Row!", 3: ""}

@@ -78,6 +78,15 @@ def test_a_scan_counts_once_whether_it_comes_before_with_or_after_its_execution(
         assert rows_of(result, "index_scans") == ([(batch + 1,)] if batch else [])
 
 
+def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
+    deliver(tmp_path, INSERT_FEED, [(number % 2, "2025-06-12", None, "") for number in range(50_000)])
+    job = shop.feed_intake(read_stream(spark, str(tmp_path / INSERT_FEED.name), INSERT_FEED, 1), str(tmp_path / "job"))
+    running = job.start(availableNow=True)
+    running.awaitTermination()
+    assert running.lastProgress.stateOperators[0].customMetrics["numDroppedDuplicateRows"] < 100
+    assert sorted(rows_of(job.result(), "feed_id", "payload")) == [(0, ""), (1, "")]
+
+
 def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(spark, awkward_dir, tmp_path):
     orders = replay(spark, awkward_dir, ORDERS, str(tmp_path), batches=4)
     running = shop.live_sales_summary(orders, str(tmp_path)).start(availableNow=True)

@@ -18,12 +18,11 @@ from tillworks.sources.schemas import (
     INSERT_FEED,
     ORDER_ITEMS,
     ORDERS,
-    PENDING,
     PRODUCTS,
     SNAPSHOT_DATE,
     Table,
 )
-from tillworks.sources.tables import read_table, read_tables, store_by_month, store_table
+from tillworks.sources.tables import read_table, read_tables, store_table
 
 log = logging.getLogger(__name__)
 
@@ -131,25 +130,6 @@ def merge_audit_into_orders(spark: SparkSession, data_dir: str, output_dir: str
     return merged.actions().select("order_id", *merging.ORDER_UPDATES, "action")
 
 
-def write_orders_by_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Store the orders with one folder per month, trying both write modes, and total what storage then holds.
-
-    All orders replace a table of the pending ones, and a later write in keep mode must change nothing.
-    """
-    orders = read_table(spark, data_dir, ORDERS)
-    pending = orders.filter(F.col("status") == PENDING)
-    folder = output_folder(spark, data_dir, output_dir)
-    store_by_month(pending, folder, ORDERS, "order_date")
-    store_by_month(orders, folder, ORDERS, "order_date")
-    stored = store_by_month(pending, folder, ORDERS, "order_date", replace=False)
-    return stored.groupBy(F.col("month").cast("timestamp_ntz").alias("month")).agg(
-        F.count("*").alias("row_count"),
-        F.sum("total_amount").alias("amount_sum"),
-        F.count_if(F.col("notes").isNull()).alias("null_notes"),
-        F.zeroifnull(F.sum(F.char_length("notes"))).alias("note_chars"),
-    )
-
-
 def _load_from_feed(spark: SparkSession, data_dir: str, output_dir: str | None, table: Table) -> DataFrame:
     feed, stored = read_tables(spark, data_dir, INSERT_FEED, table)
     result = load(feed_offers(feed, table), stored, table, output_folder(spark, data_dir, output_dir))

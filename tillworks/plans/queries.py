@@ -6,12 +6,11 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import midnight
 from tillworks.operators.frames import union_all
 from tillworks.plans import database, report_sets, reporting_layer, summaries
 from tillworks.sources.folders import output_folder
 from tillworks.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES, SNAPSHOT_DATE
-from tillworks.sources.tables import materialize, read_table, row_counts
+from tillworks.sources.tables import read_table, row_counts
 
 INSTALLED_OBJECTS = """
     SELECT 'order_analysis' AS object_name, count(*) AS row_count, zeroifnull(sum(previous_orders)) AS figure
@@ -90,33 +89,9 @@ def sales_summary(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return summaries.create_summary(read_table(spark, data_dir, ORDERS), output_folder(spark, data_dir, output_dir))
 
 
-def refresh_sales_summary(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, created_on: date = date(2025, 5, 1)
-) -> DataFrame:
-    """Show a summary made on ``created_on`` as it stands once all orders are in, and again after a refresh."""
-    orders = read_table(spark, data_dir, ORDERS)
-    folder = output_folder(spark, data_dir, output_dir)
-    summaries.create_summary(orders.filter(F.col("created_at") < midnight(created_on)), folder)
-    stale = materialize(summaries.create_summary(orders, folder), "stale-summary")
-    stages = {"stale": stale, "fresh": summaries.refresh_summary(orders, folder)}
-    return union_all(summary.select(F.lit(stage).alias("stage"), "*") for stage, summary in stages.items())
-
-
-def incremental_sales_summary(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    second_batch_from: date = date(2025, 1, 1),
-    third_batch_from: date = date(2025, 6, 1),
-) -> DataFrame:
-    """Build the stored summary from three batches of orders by time of entry, the second delivered twice."""
-    orders = read_table(spark, data_dir, ORDERS)
-    entered, second, third = F.col("created_at"), midnight(second_batch_from), midnight(third_batch_from)
-    batch_of = F.when(entered < second, 1).when(entered < third, 2).otherwise(3)
-    summary = summaries.IncrementalSummary(spark, output_folder(spark, data_dir, output_dir))
-    for batch in (1, 2, 2, 3):
-        summary.apply(batch, orders.filter(batch_of == batch))
-    return summary.read()
+def refresh_summary(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Replace the stored monthly sales summary with that of the current orders, and read it back."""
+    return summaries.refresh_summary(read_table(spark, data_dir, ORDERS), output_folder(spark, data_dir, output_dir))
 
 
 def install_reporting_layer(

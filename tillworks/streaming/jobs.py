@@ -1,9 +1,10 @@
 """Starting a streaming job, and feeding it from a stored table."""
 
 import math
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -69,6 +70,20 @@ def job_per_batch(
     return StreamJob(changes.sparkSession, folder, writer, result)
 
 
+def first_deliveries(stream: DataFrame, *id_columns: str) -> DataFrame:
+    """Each row of an at-least-once stream once, however far apart its copies arrive.
+
+    Streaming ``dropDuplicates`` has no step before its shuffle, so a row that a stuck sender repeats
+    endlessly would flood one task. Copies that lie close together are therefore dropped where they are read.
+    """
+
+    def distinct_rows(chunks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in chunks:
+            yield from pa.table(chunk).group_by(chunk.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(distinct_rows, stream.schema).dropDuplicates(list(id_columns))
+
+
 def read_stream(spark: SparkSession, path: str, table: Table, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in the folder ``path``, as a stream with the table's declared schema."""
     return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)

@@ -13,7 +13,7 @@ from tillworks.operators.frames import union_all
 from tillworks.operators.skew import join_spread
 from tillworks.sources.batched_table import BatchedTable
 from tillworks.sources.tables import store
-from tillworks.streaming.jobs import StreamJob, job_per_batch
+from tillworks.streaming.jobs import StreamJob, first_deliveries, job_per_batch
 
 EXECUTIONS_SCHEMA = "exec_id bigint, started_at timestamp_ntz, exec_ms decimal(18,3), index_scans bigint"
 EARLY_SCANS_SCHEMA = "exec_id bigint, scan_id bigint, scanned_at timestamp_ntz"
@@ -21,15 +21,13 @@ EARLY_SCANS_SCHEMA = "exec_id bigint, scan_id bigint, scanned_at timestamp_ntz"
 
 def live_statement_stats(query_log: DataFrame, folder: str) -> StreamJob:
     """Keep each statement's calls and run times per clock hour, monitoring statements aside."""
-    totals = (
+    keys = ["hour_start", "query_text"]
+    executions = (
         timed_executions(query_log)
         .filter(~F.col("query_text").like(MONITORING_PATTERN))
         .select("exec_id", hour_start("started_at").alias("hour_start"), "query_text", "exec_ms")
-        .dropDuplicates(["exec_id"])
-        .groupBy("hour_start", "query_text")
-        .agg(*run_time_totals())
     )
-    keys = ["hour_start", "query_text"]
+    totals = first_deliveries(executions, "exec_id").groupBy(*keys).agg(*run_time_totals())
     stored = BatchedTable(query_log.sparkSession, f"{folder}/statement_stats", totals.schema, keys)
     columns = [*keys, "calls", *run_time_figures()]
     return job_per_batch(totals, folder, stored.upsert, lambda: stored.read().select(*columns))
@@ -42,7 +40,7 @@ def live_table_bloat(row_changes: DataFrame, folder: str) -> StreamJob:
     and the stored state of the rows that a batch touches, so they are never recounted.
     """
     spark = row_changes.sparkSession
-    states = row_states(row_writes(row_changes).drop("changed_at").dropDuplicates(["seq"]))
+    states = row_states(first_deliveries(row_writes(row_changes).drop("changed_at"), "seq"))
     rows = BatchedTable(spark, f"{folder}/row_states", states.schema, ROW)
     tables = BatchedTable(spark, f"{folder}/table_counts", states.drop("row_key").schema, TABLE)
 
@@ -71,11 +69,9 @@ def unindexed_statements(
     spark = query_log.sparkSession
     stored = BatchedTable(spark, f"{folder}/executions", StructType.fromDDL(EXECUTIONS_SCHEMA), ["exec_id"])
     early_scans = BatchedTable(spark, f"{folder}/early_scans", StructType.fromDDL(EARLY_SCANS_SCHEMA), keys=())
-    events = (
-        query_log.select("exec_id", "started_at", "exec_ms")
-        .unionByName(index_access.select(*early_scans.schema.names).dropna(subset="exec_id"), allowMissingColumns=True)
-        .dropDuplicates(["exec_id", "scan_id"])
-    )
+    attributed_scans = index_access.select(*early_scans.schema.names).dropna(subset="exec_id")
+    both = query_log.select("exec_id", "started_at", "exec_ms").unionByName(attributed_scans, allowMissingColumns=True)
+    events = first_deliveries(both, "exec_id", "scan_id")
 
     def apply(batch: int, new_events: DataFrame) -> None:
         # The batch is read several times below, and each read of the stream would run through its state again.

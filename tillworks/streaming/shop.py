@@ -13,7 +13,7 @@ from tillworks.reports.sales import monthly_totals, summary_from_totals
 from tillworks.sources.batched_table import BatchedTable
 from tillworks.sources.offers import FEED_TARGETS, offered_fields
 from tillworks.sources.schemas import CUSTOMERS
-from tillworks.streaming.jobs import StreamJob, job_per_batch
+from tillworks.streaming.jobs import StreamJob, first_deliveries, job_per_batch
 
 REPLICATED_COLUMNS = ("customer_name", "email", "phone", "city")
 
@@ -34,7 +34,7 @@ def feed_intake(feed: DataFrame, folder: str) -> StreamJob:
                 reason = reason.when((target == table.name) & text_at("offer", field.name).isNull(), "not_null")
 
     landed = (
-        with_objects(feed.dropDuplicates(["feed_id"]), offer=F.col("payload"))
+        with_objects(first_deliveries(feed, "feed_id"), offer=F.col("payload"))
         .withColumn("reason", reason)
         .withColumn("destination", F.when(F.col("reason").isNull(), target).otherwise("quarantine"))
         .select("feed_id", "destination", "reason", "received_at", "payload")

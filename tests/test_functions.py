@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import at, frame
 from tillworks.functions.dates import hour_start, in_last_days, month_start, week_start, whole_years_between
-from tillworks.functions.json_objects import canonical_json, has_key, integer_at, text_at, with_objects
+from tillworks.functions.json_objects import has_key, integer_at, same_json, text_at, with_objects
 from tillworks.functions.numbers import readable_size, rounded_ratio
 from tillworks.functions.text import parse_as, statement_fingerprint
 
@@ -157,4 +157,6 @@ def test_json_compares_by_value(spark):
         ('{"a": [1, 2]}', '{"a": [2, 1]}', False),
         ('{"a": null}', "{}", False),
     ]
-    check(spark, "x string, y string", canonical_json(F.col("x")) == canonical_json(F.col("y")), cases, parsed)
+    scalars = [("5", '"5"', False), ("true", '"true"', False), ("{}", '"{}"', False), ("null", '"null"', False)]
+    scalars += [("null", "null", True), ("5", "5e0", True), ("null", None, False), (None, None, True)]
+    check(spark, "x string, y string", same_json(F.parse_json("x"), F.parse_json("y")), cases + scalars)

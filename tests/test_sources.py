@@ -14,9 +14,10 @@ from tillworks.sources.schemas import ORDERS
 from tillworks.sources.tables import read_table, store, store_by_month
 
 
-def test_keep_mode_keeps_a_table_but_not_an_interrupted_write(spark, tmp_path):
+def test_keep_mode_keeps_a_table_but_not_an_interrupted_write(spark, tmp_path, settings):
     path = str(tmp_path / "table")
-    store(spark.range(1), path)
+    with settings({"mapreduce.fileoutputcommitter.marksuccessfuljobs": False}):
+        store(spark.range(1), path)
     assert store(spark.range(2), path, replace=False).count() == 1
     (tmp_path / "table" / "_SUCCESS").unlink()
     assert store(spark.range(3), path, replace=False).count() == 3

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
-from tillworks.functions.json_objects import canonical_json, integer_at, members, text_at, with_objects
+from tillworks.functions.json_objects import computed_once, integer_at, members, same_json, text_at, with_objects
 from tillworks.operators.windows import ordered_window
 from tillworks.sources.schemas import ORDERS, WRITE_OPERATIONS
 from tillworks.sources.tables import materialize
@@ -19,7 +19,7 @@ def write_entries(audit_log: DataFrame) -> DataFrame:
     """
     naming_image = F.when(F.col("operation") == "DELETE", F.col("old_data")).otherwise(F.col("new_data"))
     writes = with_objects(audit_log.filter(F.col("operation").isin(*WRITE_OPERATIONS)), image=naming_image)
-    return writes.withColumn("row_id", integer_at("image", "id"))
+    return writes.withColumn("row_id", computed_once(integer_at("image", "id")))
 
 
 def audit_activity(audit_log: DataFrame) -> DataFrame:
@@ -65,12 +65,11 @@ def audit_field_changes(audit_log: DataFrame) -> DataFrame:
         "field_name", F.explode(F.array_union(F.map_keys("old"), F.map_keys("new")))
     )
     before, after = F.col("old")[F.col("field_name")], F.col("new")[F.col("field_name")]
-    kind = (
-        F.when(before.isNull(), "added")
-        .when(after.isNull(), "removed")
-        .when((F.to_json(before) != F.to_json(after)) & (canonical_json(before) != canonical_json(after)), "changed")
-    )
-    return fields.select("audit_id", "field_name", "table_name", kind.alias("change_kind")).dropna(subset="change_kind")
+    # Most fields print alike and are dropped by a cheap test before values are compared as JSON.
+    reworded = fields.filter(~F.to_json(before).eqNullSafe(F.to_json(after)))
+    kind = F.when(before.isNull(), "added").when(after.isNull(), "removed").when(~same_json(before, after), "changed")
+    changes = reworded.select("audit_id", "field_name", "table_name", computed_once(kind).alias("change_kind"))
+    return changes.dropna(subset="change_kind")
 
 
 def audit_trail_gaps(audit_log: DataFrame) -> DataFrame:
@@ -88,14 +87,13 @@ def audit_trail_gaps(audit_log: DataFrame) -> DataFrame:
         sequenced, found=F.when(reworded, F.col("old_data")), expected=F.when(reworded, F.col("previous_data"))
     )
     was_live = F.col("previous_operation") != "DELETE"
-    same_image = canonical_json(F.col("found")).eqNullSafe(canonical_json(F.col("expected")))
     problem = (
         F.when(F.col("operation") == "INSERT", F.when(was_live, "insert_on_live"))
         .when(~was_live, "write_after_delete")
-        .when(was_live & ~same_image, "image_mismatch")
+        .when(was_live & ~same_json(F.col("found"), F.col("expected")), "image_mismatch")
     )
-    gaps = compared.select("audit_id", "table_name", "row_id", "previous_audit_id", problem.alias("problem"))
-    return gaps.dropna(subset="problem")
+    gaps = compared.withColumn("problem", computed_once(problem)).dropna(subset="problem")
+    return gaps.select("audit_id", "table_name", "row_id", "previous_audit_id", "problem")
 
 
 def order_status_history(audit_log: DataFrame) -> DataFrame:

@@ -10,6 +10,11 @@ JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-\d][-+.\dE]*+|[^-"\d]++'
 FLOATING_NUMBER = r"\d(?:E-?\d+|\.0)(?:[,\]}]|\z)"
 
 
+def computed_once(costly: Column) -> Column:
+    """The same value, in a form that keeps the optimizer from computing it again in each later filter."""
+    return F.explode(F.array(costly))
+
+
 def with_objects(frame: DataFrame, **sources: Column) -> DataFrame:
     """Parse each text column of ``sources`` into a variant column of the given name.
 
@@ -22,8 +27,7 @@ def with_objects(frame: DataFrame, **sources: Column) -> DataFrame:
         wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
         parsed = F.when(text.rlike(r"\A\s*\{"), F.try_parse_json(wrapped))
         complete = F.try_variant_get("_parsed", "$[1]", "int") == checksum
-        # Exploding a one-element array keeps the optimizer from repeating the parse in later filters.
-        frame = frame.withColumn("_parsed", F.explode(F.array(parsed)))
+        frame = frame.withColumn("_parsed", computed_once(parsed))
         frame = frame.withColumn(name, F.when(complete, F.try_variant_get("_parsed", "$[0]", "variant")))
     return frame.drop("_parsed")
 
@@ -48,12 +52,13 @@ def members(json_object: str) -> Column:
     return F.try_variant_get(json_object, "$", "map<string,variant>")
 
 
-def canonical_json(value: Column) -> Column:
-    """Text that is equal for two variants exactly when they are equal as JSON, numbers by value.
+def same_json(first: Column, second: Column) -> Column:
+    """Whether two variants are equal as JSON, or both null: numbers by value, strings exactly, keys in any order."""
+    return _canonical_text(first).eqNullSafe(_canonical_text(second))
 
-    Variants already print with sorted keys and without trailing zeros. Only numbers that were
-    written with an exponent print as floating point, and those are rewritten in plain digits.
-    """
+
+def _canonical_text(value: Column) -> Column:
+    """Variants print with sorted keys and without trailing zeros, but numbers with an exponent need rewriting."""
 
     def in_plain_digits(token: Column) -> Column:
         number = token.try_cast("decimal(38,18)")

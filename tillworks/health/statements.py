@@ -115,7 +115,7 @@ def peak_concurrency(query_log: DataFrame) -> DataFrame:
     Starts count +1 and ends -1, so the running sum over time is the number of statements running.
     """
     runs = query_log.filter(F.col("exec_ms") > 0).select("exec_id", "started_at", "exec_ms")
-    ended_at = F.col("started_at") + F.make_dt_interval(secs=F.col("exec_ms") / 1000)
+    ended_at = F.col("started_at") + F.lit(timedelta(milliseconds=1)) * F.col("exec_ms")
     start = F.struct(F.col("started_at").alias("moment"), F.lit(1).alias("step"))
     end = F.struct(ended_at.alias("moment"), F.lit(-1).alias("step"))
     steps = ["exec_id", F.inline(F.array(start, end))]

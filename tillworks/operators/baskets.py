@@ -17,7 +17,7 @@ from tillworks.operators.windows import top_per_group
 from tillworks.sources.tables import materialize
 
 
-def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = 500) -> DataFrame:
+def frequent_pairs(members: DataFrame, min_baskets: int, block_size: int = 1000) -> DataFrame:
     """The pairs of items that are together in at least ``min_baskets`` baskets.
 
     ``members`` holds distinct (``basket``, ``item``) rows and is read several times. The result has

@@ -15,11 +15,7 @@ from tillworks.sources.schemas import MONEY, TIMESTAMP
 
 NAME = ("table_name", "column_name")
 
-# Aggregates over one column. As SQL they reach the JVM in one call per table, not in dozens per column.
-EXTREMES = """
-    count(*) AS row_count, count(*) - count({column}) AS null_count,
-    string(min({column})) AS min_value, string(max({column})) AS max_value, typeof(min({column})) AS data_type
-"""
+# The aggregates over one column. As SQL they reach the JVM in one call per table, not in dozens per column.
 SKETCH = f"""
     count(*) AS row_count, count({{column}}) AS value_count,
     hll_sketch_agg(if({{column}} IS NULL, NULL, xxhash64({{column}})), {DISTINCT_SKETCH_BITS}) AS sketch
@@ -29,27 +25,29 @@ SKETCH = f"""
 def column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's rows, nulls, exact number of distinct values, and least and greatest value as text."""
 
-    def to_the_second(name: str) -> Column:
-        is_time = F.col("data_type") == TIMESTAMP
-        return F.when(is_time, F.substring_index(name, ".", 1)).otherwise(F.col(name)).alias(name)
-
-    distinct = union_all(counts.groupBy("column").count() for counts in _value_counts(tables).values())
-    extremes = union_all(_per_column(table, rows, rows.groupBy(), EXTREMES) for table, rows in tables.items())
-    return extremes.join(_with_names(distinct, tables), list(NAME), "left").select(
-        *NAME,
-        "row_count",
-        "null_count",
-        F.zeroifnull("count").alias("distinct_count"),
-        to_the_second("min_value"),
-        to_the_second("max_value"),
+    def as_text(value: Column, data_type: str) -> Column:
+        text = value.cast("string")
+        return F.substring_index(text, ".", 1) if data_type == TIMESTAMP else text
+
+    figures = union_all(
+        counts.groupBy("column").agg(
+            F.sum("count").alias("row_count"),
+            F.sum(F.when(F.col("value").isNull(), F.col("count"))).alias("null_count"),
+            F.count("value").alias("distinct_count"),
+            as_text(F.min("value"), data_type).alias("min_value"),
+            as_text(F.max("value"), data_type).alias("max_value"),
+        )
+        for data_type, counts in _value_counts(tables).items()
     )
+    all_columns = figures.sparkSession.range(len(_columns(tables))).select(F.col("id").cast("int").alias("column"))
+    return _with_names(all_columns, tables).join(figures, "column", "left").drop("column").fillna(0)
 
 
 def approx_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Each column's rows, nulls and estimated distinct values, from one scan that shuffles only sketches."""
     # The aggregate over no rows gives the columns of an empty table, which has no task groups, a row too.
     sketches = union_all(
-        _per_column(table, rows, groups, SKETCH)
+        _column_sketches(table, rows, groups)
         for table, rows in tables.items()
         for groups in (by_task_group(rows), rows.limit(0).groupBy())
     )
@@ -63,8 +61,9 @@ def approx_column_profile(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def common_values(tables: Mapping[str, DataFrame], limit: int = 10) -> DataFrame:
     """The most frequent repeated values of every text and integer column, with their share of the table's rows."""
+    repeated = F.col("value").isNotNull() & (F.col("count") > 1)
     most_frequent = union_all(
-        top_per_group(counts.filter(F.col("count") > 1), ["column"], [F.desc("count"), "value"], limit).withColumn(
+        top_per_group(counts.filter(repeated), ["column"], [F.desc("count"), "value"], limit).withColumn(
             "value", F.col("value").cast("string")
         )
         for data_type, counts in _value_counts(tables).items()
@@ -108,7 +107,7 @@ def _columns(tables: Mapping[str, DataFrame]) -> list[tuple[str, str, str]]:
 
 
 def _value_counts(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
-    """Per data type, the ``count`` of each non-null ``value`` of each ``column``, given by its number.
+    """Per data type, the ``count`` of each ``value``, null included, of each ``column``, given by its number.
 
     Stacking the columns of one type keeps values typed and shuffled rows narrow, with one shuffle per
     type instead of one per column.
@@ -118,7 +117,6 @@ def _value_counts(tables: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
         cells[data_type][table].append(F.struct(F.lit(number).alias("column"), F.col(name).alias("value")))
     return {
         data_type: union_all(tables[table].select(F.inline(F.array(*stacked))) for table, stacked in by_table.items())
-        .dropna()
         .groupBy("column", "value")
         .count()
         for data_type, by_table in cells.items()
@@ -133,10 +131,10 @@ def _with_names(figures: DataFrame, tables: Mapping[str, DataFrame]) -> DataFram
     )
 
 
-def _per_column(table: str, rows: DataFrame, groups: GroupedData, aggregates: str) -> DataFrame:
-    """Compute ``aggregates`` for all columns in one pass, and give each column of each group its own row."""
+def _column_sketches(table: str, rows: DataFrame, groups: GroupedData) -> DataFrame:
+    """Sketch all columns in one pass, and give each column of each group its own row."""
     quoted = ("`" + name.replace("`", "``") + "`" for name in rows.columns)
-    entries = ", ".join(f"struct({aggregates.format(column=column)})" for column in quoted)
+    entries = ", ".join(f"struct({SKETCH.format(column=column)})" for column in quoted)
     return (
         groups.agg(F.expr(f"array({entries})").alias("entries"))
         .select(F.posexplode("entries").alias("number", "entry"))

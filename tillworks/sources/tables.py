@@ -9,6 +9,9 @@ from tillworks.functions.dates import month_start
 from tillworks.sources.folders import is_complete, reads_from, scratch_folder
 from tillworks.sources.schemas import Table
 
+# Whatever the cluster's defaults, a write replaces the whole table and marks it as complete.
+WRITE_OPTIONS = {"partitionOverwriteMode": "static", "mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def read_table(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     """A table of a data folder, with its declared schema."""
@@ -48,7 +51,7 @@ def store(
         # Spark would delete the old table first and only then fail to read it.
         if reads_from(rows, path):
             raise ValueError(f"{path} cannot be replaced by rows that are read from it.")
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+        writer = rows.write.mode("overwrite").options(**WRITE_OPTIONS)
         if max_rows_per_file:
             writer = writer.option("maxRecordsPerFile", max_rows_per_file)
         writer.parquet(path, partitionBy=list(partition_by) or None)

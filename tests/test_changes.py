@@ -129,8 +129,9 @@ def test_purging_removes_exactly_what_cloning_added(spark, awkward_dir, tmp_path
     original = rows_of(queries.purge_marked_orders(spark, awkward_dir, clean))
     queries.clone_orders(spark, clean, cloned)
     with caplog.at_level(logging.INFO, "tillworks"):
-        assert_same_rows(rows_of(queries.purge_marked_orders(spark, cloned)), original)
+        assert_same_rows(rows_of(queries.purge_marked_orders(spark, cloned, clean)), original)
     assert f"Deleted {len(original)} orders" in caplog.messages
+    assert rows_of(spark.read.parquet(f"{clean}/orders_change_report")) == [("deleted", len(original))]
 
 
 def test_an_archive_is_kept_or_replaced_as_asked(spark, tmp_path):

@@ -1,5 +1,7 @@
 """The command line."""
 
+from datetime import date
+
 import pytest
 
 from tillworks.catalog import named_queries
@@ -18,6 +20,11 @@ def test_options_reach_the_query(spark, awkward_dir, capsys):
     assert "2025-07-01" in shown and "2025-06-01" not in shown
 
 
+def test_the_run_date_is_today_unless_given(spark, awkward_dir, capsys):
+    main(["generate_products", awkward_dir])
+    assert f"{date.today()} 00:00:00" in capsys.readouterr().out
+
+
 def test_a_result_is_saved_but_never_over_an_existing_folder(spark, awkward_dir, tmp_path):
     arguments = ["table_counts", awkward_dir, "--save", str(tmp_path / "counts"), "--format", "csv"]
     main(arguments)

@@ -96,11 +96,12 @@ def test_an_incremental_summary_remembers_its_batches_across_restarts(spark, awk
     assert_same_rows(rows_of(restarted.read().drop("last_batch")), rows_of(sales_summary(orders)))
 
 
-def test_a_refresh_that_failed_can_be_run_again(spark, awkward_dir, tmp_path):
+def test_a_refresh_that_failed_leaves_the_old_summary_and_can_be_run_again(spark, awkward_dir, tmp_path):
     orders = read_table(spark, awkward_dir, ORDERS)
-    summaries.create_summary(orders.limit(1), str(tmp_path))
+    old = summaries.create_summary(orders.limit(1), str(tmp_path))
     with pytest.raises(Exception, match="stopped"):
         summaries.refresh_summary(orders.filter(F.raise_error("stopped").isNull()), str(tmp_path))
+    assert old.count() == 1
     assert_same_rows(rows_of(summaries.refresh_summary(orders, str(tmp_path))), rows_of(sales_summary(orders)))
 
 

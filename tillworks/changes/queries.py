@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tillworks.changes import copies, edits, merging
 from tillworks.changes.loading import load
 from tillworks.functions.dates import midnight
+from tillworks.operators.frames import single_row
 from tillworks.sources.folders import output_folder
 from tillworks.sources.offers import feed_offers, intake_offers
 from tillworks.sources.schemas import (
@@ -22,7 +23,7 @@ from tillworks.sources.schemas import (
     SNAPSHOT_DATE,
     Table,
 )
-from tillworks.sources.tables import read_table, read_tables, store_table
+from tillworks.sources.tables import read_table, read_tables, store, store_table
 
 log = logging.getLogger(__name__)
 
@@ -77,19 +78,18 @@ def clone_customers(
 
 
 def purge_marked_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Delete the orders marked as copies, log how many they were, and return the rest."""
-    orders = read_table(spark, data_dir, ORDERS)
-    remaining = store_table(copies.without_order_copies(orders), output_folder(spark, data_dir, output_dir), ORDERS)
-    log.info("Deleted %d orders", orders.count() - remaining.count())
+    """Delete the orders marked as copies, report how many they were, and return the rest."""
+    orders, folder = read_table(spark, data_dir, ORDERS), output_folder(spark, data_dir, output_dir)
+    remaining = store_table(copies.without_order_copies(orders), folder, ORDERS)
+    _report(spark, folder, ORDERS, "deleted", orders.count() - remaining.count())
     return remaining
 
 
 def purge_duplicate_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Delete the customers named like copies, log how many they were, and return the rest."""
-    customers = read_table(spark, data_dir, CUSTOMERS)
-    folder = output_folder(spark, data_dir, output_dir)
+    """Delete the customers named like copies, report how many they were, and return the rest."""
+    customers, folder = read_table(spark, data_dir, CUSTOMERS), output_folder(spark, data_dir, output_dir)
     remaining = store_table(copies.without_customer_copies(customers), folder, CUSTOMERS)
-    log.info("Deleted %d customers", customers.count() - remaining.count())
+    _report(spark, folder, CUSTOMERS, "deleted", customers.count() - remaining.count())
     return remaining
 
 
@@ -108,11 +108,10 @@ def update_customer_addresses(
 def update_order_addresses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, condition: str = "status = 'pending'"
 ) -> DataFrame:
-    """Overwrite both addresses of the orders that match a SQL condition, and log how many they were."""
-    orders = read_table(spark, data_dir, ORDERS)
-    folder = output_folder(spark, data_dir, output_dir)
+    """Overwrite both addresses of the orders that match a SQL condition, and report how many they were."""
+    orders, folder = read_table(spark, data_dir, ORDERS), output_folder(spark, data_dir, output_dir)
     updated = store_table(edits.fill_addresses(orders, F.expr(condition)), folder, ORDERS)
-    log.info("Updated %d orders", orders.filter(condition).count())
+    _report(spark, folder, ORDERS, "updated", orders.filter(condition).count())
     return updated
 
 
@@ -130,6 +129,13 @@ def merge_audit_into_orders(spark: SparkSession, data_dir: str, output_dir: str
     return merged.actions().select("order_id", *merging.ORDER_UPDATES, "action")
 
 
+def _report(spark: SparkSession, folder: str, table: Table, action: str, row_count: int) -> None:
+    """Log the number of affected rows and keep it beside the changed table."""
+    log.info("%s %d %s", action.capitalize(), row_count, table.name)
+    entry = single_row(spark, action=F.lit(action), row_count=F.lit(row_count).cast("bigint"))
+    store(entry, f"{folder}/{table.name}_change_report")
+
+
 def _load_from_feed(spark: SparkSession, data_dir: str, output_dir: str | None, table: Table) -> DataFrame:
     feed, stored = read_tables(spark, data_dir, INSERT_FEED, table)
     result = load(feed_offers(feed, table), stored, table, output_folder(spark, data_dir, output_dir))

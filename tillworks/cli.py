@@ -40,7 +40,7 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(
                 f"--{parameter.name.replace('_', '-')}",
                 type=_reader_for(parameter.default),
-                default=parameter.default,
+                default="today" if parameter.name == "run_date" else parameter.default,
                 help="default: %(default)s",
             )
     return parser

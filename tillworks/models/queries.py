@@ -37,9 +37,10 @@ def repeat_purchase_model(
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = SNAPSHOT_DATE - timedelta(days=90)
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
-    """Write ten new products to suggest to each customer, learned from the purchases before a cutoff."""
+    """Write ten new products to suggest to each customer, as of 90 days ago."""
+    cutoff = run_date - timedelta(days=90)
     tables = read_tables(spark, data_dir, ORDERS, ORDER_ITEMS, PRODUCTS)
     purchases = materialize(recommendations.purchases_before(*tables, cutoff), "purchases")
     folder = output_folder(spark, data_dir, output_dir)
@@ -48,15 +49,12 @@ def product_recommendations(
 
 
 def category_demand_forecast(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    first_day: date = SNAPSHOT_DATE - timedelta(days=28),
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
-    """Write a four-week forecast of each category's daily orders, beside the orders that came."""
+    """Write a forecast of each category's daily orders for the last four weeks, beside the orders that came."""
     actual = materialize(demand.daily_demand(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS, PRODUCTS)), "demand")
     compared = (
-        demand.forecast(actual, first_day)
+        demand.forecast(actual, run_date - timedelta(days=28), days=28)
         .join(actual, ["category", "day"], "left")
         .select("category", "day", F.zeroifnull("orders").alias("actual_orders"), "forecast_orders")
     )
@@ -64,11 +62,11 @@ def category_demand_forecast(
 
 
 def statement_time_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, cutoff: date = SNAPSHOT_DATE - timedelta(days=7)
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = SNAPSHOT_DATE
 ) -> DataFrame:
-    """Set each execution since a cutoff beside the run time that earlier executions lead one to expect."""
+    """Set each execution of the last week beside the run time that earlier executions lead one to expect."""
     executions = materialize(run_times.measured_executions(read_table(spark, data_dir, QUERY_LOG)), "executions")
-    earlier = F.col("started_at") < midnight(cutoff)
+    earlier = F.col("started_at") < midnight(run_date - timedelta(days=7))
     model_path = f"{output_folder(spark, data_dir, output_dir)}/run_time_model"
     run_times.fit(executions.filter(earlier), model_path)
     return run_times.score(executions.filter(~earlier), model_path).select("exec_id", "exec_ms", "expected_ms")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.text import statement_fingerprint
+from tillworks.operators.frames import single_row
 from tillworks.operators.skew import join_spread
 from tillworks.sources.tables import materialize, store
 
@@ -31,9 +32,7 @@ def fit(executions: DataFrame, model_path: str) -> None:
     """Learn from ``measured_executions``, which are read several times, and save the model."""
     examples = _with_features(executions).withColumn("label", F.log1p("exec_ms"))
     # One example that no work takes no time keeps the fit defined for an empty log.
-    idle = executions.sparkSession.range(1, numPartitions=1).select(
-        *(F.lit(0.0).alias(name) for name in ("blocks_read", "rows_returned", "label"))
-    )
+    idle = single_row(executions.sparkSession, blocks_read=F.lit(0), rows_returned=F.lit(0), label=F.lit(0.0))
     curve = LinearRegression(solver="normal").fit(examples.unionByName(_with_features(idle), allowMissingColumns=True))
     curve.write().overwrite().save(f"{model_path}/curve")
 

@@ -3,10 +3,15 @@
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def single_row(spark: SparkSession, **values: Column) -> DataFrame:
+    """A frame of one row, such as an entry for a job's log."""
+    return spark.range(1, numPartitions=1).select(*(value.alias(name) for name, value in values.items()))
+
+
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """The rows of all frames, with columns matched by name."""
     return reduce(DataFrame.unionByName, frames)

@@ -11,6 +11,7 @@ from tillworks.health.indexes import least_used_indexes
 from tillworks.health.statements import slowest_queries
 from tillworks.health.storage import dataset_size, table_bloat
 from tillworks.operators.concurrency import for_each
+from tillworks.operators.frames import single_row
 from tillworks.reports.customers import frequent_big_spenders, orders_per_customer
 from tillworks.reports.orders import above_average_orders
 from tillworks.reports.products import top_products
@@ -62,9 +63,9 @@ def _run_once(spark: SparkSession, folder: str, name: str, report: Callable[[],
     started = time.monotonic()
 
     def record(outcome: str, error: str | None = None) -> None:
-        seconds = time.monotonic() - started
-        entry = spark.range(1, numPartitions=1).select(F.localtimestamp(), F.lit(seconds), F.lit(error).cast("string"))
-        store(entry.toDF("finished_at", "seconds", "error"), f"{log_folder}/outcome={outcome}")
+        seconds = F.lit(time.monotonic() - started)
+        entry = single_row(spark, finished_at=F.localtimestamp(), seconds=seconds, error=F.lit(error).cast("string"))
+        store(entry, f"{log_folder}/outcome={outcome}")
 
     try:
         stored = store(report(), f"{folder}/{name}")

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from tillworks.reports.sales import monthly_totals, sales_summary, summary_from_totals
 from tillworks.sources.batched_table import BatchedTable
-from tillworks.sources.tables import store
+from tillworks.sources.tables import materialize, store
 
 TOTALS_SCHEMA = """
     month timestamp_ntz, order_count bigint, amount_count bigint, total_sales decimal(20,2),
@@ -25,8 +25,8 @@ def create_summary(orders: DataFrame, folder: str) -> DataFrame:
 
 
 def refresh_summary(orders: DataFrame, folder: str) -> DataFrame:
-    """Replace the stored summary with that of ``orders``."""
-    return store(sales_summary(orders), summary_path(folder))
+    """Replace the stored summary with that of ``orders``. The old one stays until the new one is computed."""
+    return store(materialize(sales_summary(orders), "summary"), summary_path(folder))
 
 
 class IncrementalSummary:

@@ -55,7 +55,11 @@ class StreamJob:
 
     def catch_up(self) -> DataFrame:
         """Process everything that has arrived, stop, and return the result."""
-        self.start(availableNow=True).awaitTermination()
+        running = self.start(availableNow=True)
+        try:
+            running.awaitTermination()
+        finally:
+            running.stop()
         return self.result()
 
 

@@ -1,5 +1,6 @@
 """The streaming jobs give the batch answer whatever the arrival order, also across a crash."""
 
+import os
 import random
 from pathlib import Path
 
@@ -78,6 +79,16 @@ def test_a_scan_counts_once_whether_it_comes_before_with_or_after_its_execution(
         assert rows_of(result, "index_scans") == ([(batch + 1,)] if batch else [])
 
 
+def test_a_file_that_was_held_up_for_years_still_counts(spark, tmp_path):
+    for order_id in (0, 1):
+        deliver(tmp_path, ORDERS, [(order_id, 1, "2020-01-05", "completed")])
+        if order_id:
+            os.utime(tmp_path / ORDERS.name / "1.parquet", (86_400, 86_400))
+        orders = read_stream(spark, str(tmp_path / ORDERS.name), ORDERS, files_per_batch=1)
+        summary = shop.live_sales_summary(orders, str(tmp_path / "job")).catch_up()
+        assert rows_of(summary, "order_count") == [(order_id + 1,)]
+
+
 def test_a_flood_of_copies_is_thinned_out_before_it_reaches_the_state(spark, tmp_path):
     deliver(tmp_path, INSERT_FEED, [(number % 2, "2025-06-12", None, "") for number in range(50_000)])
     job = shop.feed_intake(read_stream(spark, str(tmp_path / INSERT_FEED.name), INSERT_FEED, 1), str(tmp_path / "job"))

@@ -78,7 +78,7 @@ def load(offers: DataFrame, stored: DataFrame, table: Table, output_dir: str, fi
     """Write ``stored`` with the valid offers appended, along with the loaded and the rejected offers.
 
     New rows are numbered in ``source_id`` order from ``first_id``, by default right after the largest
-    stored id. Old and new rows are committed in one write, so no reader sees a half-loaded table.
+    stored id. Old and new rows are committed in one write, so a finished table never lacks its new rows.
     """
     judged = materialize(with_reasons(offers, stored, table), "offers")
     return load_judged(judged, stored, table, output_dir, first_id)

@@ -90,7 +90,9 @@ def first_deliveries(stream: DataFrame, *id_columns: str) -> DataFrame:
 
 def read_stream(spark: SparkSession, path: str, table: Table, files_per_batch: int) -> DataFrame:
     """The Parquet files that land in the folder ``path``, as a stream with the table's declared schema."""
-    return spark.readStream.schema(table.schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    # By default Spark ignores a file that lands with a modification time a week older than the newest one's.
+    reader = spark.readStream.schema(table.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
+    return reader.parquet(path)
 
 
 def replay(spark: SparkSession, data_dir: str, table: Table, folder: str, batches: int) -> DataFrame:

@@ -49,7 +49,7 @@ def without_lines(text: Column, line_numbers: Column) -> Column:
 def with_findings(documents: DataFrame, findings: DataFrame, **results: Column) -> DataFrame:
     """``documents`` with the ``results`` added or replaced.
 
-    They are computed from ``text`` and from ``findings``, which has at most one row per ``doc_id``. The
+    They are computed from ``text`` and from the columns of ``findings``, left-joined by ``doc_id``. The
     document's own columns are out of scope meanwhile, so their names cannot clash with any of these.
     """
     replaced = {name.lower() for name in results}

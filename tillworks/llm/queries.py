@@ -1,14 +1,23 @@
 """Named queries that apply the corpus operators, with production settings, to the tables of a data folder."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.llm.corpus import read_corpus_table, words_of
+from tillworks.llm.html_extraction import extract_main_text, fit_content_model
 from tillworks.llm.jaccard_join import Similarity, similarity_groups
+from tillworks.llm.language_id import fit_language_model, identify_languages
 from tillworks.llm.line_templates import TemplateRules, drop_template_lines
+from tillworks.llm.mixing import MixSettings, cycled_weights, plan_mix
 from tillworks.llm.packing import packing_manifest
 from tillworks.llm.quality_rules import STATISTICS, apply_quality_rules
 from tillworks.llm.substring_dedup import remove_repeated_passages
+from tillworks.llm.vector_search import top_k_search
+
+SOURCE_WEIGHTS = (1, 2, 3)
+QUANTIZATION_STEPS = 256
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,6 +33,25 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_words: int = 20) -
     return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"), "repeats")
 
 
+def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn the languages from four fifths of the documents, and predict that of every document."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    predicted = identify_languages(documents.select("doc_id", "text"), fit_language_model(documents.filter(~held_out)))
+    return predicted.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "ambiguous")
+
+
+def source_mix(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
+    """Mix the sources with weights 1, 2, 3 in turn, and show the words that the mix takes of each document."""
+    documents = read_corpus_table(spark, data_dir, "documents")
+    plan = plan_mix(documents, cycled_weights(SOURCE_WEIGHTS), MixSettings(seed=seed))
+    placed = plan.placements.groupBy("doc_id").agg(
+        F.sum("words").alias("taken"), F.sort_array(F.collect_list("shard")).alias("shards")
+    )
+    unplaced = {"taken": F.zeroifnull("taken"), "shards": F.coalesce("shards", F.array())}
+    return plan.sizes.join(placed, "doc_id", "left").withColumns(unplaced)
+
+
 def near_duplicate_groups(
     spark: SparkSession, data_dir: str, shingle_words: int = 3, threshold: float = 0.9
 ) -> DataFrame:
@@ -31,6 +59,23 @@ def near_duplicate_groups(
     return similarity_groups(read_corpus_table(spark, data_dir, "documents"), Similarity(shingle_words, threshold))
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str, k: int = 5, query_every: int = 50) -> DataFrame:
+    """Find the highest inner products of every fiftieth quantized embedding with all others."""
+    quantized = F.transform(
+        F.col("embedding").cast("array<double>"),
+        lambda component: F.when(F.abs(component) < math.inf, F.floor(QUANTIZATION_STEPS * component)),
+    )
+    vectors = read_corpus_table(spark, data_dir, "embeddings").withColumn("embedding", quantized)
+    return top_k_search(vectors.filter(F.col("vec_id") % query_every == 0), vectors, k)
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn what articles look like from the pages that mark theirs, and extract every page's main text."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    extracted = extract_main_text(pages, fit_content_model(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def packed_sequences(
     spark: SparkSession, data_dir: str, capacity: int = 2048, tokenizer_file: str | None = None
 ) -> DataFrame:

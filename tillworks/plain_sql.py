@@ -11,5 +11,7 @@ from importlib.resources import files
 def plain_sql(query: Callable) -> str | None:
     """The DuckDB statement for a named query, or None if SQL cannot state its result."""
     package = query.__module__.rpartition(".")[0]
+    if not package:
+        return None
     statement = files(package) / "sql" / f"{query.__name__}.sql"
     return statement.read_text(encoding="utf-8") if statement.is_file() else None

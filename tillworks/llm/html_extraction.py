@@ -36,16 +36,19 @@ FURNITURE_WORDS = frozenset(
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
+CONTAINER_TAGS = (PAGE, "article", "body", "div", "main", "section", "td")
+HEADLINE_BONUS = 5
+
 # The features, and the log-odds of content that they are believed to add before any training.
 PRIOR_WEIGHTS = {
     "is_element": -1.0,
     "is_text": -1.0,
-    "in_furniture": -9.0,
-    "in_marked_article": 3.0,
+    "in_furniture": -10.0,
+    "in_marked_article": 5.5,
     "beside_marked_article": -4.0,
     "in_named_article": 1.0,
     "in_densest_prose": 2.5,
-    "in_headline": 2.0,
+    "in_headline": 3.0,
     "link_share": -5.0,
     "log_length": 0.1,
 }
@@ -166,7 +169,7 @@ class _Pages:
             "in_marked_article": marked,
             "beside_marked_article": self._anywhere_on_page(marked) & ~marked,
             "in_named_article": named,
-            "in_densest_prose": self._densest_prose((self.chars - self.link_chars) * ~furniture),
+            "in_densest_prose": self._densest_prose((self.chars - self.link_chars) * ~furniture) & ~marked,
             "in_headline": self.forest.passed_down(self.tags == "h1"),
             "link_share": own_links / np.maximum(own_chars, 1),
             "log_length": np.log1p(chars / 40).clip(max=3),
@@ -181,11 +184,11 @@ class _Pages:
         parents, leaves = self.forest.parents, np.flatnonzero(prose_chars)
         looks = {}
         families = np.array([looks.setdefault(look, len(looks)) for look in zip(self.pages, parents, self.tags, self.names)])
-        blocks = parents[leaves]
-        in_paragraph = ~np.isin(self.tags[blocks], (PAGE, "article", "body", "div", "main", "section", "td"))
-        holders = families[np.where(in_paragraph, parents[blocks], blocks)]
-        has_headline = np.bincount(holders, self.tags[blocks] == "h1", len(looks)) > 0
-        scores = (np.bincount(holders, prose_chars[leaves], len(looks)) * np.where(has_headline, 5, 1))[families]
+        # Parents come before their children, so the nearest container is the one with the highest number.
+        containers = self.forest.passed_down(np.isin(self.tags, CONTAINER_TAGS) * np.arange(len(parents)))
+        holders = families[containers[leaves]]
+        has_headline = np.bincount(holders, self.tags[parents[leaves]] == "h1", len(looks)) > 0
+        scores = (np.bincount(holders, prose_chars[leaves], len(looks)) * np.where(has_headline, HEADLINE_BONUS, 1))[families]
         return self.forest.passed_down((scores > 0) & (scores == np.maximum.reduceat(scores, self.roots)[self.pages]))
 
     def _of_page(self, values: np.ndarray) -> np.ndarray:

@@ -9,7 +9,7 @@ from dataclasses import dataclass
 import numpy as np
 
 TRAINING_STEPS = 80
-STEP_SIZE = 0.3
+FIRST_STEP, STEP_GROWTH, STEP_SHRINKAGE = 0.1, 1.2, 0.5
 
 
 class Forest:
@@ -27,12 +27,12 @@ class Forest:
             np.add.at(sums, self.parents[nodes], sums[nodes])
         return sums
 
-    def passed_down(self, flags: np.ndarray) -> np.ndarray:
-        """For each node, whether it or any node above it is flagged."""
-        flags = flags.copy()
+    def passed_down(self, values: np.ndarray) -> np.ndarray:
+        """For each node, the greatest value of itself and the nodes above it; of flags, whether any is set."""
+        values = values.copy()
         for nodes in self.levels:
-            flags[nodes] |= flags[self.parents[nodes]]
-        return flags
+            values[nodes] = np.maximum(values[nodes], values[self.parents[nodes]])
+        return values
 
 
 @dataclass(frozen=True)
@@ -59,16 +59,20 @@ class TreeModel:
         return np.exp(beliefs[:, 1]).clip(max=1), edges
 
     def trained(self, forest: Forest, features: np.ndarray, labels: np.ndarray, prior_strength: float) -> "TreeModel":
-        """The model under which ``labels`` are likeliest, given a Gaussian prior around this one, by AdaGrad."""
+        """The model under which ``labels`` are likeliest, given a Gaussian prior around this one.
+
+        It is found by Rprop: a parameter's step grows while its gradient keeps its sign, and shrinks when that flips.
+        """
         children = np.flatnonzero(forest.parents >= 0)
         labelled_edges = np.bincount(2 * labels[forest.parents[children]] + labels[children], minlength=4)
         prior = np.append(self.weights, self.potentials)
-        model, parameters, squares = self, prior, 1.0
+        model, parameters, steps, directions = self, prior, FIRST_STEP, 0
         for _ in range(TRAINING_STEPS):
             marginals, edges = model.marginals(forest, features)
             gradient = np.append((labels - marginals) @ features, labelled_edges - edges.ravel())
             gradient -= prior_strength * (parameters - prior)
-            squares = squares + gradient**2
-            parameters = parameters + STEP_SIZE * gradient / np.sqrt(squares)
+            steps = steps * np.where(gradient * directions < 0, STEP_SHRINKAGE, STEP_GROWTH)
+            directions = np.sign(gradient)
+            parameters = parameters + steps * directions
             model = TreeModel(parameters[:-4], parameters[-4:].reshape(2, 2))
         return model

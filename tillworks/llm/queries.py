@@ -30,7 +30,7 @@ def repeated_passages(spark: SparkSession, data_dir: str, min_words: int = 20) -
     """Count the words of each document that repeat an earlier passage, and digest the rest."""
     cut = remove_repeated_passages(read_corpus_table(spark, data_dir, "documents"), min_words=min_words)
     digest = F.sha2(F.array_join(words_of("text"), " "), 256)
-    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"), "repeats")
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))
 
 
 def predicted_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,15 +2,18 @@
 
 import os
 import random
+from contextlib import nullcontext
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests import awkward_shop
-from tests.support import arrow_table, assert_matches_sql, frame, rows_of
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, frame, rows_of, write_folder
+from tillworks.operators.concurrency import for_each
+from tillworks.reports.sales import sales_summary
 from tillworks.sources.schemas import AUDIT_LOG, CUSTOMERS, INDEX_ACCESS, INSERT_FEED, ORDERS, QUERY_LOG, ROW_CHANGES
-from tillworks.sources.tables import read_table
+from tillworks.sources.tables import read_table, store_by_month
 from tillworks.streaming import monitoring, queries, shop
 from tillworks.streaming.jobs import STATE_STORE_DEFAULTS, read_stream, replay
 
@@ -62,6 +65,36 @@ def test_shuffled_arrival_and_a_crash_do_not_change_the_result(spark, awkward_di
     assert_matches_sql(catch_up(), query, awkward_dir)
 
 
+def test_every_named_query_follows_a_table_that_grows_from_one_file_to_four(spark, tmp_path):
+    def grow_and_compare(query) -> None:
+        _, streamed, fixed = JOBS[query]
+        session, data_dir = spark.newSession(), str(tmp_path / query.__name__)
+        for number in range(4):
+            for table in streamed + fixed * (number == 0):
+                rows, folder = awkward_shop.TABLES[table], Path(table.path(data_dir))
+                folder.mkdir(parents=True, exist_ok=True)
+                pq.write_table(arrow_table(table, rows if table in fixed else rows[number::4]), folder / f"{number} é.parquet")
+            assert_matches_sql(query(session, data_dir, f"{data_dir}/job", batches=2), query, data_dir)
+
+    for_each(JOBS, grow_and_compare)
+
+
+def test_a_table_stored_by_month_is_followed_without_a_copy(spark, awkward_dir, tmp_path):
+    orders, data_dir = read_table(spark, awkward_dir, ORDERS), str(tmp_path / "in")
+    store_by_month(orders, data_dir, ORDERS, "order_date")
+    for _ in range(2):
+        summary = queries.stream_sales_summary(spark, data_dir, str(tmp_path / "job"))
+        assert_same_rows(rows_of(summary), rows_of(sales_summary(read_table(spark, data_dir, ORDERS))))
+        orders.write.mode("append").parquet(f"{ORDERS.path(data_dir)}/month=2030-01-01")
+    assert not list(tmp_path.glob("job/replayed/*/pieces"))
+
+
+def test_a_lone_file_that_was_rewritten_is_refused(spark, tmp_path):
+    for orders, outcome in [([], nullcontext()), (awkward_shop.ORDERS, pytest.raises(ValueError, match="has changed"))]:
+        with outcome:
+            replay(spark, write_folder(tmp_path / "in", {ORDERS: orders}), ORDERS, str(tmp_path / "job"), batches=2)
+
+
 def test_an_older_entry_does_not_revive_a_deleted_customer(spark, tmp_path):
     for audit_id, operation in [(9, "DELETE"), (8, "UPDATE")]:
         deliver(tmp_path, AUDIT_LOG, [(audit_id, "customers", operation, None, None, '{"id": 1}', '{"id": 1}')])
@@ -77,6 +110,7 @@ def test_a_scan_counts_once_whether_it_comes_before_with_or_after_its_execution(
         streams = [read_stream(spark, str(tmp_path / table.name), table, 1) for table in (QUERY_LOG, INDEX_ACCESS)]
         result = monitoring.unindexed_statements(*streams, str(tmp_path / "job")).catch_up()
         assert rows_of(result, "index_scans") == ([(batch + 1,)] if batch else [])
+        assert monitoring.waiting_scans(spark, str(tmp_path / "job")).read().count() == (0 if batch else 1)
 
 
 def test_a_file_that_was_held_up_for_years_still_counts(spark, tmp_path):

@@ -1,69 +1,128 @@
-"""A Parquet table that is kept current by numbered batches of upserts."""
+"""A Parquet table that is kept current by numbered batches of upserts and deletes."""
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
-from tillworks.sources.folders import folder_names, is_complete
+from tillworks.sources.folders import folder_names, is_complete, stored_bytes
 from tillworks.sources.tables import store
 
+LOOKUP_RANGES = 32
+
+
+class _Part(NamedTuple):
+    """A folder with the rows of the batches from ``first`` to ``last``."""
+
+    first: int
+    last: int
+
 
 @dataclass(frozen=True)
 class BatchedTable:
     """Each batch writes only its own rows, to its own folder, and readers take each key's newest row.
 
-    A write therefore costs what it changes, not what the table holds, and writing a batch again after a
-    failure replaces the first attempt. Once ``compact_after`` batches have piled up they are folded into
-    a snapshot, which bounds the rows per key that a reader meets. Without ``keys``, rows are only appended.
+    A write therefore costs what it changes, and writing a batch again after a failure replaces the first
+    attempt. The newest folders are merged once ``merge_width`` of them are together at least twice as large as the
+    oldest among them. So a row is rewritten, and a reader meets it, a logarithmic number of times.
+
+    With ``sorted_by``, an integer key column, folders are stored in that order and lookups skip most of them.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
     keys: Sequence[str]
-    compact_after: int = 16
+    sorted_by: str | None = None
+    merge_width: int = 8
 
     def batches(self) -> list[int]:
         """The numbers of the batches that are completely written."""
-        return self._committed("batch")
+        return [part.last for part in self._listed() if part.first == part.last and self._is_complete(part)]
 
-    def upsert(self, batch: int, rows: DataFrame) -> DataFrame:
-        """Insert or replace ``rows``, one per key, and return them as stored. Batch numbers ascend from 0."""
-        typed = rows.select(*(F.col(field.name).cast(field.dataType) for field in self.schema))
-        self._write("batch", batch, typed)
-        if len(self._parts(before=batch + 1)) > self.compact_after:
-            self._write("snapshot", batch, self.read(before=batch + 1))
-        return self.spark.read.schema(self.schema).parquet(self._path("batch", batch))
+    def upsert(self, batch: int, rows: DataFrame, deleted: Column | bool = False) -> DataFrame:
+        """Insert or replace ``rows``, one per key, and return them as stored. Batch numbers ascend from 0.
+
+        A row for which ``deleted`` is true removes its key instead.
+        """
+        typed = (F.col(field.name).cast(field.dataType) for field in self.schema)
+        marks = F.lit(batch).cast("bigint").alias("_batch"), F.lit(deleted).alias("_deleted")
+        self._write(_Part(batch, batch), rows.select(*typed, *marks))
+        self._merge(self._parts(before=batch + 1))
+        return self._visible(self._scan([_Part(batch, batch)]))
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as it is, or as it was before a batch; all of it, or the rows with the keys of ``matching``."""
+        """The table as it is, or as it was before a batch.
+
+        With ``matching``, only the rows that equal one of its rows in all the key columns that it has.
+        """
         parts = self._parts(before)
-        stored_schema = StructType([*self.schema, StructField("_batch", LongType())])
-        rows = self.spark.read.schema(stored_schema).parquet(*parts)
-        if matching is not None:
-            wanted = matching.select(F.struct(*self.keys).alias("_wanted"))
-            rows = rows.join(wanted, F.struct(*self.keys) == F.col("_wanted"), "left_semi")
-        if self.keys and len(parts) > 1:
-            newest_first = Window.partitionBy(*self.keys).orderBy(F.desc("_batch"))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).filter(F.col("_age") == 1)
-        return rows.select(*self.schema.names)
-
-    def _write(self, kind: str, batch: int, rows: DataFrame) -> None:
-        store(rows.withColumn("_batch", F.lit(batch).cast("bigint")), self._path(kind, batch))
-
-    def _parts(self, before: int | None) -> list[str]:
-        """The newest snapshot and the batches after it."""
-        snapshots = self._committed("snapshot", before=before)[-1:]
-        batches = self._committed("batch", after=max(snapshots, default=-1), before=before)
-        return [self._path("snapshot", n) for n in snapshots] + [self._path("batch", n) for n in batches]
-
-    def _committed(self, kind: str, after: int = -1, before: int | None = None) -> list[int]:
-        numbers = (int(name) for name in folder_names(self.spark, f"{self.folder}/{kind}"))
-        in_range = (number for number in numbers if after < number and (before is None or number < before))
-        return [number for number in in_range if is_complete(self.spark, self._path(kind, number))]
-
-    def _path(self, kind: str, batch: int) -> str:
-        return f"{self.folder}/{kind}/{batch:010d}"
+        rows = self._scan(parts)
+        if matching is not None and parts:
+            shared = [key for key in self.keys if key in matching.columns]
+            if self.sorted_by:
+                rows = rows.filter(_within_ranges_of(matching, self.sorted_by))
+            wanted = matching.select(*(F.col(key).alias(f"_{key}") for key in shared))
+            rows = rows.join(wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in shared], "left_semi")
+        return self._visible(self._newest(rows) if len(parts) > 1 else rows)
+
+    def unused_folders(self) -> list[str]:
+        """The folders that were merged away and that not even a repeat of the last batch reads. They may be archived."""
+        last = max(self.batches(), default=0)
+        in_use = self._parts(before=last)
+        return [self._path(part) for part in self._listed() if part.last < last and part not in in_use]
+
+    def _merge(self, parts: list[_Part]) -> None:
+        sizes = [stored_bytes(self.spark, self._path(part)) for part in parts]
+        for oldest in range(len(parts) - self.merge_width + 1):
+            if sum(sizes[oldest:]) >= 2 * sizes[oldest]:
+                rows = self._newest(self._scan(parts[oldest:]))
+                # A delete is remembered only while an older folder may hold its key.
+                rows = rows if oldest else rows.filter(~F.col("_deleted"))
+                rows = rows.repartitionByRange(self.sorted_by, *self.keys) if self.sorted_by else rows
+                self._write(_Part(parts[oldest].first, parts[-1].last), rows)
+                return
+
+    def _newest(self, rows: DataFrame) -> DataFrame:
+        age = F.row_number().over(Window.partitionBy(*self.keys).orderBy(F.desc("_batch")))
+        return rows.withColumn("_age", age).filter(F.col("_age") == 1).drop("_age")
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.filter(~F.col("_deleted")).select(*self.schema.names)
+
+    def _scan(self, parts: list[_Part]) -> DataFrame:
+        stored_schema = StructType(list(self.schema)).add("_batch", "long").add("_deleted", "boolean")
+        return self.spark.read.schema(stored_schema).parquet(*map(self._path, parts))
+
+    def _write(self, part: _Part, rows: DataFrame) -> None:
+        store(rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows, self._path(part))
+
+    def _parts(self, before: int | None) -> list[_Part]:
+        """The fewest complete folders that hold all batches before one, oldest first."""
+        parts, bound = [], math.inf if before is None else before
+        for part in sorted(self._listed(), key=lambda part: (-part.last, part.first)):
+            if part.last < bound and self._is_complete(part):
+                parts.insert(0, part)
+                bound = part.first
+        return parts
+
+    def _listed(self) -> list[_Part]:
+        return [_Part(*map(int, name.split("-"))) for name in folder_names(self.spark, self.folder)]
+
+    def _is_complete(self, part: _Part) -> bool:
+        return is_complete(self.spark, self._path(part))
+
+    def _path(self, part: _Part) -> str:
+        return f"{self.folder}/{part.first:010d}-{part.last:010d}"
+
+
+def _within_ranges_of(rows: DataFrame, key: str) -> str:
+    """A filter that Parquet can skip pages by and that all keys of ``rows`` pass: a bounded number of tight ranges."""
+    lowest, highest = rows.agg(F.zeroifnull(F.min(key)), F.zeroifnull(F.max(key))).first()
+    cell = F.floor(F.col(key) / ((highest - lowest) / LOOKUP_RANGES + 1))
+    ranges = rows.dropna(subset=key).groupBy(cell).agg(F.min(key), F.max(key)).collect()
+    return " OR ".join([f"{key} IS NULL", *(f"({key} >= {low} AND {key} <= {high})" for _, low, high in ranges)])

@@ -5,6 +5,7 @@ import uuid
 from urllib.parse import unquote, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -23,11 +24,11 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return folder
 
 
-def output_folder(spark: SparkSession, data_dir: str, requested: str | None) -> str:
+def output_folder(spark: SparkSession, data_dir: str | None, requested: str | None) -> str:
     """Where a job that reads ``data_dir`` writes: the folder asked for, or else a scratch folder."""
     if requested is None:
         return scratch_folder(spark, "output")
-    if _qualified(spark, requested) == _qualified(spark, data_dir):
+    if data_dir and _qualified(spark, requested) == _qualified(spark, data_dir):
         raise ValueError(f"The output folder must differ from the input folder {data_dir}.")
     return requested
 
@@ -54,10 +55,26 @@ def folder_names(spark: SparkSession, parent: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in entries if entry.isDirectory())
 
 
-def count_data_files(spark: SparkSession, folder: str) -> int:
-    """The number of Parquet files directly inside ``folder``; 0 if it is itself a file."""
-    file_system, pattern = _locate(spark, f"{folder}/*.parquet")
-    return len(file_system.globStatus(pattern) or [])
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists and is a folder."""
+    file_system, location = _locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files in and below ``folder``."""
+    file_system, location = _locate(spark, folder)
+    return file_system.getContentSummary(location).getLength()
+
+
+def data_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``path`` and ``length`` of a table's files, nested ones included. They are listed but not opened.
+
+    A file's ``version`` changes when it is moved or written again.
+    """
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    version = F.xxhash64("path", "length", "modificationTime")
+    return files.select(F.col("_metadata.file_path").alias("path"), "length", version.alias("version"))
 
 
 def _shared_folder(spark: SparkSession) -> str:

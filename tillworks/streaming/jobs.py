@@ -6,9 +6,11 @@ from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tillworks.sources.folders import count_data_files, is_local
+from tillworks.operators.frames import union_all
+from tillworks.sources.folders import data_files, is_complete, is_folder, is_local
 from tillworks.sources.schemas import Table
 from tillworks.sources.tables import read_table, store
 
@@ -89,20 +91,35 @@ def first_deliveries(stream: DataFrame, *id_columns: str) -> DataFrame:
 
 
 def read_stream(spark: SparkSession, path: str, table: Table, files_per_batch: int) -> DataFrame:
-    """The Parquet files that land in the folder ``path``, as a stream with the table's declared schema."""
+    """The Parquet files that land in or below the folder ``path``, as a stream with the table's declared schema."""
     # By default Spark ignores a file that lands with a modification time a week older than the newest one's.
-    reader = spark.readStream.schema(table.schema).options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
-    return reader.parquet(path)
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", "recursiveFileLookup": True}
+    return spark.readStream.schema(table.schema).options(**options).parquet(path)
 
 
 def replay(spark: SparkSession, data_dir: str, table: Table, folder: str, batches: int) -> DataFrame:
-    """A stored table as a stream of about ``batches`` batches, to fill a job from history.
+    """A stored table as a stream of about ``batches`` batches. A restarted job gets the files that have landed since.
 
-    The table's own files are read where it has enough of them. Otherwise it is split once into ``folder``.
+    A table's folder is always streamed where it lies. Spark never divides a file between batches, though. So if the
+    job first meets the table as one file, it reads that file from pieces in ``folder`` and skips the original.
+
+    Raises:
+        ValueError: if that file has changed or gone since, because its new rows cannot be told from its old ones.
     """
-    path = table.path(data_dir)
-    if count_data_files(spark, path) < batches:
-        rows = read_table(spark, data_dir, table)
-        path = table.path(f"{folder}/replayed")
-        store(rows, path, replace=False, max_rows_per_file=math.ceil(rows.count() / batches))
-    return read_stream(spark, path, table, math.ceil(count_data_files(spark, path) / batches))
+    path, pieces = table.path(data_dir), f"{folder}/replayed/{table.name}/pieces"
+    files, record = data_files(spark, path), f"{folder}/replayed/{table.name}/divided_file"
+    file_count = files.count()
+    if file_count == 1 and not is_complete(spark, record):
+        rows = read_table(spark, data_dir, table).filter(F.col("_metadata.file_path") == files.first().path)
+        store(rows, pieces, max_rows_per_file=math.ceil(rows.count() / batches))
+    divided = store(files.limit(int(file_count == 1)), record, replace=False).first()
+    if divided and files.filter(F.col("version") == divided.version).isEmpty():
+        raise ValueError(f"{divided.path} has changed since the job in {folder} read it. Start it in a new folder.")
+
+    streams = []
+    if is_folder(spark, path):
+        landed = read_stream(spark, path, table, max(1, math.ceil(file_count / batches)))
+        streams.append(landed.filter(F.col("_metadata.file_path") != divided.path) if divided else landed)
+    if divided:
+        streams.append(read_stream(spark, pieces, table, math.ceil(data_files(spark, pieces).count() / batches)))
+    return union_all(streams)

@@ -2,7 +2,7 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -41,7 +41,7 @@ def live_table_bloat(row_changes: DataFrame, folder: str) -> StreamJob:
     """
     spark = row_changes.sparkSession
     states = row_states(first_deliveries(row_writes(row_changes).drop("changed_at"), "seq"))
-    rows = BatchedTable(spark, f"{folder}/row_states", states.schema, ROW)
+    rows = BatchedTable(spark, f"{folder}/row_states", states.schema, ROW, sorted_by="row_key")
     tables = BatchedTable(spark, f"{folder}/table_counts", states.drop("row_key").schema, TABLE)
 
     def apply(batch: int, new_states: DataFrame) -> None:
@@ -67,8 +67,8 @@ def unindexed_statements(
     a scan is added to its stored execution, and one that comes first is set aside until that arrives.
     """
     spark = query_log.sparkSession
-    stored = BatchedTable(spark, f"{folder}/executions", StructType.fromDDL(EXECUTIONS_SCHEMA), ["exec_id"])
-    early_scans = BatchedTable(spark, f"{folder}/early_scans", StructType.fromDDL(EARLY_SCANS_SCHEMA), keys=())
+    stored = BatchedTable(spark, f"{folder}/executions", StructType.fromDDL(EXECUTIONS_SCHEMA), ["exec_id"], "exec_id")
+    early_scans = waiting_scans(spark, folder)
     attributed_scans = index_access.select(*early_scans.schema.names).dropna(subset="exec_id")
     both = query_log.select("exec_id", "started_at", "exec_ms").unionByName(attributed_scans, allowMissingColumns=True)
     events = first_deliveries(both, "exec_id", "scan_id")
@@ -80,21 +80,25 @@ def unindexed_statements(
         new_scans = arrived.filter(F.col("scan_id").isNotNull()).select(*early_scans.schema.names)
         new_executions = arrived.filter(F.col("scan_id").isNull()).select("exec_id", "started_at", "exec_ms")
         known = stored.read(before=batch, matching=new_scans.select("exec_id").distinct())
-        touched = new_executions.unionByName(known, allowMissingColumns=True)
-        waiting = early_scans.read(before=batch).withColumn("waited", F.lit(True))
-        scans = new_scans.withColumn("waited", F.lit(False)).unionByName(waiting)
+        touched = store(new_executions.unionByName(known, allowMissingColumns=True), f"{folder}/current_executions")
+        awaited = early_scans.read(before=batch, matching=new_executions).withColumn("waited", F.lit(True))
+        scans = store(new_scans.withColumn("waited", F.lit(False)).unionByName(awaited), f"{folder}/current_scans")
         matched = join_spread(scans, touched, ["exec_id"], "left", spread_by="scan_id")
 
-        # A waiting scan counts in the batch that brings its execution, which has no stored count yet.
-        uncounted = ~F.col("waited") | F.col("index_scans").isNull()
         in_window = F.col("scanned_at").between(F.col("started_at"), F.col("started_at") + scan_window)
-        added = matched.filter(uncounted & in_window).groupBy("exec_id").count()
+        added = matched.filter(in_window).groupBy("exec_id").count()
         total = F.zeroifnull("index_scans") + F.zeroifnull("count")
         stored.upsert(batch, touched.join(added, "exec_id", "left").withColumn("index_scans", total))
-        early_scans.upsert(batch, matched.filter(~F.col("waited") & F.col("started_at").isNull()))
+        early_scans.upsert(batch, matched.filter("waited OR started_at IS NULL"), deleted=F.col("waited"))
 
     def result() -> DataFrame:
         slow = F.coalesce(F.col("exec_ms") > slow_ms, F.lit(False))
         return stored.read().withColumn("slow_unindexed", slow & (F.col("index_scans") == 0))
 
     return job_per_batch(events, folder, apply, result)
+
+
+def waiting_scans(spark: SparkSession, folder: str) -> BatchedTable:
+    """The scans whose execution has not yet reached the ``unindexed_statements`` job in ``folder``."""
+    schema = StructType.fromDDL(EARLY_SCANS_SCHEMA)
+    return BatchedTable(spark, f"{folder}/early_scans", schema, ["exec_id", "scan_id"], sorted_by="exec_id")

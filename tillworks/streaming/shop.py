@@ -18,8 +18,8 @@ from tillworks.streaming.jobs import StreamJob, first_deliveries, job_per_batch
 REPLICATED_COLUMNS = ("customer_name", "email", "phone", "city")
 
 CUSTOMER_PROGRESS_SCHEMA = """
-    customer_id bigint, customer_name string, order_count bigint, total_spent decimal(20,2),
-    last_order timestamp_ntz, first_dates array<timestamp_ntz>
+    customer_id bigint, order_count bigint, total_spent decimal(20,2), last_order timestamp_ntz,
+    first_dates array<timestamp_ntz>
 """
 
 
@@ -62,9 +62,10 @@ def live_repeat_customers(orders: DataFrame, customers: DataFrame, folder: str,
     """
     remembered = orders_over + 1
     schema = StructType.fromDDL(CUSTOMER_PROGRESS_SCHEMA)
-    stored = BatchedTable(orders.sparkSession, f"{folder}/customer_progress", schema, ["customer_id"])
+    stored = BatchedTable(orders.sparkSession, f"{folder}/customer_progress", schema, ["customer_id"], "customer_id")
 
-    def apply(batch: int, new_orders: DataFrame) -> None:
+    def apply(batch: int, arrived: DataFrame) -> None:
+        new_orders = arrived.persist()
         earliest = top_per_group(new_orders.dropna(subset="order_date"), ["customer_id"], ["order_date"], remembered)
         dates = earliest.select("customer_id", F.array("order_date").alias("first_dates"))
         pieces = (
@@ -78,11 +79,13 @@ def live_repeat_customers(orders: DataFrame, customers: DataFrame, folder: str,
             F.max("last_order").alias("last_order"),
             F.slice(F.sort_array(F.flatten(F.collect_list("first_dates"))), 1, remembered).alias("first_dates"),
         )
-        stored.upsert(batch, merged.join(customers, "customer_id"))
+        stored.upsert(batch, merged)
+        new_orders.unpersist()
 
     def result() -> DataFrame:
         repeating = stored.read().filter(F.col("order_count") > orders_over)
-        return repeating.withColumn("repeat_since", F.get("first_dates", orders_over)).drop("first_dates")
+        named = customers.select("customer_id", "customer_name").join(repeating, "customer_id")
+        return named.withColumn("repeat_since", F.get("first_dates", orders_over)).drop("first_dates")
 
     return job_per_batch(orders.select("customer_id", "order_date", "total_amount"), folder, apply, result)
 

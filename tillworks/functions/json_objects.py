@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 JSON_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[-\d][-+.\dE]*+|[^-"\d]++'
+KEY_STRING_BRACE_OR_REST = r'"(?:[^"\\]++|\\.)*+"(?:\s*+:)?+|[^"{}]++|.'
 FLOATING_NUMBER = r"\d(?:E-?\d+|\.0)(?:[,\]}]|\z)"
 
 
@@ -18,7 +19,8 @@ def computed_once(costly: Column) -> Column:
 def with_objects(frame: DataFrame, **sources: Column) -> DataFrame:
     """Parse each text column of ``sources`` into a variant column of the given name.
 
-    The variant is null unless the text is exactly one complete JSON object without repeated keys.
+    The variant is null unless the text is exactly one complete JSON object. Of a key that an object repeats, at
+    any depth, the last value counts.
     """
     for name, text in sources.items():
         # Spark's parser ignores whatever follows the first value. A checksum placed after the text
@@ -26,6 +28,7 @@ def with_objects(frame: DataFrame, **sources: Column) -> DataFrame:
         checksum = F.hash(text)
         wrapped = F.concat(F.lit("["), text, F.lit(","), checksum.cast("string"), F.lit("]"))
         parsed = F.when(text.rlike(r"\A\s*\{"), F.try_parse_json(wrapped))
+        parsed = F.coalesce(parsed, F.when(text.rlike(r"(?s)\A\s*\{.*\}\s*\z"), _parsed_with_repeats(wrapped)))
         complete = F.try_variant_get("_parsed", "$[1]", "int") == checksum
         frame = frame.withColumn("_parsed", computed_once(parsed))
         frame = frame.withColumn(name, F.when(complete, F.try_variant_get("_parsed", "$[0]", "variant")))
@@ -38,13 +41,13 @@ def has_key(json_object: str, key: str) -> Column:
 
 
 def text_at(json_object: str, key: str) -> Column:
-    """A top-level value as text, so that quoted and bare numbers read alike; null if omitted or null."""
-    return _member(json_object, key, "string")
+    """A top-level value as text; null if omitted or null. Bare numbers go by value: 100.0 and 1e2 read as 100."""
+    return _by_value(_member(json_object, key, "string"), json_object, key)
 
 
 def integer_at(json_object: str, key: str) -> Column:
     """A top-level value that is a JSON number and a 64-bit integer; null for anything else."""
-    return F.to_json(_member(json_object, key, "variant")).try_cast("bigint")
+    return _by_value(F.to_json(_member(json_object, key, "variant")), json_object, key).try_cast("bigint")
 
 
 def members(json_object: str) -> Column:
@@ -57,6 +60,46 @@ def same_json(first: Column, second: Column) -> Column:
     return _canonical_text(first).eqNullSafe(_canonical_text(second))
 
 
+def _parsed_with_repeats(text: Column) -> Column:
+    """A second, slower try for text that Spark's parser has refused, as it does by default if a key repeats."""
+
+    def is_key(token: Column) -> Column:
+        return token.startswith('"') & token.endswith(":")
+
+    def member(name: Column, source: Column) -> Column:
+        return F.array(F.struct(name.alias("name"), source.alias("source")))
+
+    def rest(items: Column) -> Column:
+        return F.slice(items, 2, F.size(items))
+
+    def extended(objects: Column, source: Column) -> Column:
+        last = objects[0][0]
+        members = F.concat(member(last["name"], F.concat(last["source"], source)), rest(objects[0]))
+        return F.concat(F.array(members), rest(objects))
+
+    # The open objects, innermost first, each with the source text of its members, last first.
+    opened = F.array(member(F.lit(None), F.lit(""))).cast("array<array<struct<name:string,source:string>>>")
+
+    def read(objects: Column, token: Column) -> Column:
+        name = F.try_parse_json(F.left(token, F.length(token) - 1)).cast("string")
+        others = F.filter(objects[0], lambda earlier: ~earlier["name"].eqNullSafe(name))
+        closed = F.concat(F.lit("{"), F.array_join(F.reverse(objects[0]["source"]), ""), token)
+        return (
+            F.when(token == "{", F.concat(opened, objects))
+            .when((token == "}") & (F.size(objects) > 1), extended(rest(objects), closed))
+            .when(is_key(token), F.concat(F.array(F.concat(member(name, token), others)), rest(objects)))
+            .otherwise(extended(objects, token))
+        )
+
+    def numbered(token: Column, index: Column) -> Column:
+        return F.when(is_key(token), F.overlay(token, F.concat(index, F.lit(" ")), 2, 0)).otherwise(token)
+
+    tokens = F.regexp_extract_all(text, F.lit(KEY_STRING_BRACE_OR_REST), 0)
+    # With its keys numbered, the whole text is checked, including the members that are about to be dropped.
+    is_valid = F.try_parse_json(F.array_join(F.transform(tokens, numbered), "")).isNotNull()
+    return F.when(is_valid, F.try_parse_json(F.aggregate(tokens, opened, read)[0][0]["source"]))
+
+
 def _canonical_text(value: Column) -> Column:
     """Variants print with sorted keys and without trailing zeros, but numbers with an exponent need rewriting."""
 
@@ -74,5 +117,13 @@ def _canonical_text(value: Column) -> Column:
     return F.transform(F.array(F.to_json(value)), rewritten)[0]
 
 
+def _by_value(text: Column, json_object: str, key: str) -> Column:
+    """A member's ``text``, or its plain digits if it was written with an exponent and so is held as a double."""
+    member, number = _member(json_object, key, "variant"), _member(json_object, key, "double")
+    is_double = (text.endswith(".0") | text.contains("E")) & (F.schema_of_variant(member) == "DOUBLE")
+    is_whole = (F.abs(number) < 2**53) & (number == F.floor(number))
+    return F.when(is_double & is_whole, F.floor(number).cast("string")).otherwise(text)
+
+
 def _member(json_object: str, key: str, data_type: str) -> Column:
     return F.try_variant_get(json_object, f"$.{key}", data_type)

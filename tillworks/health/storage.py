@@ -21,7 +21,7 @@ def dataset_size(files: DataFrame) -> DataFrame:
 
 def row_writes(row_changes: DataFrame) -> DataFrame:
     """The events that change a known row, copies included."""
-    return row_changes.filter(F.col("row_key").isNotNull() & F.col("operation").isin(*WRITE_OPERATIONS))
+    return row_changes.filter(_is_write())
 
 
 def row_states(writes: DataFrame) -> DataFrame:
@@ -105,10 +105,13 @@ def hot_rows(row_changes: DataFrame, share: float = 0.002) -> DataFrame:
 
 
 def _table_totals(row_changes: DataFrame, files: DataFrame) -> DataFrame:
-    states = row_states(row_writes(row_changes).select(*ROW, "seq", "operation").distinct())
+    # An event that is no write only shows that its table exists. All such events of a table collapse into one delete
+    # of no row, which counts for nothing, so the log is read once.
+    write = (F.when(_is_write(), F.col(name)).alias(name) for name in ("row_key", "seq"))
+    operation = F.when(_is_write(), F.col("operation")).otherwise("DELETE").alias("operation")
     return (
-        states.drop("row_key")
-        .unionByName(row_changes.select(*TABLE), allowMissingColumns=True)
+        row_states(row_changes.select(*TABLE, *write, operation).distinct())
+        .drop("row_key")
         .unionByName(files.select(*TABLE, "size_bytes"), allowMissingColumns=True)
         .dropna(subset=TABLE)
         .groupBy(*TABLE)
@@ -116,5 +119,9 @@ def _table_totals(row_changes: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def _is_write() -> Column:
+    return F.col("row_key").isNotNull() & F.col("operation").isin(*WRITE_OPERATIONS)
+
+
 def _leaves_version() -> Column:
     return F.col("operation") != "DELETE"

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 MIN_SLICE_ROWS_SETTING = "spark.tillworks.minRowsPerSlice"
 DEFAULT_MIN_SLICE_ROWS = 10_000
 SLICES_PER_PARTITION = 4
-MAX_SLICES = 8192
+MAX_SLICES_SETTING = "spark.tillworks.maxSlices"
+DEFAULT_MAX_SLICES = 8192
 PROBE_ROWS_PER_SLICE = 40
 
 EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
@@ -65,6 +66,7 @@ def join_spread(
     *,
     spread_by: str,
     like: DataFrame | None = None,
+    cuts: Sequence[Cut] | None = None,
 ) -> DataFrame:
     """Join ``rows``, in which a key may dominate, to a ``lookup`` with one or a few rows per key.
 
@@ -74,13 +76,16 @@ def join_spread(
     is itself an aggregate on the key.
 
     Finding the hot keys reads the key columns of ``rows`` twice more. If ``rows`` is costly, pass as
-    ``like`` a cheap frame whose keys are spread similarly.
+    ``like`` a cheap frame whose keys are spread similarly, or as ``cuts`` those that an earlier step has found.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched lookup rows of a hot key.")
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise ValueError(f"The keys {keys} must have the same types on both sides.")
-    cuts = [] if _is_broadcast_by_spark(lookup) else hot_cuts(rows if like is None else like, keys)
+    if _is_broadcast_by_spark(lookup):
+        cuts = []
+    elif cuts is None:
+        cuts = hot_cuts(rows if like is None else like, keys)
     if not cuts:
         return rows.join(lookup, list(keys), how)
 
@@ -99,7 +104,8 @@ def _slice_count(spark: SparkSession, row_count: int, *, whole_table: bool) -> i
     if whole_table:
         # Even a modest table is cut, so that a trial on a sample runs the same plan as the full job.
         worthwhile = max(worthwhile, min(partitions, row_count // PROBE_ROWS_PER_SLICE))
-    return min(worthwhile, partitions * SLICES_PER_PARTITION, MAX_SLICES)
+    most = int(spark.conf.get(MAX_SLICES_SETTING, str(DEFAULT_MAX_SLICES)))
+    return min(worthwhile, partitions * SLICES_PER_PARTITION, most)
 
 
 def _is_broadcast_by_spark(lookup: DataFrame) -> bool:

@@ -24,6 +24,7 @@ def ordered_window(
     lags: Mapping[str, str] | None = None,
     spread_ties_by: str | None = None,
     like: DataFrame | None = None,
+    cuts: Sequence[Cut] | None = None,
 ) -> DataFrame:
     """Add window columns over each group of ``keys`` in ascending ``order_by``, nulls first.
 
@@ -34,10 +35,12 @@ def ordered_window(
         lags: new name to column, taken from the row before. The order must have no ties.
         spread_ties_by: a column that differs among tied rows. With it, a huge tie is split as well.
         like: a cheap frame with similar keys and order, to choose the slices from if ``rows`` is costly.
+        cuts: the ``hot_cuts`` of these keys and this order, if the caller has them already.
     """
     order = [F.col(column) if isinstance(column, str) else column for column in order_by]
     window = _SlicedWindow(keys, order, sums or {}, lags or {})
-    cuts = hot_cuts(rows if like is None else like, keys, order)
+    if cuts is None:
+        cuts = hot_cuts(rows if like is None else like, keys, order)
     if cuts:
         sliced = window.with_slices(rows, cuts, spread_ties_by)
         windowed = window.corrected(window.within(sliced, "_slice", "_salt"), window.carried_over(sliced))
@@ -160,7 +163,7 @@ class _SlicedWindow:
             corrections[name] = F.coalesce(own + carried[name], own, carried[name]).cast(within.schema[name].dataType)
         for name in self.lags:
             corrections[name] = F.when(F.col("_rank") == 1, carried[name]).otherwise(F.col(name))
-        # At most three rows per cut are broadcast, and there are about MAX_SLICES cuts at most.
+        # At most three rows per cut are broadcast, and MAX_SLICES_SETTING bounds the cuts.
         joined = within.select("*", self._group()).join(F.broadcast(carried_over), ["_group", "_slice"], "left")
         return joined.withColumns(corrections)
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillworks.functions.dates import day_of
 from tillworks.functions.numbers import line_value, total_in_cents
-from tillworks.operators.skew import join_spread
+from tillworks.operators.skew import hot_cuts, join_spread
 from tillworks.operators.windows import above_group_mean, ordered_window
 from tillworks.sources.schemas import COMPLETED
 
@@ -30,10 +30,12 @@ def order_analysis(orders: DataFrame, order_items: DataFrame, customers: DataFra
     Earlier orders are of any status. Orders at the same time, and undated ones, are earlier than none.
     """
     undated = F.col("order_date").isNull()
-    ranked = ordered_window(orders, ["customer_id"], [undated, "order_date"], rank="place", spread_ties_by="order_id")
+    customer, in_time_order = ["customer_id"], [undated, F.col("order_date")]
+    cuts = hot_cuts(orders, customer, in_time_order)
+    ranked = ordered_window(orders, customer, in_time_order, rank="place", spread_ties_by="order_id", cuts=cuts)
     completed = ranked.filter(F.col("status") == COMPLETED)
     names = customers.select("customer_id", "customer_name")
-    named = join_spread(completed, names, ["customer_id"], "left", spread_by="order_id", like=orders)
+    named = join_spread(completed, names, customer, "left", spread_by="order_id", cuts=cuts)
     return named.join(line_totals(order_items), "order_id", "left").select(
         "order_id",
         "customer_id",

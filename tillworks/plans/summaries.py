@@ -6,7 +6,8 @@ from pyspark.sql.types import StructType
 
 from tillworks.reports.sales import monthly_totals, sales_summary, summary_from_totals
 from tillworks.sources.batched_table import BatchedTable
-from tillworks.sources.tables import materialize, store
+from tillworks.sources.folders import is_complete
+from tillworks.sources.tables import store
 
 TOTALS_SCHEMA = """
     month timestamp_ntz, order_count bigint, amount_count bigint, total_sales decimal(20,2),
@@ -21,12 +22,25 @@ def summary_path(folder: str) -> str:
 
 def create_summary(orders: DataFrame, folder: str) -> DataFrame:
     """Store the summary unless there is one. Later changes to the orders do not reach it."""
-    return store(sales_summary(orders), summary_path(folder), replace=False)
+    stored = read_summary(orders.sparkSession, folder)
+    return store(sales_summary(orders) if stored is None else stored, summary_path(folder), replace=False)
 
 
 def refresh_summary(orders: DataFrame, folder: str) -> DataFrame:
-    """Replace the stored summary with that of ``orders``. The old one stays until the new one is computed."""
-    return store(materialize(sales_summary(orders), "summary"), summary_path(folder))
+    """Replace the stored summary with that of ``orders``. Wherever this stops, ``read_summary`` finds a whole one."""
+    if not is_complete(orders.sparkSession, summary_path(folder)) and is_complete(orders.sparkSession, _standby(folder)):
+        create_summary(orders, folder)
+    return store(store(sales_summary(orders), _standby(folder)), summary_path(folder))
+
+
+def read_summary(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The stored summary, if any. While a refresh replaces it, this is the new one's standby copy."""
+    whole = (path for path in (summary_path(folder), _standby(folder)) if is_complete(spark, path))
+    return next(map(spark.read.parquet, whole), None)
+
+
+def _standby(folder: str) -> str:
+    return f"{folder}/sales_summary_standby"
 
 
 class IncrementalSummary:

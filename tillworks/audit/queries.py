@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.audit import trail
+from tillworks.audit.reconciliation import reconcile
 from tillworks.sources.folders import output_folder
-from tillworks.sources.schemas import AUDIT_LOG
+from tillworks.sources.schemas import AUDIT_LOG, CUSTOMERS, ORDERS
 from tillworks.sources.tables import read_table, store
 
 
@@ -28,6 +29,12 @@ def audit_trail_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     return trail.audit_trail_gaps(read_table(spark, data_dir, AUDIT_LOG))
 
 
+def reconcile_audit_trail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the orders and customers that are not stored as their last audited write left them."""
+    stored = {table: read_table(spark, data_dir, table) for table in (ORDERS, CUSTOMERS)}
+    return reconcile(read_table(spark, data_dir, AUDIT_LOG), stored)
+
+
 def order_status_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a history table of the periods that each order spent in each status."""
     history = trail.order_status_history(read_table(spark, data_dir, AUDIT_LOG))

@@ -3,12 +3,35 @@ from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests import awkward_shop
-from tests.support import AS_IF_HUGE, write_folder
+from tests.support import AS_IF_HUGE, SAMPLE_DATE, assert_scalable, write_folder
+from tillworks.functions.dates import RUN_DATE_VARIABLE
 from tillworks.session import open_session
 
 
+@pytest.fixture(scope="session", autouse=True)
+def sample_date():
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setenv(RUN_DATE_VARIABLE, SAMPLE_DATE.isoformat())
+        yield
+
+
+@pytest.fixture(scope="session", autouse=True)
+def scalable_writes():
+    """Check the plan of every frame that any test has written, since reading it back hides that plan."""
+    start_writing = DataFrameWriter.__init__
+
+    def checked(writer, rows):
+        assert_scalable(rows)
+        start_writing(writer, rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "__init__", checked)
+        yield
+
+
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {

@@ -1,8 +1,9 @@
 """Building small tables and comparing results."""
 
 import math
+import re
 from collections.abc import Callable, Iterable, Mapping
-from datetime import datetime
+from datetime import date, datetime
 from pathlib import Path
 
 import duckdb
@@ -15,6 +16,9 @@ from tillworks.plain_sql import plain_sql
 from tillworks.sources import schemas
 from tillworks.sources.schemas import Table
 
+# The day on which the sample data and the awkward rows end.
+SAMPLE_DATE = date(2025, 6, 18)
+
 ALL_TABLES = [value for value in vars(schemas).values() if isinstance(value, Table)]
 
 # Settings under which a handful of rows is too many for one task or for a broadcast.
@@ -69,6 +73,12 @@ def run_sql(data_dir: str, statement: str) -> duckdb.DuckDBPyRelation:
     return connection.sql(statement)
 
 
+def assert_scalable(rows: DataFrame) -> None:
+    """The plan may neither pair all rows of two tables nor call Python for each row."""
+    plan = rows._jdf.queryExecution().sparkPlan().toString()
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
 

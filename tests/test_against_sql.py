@@ -4,17 +4,15 @@ Each is run on the sample shop, on awkward rows with hot keys split, and on empt
 neither pair all rows of two tables nor call Python for each row.
 """
 
-import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
-from tests.support import AS_IF_HUGE, assert_matches_sql
+from tests.support import AS_IF_HUGE, assert_matches_sql, assert_scalable
 from tillworks.catalog import named_queries
 from tillworks.plain_sql import plain_sql
 
 QUERIES = {name: query for name, query in named_queries().items() if plain_sql(query)}
-UNSCALABLE_STEPS = "CartesianProduct|NestedLoopJoin|EvalPython"
 
 
 @pytest.fixture(scope="module")
@@ -28,7 +26,8 @@ def comparisons(request, spark, shop_dir, awkward_dir, empty_dir):
             for setting, value in AS_IF_HUGE.items():
                 session.conf.set(setting, value)
         result = QUERIES[name](session, data_dir)
-        assert not re.search(UNSCALABLE_STEPS, result._jdf.queryExecution().executedPlan().toString())
+        assert_scalable(result)
+        assert "EvalPython" not in result._jdf.queryExecution().sparkPlan().toString()
         return assert_matches_sql(result, QUERIES[name], data_dir)
 
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]

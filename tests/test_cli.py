@@ -4,8 +4,13 @@ from datetime import date
 
 import pytest
 
+from tests.support import frame, rows_of
 from tillworks.catalog import named_queries
 from tillworks.cli import main
+from tillworks.functions.dates import RUN_DATE_VARIABLE
+from tillworks.sources.counters import read_counters
+from tillworks.sources.schemas import CUSTOMER_INTAKE, CUSTOMERS
+from tillworks.sources.tables import read_table, store_table
 
 
 def test_help_lists_every_query(capsys):
@@ -20,7 +25,8 @@ def test_options_reach_the_query(spark, awkward_dir, capsys):
     assert "2025-07-01" in shown and "2025-06-01" not in shown
 
 
-def test_the_run_date_is_today_unless_given(spark, awkward_dir, capsys):
+def test_the_run_date_is_today_unless_given(spark, awkward_dir, capsys, monkeypatch):
+    monkeypatch.delenv(RUN_DATE_VARIABLE)
     main(["generate_products", awkward_dir])
     assert f"{date.today()} 00:00:00" in capsys.readouterr().out
 
@@ -31,3 +37,31 @@ def test_a_result_is_saved_but_never_over_an_existing_folder(spark, awkward_dir,
     assert spark.read.csv(str(tmp_path / "counts"), header=True).count() == 3
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         main(arguments)
+
+
+def test_report_parameters_are_options(spark, shop_dir, tmp_path):
+    def saved_rows(query: str, *options: str) -> int:
+        path = str(tmp_path / "".join([query, *options]))
+        main([query, shop_dir, "--save", path, *options])
+        return spark.read.parquet(path).count()
+
+    assert 0 < saved_rows("customer_report", "--days-back", "7") < saved_rows("customer_report")
+    assert saved_rows("orders_per_customer_preview", "--limit", "3") == 3
+
+
+def test_a_job_that_writes_needs_a_folder_or_a_dry_run(spark, awkward_dir, capsys):
+    with pytest.raises(SystemExit):
+        main(["back_up_products", awkward_dir])
+    assert "--output-dir --dry-run is required" in capsys.readouterr().err
+    main(["back_up_products", awkward_dir, "--dry-run"])
+    assert "product_id" in capsys.readouterr().out
+
+
+def test_a_load_can_continue_from_the_counters_of_a_shop_seeded_from_nothing(spark, tmp_path):
+    seeded, loaded = str(tmp_path / "seeded"), str(tmp_path / "loaded")
+    main(["seed_shop_database", "--output-dir", seeded, "--customers", "10", "--orders", "8", "--order-items", "9"])
+    store_table(frame(spark, CUSTOMER_INTAKE, [(1, "2025-06-12", "Ada", "ada@example.org")]), seeded, CUSTOMER_INTAKE)
+    for options, new_id in [([], 11), (["--use-counters"], 16)]:
+        main(["load_customers", seeded, "--output-dir", loaded, *options])
+        assert max(rows_of(read_table(spark, loaded, CUSTOMERS), "customer_id")) == (new_id,)
+    assert read_counters(spark, loaded) == read_counters(spark, seeded) | {CUSTOMERS: 17}

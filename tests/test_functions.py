@@ -70,7 +70,8 @@ def test_last_days_start_strictly_after_midnight_and_have_no_end(spark):
     check(spark, "t timestamp_ntz", in_last_days("t", 30, date(2024, 3, 31)), cases)
 
 
-def test_last_days_count_from_today_by_default(spark):
+def test_last_days_count_from_today_by_default(spark, monkeypatch):
+    monkeypatch.delenv("TILLWORKS_RUN_DATE")
     moments = spark.range(1).select(F.explode(F.expr("array(localtimestamp(), localtimestamp() - INTERVAL 3 DAYS)")))
     assert [row[0] for row in moments.select(in_last_days("col", 1)).collect()] == [True, False]
 
@@ -138,6 +139,11 @@ def test_members_of_an_object(spark):
         ('{"id": -5}', (True, "-5", -5)),
         ('{"id": "5"}', (True, "5", None)),
         ('{"id": 5.25}', (True, "5.25", None)),
+        ('{"id": 100.0}', (True, "100", 100)),
+        ('{"id": 1e2}', (True, "100", 100)),
+        ('{"id": -1.5E+12}', (True, "-1500000000000", -1_500_000_000_000)),
+        ('{"id": 25e-1}', (True, "2.5", None)),
+        ('{"id": "1.0"}', (True, "1.0", None)),
         ('{"id": 9223372036854775808}', (True, "9223372036854775808", None)),
         ('{"id": null}', (True, None, None)),
         ('{"ID": 5, "nested": {"id": 5}}', (False, None, None)),
@@ -145,6 +151,24 @@ def test_members_of_an_object(spark):
     check(spark, "doc string", read, cases, parsed)
 
 
+@pytest.mark.parametrize("allowed_by_session", [False, True])
+def test_the_last_of_a_repeated_key_counts(spark, settings, allowed_by_session):
+    cases = [
+        ('{"id": 1, "other": 1, "other": 2}', '{"id":1,"other":2}'),
+        ('{"id": 1, "meta": [{"a": 1, "a": {"a": 2}}, {"a": 3}]}', '{"id":1,"meta":[{"a":{"a":2}},{"a":3}]}'),
+        ('{"id": {"x": "}"}, "s": "\\"id\\":", "\\u0069d" : null}', '{"id":null,"s":"\\"id\\":"}'),
+        # Deliberately damaged JSON, made up for the test.
+        ('{"id": tru, "id": 1}', None),
+        ('{"id": 1 "id": 1}', None),
+        ('{"id": 1, "id": 1}}', None),
+        ('{"id": 1, "id": 1}, {}', None),
+        ('{"id": 1, "id": 1}] }}', None),
+        ('{"id": 1, "id": 1}] {"\\x": }', None),
+    ]
+    with settings({"spark.sql.variant.allowDuplicateKeys": allowed_by_session}):
+        check(spark, "doc string", F.to_json("doc"), cases, parsed)
+
+
 def test_json_compares_by_value(spark):
     cases = [
         ('{"a": 1.50, "b": {"x": [1, 2], "y": null}}', '{"b":{"y":null,"x":[1.0,2]},"a":1.5}', True),

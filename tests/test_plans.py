@@ -1,6 +1,7 @@
 """The jobs of several steps: what they store, and how they behave when stopped or run again."""
 
 import shutil
+from collections import Counter
 from datetime import date
 from pathlib import Path
 
@@ -8,18 +9,21 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import awkward_shop
-from tests.support import assert_same_rows, rows_of, write_folder
+from tests.support import SAMPLE_DATE, assert_same_rows, rows_of, write_folder
 from tillworks.changes import edits
 from tillworks.operators.constraints import ConstraintError
+from tillworks.operators.mutations import update_where
 from tillworks.plans import reporting_layer, summaries
-from tillworks.plans.database import Sizes, build_database, seed_database
+from tillworks.plans.database import build_database, seed_database
 from tillworks.plans.report_sets import run_health_reports, run_shop_reports
 from tillworks.quality.integrity import order_total_mismatches
 from tillworks.reports import customers as customer_reports
 from tillworks.reports.orders import order_analysis
 from tillworks.reports.sales import sales_summary
-from tillworks.sources.schemas import AUDIT_LOG, CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES, SNAPSHOT_DATE
-from tillworks.sources.tables import read_table, read_tables
+from tillworks.sources.schemas import AUDIT_LOG, CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES
+from tillworks.sources.tables import read_table, read_tables, store_table
+from tillworks.synthetic import generators
+from tillworks.synthetic.sizes import Sizes
 
 
 def shop_rows(spark, folder):
@@ -28,7 +32,7 @@ def shop_rows(spark, folder):
 
 def test_seeding_applies_each_step_to_its_share_and_is_repeatable(spark, tmp_path, settings):
     folder, sizes = str(tmp_path), Sizes(customers=11, products=3, orders=23, order_items=60)
-    seed_database(spark, folder, sizes, seed=5, run_date=SNAPSHOT_DATE)
+    seed_database(spark, folder, sizes, seed=5, run_date=SAMPLE_DATE)
     customers, _, orders, lines = read_tables(spark, folder, *SHOP_TABLES)
 
     def ids(rows):
@@ -41,7 +45,7 @@ def test_seeding_applies_each_step_to_its_share_and_is_repeatable(spark, tmp_pat
 
     first_run = shop_rows(spark, folder)
     with settings({"spark.sql.shuffle.partitions": 3, "spark.sql.adaptive.enabled": False}):
-        seed_database(spark, folder, sizes, seed=5, run_date=SNAPSHOT_DATE)
+        seed_database(spark, folder, sizes, seed=5, run_date=SAMPLE_DATE)
     assert shop_rows(spark, folder) == first_run
 
 
@@ -60,22 +64,29 @@ def test_building_checks_all_tables_before_it_writes_any(spark, tmp_path):
     assert not (tmp_path / "out").exists()
 
 
-def test_a_restarted_workload_redoes_only_the_report_that_failed(spark, tmp_path):
-    data_dir, day_folder = write_folder(tmp_path / "in", awkward_shop.TABLES), tmp_path / "out" / str(SNAPSHOT_DATE)
+def test_a_restarted_workload_redoes_only_the_report_that_failed(spark, awkward_dir, tmp_path):
+    data_dir, day_folder = write_folder(tmp_path / "in", awkward_shop.TABLES), tmp_path / "out" / str(SAMPLE_DATE)
     # A deliberately damaged file, made up for the test. Only the product ranking reads it.
     Path(ORDER_ITEMS.path(data_dir)).write_text("not a Parquet file")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
-        run_shop_reports(spark, data_dir, str(tmp_path / "out"), SNAPSHOT_DATE)
+        run_shop_reports(spark, data_dir, str(tmp_path / "out"), SAMPLE_DATE)
     finished_files = set(day_folder.glob("*/part-*"))
 
-    write_folder(tmp_path / "in", awkward_shop.TABLES)
-    reports = run_shop_reports(spark, data_dir, str(tmp_path / "out"), SNAPSHOT_DATE)
+    shutil.copy(ORDER_ITEMS.path(awkward_dir), data_dir)
+    reports = run_shop_reports(spark, data_dir, str(tmp_path / "out"), SAMPLE_DATE)
     assert {file.parent.name for file in set(day_folder.glob("*/part-*")) ^ finished_files} == {"top_products"}
     run_log = spark.read.parquet(str(day_folder / "run_log")).filter("seconds > 0")
     expected = [(name, "succeeded") for name in reports] + [("top_products", "failed")]
     assert_same_rows(rows_of(run_log, "report", "outcome"), expected)
 
 
+def test_a_workload_never_reports_the_figures_of_other_inputs(spark, tmp_path):
+    for folder, customers in [("a", 1), ("b", 3), ("b", 2)]:
+        data_dir = write_folder(tmp_path / folder, {CUSTOMERS: awkward_shop.TABLES[CUSTOMERS][:customers]})
+        counts = run_shop_reports(spark, data_dir, str(tmp_path / "out"), SAMPLE_DATE)["table_counts"]
+        assert dict(rows_of(counts))["customers"] == customers
+
+
 def test_a_health_check_replaces_the_earlier_reports(spark, awkward_dir, empty_dir, tmp_path):
     run_health_reports(spark, awkward_dir, str(tmp_path))
     reports = run_health_reports(spark, empty_dir, str(tmp_path))
@@ -105,6 +116,30 @@ def test_a_refresh_that_failed_leaves_the_old_summary_and_can_be_run_again(spark
     assert_same_rows(rows_of(summaries.refresh_summary(orders, str(tmp_path))), rows_of(sales_summary(orders)))
 
 
+def test_a_refresh_that_stops_in_its_last_step_leaves_a_whole_summary(spark, awkward_dir, tmp_path):
+    orders, folder = read_table(spark, awkward_dir, ORDERS), str(tmp_path)
+    summaries.refresh_summary(orders, folder)
+    with pytest.raises(Exception, match="stopped"):
+        orders.filter(F.raise_error("stopped").isNull()).write.mode("overwrite").parquet(summaries.summary_path(folder))
+    for summary in (summaries.read_summary(spark, folder), summaries.create_summary(orders.limit(0), folder)):
+        assert_same_rows(rows_of(summary), rows_of(sales_summary(orders)))
+
+
+def test_the_order_view_spreads_one_account_s_orders_of_one_moment(spark, tmp_path, settings):
+    folder, is_hot = str(tmp_path), F.col("order_id") % 2 == 0
+    hot = {"customer_id": F.lit(1), "order_date": F.lit("2025-01-01")}
+    orders = store_table(update_where(generators.generate_orders(spark, 40_000), is_hot, hot), folder, ORDERS)
+    customers = store_table(generators.generate_customers(spark), folder, CUSTOMERS)
+    lines = store_table(generators.generate_order_items(spark, 100), folder, ORDER_ITEMS)
+    reporting_layer.expose_tables(spark, folder, CUSTOMERS, ORDERS, ORDER_ITEMS)
+    reporting_layer.define(spark, ["order_analysis"])
+    with settings({"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}):
+        for figure in ("previous_orders", "customer_name"):
+            tasks = Counter(task for task, _ in rows_of(spark.table("order_analysis"), F.spark_partition_id(), figure))
+            assert max(tasks.values()) < tasks.total() / 4
+    assert_same_rows(rows_of(spark.table("order_analysis")), rows_of(order_analysis(orders, lines, customers)))
+
+
 def test_the_sql_layer_agrees_with_the_python_reports(spark, awkward_dir, tmp_path):
     run_date = date(2025, 6, 20)
     reporting_layer.install(spark, awkward_dir, str(tmp_path), run_date)

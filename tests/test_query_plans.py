@@ -4,6 +4,9 @@ import re
 
 import pytest
 
+from tillworks.health.queries import table_bloat
+from tillworks.operators import skew
+from tillworks.plans.queries import sql_repeat_customer_activity
 from tillworks.reports import queries as reports
 
 
@@ -42,3 +45,19 @@ def test_recent_sales_skip_the_lines_of_older_orders_in_the_scan(spark, shop_dir
 def test_top_lists_are_cut_before_they_are_gathered(spark, shop_dir, capsys):
     assert "TakeOrderedAndProject" in plan_of(reports.top_products(spark, shop_dir), capsys)
     assert "row_number(), 3, Partial" in plan_of(reports.top_products_per_category(spark, shop_dir), capsys)
+
+
+def test_table_bloat_reads_the_change_log_once(spark, shop_dir, capsys):
+    assert len(re.findall(r"Location: .*row_changes", plan_of(table_bloat(spark, shop_dir), capsys))) == 1
+
+
+def test_order_analysis_looks_for_busy_customers_once(spark, shop_dir, split_hot_keys, monkeypatch):
+    probes, slice_count = [], skew._slice_count
+    monkeypatch.setattr(skew, "_slice_count", lambda *given, **named: probes.append(1) or slice_count(*given, **named))
+    reports.order_analysis(spark, shop_dir)
+    assert len(probes) == 1
+
+
+def test_the_order_view_computes_only_the_figures_that_are_read(spark, shop_dir, capsys):
+    plan = plan_of(sql_repeat_customer_activity(spark, shop_dir), capsys)
+    assert "Window" not in plan and "shop_order_items" not in plan

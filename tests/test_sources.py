@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from tests.support import assert_same_rows, frame, rows_of
 from tillworks.sources.batched_table import BatchedTable
-from tillworks.sources.folders import SHARED_FOLDER_SETTING, output_folder, scratch_folder
+from tillworks.sources.folders import SHARED_FOLDER_SETTING, folder_names, output_folder, scratch_folder
 from tillworks.sources.schemas import ORDERS
 from tillworks.sources.tables import read_table, store, store_by_month
 
@@ -67,13 +67,13 @@ def test_a_cluster_without_a_shared_folder_is_refused():
 
 def test_batched_table_equals_a_dictionary_across_repeats_and_compactions(spark, tmp_path):
     schema = "key int, value int"
-    table = BatchedTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"], compact_after=2)
+    table = BatchedTable(spark, str(tmp_path), StructType.fromDDL(schema), ["key"], sorted_by="key", merge_width=2)
     states = [{}]
     for batch in range(6):
-        changed = {batch: batch, batch // 2: -batch, None: batch}
+        changed = {batch: batch, batch // 2: -batch, None: batch, 100 + batch: 1, 98 + batch: None}
         for _ in range(2):
-            table.upsert(batch, frame(spark, schema, changed.items()).coalesce(1))
-        states.append(states[-1] | changed)
+            table.upsert(batch, frame(spark, schema, changed.items()).coalesce(1), deleted=F.col("value").isNull())
+        states.append({key: value for key, value in (states[-1] | changed).items() if value is not None})
 
     assert table.batches() == list(range(6))
     assert len({Path(file).parent for file in table.read().inputFiles()}) <= 2
@@ -81,6 +81,23 @@ def test_batched_table_equals_a_dictionary_across_repeats_and_compactions(spark,
         assert_same_rows(rows_of(table.read(before=batch)), state.items())
     wanted = frame(spark, "key int", [(1,), (None,), (99,)])
     assert dict(rows_of(table.read(matching=wanted))) == {1: -3, None: 5}
+    needed = {Path(file).parent.name for before in (5, None) for file in table.read(before).inputFiles()}
+    assert table.unused_folders() and not needed & {Path(folder).name for folder in table.unused_folders()}
+
+
+def test_small_batches_neither_read_nor_rewrite_a_large_table(spark, tmp_path, settings):
+    table = BatchedTable(spark, str(tmp_path), StructType.fromDDL("id bigint"), ["id"], sorted_by="id", merge_width=2)
+    table.upsert(0, spark.range(1_000_000, numPartitions=1).select((F.col("id") * 7919 % 1_000_000).alias("id")))
+    for batch in range(1, 5):
+        table.upsert(batch, spark.range(batch, numPartitions=1))
+    merged = [name for name in folder_names(spark, str(tmp_path)) if len(set(name.split("-"))) == 2]
+    assert merged and not any(name.startswith("0000000000") for name in merged)
+
+    with settings({"spark.sql.adaptive.enabled": False}):
+        found = table.read(matching=frame(spark, "id bigint", [(2,), (500_000,), (999_999,)]))
+        assert sorted(rows_of(found)) == [(2,), (500_000,), (999_999,)]
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert 0 < scan.metrics().apply("numOutputRows").value() < 100_000
 
 
 def test_batched_table_ignores_a_batch_that_failed(spark, tmp_path):
@@ -89,3 +106,8 @@ def test_batched_table_ignores_a_batch_that_failed(spark, tmp_path):
     with pytest.raises(Exception, match="lost"):
         table.upsert(1, spark.range(9).select(F.when(F.col("id") < 8, 5).otherwise(F.raise_error("lost")).alias("id")))
     assert table.batches() == [0] and table.read().count() == 2
+
+
+def test_an_unscalable_plan_is_noticed_although_only_its_stored_result_is_returned(spark, tmp_path):
+    with pytest.raises(AssertionError, match="NestedLoopJoin"):
+        store(spark.range(2).crossJoin(spark.range(2).toDF("other")), str(tmp_path))

@@ -10,7 +10,7 @@ from tillworks.functions.dates import day_of, in_last_days, midnight, whole_year
 from tillworks.functions.draws import Draws
 from tillworks.plans import reporting_layer
 from tillworks.reports.customers import customer_summary, customer_totals
-from tillworks.sources.schemas import CANCELLED, CUSTOMERS, ORDERS, SNAPSHOT_DATE
+from tillworks.sources.schemas import CANCELLED, CUSTOMERS, ORDERS
 from tillworks.sources.tables import read_table, read_tables
 
 MONTHLY_REGULARS = """
@@ -53,8 +53,12 @@ def postal_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def five_digit_zip_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Bring zip codes to five characters, restoring lost leading zeros and dropping extensions."""
-    return read_table(spark, data_dir, CUSTOMERS).select("customer_id", F.lpad("zip_code", 5, "0").alias("zip_code"))
+    """Bring zip codes to five characters, restoring lost leading zeros and dropping extensions.
+
+    The lowest zip codes have three digits besides their zeros. Anything else is no zip code and becomes null.
+    """
+    digits = F.nullif(F.regexp_extract("zip_code", r"\A *([0-9]{3,5})(?:[- ][0-9]{4})? *\z", 1), F.lit(""))
+    return read_table(spark, data_dir, CUSTOMERS).select("customer_id", F.lpad(digits, 5, "0").alias("zip_code"))
 
 
 def phone_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +67,7 @@ def phone_check_digits(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, CUSTOMERS).select("customer_id", F.substring(digits, -4, 4).alias("last_digits"))
 
 
-def account_ages(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+def account_ages(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Give the whole years for which each account has existed, for anniversary offers."""
     customers = read_table(spark, data_dir, CUSTOMERS).withColumn("today", midnight(run_date))
     opened = customers.filter(F.col("created_at") <= F.col("today"))
@@ -103,7 +107,7 @@ def same_day_reorderers(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.join(repeated, "customer_id", "left_semi").select("customer_id", "customer_name", "email")
 
 
-def lapsed_customers(spark: SparkSession, data_dir: str, days: int = 365, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+def lapsed_customers(spark: SparkSession, data_dir: str, days: int = 365, run_date: date | None = None) -> DataFrame:
     """List the customers who have ordered, but not in the last year."""
     summary = customer_summary(*read_tables(spark, data_dir, CUSTOMERS, ORDERS))
     lapsed = summary.filter(~in_last_days("last_order", days, run_date))
@@ -138,14 +142,14 @@ def lifetime_value_by_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(LIFETIME_VALUE_BY_STATE)
 
 
-def repeat_customers_by_order_count(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+def repeat_customers_by_order_count(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Count the recent repeat customers by their number of orders, through the SQL function."""
     reporting_layer.expose_tables(spark, data_dir, CUSTOMERS, ORDERS)
     reporting_layer.define(spark, ["recent_repeat_customers"], run_date)
     return spark.sql(REPEAT_CUSTOMERS_BY_ORDER_COUNT)
 
 
-def cooling_customers(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+def cooling_customers(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """List the names that are in the customer report for 90 days but no longer in that for 30."""
     reporting_layer.expose_tables(spark, data_dir, CUSTOMERS, ORDERS)
     reporting_layer.define(spark, ["customer_report"], run_date)

@@ -5,11 +5,11 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import day_of, in_last_days, midnight, month_start, week_start
+from tillworks.functions.dates import day_of, in_last_days, midnight, month_start, run_day, week_start
 from tillworks.functions.numbers import mean
 from tillworks.operators.skew import join_spread
 from tillworks.operators.windows import ordered_window, with_serial_ids
-from tillworks.sources.schemas import COMPLETED, CUSTOMERS, ORDERS, PENDING, SNAPSHOT_DATE
+from tillworks.sources.schemas import COMPLETED, CUSTOMERS, ORDERS, PENDING
 from tillworks.sources.tables import read_table, read_tables
 
 
@@ -18,23 +18,23 @@ def all_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ORDERS)
 
 
-def recent_orders(spark: SparkSession, data_dir: str, days: int = 7, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+def recent_orders(spark: SparkSession, data_dir: str, days: int = 7, run_date: date | None = None) -> DataFrame:
     """List the orders of the last week."""
     recent = read_table(spark, data_dir, ORDERS).filter(in_last_days("order_date", days, run_date))
     return recent.select("order_id", "customer_id", "order_date", "status", "total_amount")
 
 
-def stuck_orders(spark: SparkSession, data_dir: str, days: int = 14, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+def stuck_orders(spark: SparkSession, data_dir: str, days: int = 14, run_date: date | None = None) -> DataFrame:
     """List the orders with something to pay that have been pending for two weeks or more."""
-    overdue = F.col("order_date") <= midnight(run_date - timedelta(days=days))
+    overdue = F.col("order_date") <= midnight(run_day(run_date) - timedelta(days=days))
     stuck = (F.col("status") == PENDING) & (F.col("total_amount") > 0) & overdue
     return read_table(spark, data_dir, ORDERS).filter(stuck).select("order_id", "order_date", "total_amount")
 
 
-def future_dated_orders(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+def future_dated_orders(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """List the orders dated after today, which are most likely mistyped."""
-    days_ahead = F.datediff(day_of("order_date"), F.lit(run_date)).alias("days_ahead")
-    future = F.col("order_date") >= midnight(run_date + timedelta(days=1))
+    days_ahead = F.datediff(day_of("order_date"), F.lit(run_day(run_date))).alias("days_ahead")
+    future = F.col("order_date") >= midnight(run_day(run_date) + timedelta(days=1))
     return read_table(spark, data_dir, ORDERS).filter(future).select("order_id", "order_date", days_ahead)
 
 

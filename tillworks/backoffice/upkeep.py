@@ -18,7 +18,6 @@ from tillworks.sources.schemas import (
     ORDERS,
     PRODUCTS,
     QUERY_LOG,
-    SNAPSHOT_DATE,
     STORAGE_FILES,
 )
 from tillworks.sources.tables import read_table, read_tables, store, store_table
@@ -30,7 +29,7 @@ def back_up_products(spark: SparkSession, data_dir: str, output_dir: str | None
 
 
 def add_missing_products(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Insert a placeholder for each product that was sold but is not stored, at its highest sale price."""
     products, lines = read_tables(spark, data_dir, PRODUCTS, ORDER_ITEMS)
@@ -41,7 +40,7 @@ def add_missing_products(
 
 
 def add_missing_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Insert a placeholder with default values for each customer who has ordered but is not stored."""
     customers, orders = read_tables(spark, data_dir, CUSTOMERS, ORDERS)
@@ -54,7 +53,7 @@ def add_missing_customers(
 
 
 def reopen_cancelled_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Enter every cancelled order again under a new id, as a pending order of today."""
     orders = read_table(spark, data_dir, ORDERS)
@@ -64,7 +63,7 @@ def reopen_cancelled_orders(
 
 
 def normalize_order_statuses(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Trim and lower-case the statuses that reports would miss, and stamp those orders as updated."""
     tidy = ascii_lower(F.trim("status"))

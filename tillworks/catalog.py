@@ -4,7 +4,7 @@ Each takes a session and a data folder, has defaults for everything else, and re
 """
 
 import inspect
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from importlib import import_module
 
 from pyspark.sql import DataFrame
@@ -27,9 +27,9 @@ MODULES = (
 )
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
+def named_queries(module_names: Iterable[str] = MODULES) -> dict[str, Callable[..., DataFrame]]:
     """All named queries, module by module."""
-    modules = [import_module(f"tillworks.{name}") for name in MODULES]
+    modules = [import_module(f"tillworks.{name}") for name in module_names]
     return {
         name: member
         for module in modules

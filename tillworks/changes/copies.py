@@ -3,12 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.changes.loading import Load, load_judged, rejection_reason
+from tillworks.changes.loading import Load, load
 from tillworks.operators.mutations import append, as_new_rows, delete_where, next_id
-from tillworks.operators.skew import join_spread
 from tillworks.sources.offers import row_offers
 from tillworks.sources.schemas import CUSTOMERS, ORDERS
-from tillworks.sources.tables import materialize
 
 # The marks by which copied rows are recognized. In the LIKE pattern, "_" is any one character.
 COPY_STATUS = "deleted"
@@ -40,13 +38,10 @@ def with_order_copies(orders: DataFrame, now: Column) -> DataFrame:
     return append(orders, as_new_rows(order_copies(orders), ORDERS, "source_id", next_id(orders, ORDERS), now), ORDERS)
 
 
-def load_customer_copies(customers: DataFrame, now: Column, output_dir: str) -> Load:
-    """Write the customers and a copy of each, except copies whose name or email is too long or email is taken."""
+def load_customer_copies(customers: DataFrame, now: Column, output_dir: str, first_id: int | None = None) -> Load:
+    """Write the customers and a copy of each, except copies with a value that is too long or an email that is taken."""
     offers = row_offers(customer_copies(customers).withColumn("received_at", now), CUSTOMERS)
-    taken = customers.select("email", F.lit("duplicate").alias("clash")).distinct()
-    reason = F.coalesce(rejection_reason(CUSTOMERS.strict_only_on("customer_name", "email")), "clash")
-    judged = join_spread(offers, taken, ["email"], "left", spread_by="source_id").withColumn("reason", reason)
-    return load_judged(materialize(judged.drop("clash"), "copies"), customers, CUSTOMERS, output_dir)
+    return load(offers, customers, CUSTOMERS, output_dir, first_id)
 
 
 def without_order_copies(orders: DataFrame) -> DataFrame:

@@ -1,4 +1,8 @@
-"""The table changes as named jobs over a data folder. Without ``output_dir`` they write to scratch space."""
+"""The table changes as named jobs over a data folder. Without ``output_dir`` they write to scratch space.
+
+A load numbers its rows from the largest stored id on. With ``use_counters`` it continues from the data folder's id
+counters instead, so that the ids of deleted rows are not used again, and stores the new counters with its output.
+"""
 
 import logging
 from datetime import date
@@ -7,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.changes import copies, edits, merging
-from tillworks.changes.loading import load
+from tillworks.changes.loading import Load, load
 from tillworks.functions.dates import midnight
 from tillworks.operators.frames import single_row
+from tillworks.operators.mutations import next_id
+from tillworks.sources.counters import read_counters, store_counters
 from tillworks.sources.folders import output_folder
 from tillworks.sources.offers import feed_offers, intake_offers
 from tillworks.sources.schemas import (
@@ -20,7 +26,6 @@ from tillworks.sources.schemas import (
     ORDER_ITEMS,
     ORDERS,
     PRODUCTS,
-    SNAPSHOT_DATE,
     Table,
 )
 from tillworks.sources.tables import read_table, read_tables, store, store_table
@@ -28,28 +33,36 @@ from tillworks.sources.tables import read_table, read_tables, store, store_table
 log = logging.getLogger(__name__)
 
 
-def load_customers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_customers(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, use_counters: bool = False
+) -> DataFrame:
     """Append the valid customers of the intake table and say what became of each offer."""
-    intake, customers = read_tables(spark, data_dir, CUSTOMER_INTAKE, CUSTOMERS)
-    result = load(intake_offers(intake), customers, CUSTOMERS, output_folder(spark, data_dir, output_dir))
-    return result.outcomes(offered=["email"]).select(
-        F.col("source_id").alias("intake_id"), "outcome", "customer_id", "email", "country", "created_at"
-    )
+    offers = intake_offers(read_table(spark, data_dir, CUSTOMER_INTAKE))
+    outcomes = _load(offers, CUSTOMERS, data_dir, output_dir, use_counters).outcomes(offered=["email"])
+    intake_id = F.col("source_id").alias("intake_id")
+    return outcomes.select(intake_id, "outcome", "customer_id", "email", "country", "created_at")
 
 
-def load_products(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_products(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, use_counters: bool = False
+) -> DataFrame:
     """Append the valid products of the JSON feed and say what became of each offer."""
-    return _load_from_feed(spark, data_dir, output_dir, PRODUCTS).drop("description")
+    return _load_from_feed(spark, PRODUCTS, data_dir, output_dir, use_counters).drop("description")
 
 
-def load_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_orders(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, use_counters: bool = False
+) -> DataFrame:
     """Append the valid orders of the JSON feed and say what became of each offer."""
-    return _load_from_feed(spark, data_dir, output_dir, ORDERS).drop("shipping_address", "billing_address")
+    outcomes = _load_from_feed(spark, ORDERS, data_dir, output_dir, use_counters)
+    return outcomes.drop("shipping_address", "billing_address")
 
 
-def load_order_items(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def load_order_items(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, use_counters: bool = False
+) -> DataFrame:
     """Append the valid order lines of the JSON feed and say what became of each offer."""
-    return _load_from_feed(spark, data_dir, output_dir, ORDER_ITEMS)
+    return _load_from_feed(spark, ORDER_ITEMS, data_dir, output_dir, use_counters)
 
 
 def recompute_order_totals(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -62,7 +75,7 @@ def recompute_order_totals(spark: SparkSession, data_dir: str, output_dir: str |
 
 
 def clone_orders(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Append a marked copy of every order under new ids, and return the doubled table."""
     doubled = copies.with_order_copies(read_table(spark, data_dir, ORDERS), midnight(run_date))
@@ -70,7 +83,7 @@ def clone_orders(
 
 
 def clone_customers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Append a renamed copy of every customer, refusing copies that are too long or repeat an email."""
     customers = read_table(spark, data_dir, CUSTOMERS)
@@ -136,8 +149,23 @@ def _report(spark: SparkSession, folder: str, table: Table, action: str, row_cou
     store(entry, f"{folder}/{table.name}_change_report")
 
 
-def _load_from_feed(spark: SparkSession, data_dir: str, output_dir: str | None, table: Table) -> DataFrame:
-    feed, stored = read_tables(spark, data_dir, INSERT_FEED, table)
-    result = load(feed_offers(feed, table), stored, table, output_folder(spark, data_dir, output_dir))
-    outcomes = result.outcomes().select(F.col("source_id").alias("feed_id"), "outcome", *table.columns)
-    return outcomes.drop("created_at", "updated_at")
+def _load(offers: DataFrame, table: Table, data_dir: str, output_dir: str | None, use_counters: bool) -> Load:
+    spark = offers.sparkSession
+    stored, folder = read_table(spark, data_dir, table), output_folder(spark, data_dir, output_dir)
+    if not use_counters:
+        return load(offers, stored, table, folder)
+    counters = read_counters(spark, data_dir)
+    # Rows may have been added by a job that knew nothing of the counters.
+    first_id = max(counters[table], next_id(stored, table))
+    result = load(offers, stored, table, folder, first_id)
+    store_counters(spark, folder, counters | {table: first_id + result.loaded.count()})
+    return result
+
+
+def _load_from_feed(
+    spark: SparkSession, table: Table, data_dir: str, output_dir: str | None, use_counters: bool
+) -> DataFrame:
+    offers = feed_offers(read_table(spark, data_dir, INSERT_FEED), table)
+    outcomes = _load(offers, table, data_dir, output_dir, use_counters).outcomes()
+    shown = outcomes.select(F.col("source_id").alias("feed_id"), "outcome", *table.columns)
+    return shown.drop("created_at", "updated_at")

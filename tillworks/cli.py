@@ -3,17 +3,23 @@
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import date
+from typing import get_args
+
+from pyspark.sql import DataFrame
 
 from tillworks.catalog import named_queries
 from tillworks.session import open_session
 
+Queries = Mapping[str, Callable[..., DataFrame]]
+
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, queries: Queries | None = None, program: str = "tillworks") -> None:
     """Run one named query, then show its first rows or save all of them."""
-    options = vars(_parser().parse_args(arguments))
+    options = vars(_parser(queries or named_queries(), program).parse_args(arguments))
     query, save_to, save_format, shown_rows = (options.pop(name) for name in ("query", "save", "format", "show"))
+    options.pop("dry_run", None)
     logging.basicConfig(format="%(message)s")
     logging.getLogger("tillworks").setLevel(logging.INFO)
 
@@ -24,34 +30,35 @@ def main(arguments: Sequence[str] | None = None) -> None:
         result.show(shown_rows, truncate=60)
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="tillworks", description="Run a named query over a folder of tables.")
+def _parser(queries: Queries, program: str) -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog=program, description="Run a named query over a folder of tables.")
     commands = parser.add_subparsers(metavar="QUERY", required=True)
-    for name, query in named_queries().items():
+    for name, query in queries.items():
         description = inspect.getdoc(query)
         summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(query=query)
-        command.add_argument("data_dir", help="the folder that holds the tables")
+        _, data_dir, *parameters = inspect.signature(query).parameters.values()
+        optional = "?" if data_dir.default is None else None
+        command.add_argument("data_dir", nargs=optional, help="the folder that holds the tables")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print (default: 20)")
         command.add_argument("--save", metavar="PATH", help="write the result to this new folder instead")
         command.add_argument("--format", default="parquet", choices=("parquet", "orc", "csv", "json"))
-        for parameter in list(inspect.signature(query).parameters.values())[2:]:
-            command.add_argument(
-                f"--{parameter.name.replace('_', '-')}",
-                type=_reader_for(parameter.default),
-                default="today" if parameter.name == "run_date" else parameter.default,
-                help="default: %(default)s",
-            )
+        for parameter in parameters:
+            _add_option(command, parameter)
     return parser
 
 
-def _reader_for(default: object) -> Callable[[str], object]:
-    if isinstance(default, date):
-        return day
-    return str if default is None else type(default)
-
-
-def day(text: str) -> date:
-    """A date option: ``today`` or ``YYYY-MM-DD``."""
-    return date.today() if text == "today" else date.fromisoformat(text)
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+    flag = f"--{parameter.name.replace('_', '-')}"
+    value_type, *_ = get_args(parameter.annotation) or [parameter.annotation]
+    if parameter.name == "output_dir":
+        destination = command.add_mutually_exclusive_group(required=True)
+        destination.add_argument(flag, help="the folder for the tables that the job writes")
+        destination.add_argument("--dry-run", action="store_true", help="run the job but keep none of its tables")
+    elif value_type is bool:
+        command.add_argument(flag, action=argparse.BooleanOptionalAction, default=parameter.default)
+    elif value_type is date:
+        command.add_argument(flag, type=date.fromisoformat, metavar="YYYY-MM-DD", help="default: today")
+    else:
+        command.add_argument(flag, type=value_type, default=parameter.default, help="default: %(default)s")

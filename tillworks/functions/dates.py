@@ -4,15 +4,30 @@
 wall-clock times that fall in a daylight-saving gap. Nothing here uses them.
 """
 
+import os
 from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# A scheduler can name the day that all jobs of a run treat as today, as YYYY-MM-DD.
+RUN_DATE_VARIABLE = "TILLWORKS_RUN_DATE"
+
+
+def fixed_day(run_date: date | None = None) -> date | None:
+    """``run_date``, or else the day that the environment names, if any."""
+    named = os.environ.get(RUN_DATE_VARIABLE)
+    return run_date or (date.fromisoformat(named) if named else None)
+
+
+def run_day(run_date: date | None = None) -> date:
+    """The ``fixed_day``, or else today."""
+    return fixed_day(run_date) or date.today()
+
 
 def midnight(day: date | None = None) -> Column:
-    """The start of ``day``, or of today."""
-    return (F.current_date() if day is None else F.lit(day)).cast("timestamp_ntz")
+    """The start of ``day``, or of the ``run_day``."""
+    return F.lit(run_day(day)).cast("timestamp_ntz")
 
 
 def in_last_days(moment: str, days: int, run_date: date | None = None) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.health import indexes, statements, storage
 from tillworks.sources.folders import output_folder
-from tillworks.sources.schemas import INDEX_ACCESS, INDEX_CATALOG, QUERY_LOG, ROW_CHANGES, SNAPSHOT_DATE, STORAGE_FILES
+from tillworks.sources.schemas import INDEX_ACCESS, INDEX_CATALOG, QUERY_LOG, ROW_CHANGES, STORAGE_FILES
 from tillworks.sources.tables import read_table, read_tables, store
 
 
@@ -56,7 +56,7 @@ def approx_statement_percentiles(spark: SparkSession, data_dir: str) -> DataFram
     return statements.statement_percentiles(read_table(spark, data_dir, QUERY_LOG))
 
 
-def statement_regressions(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+def statement_regressions(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Find the statements whose median run time more than doubled in the last week."""
     return statements.statement_regressions(read_table(spark, data_dir, QUERY_LOG), run_date=run_date)
 

@@ -5,18 +5,19 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import midnight
+from tillworks.functions.dates import midnight, run_day
 from tillworks.models import demand, recommendations, repeat_purchase, run_times, segments
 from tillworks.sources.folders import output_folder
-from tillworks.sources.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, QUERY_LOG, SNAPSHOT_DATE
+from tillworks.sources.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, QUERY_LOG
 from tillworks.sources.tables import materialize, read_table, read_tables, store
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Sort the paying customers into five segments by recency, frequency and spend."""
-    measures = materialize(segments.purchase_measures(read_table(spark, data_dir, ORDERS), run_date), "measures")
+    orders = read_table(spark, data_dir, ORDERS)
+    measures = materialize(segments.purchase_measures(orders, run_day(run_date)), "measures")
     if measures.isEmpty():
         return measures.withColumn("segment", F.lit(0))
     model_path = f"{output_folder(spark, data_dir, output_dir)}/segment_model"
@@ -25,11 +26,11 @@ def customer_segments(
 
 
 def repeat_purchase_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Give each customer's chance, as of 90 days ago, of ordering by now, and whether they did."""
     orders = read_table(spark, data_dir, ORDERS)
-    cutoff = run_date - repeat_purchase.HORIZON
+    cutoff = run_day(run_date) - repeat_purchase.HORIZON
     model_path = f"{output_folder(spark, data_dir, output_dir)}/repeat_purchase_model"
     repeat_purchase.fit(orders, cutoff, model_path)
     scored = repeat_purchase.score(repeat_purchase.histories(orders, cutoff), model_path)
@@ -37,10 +38,10 @@ def repeat_purchase_model(
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Write ten new products to suggest to each customer, as of 90 days ago."""
-    cutoff = run_date - timedelta(days=90)
+    cutoff = run_day(run_date) - timedelta(days=90)
     tables = read_tables(spark, data_dir, ORDERS, ORDER_ITEMS, PRODUCTS)
     purchases = materialize(recommendations.purchases_before(*tables, cutoff), "purchases")
     folder = output_folder(spark, data_dir, output_dir)
@@ -49,12 +50,12 @@ def product_recommendations(
 
 
 def category_demand_forecast(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Write a forecast of each category's daily orders for the last four weeks, beside the orders that came."""
     actual = materialize(demand.daily_demand(*read_tables(spark, data_dir, ORDERS, ORDER_ITEMS, PRODUCTS)), "demand")
     compared = (
-        demand.forecast(actual, run_date - timedelta(days=28), days=28)
+        demand.forecast(actual, run_day(run_date) - timedelta(days=28), days=28)
         .join(actual, ["category", "day"], "left")
         .select("category", "day", F.zeroifnull("orders").alias("actual_orders"), "forecast_orders")
     )
@@ -62,11 +63,11 @@ def category_demand_forecast(
 
 
 def statement_time_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Set each execution of the last week beside the run time that earlier executions lead one to expect."""
     executions = materialize(run_times.measured_executions(read_table(spark, data_dir, QUERY_LOG)), "executions")
-    earlier = F.col("started_at") < midnight(run_date - timedelta(days=7))
+    earlier = F.col("started_at") < midnight(run_day(run_date) - timedelta(days=7))
     model_path = f"{output_folder(spark, data_dir, output_dir)}/run_time_model"
     run_times.fit(executions.filter(earlier), model_path)
     return run_times.score(executions.filter(~earlier), model_path).select("exec_id", "exec_ms", "expected_ms")

@@ -13,29 +13,21 @@ from pyspark.sql import functions as F
 
 from tillworks.changes import edits
 from tillworks.changes.copies import customer_copies, order_copies, without_customer_copies, without_order_copies
-from tillworks.functions.dates import midnight
+from tillworks.functions.dates import midnight, run_day
 from tillworks.operators.concurrency import for_each
 from tillworks.operators.constraints import require_valid, store_checked
 from tillworks.operators.frames import union_all
 from tillworks.operators.mutations import append, as_new_rows
 from tillworks.quality.profiles import approx_column_profile
+from tillworks.sources.counters import store_counters
 from tillworks.sources.schemas import CUSTOMERS, MONEY, ORDER_ITEMS, ORDERS, PRODUCTS, SHOP_TABLES, Table
 from tillworks.sources.tables import materialize, read_table, store, store_table
 from tillworks.synthetic import generators
+from tillworks.synthetic.sizes import Sizes
 
 AMOUNT_COLUMNS = {PRODUCTS: "price", ORDERS: "total_amount", ORDER_ITEMS: "unit_price"}
 
 
-@dataclass(frozen=True)
-class Sizes:
-    """The number of rows to generate for each table."""
-
-    customers: int = 5000
-    products: int = 100
-    orders: int = 20_000
-    order_items: int = 50_000
-
-
 @dataclass(frozen=True)
 class _Tracked:
     """A generated table with the number of inserts and updates that it has seen. Ids run from 1 to ``inserted``."""
@@ -60,7 +52,7 @@ def seed_database(
 
     Returns each table's rows inserted, updated, deleted and stored, and the id that the next insert gets.
     """
-    run_date = run_date or date.today()
+    run_date = run_day(run_date)
     products = generators.generate_products(spark, sizes.products, seed, run_date)
     lines = generators.generate_order_items(spark, sizes.order_items, sizes.orders, sizes.products, seed)
     customers = generators.generate_customers(spark, sizes.customers, seed, run_date)
@@ -73,6 +65,7 @@ def seed_database(
     }
 
     stored = store_checked({table: history.rows for table, history in tracked.items()}, output_dir)
+    store_counters(spark, output_dir, {table: history.inserted + 1 for table, history in tracked.items()})
     _store_statistics(stored, output_dir)
     return union_all(
         stored[table].agg(

@@ -6,11 +6,15 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.dates import midnight
 from tillworks.operators.frames import union_all
-from tillworks.plans import database, report_sets, reporting_layer, summaries
+from tillworks.plans import backups, database, report_sets, reporting_layer, shop_versions, summaries
+from tillworks.plans.shop_versions import ShopVersions
 from tillworks.sources.folders import output_folder
-from tillworks.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, SHOP_TABLES, SNAPSHOT_DATE
-from tillworks.sources.tables import read_table, row_counts
+from tillworks.sources.offers import intake_offers
+from tillworks.sources.schemas import CUSTOMER_INTAKE, CUSTOMERS, ORDER_ITEMS, ORDERS
+from tillworks.sources.tables import read_table, read_tables
+from tillworks.synthetic.sizes import sizes_like
 
 INSTALLED_OBJECTS = """
     SELECT 'order_analysis' AS object_name, count(*) AS row_count, zeroifnull(sum(previous_orders)) AS figure
@@ -44,10 +48,18 @@ REPEAT_CUSTOMER_ACTIVITY = """
 
 
 def seed_shop_database(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, seed: int = 0, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession,
+    data_dir: str | None = None,
+    output_dir: str | None = None,
+    seed: int = 0,
+    run_date: date | None = None,
+    customers: int | None = None,
+    products: int | None = None,
+    orders: int | None = None,
+    order_items: int | None = None,
 ) -> DataFrame:
-    """Create a made-up database as large as the shop's, and count what was done to each table."""
-    sizes = database.Sizes(*row_counts(spark, data_dir, *SHOP_TABLES))
+    """Create a made-up database, by default as large as the shop's, and count what was done to each table."""
+    sizes = sizes_like(spark, data_dir, customers=customers, products=products, orders=orders, order_items=order_items)
     return database.seed_database(spark, output_folder(spark, data_dir, output_dir), sizes, seed, run_date)
 
 
@@ -56,8 +68,30 @@ def build_shop_database(spark: SparkSession, data_dir: str, output_dir: str | No
     return database.build_database(spark, data_dir, output_folder(spark, data_dir, output_dir))
 
 
+def serial_ids_across_jobs(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Copy, purge and load customers and orders in three separate jobs, and list the ids that each handed out."""
+    customers, orders, intake = read_tables(spark, data_dir, CUSTOMERS, ORDERS, CUSTOMER_INTAKE)
+    shop, now = ShopVersions(spark, f"{output_folder(spark, data_dir, output_dir)}/versions"), midnight(run_date)
+    shop.create(customers, orders)
+    shop.run(1, customers=shop_versions.copy_customers(now), orders=shop_versions.copy_orders(now))
+    shop.run(2, customers=shop_versions.purge_customer_copies, orders=shop_versions.purge_noted_orders)
+    shop.run(3, customers=shop_versions.load_customers(intake_offers(intake)), orders=shop_versions.copy_orders(now))
+    return shop.issued_ids()
+
+
+def dump_and_restore_database(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Dump the shop's five tables as text for a SQL server, restore them from it, and compare every value."""
+    folder = output_folder(spark, data_dir, output_dir)
+    dump_dir, restored_dir = f"{folder}/dump", output_folder(spark, data_dir, f"{folder}/restored")
+    backups.dump_database(spark, data_dir, dump_dir)
+    backups.restore_database(spark, dump_dir, restored_dir)
+    return backups.compare_restored(spark, data_dir, dump_dir, restored_dir)
+
+
 def run_report_workload(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Store the six standing shop reports as one restartable batch, and give control totals for each."""
     reports = report_sets.run_shop_reports(spark, data_dir, output_folder(spark, data_dir, output_dir), run_date)
@@ -95,7 +129,7 @@ def refresh_summary(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def install_reporting_layer(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = SNAPSHOT_DATE
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Install the SQL views, functions and stored tables, and read a control total from five of them by name."""
     reporting_layer.install(spark, data_dir, output_folder(spark, data_dir, output_dir), run_date)
@@ -109,14 +143,14 @@ def sql_lifetime_value(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.sql(LIFETIME_VALUES)
 
 
-def sql_customer_report(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+def sql_customer_report(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Call the customer report from SQL for the last month, quarter and year."""
     reporting_layer.expose_tables(spark, data_dir, CUSTOMERS, ORDERS)
     reporting_layer.define(spark, ["customer_report"], run_date)
     return spark.sql(CUSTOMER_REPORTS)
 
 
-def sql_repeat_customer_activity(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+def sql_repeat_customer_activity(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Join the repeat customer function with the order analysis view in one SQL statement."""
     reporting_layer.expose_tables(spark, data_dir, CUSTOMERS, ORDERS, ORDER_ITEMS)
     reporting_layer.define(spark, ["order_analysis", "recent_repeat_customers"], run_date)

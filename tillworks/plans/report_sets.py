@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillworks.functions.dates import run_day
 from tillworks.health.indexes import least_used_indexes
 from tillworks.health.statements import slowest_queries
 from tillworks.health.storage import dataset_size, table_bloat
@@ -16,8 +17,19 @@ from tillworks.reports.customers import frequent_big_spenders, orders_per_custom
 from tillworks.reports.orders import above_average_orders
 from tillworks.reports.products import top_products
 from tillworks.reports.sales import monthly_revenue, table_counts
-from tillworks.sources.folders import is_complete
-from tillworks.sources.schemas import INDEX_ACCESS, INDEX_CATALOG, QUERY_LOG, ROW_CHANGES, SHOP_TABLES, STORAGE_FILES
+from tillworks.sources.folders import data_files, is_complete
+from tillworks.sources.schemas import (
+    CUSTOMERS,
+    INDEX_ACCESS,
+    INDEX_CATALOG,
+    ORDER_ITEMS,
+    ORDERS,
+    PRODUCTS,
+    QUERY_LOG,
+    ROW_CHANGES,
+    SHOP_TABLES,
+    STORAGE_FILES,
+)
 from tillworks.sources.tables import read_tables, store
 
 
@@ -26,20 +38,30 @@ def run_shop_reports(
 ) -> dict[str, DataFrame]:
     """Store the six standing reports under ``<output_dir>/<run date>`` and return them by name.
 
-    The table ``run_log`` beside them records each report's outcome and run time. Started again for the
-    same date, the job skips the reports that succeeded.
+    The table ``run_log`` beside them records each report's outcome, its run time and a checksum of its input
+    files' paths, sizes and times. Started again, the job skips the reports that succeeded on the same files.
     """
-    run_date = run_date or date.today()
-    customers, products, orders, order_items = read_tables(spark, input_dir, *SHOP_TABLES)
+    run_date = run_day(run_date)
+    customers, products, orders, lines = read_tables(spark, input_dir, *SHOP_TABLES)
+    versions = for_each(SHOP_TABLES, lambda table: _version(spark, table.path(input_dir)))
+    counted = {"customers": customers, "orders": orders, "products": products}
     reports = {
-        "table_counts": lambda: table_counts({"customers": customers, "orders": orders, "products": products}),
-        "orders_per_customer": lambda: orders_per_customer(customers, orders),
-        "monthly_revenue": lambda: monthly_revenue(orders, run_date=run_date),
-        "frequent_big_spenders": lambda: frequent_big_spenders(customers, orders),
-        "top_products": lambda: top_products(products, order_items, orders, run_date=run_date),
-        "above_average_orders": lambda: above_average_orders(orders),
+        "table_counts": ([CUSTOMERS, ORDERS, PRODUCTS], lambda: table_counts(counted)),
+        "orders_per_customer": ([CUSTOMERS, ORDERS], lambda: orders_per_customer(customers, orders)),
+        "monthly_revenue": ([ORDERS], lambda: monthly_revenue(orders, run_date=run_date)),
+        "frequent_big_spenders": ([CUSTOMERS, ORDERS], lambda: frequent_big_spenders(customers, orders)),
+        "top_products": (
+            [PRODUCTS, ORDER_ITEMS, ORDERS],
+            lambda: top_products(products, lines, orders, run_date=run_date),
+        ),
+        "above_average_orders": ([ORDERS], lambda: above_average_orders(orders)),
     }
-    return for_each(reports, lambda name: _run_once(spark, f"{output_dir}/{run_date}", name, reports[name]))
+
+    def run(name: str) -> DataFrame:
+        tables, report = reports[name]
+        return _run_once(spark, f"{output_dir}/{run_date}", name, report, [versions[table] for table in tables])
+
+    return for_each(reports, run)
 
 
 def run_health_reports(spark: SparkSession, input_dir: str, output_dir: str) -> dict[str, DataFrame]:
@@ -56,21 +78,29 @@ def run_health_reports(spark: SparkSession, input_dir: str, output_dir: str) ->
     return for_each(reports, lambda name: store(reports[name], f"{output_dir}/{name}"))
 
 
-def _run_once(spark: SparkSession, folder: str, name: str, report: Callable[[], DataFrame]) -> DataFrame:
-    log_folder = f"{folder}/run_log/report={name}"
-    if is_complete(spark, f"{log_folder}/outcome=succeeded") and is_complete(spark, f"{folder}/{name}"):
-        return spark.read.parquet(f"{folder}/{name}")
+def _version(spark: SparkSession, path: str) -> str:
+    return f"{path}@{data_files(spark, path).agg(F.hex(F.bit_xor('version'))).first()[0]}"
+
+
+def _run_once(
+    spark: SparkSession, folder: str, name: str, report: Callable[[], DataFrame], inputs: list[str]
+) -> DataFrame:
+    path, log_folder = f"{folder}/{name}", f"{folder}/run_log/report={name}"
+    if is_complete(spark, f"{log_folder}/outcome=succeeded") and is_complete(spark, path):
+        # The report's own files are compared too: a run on other inputs may have stopped before it logged them.
+        if spark.read.parquet(f"{log_folder}/outcome=succeeded").first().files == [*inputs, _version(spark, path)]:
+            return spark.read.parquet(path)
     started = time.monotonic()
 
-    def record(outcome: str, error: str | None = None) -> None:
-        seconds = F.lit(time.monotonic() - started)
-        entry = single_row(spark, finished_at=F.localtimestamp(), seconds=seconds, error=F.lit(error).cast("string"))
+    def record(outcome: str, files: list[str], error: str | None = None) -> None:
+        times = {"finished_at": F.localtimestamp(), "seconds": F.lit(time.monotonic() - started)}
+        entry = single_row(spark, **times, files=F.lit(files), error=F.lit(error).cast("string"))
         store(entry, f"{log_folder}/outcome={outcome}")
 
     try:
-        stored = store(report(), f"{folder}/{name}")
+        stored = store(report(), path)
     except Exception as error:
-        record("failed", str(error))
+        record("failed", inputs, str(error))
         raise
-    record("succeeded")
+    record("succeeded", [*inputs, _version(spark, path)])
     return stored

@@ -11,6 +11,7 @@ from importlib.resources import files
 
 from pyspark.sql import SparkSession
 
+from tillworks.functions.dates import fixed_day
 from tillworks.plans.summaries import create_summary, summary_path
 from tillworks.sources.schemas import AUDIT_LOG, CUSTOMERS, ORDER_ITEMS, ORDERS, Table
 from tillworks.sources.tables import read_table, store_table
@@ -27,8 +28,8 @@ def expose_tables(spark: SparkSession, data_dir: str, *tables: Table) -> None:
 
 
 def define(spark: SparkSession, names: Iterable[str], run_date: date | None = None) -> None:
-    """Create or replace views and functions. Without ``run_date`` they look back from the day of each call."""
-    today = f"DATE '{run_date.isoformat()}'" if run_date else "current_date()"
+    """Create or replace views and functions. Without a fixed run date they look back from the day of each call."""
+    today = f"DATE '{day.isoformat()}'" if (day := fixed_day(run_date)) else "current_date()"
     for name in names:
         definition = (files(__package__) / "definitions" / f"{name}.sql").read_text(encoding="utf-8")
         spark.sql(definition.format(run_date=today))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillworks.reports import customers, orders, products, reach, sales
 from tillworks.sources.folders import output_folder
-from tillworks.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SNAPSHOT_DATE
+from tillworks.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 from tillworks.sources.tables import read_table, read_tables, store
 
 
@@ -16,9 +16,9 @@ def table_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sales.table_counts({table.name: read_table(spark, data_dir, table) for table in tables})
 
 
-def monthly_revenue(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+def monthly_revenue(spark: SparkSession, data_dir: str, run_date: date | None = None, days: int = 90) -> DataFrame:
     """Total the orders and revenue of the last 90 days by month."""
-    return sales.monthly_revenue(read_table(spark, data_dir, ORDERS), run_date=run_date)
+    return sales.monthly_revenue(read_table(spark, data_dir, ORDERS), days, run_date)
 
 
 def daily_revenue_trend(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,24 +42,29 @@ def orders_per_customer(spark: SparkSession, data_dir: str) -> DataFrame:
     return customers.orders_per_customer(*read_tables(spark, data_dir, CUSTOMERS, ORDERS))
 
 
-def orders_per_customer_preview(spark: SparkSession, data_dir: str) -> DataFrame:
+def orders_per_customer_preview(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:
     """Show the order counts of the first 100 customer names."""
-    return customers.orders_per_customer_preview(*read_tables(spark, data_dir, CUSTOMERS, ORDERS))
+    return customers.orders_per_customer_preview(*read_tables(spark, data_dir, CUSTOMERS, ORDERS), limit)
 
 
-def frequent_big_spenders(spark: SparkSession, data_dir: str) -> DataFrame:
+def frequent_big_spenders(
+    spark: SparkSession, data_dir: str, amount_over: int = 500, orders_over: int = 5
+) -> DataFrame:
     """List the customers with more than five orders above 500 each."""
-    return customers.frequent_big_spenders(*read_tables(spark, data_dir, CUSTOMERS, ORDERS))
+    return customers.frequent_big_spenders(*read_tables(spark, data_dir, CUSTOMERS, ORDERS), amount_over, orders_over)
 
 
-def customer_report(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+def customer_report(spark: SparkSession, data_dir: str, run_date: date | None = None, days_back: int = 90) -> DataFrame:
     """Total each name's completed orders of the last 90 days, biggest spender first."""
-    return customers.customer_report(*read_tables(spark, data_dir, CUSTOMERS, ORDERS), run_date=run_date)
+    return customers.customer_report(*read_tables(spark, data_dir, CUSTOMERS, ORDERS), days_back, run_date)
 
 
-def recent_repeat_customers(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+def recent_repeat_customers(
+    spark: SparkSession, data_dir: str, run_date: date | None = None, days: int = 30, orders_over: int = 3
+) -> DataFrame:
     """Give the lifetime totals of repeat customers who ordered in the last 30 days."""
-    return customers.recent_repeat_customers(*read_tables(spark, data_dir, CUSTOMERS, ORDERS), run_date=run_date)
+    tables = read_tables(spark, data_dir, CUSTOMERS, ORDERS)
+    return customers.recent_repeat_customers(*tables, days, orders_over, run_date)
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -102,22 +107,23 @@ def order_running_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return orders.order_running_history(read_table(spark, data_dir, ORDERS))
 
 
-def top_products(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+def top_products(
+    spark: SparkSession, data_dir: str, run_date: date | None = None, days: int = 30, limit: int = 20
+) -> DataFrame:
     """Rank the 20 best-selling products of the last 30 days."""
-    return products.top_products(*read_tables(spark, data_dir, PRODUCTS, ORDER_ITEMS, ORDERS), run_date=run_date)
+    return products.top_products(*read_tables(spark, data_dir, PRODUCTS, ORDER_ITEMS, ORDERS), days, limit, run_date)
 
 
-def top_products_per_category(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_products_per_category(spark: SparkSession, data_dir: str, limit: int = 3) -> DataFrame:
     """Rank the three best-selling products of each category in each month."""
-    return products.top_products_per_category(*read_tables(spark, data_dir, PRODUCTS, ORDER_ITEMS, ORDERS))
+    return products.top_products_per_category(*read_tables(spark, data_dir, PRODUCTS, ORDER_ITEMS, ORDERS), limit)
 
 
-def product_stock_cover(spark: SparkSession, data_dir: str, run_date: date = SNAPSHOT_DATE) -> DataFrame:
+def product_stock_cover(spark: SparkSession, data_dir: str, run_date: date | None = None, days: int = 30) -> DataFrame:
     """Estimate how many days each product's stock lasts at its recent rate of sale."""
-    tables = read_tables(spark, data_dir, PRODUCTS, ORDER_ITEMS, ORDERS)
-    return products.product_stock_cover(*tables, run_date=run_date)
+    return products.product_stock_cover(*read_tables(spark, data_dir, PRODUCTS, ORDER_ITEMS, ORDERS), days, run_date)
 
 
-def products_bought_together(spark: SparkSession, data_dir: str) -> DataFrame:
+def products_bought_together(spark: SparkSession, data_dir: str, min_orders: int = 3) -> DataFrame:
     """Find the pairs of products that share at least three orders, with their lift."""
-    return products.products_bought_together(read_table(spark, data_dir, ORDER_ITEMS))
+    return products.products_bought_together(read_table(spark, data_dir, ORDER_ITEMS), min_orders)

@@ -1,14 +1,10 @@
 """The shop's tables, feeds and monitoring logs, with their types, defaults and constraints."""
 
 from dataclasses import dataclass, replace
-from datetime import date
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The day that the named queries treat as today unless told otherwise, so that they are repeatable.
-SNAPSHOT_DATE = date(2025, 6, 18)
-
 # Order statuses. Only a completed order counts as a sale.
 PENDING = "pending"
 COMPLETED = "completed"

@@ -23,11 +23,6 @@ def read_tables(spark: SparkSession, folder: str, *tables: Table) -> list[DataFr
     return [read_table(spark, folder, table) for table in tables]
 
 
-def row_counts(spark: SparkSession, folder: str, *tables: Table) -> list[int]:
-    """The number of rows in each of several tables of a data folder."""
-    return [rows.count() for rows in read_tables(spark, folder, *tables)]
-
-
 def conform(rows: DataFrame, table: Table) -> DataFrame:
     """Exactly the table's columns, in its order and types."""
     return rows.select(*(F.col(field.name).cast(field.type) for field in table.fields))

@@ -1,34 +1,67 @@
-"""Named queries that generate a made-up stand-in for a stored table, with as many rows as it has."""
+"""Named queries that generate a made-up table. A size that is not given is that of the table in ``data_dir``."""
 
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillworks.sources.schemas import AUDIT_LOG, CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SNAPSHOT_DATE
-from tillworks.sources.tables import row_counts
 from tillworks.synthetic import generators
+from tillworks.synthetic.sizes import sizes_like
 
 
-def generate_customers(spark: SparkSession, data_dir: str, seed: int = 0, run_date: date = SNAPSHOT_DATE) -> DataFrame:
-    """Generate as many test customers as the shop has."""
-    return generators.generate_customers(spark, *row_counts(spark, data_dir, CUSTOMERS), seed, run_date)
+def generate_customers(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    seed: int = 0,
+    run_date: date | None = None,
+    rows: int | None = None,
+) -> DataFrame:
+    """Generate test customers, by default as many as the shop has."""
+    return generators.generate_customers(spark, sizes_like(spark, data_dir, customers=rows).customers, seed, run_date)
 
 
-def generate_products(spark: SparkSession, data_dir: str, seed: int = 0, run_date: date = SNAPSHOT_DATE) -> DataFrame:
-    """Generate as many test products as the shop has."""
-    return generators.generate_products(spark, *row_counts(spark, data_dir, PRODUCTS), seed, run_date)
+def generate_products(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    seed: int = 0,
+    run_date: date | None = None,
+    rows: int | None = None,
+) -> DataFrame:
+    """Generate test products, by default as many as the shop has."""
+    return generators.generate_products(spark, sizes_like(spark, data_dir, products=rows).products, seed, run_date)
 
 
-def generate_orders(spark: SparkSession, data_dir: str, seed: int = 0, run_date: date = SNAPSHOT_DATE) -> DataFrame:
-    """Generate as many test orders as the shop has, for as many customers."""
-    return generators.generate_orders(spark, *row_counts(spark, data_dir, ORDERS, CUSTOMERS), seed, run_date)
+def generate_orders(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    seed: int = 0,
+    run_date: date | None = None,
+    rows: int | None = None,
+    customers: int | None = None,
+) -> DataFrame:
+    """Generate test orders, by default as many as the shop has and for as many customers."""
+    sizes = sizes_like(spark, data_dir, orders=rows, customers=customers)
+    return generators.generate_orders(spark, sizes.orders, sizes.customers, seed, run_date)
 
 
-def generate_order_items(spark: SparkSession, data_dir: str, seed: int = 0) -> DataFrame:
-    """Generate as many test order lines as the shop has, for as many orders and products."""
-    return generators.generate_order_items(spark, *row_counts(spark, data_dir, ORDER_ITEMS, ORDERS, PRODUCTS), seed)
+def generate_order_items(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    seed: int = 0,
+    rows: int | None = None,
+    orders: int | None = None,
+    products: int | None = None,
+) -> DataFrame:
+    """Generate test order lines, by default as many as the shop has and for as many orders and products."""
+    sizes = sizes_like(spark, data_dir, order_items=rows, orders=orders, products=products)
+    return generators.generate_order_items(spark, sizes.order_items, sizes.orders, sizes.products, seed)
 
 
-def generate_audit_log(spark: SparkSession, data_dir: str, seed: int = 0, run_date: date = SNAPSHOT_DATE) -> DataFrame:
-    """Generate as many test audit entries as the shop has."""
-    return generators.generate_audit_log(spark, *row_counts(spark, data_dir, AUDIT_LOG), seed, run_date)
+def generate_audit_log(
+    spark: SparkSession,
+    data_dir: str | None = None,
+    seed: int = 0,
+    run_date: date | None = None,
+    rows: int | None = None,
+) -> DataFrame:
+    """Generate test audit entries, by default as many as the shop has."""
+    return generators.generate_audit_log(spark, sizes_like(spark, data_dir, audit_log=rows).audit_log, seed, run_date)

@@ -31,7 +31,7 @@ from tillworks.sources.tables import materialize
 MAX_PIVOT_PASSES = 6
 AFFORDABLE_PAIRS_PER_POSTING = 100
 POSTINGS_PER_BLOCK = 256
-PAIRS_PER_BATCH = 20_000
+SHINGLES_PER_BATCH = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -165,18 +165,21 @@ class _Join:
 
     def _links_among(self, pairs: DataFrame) -> DataFrame:
         """The pairs that pass the prefix filters of all other orders, and then the comparison of their whole sets."""
+        # A pair keeps its direction, unless it was proposed in both.
         unordered = pairs.groupBy(F.least("doc_id", "other_id"), F.greatest("doc_id", "other_id"))
         pairs = unordered.agg(F.min("doc_id").alias("doc_id"), F.max("other_id").alias("other_id"))
         pairs = materialize(pairs.select("doc_id", "other_id"), "pairs")
+
         own = self.linkable.select("doc_id", F.col("other_prefixes").alias("own"))
-        both = join_spread(pairs, own.toDF("other_id", "other"), ["other_id"], spread_by="doc_id")
+        other = self.linkable.select("doc_id", "other_prefixes", "size").toDF("other_id", "other", "other_size")
+        both = join_spread(pairs, other, ["other_id"], spread_by="doc_id")
         both = join_spread(both, own, ["doc_id"], spread_by="other_id", like=pairs)
         passes_all = F.forall(F.zip_with("own", "other", F.arrays_overlap), lambda passes: passes)
-        candidates = materialize(both.filter(passes_all).select("doc_id", "other_id"), "candidates")
+        candidates = materialize(both.filter(passes_all).drop("own", "other"), "candidates")
         return materialize(self._verified(candidates), "links")
 
     def _verified(self, candidates: DataFrame) -> DataFrame:
-        """Pairs are verified in batches, to which each text is sent once however many of the pairs it is in."""
+        """A batch holds texts of one shard and a bounded amount of their partners' text, each text just once."""
         shingle_words, threshold = self.shingle_words, self.threshold
 
         def verify(pairs: pa.Table, texts: pa.Table) -> pa.Table:
@@ -187,11 +190,13 @@ class _Join:
             scored = pairs.select(["doc_id", "other_id"]).append_column("jaccard", [overlaps / unions])
             return scored.filter(overlaps * threshold.denominator >= unions * threshold.numerator)
 
-        parts = max(1, math.ceil(candidates.count() / (self.shards * PAIRS_PER_BATCH)))
+        load = candidates.agg(F.zeroifnull(F.sum("other_size"))).first()[0]
+        parts = max(1, math.ceil(load / (self.shards * SHINGLES_PER_BATCH)))
         batch = shard_of("doc_id", self.shards).cast("bigint") * parts + shard_of("other_id", parts)
         batched = candidates.withColumn("batch", batch)
         needed = candidates.select(batch.alias("batch"), F.explode(F.array("doc_id", "other_id")).alias("doc_id"))
-        texts = needed.distinct().join(self.linkable.select("doc_id", "text"), "doc_id")
+        all_texts = self.linkable.select("doc_id", "text")
+        texts = join_spread(needed.distinct(), all_texts, ["doc_id"], spread_by="batch", like=needed)
         verified = batched.groupBy("batch").cogroup(texts.groupBy("batch"))
         return verified.applyInArrow(verify, "doc_id bigint, other_id bigint, jaccard double")
 

@@ -1,6 +1,15 @@
 import pytest
 
+from tillworks.llm.shards import SHARD_BYTES_SETTING
+
 
 @pytest.fixture(scope="session")
 def corpus_dir(data_root) -> str:
     return str(data_root / "sf0.01")
+
+
+@pytest.fixture
+def small_shards(settings):
+    """Deal even a handful of documents into many shards."""
+    with settings({SHARD_BYTES_SETTING: 1000}):
+        yield

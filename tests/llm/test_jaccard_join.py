@@ -50,10 +50,10 @@ def test_groups_match_plain_sql(spark, corpus_dir):
     assert_matches_its_sql(spark, near_duplicate_groups, corpus_dir, "documents")
 
 
-def test_groups_match_brute_force_when_all_work_is_split_finely(spark, split_hot_keys, monkeypatch):
+def test_groups_match_brute_force_when_all_work_is_split_finely(spark, split_hot_keys, small_shards, monkeypatch):
     for name, value in dict(MAX_PIVOT_PASSES=2, AFFORDABLE_PAIRS_PER_POSTING=0, POSTINGS_PER_BLOCK=4, SHINGLES_PER_BATCH=1000).items():
         monkeypatch.setattr(jaccard_join, name, value)
-    texts, similarity = families(1), Similarity(3, 0.8, shard_bytes=20_000)
+    texts, similarity = families(1), Similarity(3, 0.8)
     assert_same_rows(rows_of(similarity_groups(documents(spark, texts), similarity)), brute_force_groups(texts, similarity))
 
 

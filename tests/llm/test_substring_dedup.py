@@ -33,28 +33,28 @@ def test_digests_match_plain_sql(spark, corpus_dir):
 
 
 @pytest.mark.parametrize("width", [1, 2, 7, 12])
-def test_texts_of_few_different_words_match_brute_force(spark, width):
+def test_texts_of_few_different_words_match_brute_force(spark, small_shards, width):
     draw = random.Random(width)
     vocabulary = words(prose(0, {1: 900, 2: 50, 7: 3, 12: 2}[width]))
     texts = [" ".join(draw.choices(vocabulary, k=draw.randrange(60))) for _ in range(60)]
-    result = remove_repeated_passages(documents(spark, texts), min_words=width, shard_bytes=3000)
+    result = remove_repeated_passages(documents(spark, texts), min_words=width)
     assert kept_words(result) == brute_force(texts, width)
 
 
-def test_repeats_of_the_least_length_are_found_at_every_alignment(spark):
+def test_repeats_of_the_least_length_are_found_at_every_alignment(spark, small_shards):
     texts = []
     for shift in range(11):
         for length in (19, 20):
             passage = prose((shift, length), length)
             texts += [f"{prose(len(texts), shift)} {passage}", f"{prose(len(texts) + 1, 3)} {passage} end"]
-    result = remove_repeated_passages(documents(spark, texts), shard_bytes=2000)
+    result = remove_repeated_passages(documents(spark, texts))
     assert [count for (count,) in rows_of(result.orderBy("doc_id"), "n_removed")] == [0, 0, 0, 20] * 11
 
 
-def test_a_repeat_is_found_although_the_first_use_of_its_anchor_continues_differently(spark):
+def test_a_repeat_is_found_although_the_first_use_of_its_anchor_continues_differently(spark, small_shards):
     anchor, before, after = prose("anchor", 10), prose("before", 5), prose("after", 5)
-    texts = [anchor, f"{prose(1, 5)} {before} {anchor} {after}", f"{before} {anchor} {after}"]
-    assert kept_words(remove_repeated_passages(documents(spark, texts), shard_bytes=100)) == brute_force(texts, 20)
+    texts = [anchor, f"{prose(1, 5)} {before} {anchor} {after}", f"{before} {anchor} {after}", prose(2, 2000)]
+    assert kept_words(remove_repeated_passages(documents(spark, texts))) == brute_force(texts, 20)
 
 
 def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
@@ -64,9 +64,9 @@ def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
     assert rows_of(result, "text", "repeats") == [(" Intro\n\nThe\tend \n", [(1, 55)])]
 
 
-def test_odd_rows_and_an_empty_table(spark):
+def test_odd_rows_and_an_empty_table(spark, small_shards):
     texts = [*ODD_TEXTS, "a " * 30_000, prose("long", 30_000), prose("long", 30_000)]
-    result = remove_repeated_passages(with_odd_rows(documents(spark, texts)), shard_bytes=50_000)
+    result = remove_repeated_passages(with_odd_rows(documents(spark, texts)))
     assert kept_words(result) == brute_force(texts, 20)
     assert rows_of(remove_repeated_passages(documents(spark, [None])), "text", "n_words") == [(None, 0)]
     assert remove_repeated_passages(documents(spark, [])).count() == 0

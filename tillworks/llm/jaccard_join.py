@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.corpus import one_row_per_id
-from tillworks.llm.shards import DEFAULT_SHARD_BYTES, shard_count, shard_of
+from tillworks.llm.shards import shard_count, shard_of
 from tillworks.llm.shingles import ShingleSets, shingle_profiles
 from tillworks.operators.frames import union_all
 from tillworks.operators.graphs import connected_groups
@@ -36,13 +36,14 @@ SHINGLES_PER_BATCH = 1_000_000
 
 @dataclass(frozen=True)
 class Similarity:
-    """Two texts link if their sets of ``shingle_words``-word shingles have a Jaccard similarity of ``threshold``
-    or more. ``orders`` is the number of prefix filters, and ``shard_bytes`` the text that a task holds at a time."""
+    """Two texts link if their sets of shingles have a Jaccard similarity of ``threshold`` or more.
+
+    ``orders`` is the number of prefix filters. It changes the work but not the result.
+    """
 
     shingle_words: int = 5
     threshold: float = 0.8
     orders: int = 3
-    shard_bytes: int = DEFAULT_SHARD_BYTES
 
     def __post_init__(self):
         if not 0 < self.threshold <= 1 or min(self.shingle_words, self.orders) < 1:
@@ -96,7 +97,7 @@ class _Join:
         texts = one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"))
         self.shingle_words = similarity.shingle_words
         self.threshold = Fraction(similarity.threshold).limit_denominator(1_000_000)
-        self.shards = shard_count(texts, similarity.shard_bytes)
+        self.shards = shard_count(texts)
         self.copies = _exact_copies(texts)
         profiles = shingle_profiles(
             texts,
@@ -145,7 +146,8 @@ class _Join:
             F.min("size").alias("least_size"),
             F.count("*").alias("members"),
         )
-        led = join_spread(postings, materialize(pivots.filter("members > 1"), "pivots"), ["shingle"], spread_by="doc_id")
+        pivots = materialize(pivots.filter("members > 1"), "pivots")
+        led = join_spread(postings, pivots, ["shingle"], spread_by="doc_id")
         has_chance = self._suffices(F.col("remaining"), F.col("size") + F.col("least_size"))
         followers = led.filter(has_chance & (F.col("doc_id") != F.col("pivot.doc_id")))
         return materialize(followers.select(*self.postings.columns, "pivot"), "followers")
@@ -161,7 +163,8 @@ class _Join:
         )
         met = members.withColumn("block", F.pmod(F.xxhash64("doc_id"), blocks)).join(outsiders, ["shingle", "block"])
         once = (F.col("star") == F.col("largest_star")) | (F.col("star") > F.col("other.star"))
-        return met.filter(once & self._may_link(F.col("other"))).select("doc_id", F.col("other.doc_id").alias("other_id"))
+        pairs = met.filter(once & self._may_link(F.col("other")))
+        return pairs.select("doc_id", F.col("other.doc_id").alias("other_id"))
 
     def _links_among(self, pairs: DataFrame) -> DataFrame:
         """The pairs that pass the prefix filters of all other orders, and then the comparison of their whole sets."""

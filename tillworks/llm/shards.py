@@ -4,6 +4,9 @@ One Spark row per window would shuffle many times the size of the text. Here the
 *shards* of bounded size, and the hashes into as many *buckets*. A shard sends each bucket one row with its
 distinct hashes packed into bytes. The bucket answers in the same order, so no positions travel at all.
 A hash that fills a third of the corpus still reaches its bucket only once per shard.
+
+A task needs about twenty times a shard's text in memory. Give shards as much as that allows: when there are
+more shards than words in one, the rows hold single hashes and nothing is saved.
 """
 
 import math
@@ -18,7 +21,7 @@ from pyspark.sql import functions as F
 from tillworks.llm.corpus import shuffle_partitions
 from tillworks.llm.word_arrays import packed
 
-# A task needs about twenty times this much memory. Larger shards make for fewer and fuller rows.
+SHARD_BYTES_SETTING = "spark.tillworks.shardBytes"
 DEFAULT_SHARD_BYTES = 6 * 2**20
 MIN_SHARD_BYTES = 2**17
 ROW_BYTES = 64
@@ -27,8 +30,9 @@ QUESTIONS = "shard int, bucket int, keys binary, facts binary"
 ANSWERS = "shard int, bucket int, answers binary"
 
 
-def shard_count(documents: DataFrame, shard_bytes: int) -> int:
-    """Enough shards to keep each near ``shard_bytes`` or below, and to give every task some work."""
+def shard_count(documents: DataFrame) -> int:
+    """Enough shards to keep each near the session's shard size or below, and to give every task some work."""
+    shard_bytes = int(documents.sparkSession.conf.get(SHARD_BYTES_SETTING, str(DEFAULT_SHARD_BYTES)))
     total = documents.agg(F.sum(F.zeroifnull(F.octet_length("text")) + ROW_BYTES)).first()[0] or 0
     return max(1, math.ceil(total / shard_bytes), min(shuffle_partitions(documents), total // MIN_SHARD_BYTES))
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.llm.corpus import one_row_per_id
-from tillworks.llm.shards import DEFAULT_SHARD_BYTES, QUESTIONS, Lookup, answered, shard_count, shard_of
+from tillworks.llm.shards import QUESTIONS, Lookup, answered, shard_count, shard_of
 from tillworks.llm.word_arrays import Words, covered, paired, ranges, window_hashes
 
 RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint, repeats array<struct<start:int,length:int>>"
@@ -32,9 +32,7 @@ RESULT = "doc_id bigint, text string, n_words bigint, n_removed bigint, repeats
 IS_BLOCK, IS_REPEATED = 1, 2
 
 
-def remove_repeated_passages(
-    documents: DataFrame, *, min_words: int = 20, shard_bytes: int = DEFAULT_SHARD_BYTES
-) -> DataFrame:
+def remove_repeated_passages(documents: DataFrame, *, min_words: int = 20) -> DataFrame:
     """Cut each word that lies in a run of ``min_words`` words which also starts earlier in the input.
 
     Earlier means in a document with a smaller ``doc_id``, or further up in the same one. Words must be equal
@@ -48,7 +46,7 @@ def remove_repeated_passages(
     if min_words < 1:
         raise ValueError("A repeat has at least one word.")
     texts = one_row_per_id(documents.select(F.col("doc_id").cast("bigint"), "text"))
-    count = shard_count(texts, shard_bytes)
+    count = shard_count(texts)
     shard = partial(_Shard, min_words=min_words, buckets=count)
     # All three steps read this one shuffle of the texts.
     shards = texts.withColumn("shard", shard_of("doc_id", count)).groupBy("shard")

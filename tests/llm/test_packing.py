@@ -17,7 +17,7 @@ from tests.llm.support import ODD_TEXTS, documents, prose, with_odd_rows
 from tests.support import assert_same_rows, frame, rows_of
 from tillworks.llm import tokenizing
 from tillworks.llm.corpus import read_corpus_table
-from tillworks.llm.packing import best_fit, pack_pieces, packing_manifest, training_sequences
+from tillworks.llm.packing import best_fit, pack_documents, pack_pieces, training_sequences
 from tillworks.llm.queries import packed_sequences
 
 TRICKY_TEXTS = ["It's ΟΔΟΣ İ e\u0301 \u0301x 12,5 it 's", "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>", "a\x85b\u2028c \u3000"]
@@ -68,7 +68,7 @@ def test_the_sample_corpus_is_packed_tightly(spark, corpus_dir):
 @pytest.mark.parametrize("name", [tokenizing.DEFAULT_TOKENIZER, "byte_bpe_50k.json"])
 def test_odd_texts_and_repeated_rows_are_all_packed(spark, name):
     texts = [*ODD_TEXTS, *TRICKY_TEXTS, "a " * 63, "a " * 64]
-    placed = packing_manifest(with_odd_rows(documents(spark, texts)), tokenizer_file(name), capacity=64)
+    placed = pack_documents(with_odd_rows(documents(spark, texts)), tokenizer_file(name), capacity=64, keep_ids=False)
     assert_same_rows(rows_of(placed, *placed.columns[:5]), 2 * expected_pieces(list(enumerate(texts)), 64, tokenizer_file(name)))
     assert sequence_lengths(placed, 64)
 
@@ -84,18 +84,20 @@ def test_forgetting_words_changes_no_id(monkeypatch):
 def test_documents_can_be_read_back_from_the_sequences(spark):
     texts, tokenizer = [prose(number, number) for number in range(12)], Tokenizer.from_file(tokenizer_file())
     found = {}
-    for ids, doc_ids, offsets in rows_of(training_sequences(documents(spark, texts), capacity=100), "ids", "doc_ids", "offsets"):
-        found |= {doc_id: piece.tolist() for doc_id, piece in zip(doc_ids, np.split(np.frombuffer(ids, "<u4"), offsets[1:]))}
+    for sequence in training_sequences(pack_documents(documents(spark, texts), capacity=100)).collect():
+        pieces = np.split(np.frombuffer(sequence.ids, "<u4"), sequence.offsets[1:])
+        found |= {doc_id: piece.tolist() for doc_id, piece in zip(sequence.doc_ids, pieces)}
     assert found == {n: [*tokenizer.encode(text, add_special_tokens=False).ids, 0] for n, text in enumerate(texts)}
 
 
 def test_groups_cost_few_sequences(spark):
     lengths = np.random.default_rng(0).integers(1, 50, 4000).tolist()
-    placed = pack_pieces(frame(spark, PIECES, [(7, 0, length) for length in lengths]), capacity=100, group_pieces=500)
+    placed = pack_pieces(frame(spark, PIECES, [(7, 0, length) for length in lengths]), capacity=100, groups=8)
     assert len(sequence_lengths(placed, 100)) <= sum(lengths) / 100 + 8
 
 
 def test_an_empty_table_and_pieces_that_cannot_fit(spark):
-    assert packing_manifest(documents(spark, [])).count() == 0
-    with pytest.raises(ValueError, match="3 pieces"):
-        pack_pieces(frame(spark, PIECES, [(1, 0, None), (2, 0, 0), (3, 0, 9), (4, 0, 8)]), capacity=8)
+    assert pack_documents(documents(spark, [])).count() == 0
+    for length in (None, 0, 9):
+        with pytest.raises(Exception, match="does not fit"):
+            pack_pieces(frame(spark, PIECES, [(1, 0, length)]), capacity=8, groups=1).collect()

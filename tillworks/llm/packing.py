@@ -12,67 +12,74 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
+from pyspark.sql.types import StructType
 
 from tillworks.llm.tokenizing import tokenize_into_pieces
-from tillworks.sources.tables import materialize
 
 SEQUENCE_IDS_PER_GROUP = 2**32
+PIECES_PER_BATCH = 1024
 
 
-def training_sequences(
-    documents: DataFrame, tokenizer_file: str | None = None, *, capacity: int = 2048, end_id: int = 0
+def pack_documents(
+    documents: DataFrame,
+    tokenizer_file: str | None = None,
+    *,
+    capacity: int = 2048,
+    end_id: int = 0,
+    keep_ids: bool = True,
+    group_pieces: int = 32_768,
 ) -> DataFrame:
     """Tokenize and pack the documents. Only a document of more than ``capacity`` tokens is cut.
 
-    Returns one row per ``sequence_id``: its ``ids`` end to end, its ``length``, and the ``doc_ids`` and ``offsets``
-    of its pieces, from which attention masks can be made. See ``tokenize_into_pieces`` for odd rows.
+    Returns the pieces of ``tokenize_into_pieces``, which also says what becomes of odd rows, with the checksum
+    ``ids_crc32``, their ``sequence_id`` and their ``offset``. Without ``keep_ids`` the ids are not shuffled or
+    returned, which leaves a manifest. A task holds about ``group_pieces`` pieces at most.
     """
     pieces = tokenize_into_pieces(documents, tokenizer_file, max_tokens=capacity, end_id=end_id)
-    ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
-    sequences = pack_pieces(pieces, capacity=capacity).groupBy("sequence_id")
-    return sequences.agg(ordered.alias("pieces"), F.sum("length").alias("length")).select(
-        "sequence_id",
-        F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
-        "length",
-        F.col("pieces.doc_id").alias("doc_ids"),
-        F.col("pieces.offset").alias("offsets"),
-    )
-
-
-def packing_manifest(
-    documents: DataFrame, tokenizer_file: str | None = None, *, capacity: int = 2048, end_id: int = 0
-) -> DataFrame:
-    """The packing of ``training_sequences`` as one row per piece, with the checksum ``ids_crc32`` in place of its ids."""
-    pieces = tokenize_into_pieces(documents, tokenizer_file, max_tokens=capacity, end_id=end_id)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity=capacity)
+    pieces = pieces.withColumn("ids_crc32", F.crc32("ids"))
+    # A token takes at least a byte, which bounds the pieces before anything is tokenized.
+    most_pieces = documents.agg(F.count("*") + F.zeroifnull(F.sum(F.octet_length("text"))) / capacity).first()[0]
+    groups = max(1, math.ceil(most_pieces / group_pieces))
+    return pack_pieces(pieces if keep_ids else pieces.drop("ids"), capacity=capacity, groups=groups)
 
 
-def pack_pieces(pieces: DataFrame, *, capacity: int, group_pieces: int = 16_384) -> DataFrame:
+def pack_pieces(pieces: DataFrame, *, capacity: int, groups: int) -> DataFrame:
     """Give each piece (``doc_id``, ``piece``, ``length``) a ``sequence_id`` and an ``offset`` in that sequence.
 
     A sequence is filled without gaps from 0 and holds at most ``capacity`` tokens. Pieces of equal length are
     placed in the order of ``doc_id`` and ``piece``, and repeated rows each get a place of their own. All other
-    columns are carried along, so a task holds ``group_pieces`` whole rows.
-
-    Raises:
-        ValueError: if a length is null, below 1 or above ``capacity``.
+    columns are carried along. A length that is null, below 1 or above ``capacity`` fails the job.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"), "pieces")
-    count, fitting = stored.agg(F.count("*"), F.count_if(F.col("length").between(1, capacity))).first()
-    if fitting < count:
-        raise ValueError(f"{count - fitting} pieces do not have 1 to {capacity} tokens.")
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if group := list(batches):
             longest_first = [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")]
             rows = pa.Table.from_batches(group).sort_by(longest_first)
-            bins, offsets = best_fit(rows["length"].to_pylist(), capacity)
+            bins, offsets = best_fit(rows["length"].fill_null(0).to_pylist(), capacity)
             sequence_ids = bins + TaskContext.get().partitionId() * SEQUENCE_IDS_PER_GROUP
-            yield from rows.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets]).to_batches()
+            placed = rows.append_column("sequence_id", [sequence_ids]).append_column("offset", [offsets])
+            yield from placed.to_batches(PIECES_PER_BATCH)
 
-    placed = StructType([*stored.schema, StructField("sequence_id", LongType()), StructField("offset", LongType())])
-    return stored.repartition(max(1, math.ceil(count / group_pieces))).mapInArrow(pack, placed)
+    pieces = pieces.drop("sequence_id", "offset")
+    schema = StructType(list(pieces.schema)).add("sequence_id", "long").add("offset", "long")
+    return pieces.repartition(groups).mapInArrow(pack, schema)
+
+
+def training_sequences(placed: DataFrame) -> DataFrame:
+    """One row per ``sequence_id`` of packed pieces.
+
+    It has their ``ids`` end to end, its ``length``, and the ``doc_ids`` and ``offsets`` of its pieces, from which
+    attention masks can be made.
+    """
+    ordered = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    sequences = placed.groupBy("sequence_id").agg(ordered.alias("pieces"), F.sum("length").alias("length"))
+    return sequences.select(
+        "sequence_id",
+        F.aggregate("pieces.ids", F.lit(b""), lambda joined, ids: F.concat(joined, ids)).alias("ids"),
+        "length",
+        F.col("pieces.doc_id").alias("doc_ids"),
+        F.col("pieces.offset").alias("offsets"),
+    )
 
 
 def best_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndarray]:
@@ -80,6 +87,8 @@ def best_fit(lengths: Sequence[int], capacity: int) -> tuple[np.ndarray, np.ndar
     bins, offsets = np.zeros((2, len(lengths)), np.int64)
     open_bins, bin_count = _OpenBins(capacity), 0
     for item, length in enumerate(lengths):
+        if not 0 < length <= capacity:
+            raise ValueError(f"A piece of {length} tokens does not fit a sequence of {capacity}.")
         if tightest := open_bins.take_tightest(length):
             number, room = tightest
         else:

@@ -11,7 +11,7 @@ from tillworks.llm.jaccard_join import Similarity, similarity_groups
 from tillworks.llm.language_id import fit_language_model, identify_languages
 from tillworks.llm.line_templates import TemplateRules, drop_template_lines
 from tillworks.llm.mixing import MixSettings, cycled_weights, plan_mix
-from tillworks.llm.packing import packing_manifest
+from tillworks.llm.packing import pack_documents
 from tillworks.llm.quality_rules import STATISTICS, apply_quality_rules
 from tillworks.llm.substring_dedup import remove_repeated_passages
 from tillworks.llm.vector_search import top_k_search
@@ -80,7 +80,8 @@ def packed_sequences(
     spark: SparkSession, data_dir: str, capacity: int = 2048, tokenizer_file: str | None = None
 ) -> DataFrame:
     """Tokenize the documents and place their pieces in as few training sequences as possible."""
-    return packing_manifest(read_corpus_table(spark, data_dir, "documents"), tokenizer_file, capacity=capacity)
+    documents = read_corpus_table(spark, data_dir, "documents")
+    return pack_documents(documents, tokenizer_file, capacity=capacity, keep_ids=False)
 
 
 def texts_without_templates(spark: SparkSession, data_dir: str, min_documents: int = 10) -> DataFrame:

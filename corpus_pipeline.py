@@ -13,7 +13,7 @@ from tillworks.llm.corpus import DOCUMENT_COLUMNS, WORD, read_corpus_table
 from tillworks.llm.jaccard_join import Similarity, drop_near_duplicates
 from tillworks.llm.line_templates import drop_template_lines
 from tillworks.llm.mixing import MixSettings, cycled_weights, mix_documents
-from tillworks.llm.packing import packing_manifest
+from tillworks.llm.packing import pack_documents
 from tillworks.llm.quality_rules import apply_quality_rules
 from tillworks.llm.queries import SOURCE_WEIGHTS
 from tillworks.sources.tables import materialize
@@ -43,8 +43,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence of at most 2,048 tokens."""
-    return packing_manifest(docs)
+    """Tokenize every row, and place its pieces of ids in sequences of at most 2,048 tokens."""
+    return pack_documents(docs)
 
 
 STAGES = [

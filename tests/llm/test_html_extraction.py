@@ -64,6 +64,7 @@ def test_marginals_equal_those_of_listing_all_labellings():
         ("<div>a<p>b</p>c<hr>d</div></div></span>e", ["a", "b", "c", "d", "e"]),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style>a<!-- b --><![if x]>c<![CDATA[d]]>", ["ac"]),
         ("<p hidden>a<p style='display: none'>b</p><p title='>'>1 < 2<button>c</button><noscript><p>d</noscript>", ["1 < 2"]),
+        ("<b>a<p>b</b> c</p>", ["a", "b c"]),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul><table><tr><td>e<td>f<tr><td>g", list("abcdefg")),
     ],
 )

@@ -7,8 +7,9 @@ import pytest
 
 from tests.llm.support import assert_matches_its_sql, with_odd_rows
 from tests.support import assert_same_rows, rows_of
+from tillworks.llm.kd_tree import Euclidean, InnerProduct, KdTree
 from tillworks.llm.queries import nearest_embeddings
-from tillworks.llm.vector_search import Euclidean, InnerProduct, KdTree, SearchSizes, top_k_search
+from tillworks.llm.vector_search import SearchSizes, top_k_search
 
 
 def vectors(spark, rows, element: str = "bigint"):

@@ -12,6 +12,8 @@ from tillworks.operators.skew import join_spread
 from tillworks.operators.windows import ordered_window
 from tillworks.sources.tables import materialize
 
+TURN_ORDER = ("unnumbered", "turn", "role", "text")
+
 
 @dataclass(frozen=True)
 class ChatTemplate:
@@ -53,7 +55,8 @@ class ChatTemplate:
 
     def read_masked(self, formatted: Column, loss_spans: Column) -> Column:
         """The unescaped texts under the loss mask."""
-        return F.transform(loss_spans, lambda span: self.unescape(F.substr(formatted, span["start"] + 1, span["length"])))
+        escaped = F.transform(loss_spans, lambda span: F.substr(formatted, span["start"] + 1, span["length"]))
+        return F.transform(escaped, self.unescape)
 
 
 def format_conversations(
@@ -78,11 +81,11 @@ def format_conversations(
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    ordered = F.sort_array(F.collect_list(F.struct("unnumbered", "turn", "role", "text")))
+    ordered = F.sort_array(F.collect_list(F.struct(*TURN_ORDER)))
     conversations = _in_segments(rows, max_turns).groupBy("conv_id", "segment").agg(ordered.alias("turns"))
     pieces = conversations.withColumn("pieces", _pieces(_merged(F.col("turns")), template, trained_roles))
-    formatted = F.array_join("pieces.text", "")
-    return pieces.select("conv_id", "segment", formatted.alias("formatted"), _spans(F.col("pieces")).alias("loss_spans"))
+    formatted, loss_spans = F.array_join("pieces.text", ""), _spans(F.col("pieces"))
+    return pieces.select("conv_id", "segment", formatted.alias("formatted"), loss_spans.alias("loss_spans"))
 
 
 def _in_segments(rows: DataFrame, max_turns: int) -> DataFrame:
@@ -94,15 +97,20 @@ def _in_segments(rows: DataFrame, max_turns: int) -> DataFrame:
     tagged = rows.withColumn("tag", F.xxhash64("turn", "text"))
     usual = join_spread(tagged, overlong, ["conv_id"], "left_anti", spread_by="tag")
     long_rows = join_spread(tagged, overlong, ["conv_id"], "left_semi", spread_by="tag")
+    continued = _cut_up(long_rows.select(*rows.columns), max_turns)
+    return usual.select(*rows.columns, F.lit(0).alias("segment")).unionByName(continued)
+
+
+def _cut_up(rows: DataFrame, max_turns: int) -> DataFrame:
     # Repeated rows would tie in any order, so they are counted here and listed again once they have their places.
-    counted = materialize(long_rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), "turns")
-    placed = ordered_window(counted, ["conv_id"], rows.columns[1:], sums={"through": "copies"})
+    counted = materialize(rows.groupBy(*rows.columns).agg(F.count("*").alias("copies")), "turns")
+    placed = ordered_window(counted, ["conv_id"], TURN_ORDER, sums={"through": "copies"})
     first, last = F.col("through") - F.col("copies"), F.col("through") - 1
-    segments = placed.withColumn("segment", F.explode(F.sequence(F.floor(first / max_turns), F.floor(last / max_turns))))
+    segments = F.sequence(F.floor(first / max_turns), F.floor(last / max_turns))
     start = F.col("segment") * max_turns
-    listed = segments.withColumn("place", F.explode(F.sequence(F.greatest(first, start), F.least(last, start + max_turns - 1))))
-    continued = listed.select(*rows.columns, F.col("segment").cast("int"))
-    return usual.select(*rows.columns, F.lit(0).alias("segment")).unionByName(continued)
+    places = F.sequence(F.greatest(first, start), F.least(last, start + max_turns - 1))
+    spread = placed.withColumn("segment", F.explode(segments)).repartition("conv_id", "segment")
+    return spread.withColumn("place", F.explode(places)).select(*rows.columns, F.col("segment").cast("int"))
 
 
 def _merged(turns: Column) -> Column:
@@ -112,9 +120,8 @@ def _merged(turns: Column) -> Column:
         last = F.try_element_at(runs, F.lit(-1))
         extended = last.withField("texts", F.array_append(last["texts"], turn["text"]))
         opened = F.struct(turn["role"].alias("role"), F.array(turn["text"]).alias("texts"))
-        return F.when(last["role"] == turn["role"], F.array_append(F.slice(runs, 1, F.size(runs) - 1), extended)).otherwise(
-            F.array_append(runs, opened)
-        )
+        continued = F.array_append(F.slice(runs, 1, F.size(runs) - 1), extended)
+        return F.when(last["role"] == turn["role"], continued).otherwise(F.array_append(runs, opened))
 
     return F.aggregate(turns, F.array().cast("array<struct<role:string,texts:array<string>>>"), add)
 
@@ -131,7 +138,8 @@ def _pieces(runs: Column, template: ChatTemplate, trained_roles: Sequence[str])
             return F.array(piece(mark), piece(template.escape(text), run["role"].isin(*trained_roles)))
 
         header = piece(F.concat(F.lit(template.turn_start), template.escape(run["role"])))
-        return F.concat(F.array(header), F.flatten(F.transform(run["texts"], of_text)), F.array(piece(F.lit(template.turn_end))))
+        body = F.flatten(F.transform(run["texts"], of_text))
+        return F.concat(F.array(header), body, F.array(piece(F.lit(template.turn_end))))
 
     return F.flatten(F.transform(runs, of_run))
 

@@ -7,7 +7,6 @@ a long comment goes with its thread. A block of text is kept if its marginal pro
 
 import math
 import re
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +35,7 @@ FURNITURE_WORDS = frozenset(
 )
 ARTICLE_WORDS = frozenset("article content entry main post story".split())
 
+NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 CONTAINER_TAGS = (PAGE, "article", "body", "div", "main", "section", "td")
 HEADLINE_BONUS = 5
 
@@ -92,10 +92,10 @@ def fit_content_model(
     def train(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by("page_id")
         model = _Pages(rows["html"]).trained(prior, rows["main_text"].to_pylist() if label else None)
-        return pa.table({"part": rows["part"][:1], "weights": [model.weights], "potentials": [model.potentials.tolist()]})
+        return pa.table({"weights": [model.weights], "potentials": [model.potentials.tolist()]})
 
     parts = labelled.join(F.broadcast(chosen), "page_id").withColumn("part", shard_of("page_id", tasks)).groupBy("part")
-    models = sorted(parts.applyInArrow(train, "part int, weights array<double>, potentials array<array<double>>").collect())
+    models = sorted(parts.applyInArrow(train, "weights array<double>, potentials array<array<double>>").collect())
     if not models:
         return prior
     return TreeModel(*(np.mean([model[name] for model in models], axis=0) for name in ("weights", "potentials")))
@@ -141,9 +141,7 @@ class _Pages:
     def _markup(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Which nodes lie in furniture, in the element marked as the article, and in one that is named like it."""
         forest, tags = self.forest, self.tags
-        words = cache(lambda names: {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)})
-        is_furniture = np.isin(tags, FURNITURE_TAGS) | [not words(names).isdisjoint(FURNITURE_WORDS) for names in self.names]
-        is_named = np.array([not words(names).isdisjoint(ARTICLE_WORDS) for names in self.names])
+        is_furniture = np.isin(tags, FURNITURE_TAGS) | self._named_with(FURNITURE_WORDS)
 
         # Whatever wraps the article is no furniture, even if it is a form or has a class like "with-sidebar".
         prose = forest.summed_up(self.chars - self.link_chars)
@@ -156,7 +154,11 @@ class _Pages:
         marked = np.where(self._anywhere_on_page(in_article), in_article, in_main)
         # The headline belongs to the article, also inside the article's own header.
         furniture &= ~(marked & forest.passed_down(tags == "h1"))
-        return furniture, marked, forest.passed_down(is_named & ~furniture & (tags != "body"))
+        return furniture, marked, forest.passed_down(self._named_with(ARTICLE_WORDS) & ~furniture & (tags != "body"))
+
+    def _named_with(self, words: frozenset[str]) -> np.ndarray:
+        matching = {names for names in set(self.names) if words.intersection(map(str.lower, NAME_WORD.findall(names)))}
+        return np.array([names in matching for names in self.names])
 
     def _features(self, furniture: np.ndarray, marked: np.ndarray, named: np.ndarray) -> np.ndarray:
         chars = self.forest.summed_up(self.chars)
@@ -182,13 +184,14 @@ class _Pages:
         An element with a headline among its paragraphs counts as if it had several times as much.
         """
         parents, leaves = self.forest.parents, np.flatnonzero(prose_chars)
-        looks = {}
-        families = np.array([looks.setdefault(look, len(looks)) for look in zip(self.pages, parents, self.tags, self.names)])
+        numbers, looks = {}, zip(self.pages, parents, self.tags, self.names)
+        families = np.array([numbers.setdefault(look, len(numbers)) for look in looks])
         # Parents come before their children, so the nearest container is the one with the highest number.
         containers = self.forest.passed_down(np.isin(self.tags, CONTAINER_TAGS) * np.arange(len(parents)))
         holders = families[containers[leaves]]
-        has_headline = np.bincount(holders, self.tags[parents[leaves]] == "h1", len(looks)) > 0
-        scores = (np.bincount(holders, prose_chars[leaves], len(looks)) * np.where(has_headline, HEADLINE_BONUS, 1))[families]
+        has_headline = np.bincount(holders, self.tags[parents[leaves]] == "h1", len(numbers)) > 0
+        held_prose = np.bincount(holders, prose_chars[leaves], len(numbers))
+        scores = (held_prose * np.where(has_headline, HEADLINE_BONUS, 1))[families]
         return self.forest.passed_down((scores > 0) & (scores == np.maximum.reduceat(scores, self.roots)[self.pages]))
 
     def _of_page(self, values: np.ndarray) -> np.ndarray:

@@ -14,11 +14,19 @@ BLOCKS = HEADINGS | frozenset(
     "tr ul".split()
 )
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+FORMATTING = frozenset("b big code em font i s small span strike strong tt u".split())
 NOT_PROSE = frozenset(
     "audio button canvas datalist iframe noscript object script select style svg template textarea title video".split()
 )
 # Elements whose end tag may be left out, each with the siblings that a new one of them ends.
-IMPLIED_ENDS = {"li": ("li",), "dt": ("dt", "dd"), "dd": ("dt", "dd"), "td": ("td", "th"), "th": ("td", "th"), "tr": ("td", "th", "tr")}
+IMPLIED_ENDS = {
+    "li": ("li",),
+    "dt": ("dt", "dd"),
+    "dd": ("dt", "dd"),
+    "td": ("td", "th"),
+    "th": ("td", "th"),
+    "tr": ("td", "th", "tr"),
+}
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 PAGE, TEXT = "#page", "#text"
@@ -75,7 +83,8 @@ class _TreeBuilder(HTMLParser):
             return
 
         around, values = self.open[-1], {name: value or "" for name, value in attrs}
-        unseen = around.unseen or tag in NOT_PROSE or "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
+        is_hidden = "hidden" in values or bool(HIDING_STYLE.search(values.get("style", "")))
+        unseen = around.unseen or tag in NOT_PROSE or is_hidden
         names = " ".join(values[name] for name in ("class", "id", "role", "itemprop") if name in values)
         block = self._add(tag, names) if tag in BLOCKS else around.block
         self.depths_by_tag[tag].append(len(self.open))
@@ -87,6 +96,8 @@ class _TreeBuilder(HTMLParser):
         if not self.depths_by_tag[tag]:
             return
         depth = self.depths_by_tag[tag][-1]
+        if tag in FORMATTING and self.open[depth].block != self.open[-1].block:
+            return
         while len(self.open) > depth:
             if self.open[-1].tag in BLOCKS and not self.open[-1].unseen:
                 self.end_text()

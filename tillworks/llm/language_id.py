@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.corpus import one_row_per_id
 
+PREDICTION = ("lang_pred", "score", "ambiguous")
 UNDETERMINED = "und"
 MAX_LANGUAGES = 1000
 MAX_GRAM = 4
@@ -28,6 +29,7 @@ IS_ASCII_NON_LETTER = np.array([not chr(point).isalpha() for point in range(128)
 MAX_EXHAUSTIVE_LANGUAGES = 6
 RANDOM_CODE_TRIALS = 200
 TRAINING_TASKS = 6
+LEAST_TEXTS_PER_TASK = 100
 EPOCHS = 3
 LEARNING_RATE = 0.5
 # Excerpts of these lengths are learned beside each whole text, so that short texts are recognized too.
@@ -79,22 +81,21 @@ def fit_language_model(labelled: DataFrame, *, sample_per_language: int = 1500,
         raise ValueError(f"There are more than {MAX_LANGUAGES} languages.")
     languages = tuple(counts) or (UNDETERMINED,)
     codewords = make_codewords(len(languages), seed)
-    weights, right, seen = np.zeros((2**FEATURE_BITS, codewords.shape[1]), np.float32), 1, 2
+    weights = np.zeros((2**FEATURE_BITS, codewords.shape[1]), np.float32)
     if len(languages) == 1:
         return LanguageModel(languages, codewords, weights, np.ones(codewords.shape))
 
     def train(rows: pa.Table) -> pa.Table:
         rows = rows.sort_by([("place", "ascending"), ("language", "ascending")])
         learned = _train(rows["text"].to_pylist(), rows["language"].to_pylist(), codewords, seed)
-        return pa.table([rows["part"][:1], *([array.tobytes()] for array in learned)], ["part", "weights", "right", "seen"])
+        return pa.table([[array.tobytes()] for array in learned], ["weights", "accuracy"])
 
-    sample = _sample(usable, counts, sample_per_language, seed)
-    tasks = max(1, min(TRAINING_TASKS, min(*counts.values(), sample_per_language) // 100))
-    parts = sample.withColumn("part", F.col("place") % tasks).groupBy("part")
-    for part in sorted(parts.applyInArrow(train, "part int, weights binary, right binary, seen binary").collect()):
+    tasks = max(1, min(TRAINING_TASKS, min(*counts.values(), sample_per_language) // LEAST_TEXTS_PER_TASK))
+    parts = _sample(usable, counts, sample_per_language, seed).withColumn("part", F.col("place") % tasks).groupBy("part")
+    accuracy = np.zeros(codewords.shape)
+    for part in sorted(parts.applyInArrow(train, "weights binary, accuracy binary").collect()):
         weights += np.frombuffer(part.weights, np.float32).reshape(weights.shape) / tasks
-        right, seen = right + np.frombuffer(part.right).reshape(codewords.shape), seen + np.frombuffer(part.seen)
-    accuracy = right / seen[:, None]
+        accuracy += np.frombuffer(part.accuracy).reshape(accuracy.shape)
     return LanguageModel(languages, codewords, weights, accuracy / accuracy.sum(axis=1, keepdims=True))
 
 
@@ -117,12 +118,10 @@ def identify_languages(documents: DataFrame, model: LanguageModel, *, min_lead:
         scores = model.decode(margins) * known[:, None]
         second, best = np.sort(np.pad(scores, ((0, 0), (0, 1))))[:, -2:].T
         names = np.where(known, np.array(model.languages, object)[scores.argmax(axis=1)], UNDETERMINED)
-        return pa.StructArray.from_arrays(
-            [pa.array(names, pa.string()), best, best - second < min_lead], ["lang_pred", "score", "ambiguous"]
-        )
+        return pa.StructArray.from_arrays([pa.array(names, pa.string()), best, best - second < min_lead], PREDICTION)
 
     prediction = predict(F.when(_has_letter(), F.col("text")))
-    return one_row_per_id(documents).withColumns({name: prediction[name] for name in ("lang_pred", "score", "ambiguous")})
+    return one_row_per_id(documents).withColumns({name: prediction[name] for name in PREDICTION})
 
 
 def make_codewords(languages: int, seed: int = 0) -> np.ndarray:
@@ -174,10 +173,8 @@ def _examples(text: str, random: np.random.Generator) -> Iterator[tuple[np.ndarr
             yield _features(text[start : start + length])
 
 
-def _train(
-    texts: list[str], languages: list[int], codewords: np.ndarray, seed: int
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All bits' classifiers by AdaGrad, and per language how often each bit was right of the examples seen.
+def _train(texts: list[str], languages: list[int], codewords: np.ndarray, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """All bits' classifiers by AdaGrad, and the smoothed accuracy of each bit for each language.
 
     An example is scored before it is learned from, and excerpts are new in every epoch, so the scores are fair.
     """
@@ -195,4 +192,4 @@ def _train(
                 errors = bits * np.exp(-np.logaddexp(0, agreement))
                 squares[hashes] += values**2 * np.mean(errors**2)
                 weights[hashes] += np.outer(LEARNING_RATE * values / np.sqrt(squares[hashes]), errors)
-    return weights, right, seen
+    return weights, (right + 1) / (seen[:, None] + 2)

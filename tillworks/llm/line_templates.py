@@ -94,10 +94,8 @@ def _lines_in_busy_leaves(documents: DataFrame, rules: TemplateRules) -> DataFra
 
 def _with_templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``template`` of each line that has enough in common with others of its leaf."""
-    tokens = lines.select(
-        "doc_id", "line_number", "leaf", F.size("tokens").alias("length"), F.posexplode("tokens").alias("place", "token")
-    )
-    fields = tokens.withColumn("field", F.xxhash64("leaf", "place", "token")).drop("leaf")
+    tokens = lines.select("*", F.size("tokens").alias("length"), F.posexplode("tokens").alias("place", "token"))
+    fields = tokens.withColumn("field", F.xxhash64("leaf", "place", "token")).drop("leaf", "tokens")
     supports = fields.groupBy("field").agg(F.count("*").alias("support"))
     common = materialize(supports.filter(F.col("support") >= rules.min_documents), "fields")
     most_common_first = F.sort_array(F.collect_list(F.struct("support", "place", "token")), asc=False)
@@ -131,5 +129,4 @@ def _rendered(constants: Column, length: Column) -> Column:
         last_gap = length - F.element_at(ordered, -1)["place"] - 1
         return F.concat(F.array_join(F.transform(ordered, with_gap), " "), F.repeat(F.lit(f" {WILDCARD}"), last_gap))
 
-    by_place = F.transform(constants, lambda field: F.struct(field["place"].alias("place"), field["token"].alias("token")))
-    return bound(F.sort_array(by_place), render)
+    return bound(F.sort_array(F.transform(constants, lambda field: field.dropFields("support"))), render)

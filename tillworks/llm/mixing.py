@@ -90,7 +90,8 @@ def mix_documents(
     leading_words = F.array_join(F.slice(spaced_words, 1, F.col("words").cast("int")), "")
     text = F.when(F.col("is_cut"), leading_words).otherwise(F.col("text"))
     draw = F.xxhash64(F.lit(settings.seed), "doc_id", "epoch")
-    copies = with_findings(documents, placements, text=text, epoch=F.col("epoch"), shard=F.col("shard"), shuffle_key=draw)
+    place = {"epoch": F.col("epoch"), "shard": F.col("shard"), "shuffle_key": draw}
+    copies = with_findings(documents, placements, text=text, **place)
     return copies.filter(F.col("shard").isNotNull()).repartition("shard").sortWithinPartitions("shard", "shuffle_key")
 
 
@@ -190,7 +191,7 @@ def _copies(laid_out: DataFrame, settings: MixSettings) -> DataFrame:
 def _splitting_tree(sources: DataFrame, source_count: int, shards: int, seed: int) -> DataFrame:
     """The ``shard`` of every ``slot`` of every ``source_number``.
 
-    A node owns ``shards`` shards from ``shard`` on, and of each source ``counts`` slots from its entry in ``firsts`` on.
+    A node owns ``shards`` shards from ``shard`` on, and of each source ``counts`` slots from ``firsts`` on.
     """
     quotas = F.sort_array(F.collect_list(F.struct("source_number", "quota")))["quota"]
     nodes = sources.agg(quotas.alias("counts"), F.zeroifnull(F.sum("quota")).alias("blocks")).withColumns(
@@ -204,7 +205,9 @@ def _splitting_tree(sources: DataFrame, source_count: int, shards: int, seed: in
     draw = multivariate_hypergeometric(
         F.col("counts"), source_count, left_blocks, F.xxhash64(F.lit(seed), "shard", "shards")
     )
-    left = child(counts=F.col("left"), blocks=left_blocks, firsts=F.col("firsts"), shard=F.col("shard"), shards=left_shards)
+    left = child(
+        counts=F.col("left"), blocks=left_blocks, firsts=F.col("firsts"), shard=F.col("shard"), shards=left_shards
+    )
     right = child(
         counts=F.zip_with("counts", "left", lambda count, taken: count - taken),
         blocks=F.col("blocks") - left_blocks,

@@ -56,7 +56,9 @@ def apply_quality_rules(
     return cleaned.withColumns({"base_failed": failed, "kept": ~failed & ~F.col("depleted")})
 
 
-def remove_frequent_lines(documents: DataFrame, *, host: str = "source", limits: LineLimits = LineLimits()) -> DataFrame:
+def remove_frequent_lines(
+    documents: DataFrame, *, host: str = "source", limits: LineLimits = LineLimits()
+) -> DataFrame:
     """Remove from ``text`` the lines that occur in too many documents of the same ``host``.
 
     Lines compare without regard to case, spacing or the value of numbers, and count once per document. Documents

@@ -16,7 +16,9 @@ from pyspark.sql import DataFrame
 from tillworks.llm.shards import QUESTIONS, Lookup, answered, shard_of
 from tillworks.llm.word_arrays import Words, boundaries, paired, window_hashes
 
-PROFILES = "doc_id bigint, size bigint, unshared bigint, prefix array<bigint>, other_prefixes array<array<int>>, text string"
+PROFILES = """
+    doc_id bigint, size bigint, unshared bigint, prefix array<bigint>, other_prefixes array<array<int>>, text string
+"""
 
 
 class ShingleSets:

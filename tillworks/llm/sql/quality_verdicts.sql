@@ -26,7 +26,8 @@ WITH texts AS (
            frequency > 100 OR (frequency > 3 AND frequency > 0.02 * host_documents) AS frequent
     FROM normalized
 ), boilerplate AS (
-    SELECT doc_id, count(*) FILTER (frequent) AS removed_lines, coalesce(sum(size) FILTER (frequent), 0) AS removed_words,
+    SELECT doc_id, count(*) FILTER (frequent) AS removed_lines,
+           coalesce(sum(size) FILTER (frequent), 0) AS removed_words,
            sum(size) - removed_words < greatest(25, 0.5 * sum(size)) AS is_depleted
     FROM judged
     GROUP BY doc_id

@@ -25,7 +25,9 @@ MAX_REMEMBERED_BYTES = 64 * 2**20
 TEXTS_PER_CALL = 2000
 
 
-def tokenize_into_pieces(documents: DataFrame, tokenizer_file: str | None, *, max_tokens: int, end_id: int) -> DataFrame:
+def tokenize_into_pieces(
+    documents: DataFrame, tokenizer_file: str | None, *, max_tokens: int, end_id: int
+) -> DataFrame:
     """Encode each whole ``text`` without special tokens, add ``end_id``, and cut after every ``max_tokens`` ids.
 
     ``tokenizer_file`` is a JSON file of the ``tokenizers`` library, by default ``word_bpe_49k.json`` in the
@@ -48,7 +50,8 @@ def tokenize_into_pieces(documents: DataFrame, tokenizer_file: str | None, *, ma
         for batch in batches:
             for rows in slices_by_size(batch["text"], WORKING_BYTES):
                 ids, bounds = encoder.encode(batch["text"][rows])
-                yield _pieces(batch["doc_id"][rows], np.insert(ids, bounds[1:], end_id), np.diff(bounds) + 1, max_tokens)
+                ended = np.insert(ids, bounds[1:], end_id)
+                yield _pieces(batch["doc_id"][rows], ended, np.diff(bounds) + 1, max_tokens)
 
     return texts.filter(F.col("doc_id").isNotNull()).mapInArrow(tokenize, PIECES)
 

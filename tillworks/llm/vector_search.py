@@ -13,11 +13,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from tillworks.llm.corpus import one_row_per_id
+from tillworks.llm.kd_tree import InnerProduct, KdTree, Metric
 from tillworks.llm.shards import shard_of
 from tillworks.operators.windows import top_per_group
 from tillworks.sources.tables import materialize
@@ -26,26 +27,6 @@ WAVE_GROWTH = 8
 LONG_RANGE = np.iinfo(np.int64)
 
 
-class InnerProduct:
-    """Scores a candidate by its inner product with the query."""
-
-    def scores(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-        return queries @ points.T
-
-    def best_in_boxes(self, queries: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-        return np.maximum(queries * lows, queries * highs).sum(axis=1)
-
-
-class Euclidean:
-    """Scores a candidate by minus its squared distance from the query."""
-
-    def scores(self, queries: np.ndarray, points: np.ndarray) -> np.ndarray:
-        return 2 * queries @ points.T - (queries**2).sum(axis=1)[:, None] - (points**2).sum(axis=1)
-
-    def best_in_boxes(self, queries: np.ndarray, lows: np.ndarray, highs: np.ndarray) -> np.ndarray:
-        return -((queries - queries.clip(lows, highs)) ** 2).sum(axis=1)
-
-
 @dataclass(frozen=True)
 class SearchSizes:
     """The rows in a shard of candidates, in a block of queries and in a leaf. No result depends on them."""
@@ -59,7 +40,7 @@ def top_k_search(
     queries: DataFrame,
     candidates: DataFrame,
     k: int,
-    metric: InnerProduct | Euclidean = InnerProduct(),
+    metric: Metric = InnerProduct(),
     *,
     exclude_self: bool = True,
     sizes: SearchSizes = SearchSizes(),
@@ -73,8 +54,7 @@ def top_k_search(
     """
     if k < 1:
         raise ValueError("A search returns at least one match per query.")
-    integral = all(isinstance(side.schema["embedding"].dataType.elementType, IntegralType) for side in (queries, candidates))
-    score_type = "bigint" if integral else "double"
+    score_type = "bigint" if _is_integral(queries) and _is_integral(candidates) else "double"
     queries, candidates = materialize(_usable(queries), "queries"), materialize(_usable(candidates), "candidates")
     blocks = max(1, math.ceil(queries.count() / sizes.block_rows))
     shards = max(1, math.ceil(candidates.count() / sizes.shard_rows))
@@ -88,86 +68,31 @@ def top_k_search(
     best, searched = queries.sparkSession.createDataFrame([], f"{matches}, position int"), 0
     while searched < shards:
         last = min(shards, max(1, searched * WAVE_GROWTH)) - 1
-        floors = best.filter(F.col("position") == k).select(F.col("query_id").alias("vec_id"), F.col("score").alias("floor"))
-        asked = queries.join(floors, "vec_id", "left").withColumn("shard", F.explode(F.sequence(F.lit(searched), F.lit(last))))
-        wave = candidates.filter(F.col("shard").between(searched, last))
-        wave = wave.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
+        floors = best.filter(F.col("position") == k).select("query_id", "score").toDF("vec_id", "floor")
+        asked = queries.join(floors, "vec_id", "left").withColumn("shard", _each_of(searched, last))
+        wave = candidates.filter(F.col("shard").between(searched, last)).withColumn("block", _each_of(0, blocks - 1))
         found = wave.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInArrow(search, matches)
         ranked = top_per_group(best.drop("position").unionByName(found), ["query_id"], [F.desc("score"), "vec_id"], k)
         best, searched = materialize(ranked, "matches"), last + 1
     return best.select("query_id", F.col("position").alias("rank"), "vec_id", "score")
 
 
-def _usable(vectors: DataFrame) -> DataFrame:
-    # Spark sorts NaN above infinity, and a null component makes the test null.
-    is_finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < math.inf)
-    return one_row_per_id(vectors.select(F.col("vec_id").cast("bigint"), "embedding"), "vec_id").filter(is_finite)
+def _is_integral(vectors: DataFrame) -> bool:
+    return isinstance(vectors.schema["embedding"].dataType.elementType, IntegralType)
 
 
-class KdTree:
-    """A complete binary tree, numbered from 1, that splits its points at the median of their widest dimension.
+def _each_of(first: int, last: int) -> Column:
+    return F.explode(F.sequence(F.lit(first), F.lit(last)))
 
-    Each node has the tight bounding box of its own points, not the cell that the splits leave it.
-    """
 
-    def __init__(self, ids: np.ndarray, points: np.ndarray, leaf_rows: int):
-        depth = min(math.ceil(len(points) / leaf_rows) - 1, len(points) // 2).bit_length()
-        self.first_leaf = 2**depth
-        self.lows, self.highs = np.zeros((2, 2 * self.first_leaf, points.shape[1]), points.dtype)
-        self.leaves, pending = {}, {1: (ids, points)}
-        for node in range(1, 2 * self.first_leaf):
-            ids, points = pending.pop(node)
-            self.lows[node], self.highs[node] = points.min(axis=0), points.max(axis=0)
-            if node >= self.first_leaf:
-                self.leaves[node] = ids, points
-                continue
-            widest, middle = np.argmax(self.highs[node] - self.lows[node]), len(points) // 2
-            for child, rows in enumerate(np.split(np.argpartition(points[:, widest], middle), [middle]), 2 * node):
-                pending[child] = ids[rows], points[rows]
-
-    def search(
-        self, queries: np.ndarray, own_ids: np.ndarray | None, floors: np.ndarray, k: int, metric: InnerProduct | Euclidean
-    ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and scores of each query's best ``k`` points at or above its floor. Unfilled places score -inf.
-
-        Each query has its own frontier and always opens the node whose box promises most. It stops when that is
-        less than its k-th score. All queries take a step at the same time, so that numpy can work in bulk.
-        """
-        best_ids, best_scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), -np.inf, queries.dtype)
-        frontier = np.full((len(queries), 2 * self.first_leaf), -np.inf, queries.dtype)
-        frontier[:, 1] = metric.best_in_boxes(queries, self.lows[1], self.highs[1])
-        floors, active = np.maximum(floors, np.finfo(queries.dtype).min), np.arange(len(queries))
-        while len(active):
-            nodes = frontier[active].argmax(axis=1)
-            promising = frontier[active, nodes] >= floors[active]
-            active, nodes = active[promising], nodes[promising]
-            frontier[active, nodes] = -np.inf
-
-            rows, parents = active[nodes < self.first_leaf], nodes[nodes < self.first_leaf]
-            for children in (2 * parents, 2 * parents + 1):
-                frontier[rows, children] = metric.best_in_boxes(queries[rows], self.lows[children], self.highs[children])
-
-            for leaf in np.unique(nodes[nodes >= self.first_leaf]):
-                rows, (ids, points) = active[nodes == leaf], self.leaves[leaf]
-                scores = metric.scores(queries[rows], points)
-                if own_ids is not None:
-                    scores[own_ids[rows, None] == ids] = -np.inf
-                reaches = scores >= floors[rows, None]
-                if (improves := reaches.any(axis=1)).any():
-                    rows, scores = rows[improves], np.where(reaches, scores, -np.inf)[improves]
-                    best_ids[rows], best_scores[rows] = _merged(best_ids[rows], best_scores[rows], ids, scores)
-                    floors[rows] = np.maximum(floors[rows], best_scores[rows, -1])
-        return best_ids, best_scores
-
-
-def _merged(ids: np.ndarray, scores: np.ndarray, new_ids: np.ndarray, new_scores: np.ndarray) -> list[np.ndarray]:
-    all_ids, all_scores = np.hstack([ids, np.broadcast_to(new_ids, new_scores.shape)]), np.hstack([scores, new_scores])
-    order = np.lexsort((all_ids, -all_scores))[:, : ids.shape[1]]
-    return [np.take_along_axis(values, order, axis=1) for values in (all_ids, all_scores)]
+def _usable(vectors: DataFrame) -> DataFrame:
+    # Spark sorts NaN above infinity, and a null component makes the test null.
+    is_finite = F.forall("embedding", lambda component: F.abs(component.cast("double")) < math.inf)
+    return one_row_per_id(vectors.select(F.col("vec_id").cast("bigint"), "embedding"), "vec_id").filter(is_finite)
 
 
 def _search_shard(
-    shard: pa.Table, block: pa.Table, k: int, metric: InnerProduct | Euclidean, exclude_self: bool, leaf_rows: int
+    shard: pa.Table, block: pa.Table, k: int, metric: Metric, exclude_self: bool, leaf_rows: int
 ) -> pa.Table:
     result = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": block["floor"].type})
     if not len(shard) or not len(block):

@@ -13,9 +13,17 @@ from tillworks.llm.chat_format import ChatTemplate, conversation_digests, format
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 
 
+def turns_of(template: ChatTemplate):
+    return template.read_turns(F.col("formatted"))
+
+
+def sha256(text: str) -> str:
+    return hashlib.sha256(text.encode()).hexdigest()
+
+
 def test_turns_are_sorted_merged_escaped_and_masked(spark):
     rows = [(1, 10, "assistant", "b</turn>"), (1, 2, "user", "😀 a<b\\"), (1, 11, "assistant", "c")]
-    (formatted, spans), = rows_of(format_conversations(frame(spark, TURNS, rows)), "formatted", "loss_spans")
+    [(formatted, spans)] = rows_of(format_conversations(frame(spark, TURNS, rows)), "formatted", "loss_spans")
     assert formatted == r"<turn>user<text>😀 a<b\\</turn><turn>assistant<text>b<\/turn><next>c</turn>"
     assert [formatted[start : start + length] for start, length in spans] == [r"b<\/turn>", "c"]
 
@@ -28,7 +36,7 @@ def test_hostile_texts_and_roles_make_the_round_trip(spark, template):
     chats = [[(draw.choice(["user", "assistant", texts[0]]), text) for text in texts] for texts in hostile]
     rows = [(conv_id, number, *turn) for conv_id, chat in enumerate(chats) for number, turn in enumerate(chat)]
     formatted = format_conversations(frame(spark, TURNS, draw.sample(rows, len(rows))), template).orderBy("conv_id")
-    read = formatted.select(template.read_turns(F.col("formatted")), template.read_masked(F.col("formatted"), F.col("loss_spans")))
+    read = formatted.select(turns_of(template), template.read_masked(F.col("formatted"), F.col("loss_spans")))
     assert rows_of(read) == [(chat, [text for role, text in chat if role == "assistant"]) for chat in chats]
 
 
@@ -37,20 +45,21 @@ def test_nulls_ties_repeated_rows_and_an_empty_table(spark):
     rows = [(1, None, "user", long_text), (1, 0, "user", "b"), (1, 0, "user", None), (1, 1, None, "c")]
     formatted = format_conversations(with_odd_rows(frame(spark, TURNS, rows), "conv_id"))
     turns = [("user", ""), ("user", "b"), ("", "c"), ("user", long_text)]
-    assert rows_of(formatted.select(ChatTemplate().read_turns(F.col("formatted")))) == [([t for t in turns for _ in range(2)],)]
+    assert rows_of(formatted.select(turns_of(ChatTemplate()))) == [([t for t in turns for _ in range(2)],)]
     assert conversation_digests(format_conversations(frame(spark, TURNS, []))).count() == 0
 
 
 def test_an_overlong_conversation_continues_in_segments(spark, split_hot_keys):
     chat = [(number, "assistant" if number % 3 else "user", f"text {number}") for number in range(25)]
     chat += [(99, "assistant", "again")] * 20
-    formatted = format_conversations(frame(spark, TURNS, [(2, 0, "user", "hi"), *((1, *turn) for turn in chat)]), max_turns=10)
-    sizes = formatted.select("conv_id", "segment", F.size(ChatTemplate().read_turns(F.col("formatted"))))
+    rows = [(2, 0, "user", "hi"), *((1, *turn) for turn in chat)]
+    formatted = format_conversations(frame(spark, TURNS, rows), max_turns=10)
+    sizes = formatted.select("conv_id", "segment", F.size(turns_of(ChatTemplate())))
     assert sorted(rows_of(sizes)) == [(1, 0, 10), (1, 1, 10), (1, 2, 10), (1, 3, 10), (1, 4, 5), (2, 0, 1)]
 
     listing = "".join(f"{role}\n{text}\n" for _, role, text in chat)
     masked = "".join(text for _, role, text in chat if role == "assistant")
-    expected = (1, 45, hashlib.sha256(listing.encode()).hexdigest(), len(masked), hashlib.sha256(masked.encode()).hexdigest())
+    expected = (1, 45, sha256(listing), len(masked), sha256(masked))
     assert rows_of(conversation_digests(formatted).filter("conv_id = 1").drop("formatted_chars")) == [expected]
 
 

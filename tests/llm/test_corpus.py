@@ -12,7 +12,8 @@ from tillworks.llm.word_arrays import Words, slices_by_size, window_hashes
 
 def test_one_row_per_id_does_not_depend_on_the_order_of_the_rows(spark):
     rows = [(1, "a"), (1, "b"), (1, None), (2, None), (2, None), (None, "c")]
-    chosen = [sorted(rows_of(one_row_per_id(frame(spark, "doc_id bigint, row string", order)))) for order in (rows, rows[::-1])]
+    tables = [frame(spark, "doc_id bigint, row string", order) for order in (rows, rows[::-1])]
+    chosen = [sorted(rows_of(one_row_per_id(table))) for table in tables]
     assert chosen[0] == chosen[1] and [doc_id for doc_id, _ in chosen[0]] == [1, 2]
 
 
@@ -29,5 +30,5 @@ def test_windows_hash_alike_exactly_if_their_words_are_equal(texts, width):
 
 def test_slices_cover_every_text_once():
     texts = pa.array(["x" * 30, None, "", "yy", "x" * 8, "z"])
-    assert [texts[rows].to_pylist() for rows in slices_by_size(texts, 10)] == [["x" * 30], [None, "", "yy", "x" * 8], ["z"]]
+    assert list(slices_by_size(texts, 10)) == [slice(0, 1), slice(1, 5), slice(5, 6)]
     assert not list(slices_by_size(texts[:0], 10))

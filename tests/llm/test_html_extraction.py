@@ -26,7 +26,8 @@ LAYOUTS = [
     "<div class=post><h1>{title}</h1>{body}</div><div class=sideBar widget>{links}</div></div>"
     "<div class=commentList><div><p>{junk}</div></div><div id=footer>{junk}</div>",
     "<form><table><tr><td>{links}<td><h1>{title}</h1>{body}<td><ul><li>{links}</ul></table></form><div>{site}</div>",
-    "<div class=a><div class=b>{links}</div><div class=c><h1>{title}</h1>{body}</div><div class=d><p>{junk}</div></div>",
+    "<div class=a><div class=b>{links}</div><div class=c><h1>{title}</h1>{body}</div>"
+    "<div class=d><p>{junk}</div></div>",
     "<nav>{links}</nav><main><h1>{title}</h1><div>{body}</div><form><label>{junk}</label></form></main><p>{junk}",
 ]
 
@@ -63,7 +64,8 @@ def test_marginals_equal_those_of_listing_all_labellings():
         ("<p>a<b>b</b> \n c<br>d<p>e &amp;lt; &#x1F600;&nbsp;&eacute;", ["ab c d", "e &lt; 😀 é"]),
         ("<div>a<p>b</p>c<hr>d</div></div></span>e", ["a", "b", "c", "d", "e"]),
         ("<title>t</title><script>x='</p>'</script><style>p{}</style>a<!-- b --><![if x]>c<![CDATA[d]]>", ["ac"]),
-        ("<p hidden>a<p style='display: none'>b</p><p title='>'>1 < 2<button>c</button><noscript><p>d</noscript>", ["1 < 2"]),
+        ("<p hidden>a<p style='display: none'>b</p><p title='>'>1 < 2", ["1 < 2"]),
+        ("<p>a<button>b</button><noscript><p>c</noscript>", ["a"]),
         ("<b>a<p>b</b> c</p>", ["a", "b c"]),
         ("<ul><li>a<ul><li>b</ul>c<li>d</ul><table><tr><td>e<td>f<tr><td>g", list("abcdefg")),
     ],
@@ -90,7 +92,8 @@ def test_a_model_of_the_sample_pages_handles_other_layouts(spark, corpus_dir):
 
 @pytest.mark.parametrize("label", ["main_text", None])
 def test_training_from_no_knowledge_generalises_to_held_out_pages(spark, label):
-    pages, ignorant = frame(spark, PAGES, map(made_up_page, range(400))), TreeModel(PRIOR_MODEL.weights * 0, np.zeros((2, 2)))
+    pages = frame(spark, PAGES, map(made_up_page, range(400)))
+    ignorant = TreeModel(PRIOR_MODEL.weights * 0, np.zeros((2, 2)))
     model = fit_content_model(pages.filter("page_id >= 100"), label=label, sample_pages=200, prior=ignorant)
     assert extract_main_text(pages.filter("page_id < 100"), model).filter("text = main_text").count() >= 95
     assert np.trace(model.potentials) > np.trace(model.potentials[::-1])
@@ -101,5 +104,7 @@ def test_odd_pages_and_an_empty_table(spark):
     expected = {None: "", "": "", "<nav><a href=x>Home</a></nav>": "", "<": "<", "plain text": "plain text"}
     expected |= {f"<article><p>{long_text}": long_text, f"<article>{'<div>' * 3000}deep": "deep"}
     pages = with_odd_rows(frame(spark, PAGES, enumerate(expected)), "page_id")
-    assert rows_of(extract_main_text(pages, fit_content_model(pages)).orderBy("page_id"), "html", "text") == list(expected.items())
-    assert fit_content_model(pages.limit(0)) is PRIOR_MODEL and extract_main_text(pages.limit(0), PRIOR_MODEL).count() == 0
+    extracted = extract_main_text(pages, fit_content_model(pages))
+    assert rows_of(extracted.orderBy("page_id"), "html", "text") == list(expected.items())
+    assert fit_content_model(pages.limit(0)) is PRIOR_MODEL
+    assert extract_main_text(pages.limit(0), PRIOR_MODEL).count() == 0

@@ -19,8 +19,8 @@ def shingles(text: str | None, width: int) -> set[tuple]:
 
 
 def brute_force_links(texts: list, similarity: Similarity) -> list[tuple[int, int, float]]:
-    sets = [shingles(text, similarity.shingle_words) for text in texts]
-    scored = ((b, a, Fraction(len(x & y), len(x | y))) for (a, x), (b, y) in combinations(enumerate(sets), 2) if x and y)
+    sets = enumerate(shingles(text, similarity.shingle_words) for text in texts)
+    scored = ((b, a, Fraction(len(x & y), len(x | y))) for (a, x), (b, y) in combinations(sets, 2) if x and y)
     return [(b, a, float(score)) for b, a, score in scored if score >= Fraction(str(similarity.threshold))]
 
 
@@ -29,7 +29,7 @@ def brute_force_groups(texts: list, similarity: Similarity) -> list[tuple[int, i
     for a, b, _ in brute_force_links(texts, similarity):
         merged = {labels[a], labels[b]}
         labels = [min(merged) if label in merged else label for label in labels]
-    return [(number, len(shingles(text, similarity.shingle_words)), labels[number]) for number, text in enumerate(texts)]
+    return [(n, len(shingles(text, similarity.shingle_words)), labels[n]) for n, text in enumerate(texts)]
 
 
 def families(seed: int, count: int = 150) -> list[str]:
@@ -46,15 +46,29 @@ def families(seed: int, count: int = 150) -> list[str]:
     return [" ".join(text) for text in texts]
 
 
+def pairs_reaching(step: str, monkeypatch) -> list[int]:
+    """A list to which every call of one of the join's steps adds its number of different pairs."""
+    counts, run_step = [], getattr(jaccard_join._Join, step)
+
+    def counting(join, pairs):
+        counts.append(pairs.distinct().count())
+        return run_step(join, pairs)
+
+    monkeypatch.setattr(jaccard_join._Join, step, counting)
+    return counts
+
+
 def test_groups_match_plain_sql(spark, corpus_dir):
     assert_matches_its_sql(spark, near_duplicate_groups, corpus_dir, "documents")
 
 
 def test_groups_match_brute_force_when_all_work_is_split_finely(spark, split_hot_keys, small_shards, monkeypatch):
-    for name, value in dict(MAX_PIVOT_PASSES=2, AFFORDABLE_PAIRS_PER_POSTING=0, POSTINGS_PER_BLOCK=4, SHINGLES_PER_BATCH=1000).items():
+    limits = dict(MAX_PIVOT_PASSES=2, AFFORDABLE_PAIRS_PER_POSTING=0, POSTINGS_PER_BLOCK=4, SHINGLES_PER_BATCH=1000)
+    for name, value in limits.items():
         monkeypatch.setattr(jaccard_join, name, value)
     texts, similarity = families(1), Similarity(3, 0.8)
-    assert_same_rows(rows_of(similarity_groups(documents(spark, texts), similarity)), brute_force_groups(texts, similarity))
+    groups = similarity_groups(documents(spark, texts), similarity)
+    assert_same_rows(rows_of(groups), brute_force_groups(texts, similarity))
 
 
 @pytest.mark.parametrize("similarity", [Similarity(1, 0.9, orders=1), Similarity(5, 0.5, orders=6)])
@@ -63,12 +77,12 @@ def test_pairs_match_brute_force(spark, similarity):
     links, copies = similar_pairs(documents(spark, texts), similarity)
     later = {number: texts.index(text) for number, text in enumerate(texts) if texts.index(text) < number}
     assert dict(rows_of(copies)) == later
-    assert_same_rows(rows_of(links), [link for link in brute_force_links(texts, similarity) if not later.keys() & link[:2]])
+    expected = [link for link in brute_force_links(texts, similarity) if not later.keys() & link[:2]]
+    assert_same_rows(rows_of(links), expected)
 
 
 def test_the_further_orders_spare_verifications(spark, monkeypatch):
-    verified, verify = [], jaccard_join._Join._verified
-    monkeypatch.setattr(jaccard_join._Join, "_verified", lambda join, pairs: verified.append(pairs.count()) or verify(join, pairs))
+    verified = pairs_reaching("_verified", monkeypatch)
     draw, vocabulary = random.Random(0), words(prose(0, 300))
     corpus = documents(spark, [" ".join(draw.sample(vocabulary, 20)) for _ in range(200)])
     for orders in (1, 3):
@@ -77,10 +91,7 @@ def test_the_further_orders_spare_verifications(spark, monkeypatch):
 
 
 def test_a_large_group_of_near_copies_takes_a_linear_number_of_comparisons(spark, monkeypatch):
-    compared, links_among = [], jaccard_join._Join._links_among
-    monkeypatch.setattr(
-        jaccard_join._Join, "_links_among", lambda join, pairs: compared.append(pairs.distinct().count()) or links_among(join, pairs)
-    )
+    compared = pairs_reaching("_links_among", monkeypatch)
     texts = [f"{prose('original', 100)} copy{number}" for number in range(1500)]
     assert rows_of(drop_near_duplicates(documents(spark, texts)), "doc_id") == [(0,)]
     assert sum(compared) < 2 * len(texts)
@@ -88,7 +99,8 @@ def test_a_large_group_of_near_copies_takes_a_linear_number_of_comparisons(spark
 
 def test_odd_rows_ties_and_an_empty_table(spark):
     at_threshold = [prose("tie", 11), prose("tie", 12), prose("below", 10), prose("below", 11)]
-    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one one", "one  One", *at_threshold, prose("long", 30_000), prose("long", 29_000)]
+    texts = [*ODD_TEXTS, *ODD_TEXTS, "ONE", "one one", "one  One", *at_threshold]
+    texts += [prose("long", 30_000), prose("long", 29_000)]
     similarity = Similarity(3, 0.9)
     groups = similarity_groups(with_odd_rows(documents(spark, texts)), similarity)
     assert_same_rows(rows_of(groups), brute_force_groups(texts, similarity))

@@ -35,10 +35,12 @@ def test_held_out_documents_of_the_sample_corpus(spark, corpus_dir):
 
 def test_many_languages_from_a_bounded_sample(spark):
     rows = [(30 * language + n, made_up_text(language, n), f"l{language}") for language in range(9) for n in range(30)]
-    model = fit_language_model(with_odd_rows(frame(spark, DOCUMENTS, [*rows, (-1, None, "x"), (-2, "abc", None)])), sample_per_language=20)
+    rows += [(-1, None, "x"), (-2, "abc", None)]
+    model = fit_language_model(with_odd_rows(frame(spark, DOCUMENTS, rows)), sample_per_language=20)
     texts = [made_up_text(language, 99, 8) for language in range(9)]
     late_evidence = f"{made_up_text(0, 0, 200)} {made_up_text(1, 0, 20_000)}"
-    predicted = identify_languages(documents(spark, [*texts, late_evidence, "qqq xxx"]), model).orderBy("doc_id").collect()
+    corpus = documents(spark, [*texts, late_evidence, "qqq xxx"])
+    predicted = identify_languages(corpus, model).orderBy("doc_id").collect()
     assert [(row.lang_pred, row.ambiguous) for row in predicted[:10]] == [(f"l{n}", False) for n in [*range(9), 1]]
     assert predicted[10].ambiguous and len(model.languages) == 9
 

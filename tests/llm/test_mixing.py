@@ -40,7 +40,8 @@ def test_draws_follow_the_hypergeometric_distribution(spark):
     counts = dict(rows_of(spark.range(20_000).groupBy(outcome).count()))
     assert set(counts) == set(range(3, 8))
     for marked, count in counts.items():
-        assert count / 20_000 == pytest.approx(math.comb(7, marked) * math.comb(5, 8 - marked) / math.comb(12, 8), abs=0.012)
+        chance = math.comb(7, marked) * math.comb(5, 8 - marked) / math.comb(12, 8)
+        assert count / 20_000 == pytest.approx(chance, abs=0.012)
 
 
 def test_large_multivariate_draws_add_up_and_have_the_right_spread(spark):
@@ -66,14 +67,16 @@ def test_the_sample_corpus_meets_its_targets_to_the_word(spark, corpus_dir):
 
 
 def test_shards_share_out_the_blocks_evenly_whatever_the_partitioning(spark, settings):
-    corpus = frame(spark, DOCUMENTS, [(number, "word", "en", "hot" if number % 3 else "rare") for number in range(3000)])
+    corpus = frame(spark, DOCUMENTS, [(n, "word", "en", "hot" if n % 3 else "rare") for n in range(3000)])
     mix, weights = MixSettings(block_words=1, min_shards=7), fixed_weights({"hot": 1, "rare": 3})
     placements = rows_of(plan_mix(corpus, weights, mix).placements, "doc_id", "epoch", "shard")
     assert len({placement[:2] for placement in placements}) == len(placements) == 3000
     assert set(Counter(shard for *_, shard in placements).values()) == {428, 429}
-    assert all(280 < count < 365 for count in Counter(shard for doc_id, _, shard in placements if doc_id % 3 == 0).values())
+    rare_per_shard = Counter(shard for doc_id, _, shard in placements if doc_id % 3 == 0)
+    assert all(280 < count < 365 for count in rare_per_shard.values())
     with settings({"spark.sql.shuffle.partitions": 3}):
-        assert_same_rows(rows_of(plan_mix(corpus.repartition(5), weights, mix).placements, "doc_id", "epoch", "shard"), placements)
+        again = plan_mix(corpus.repartition(5), weights, mix).placements
+        assert_same_rows(rows_of(again, "doc_id", "epoch", "shard"), placements)
 
 
 @pytest.mark.parametrize("whole_documents", [False, True])
@@ -82,8 +85,8 @@ def test_small_sources_run_dry_and_odd_rows_do_no_harm(spark, whole_documents):
     rows = [(source, prose((source, n), 20)) for source, count in counts.items() for n in range(count)]
     rows += [("odd", text) for text in ODD_TEXTS] + [("wordless", None)]
     corpus = frame(spark, DOCUMENTS, [(number, text, None, source) for number, (source, text) in enumerate(rows)])
-    mixed = mix_documents(with_odd_rows(corpus), cycled_weights([1, 2, 3]), MixSettings(whole_documents=whole_documents, block_words=16))
-    mixed = rows_of(mixed, "source", "text")
+    mix = MixSettings(whole_documents=whole_documents, block_words=16)
+    mixed = rows_of(mix_documents(with_odd_rows(corpus), cycled_weights([1, 2, 3]), mix), "source", "text")
     taken, targets = words_per_source(mixed), water_filled(words_per_source(rows))
     assert all(abs(taken[source] - target) <= (10.5 if whole_documents else 0.5) for source, target in targets.items())
     assert max(Counter(mixed).values()) == 3 and set(mixed).issubset(rows) == whole_documents

@@ -20,7 +20,11 @@ from tillworks.llm.corpus import read_corpus_table
 from tillworks.llm.packing import best_fit, pack_documents, pack_pieces, training_sequences
 from tillworks.llm.queries import packed_sequences
 
-TRICKY_TEXTS = ["It's ΟΔΟΣ İ e\u0301 \u0301x 12,5 it 's", "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>", "a\x85b\u2028c \u3000"]
+TRICKY_TEXTS = [
+    "It's ΟΔΟΣ İ e\u0301 \u0301x 12,5 it 's",
+    "a<|endoftext|>b <|ENDOFTEXT|> <|startoftext|>",
+    "a\x85b\u2028c \u3000",
+]
 PIECES = "doc_id bigint, piece int, length bigint"
 
 
@@ -53,7 +57,8 @@ def test_the_tree_finds_the_bin_that_a_scan_of_all_bins_finds(case):
     capacity, lengths = case
     loads = {}
     for length, number, offset in zip(lengths, *best_fit(lengths, capacity)):
-        assert offset == loads.get(number, 0) == max((load for load in loads.values() if load + length <= capacity), default=0)
+        fullest = max((load for load in loads.values() if load + length <= capacity), default=0)
+        assert offset == loads.get(number, 0) == fullest
         loads[number] = offset + length
 
 
@@ -69,7 +74,8 @@ def test_the_sample_corpus_is_packed_tightly(spark, corpus_dir):
 def test_odd_texts_and_repeated_rows_are_all_packed(spark, name):
     texts = [*ODD_TEXTS, *TRICKY_TEXTS, "a " * 63, "a " * 64]
     placed = pack_documents(with_odd_rows(documents(spark, texts)), tokenizer_file(name), capacity=64, keep_ids=False)
-    assert_same_rows(rows_of(placed, *placed.columns[:5]), 2 * expected_pieces(list(enumerate(texts)), 64, tokenizer_file(name)))
+    expected = expected_pieces(list(enumerate(texts)), 64, tokenizer_file(name))
+    assert_same_rows(rows_of(placed, *placed.columns[:5]), 2 * expected)
     assert sequence_lengths(placed, 64)
 
 

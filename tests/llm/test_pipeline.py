@@ -1,5 +1,6 @@
 """Every stage's decisions take effect, and clean documents come through."""
 
+import runpy
 from collections import Counter
 
 import pytest
@@ -47,3 +48,9 @@ def test_an_empty_table_runs_through(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.count() == 0 and "sequence_id" in packed.columns
+
+
+def test_the_queries_run_from_the_command_line(spark, corpus_dir, capsys, monkeypatch):
+    monkeypatch.setattr("sys.argv", ["tillworks.llm", "nearest_embeddings", corpus_dir, "--k", "1", "--show", "50"])
+    runpy.run_module("tillworks.llm", run_name="__main__")
+    assert capsys.readouterr().out.count("|   1|") == 10

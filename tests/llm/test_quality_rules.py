@@ -2,7 +2,13 @@
 
 from tests.llm.support import DOCUMENTS, ODD_TEXTS, assert_matches_its_sql, documents, prose, with_odd_rows
 from tests.support import assert_same_rows, frame, rows_of
-from tillworks.llm.quality_rules import STATISTICS, LineLimits, apply_quality_rules, remove_frequent_lines, with_text_statistics
+from tillworks.llm.quality_rules import (
+    STATISTICS,
+    LineLimits,
+    apply_quality_rules,
+    remove_frequent_lines,
+    with_text_statistics,
+)
 from tillworks.llm.queries import quality_verdicts
 
 
@@ -41,7 +47,8 @@ def test_either_limit_makes_a_line_frequent(spark):
 
 def test_depleted_and_failed_documents_are_rejected(spark):
     notice = prose("notice", 60)
-    texts = [f"{notice}\n{prose(count, count)}" for count in (0, 59, 60, 200)] + [prose(1, 49), prose(2, 50), "a b " * 40]
+    texts = [f"{notice}\n{prose(count, count)}" for count in (0, 59, 60, 200)]
+    texts += [prose(1, 49), prose(2, 50), "a b " * 40]
     verdicts = rows_of(apply_quality_rules(documents(spark, texts)).orderBy("doc_id"), "base_failed", "kept")
     rejected, kept, failed = (False, False), (False, True), (True, False)
     assert verdicts == [rejected, rejected, kept, kept, failed, kept, failed]

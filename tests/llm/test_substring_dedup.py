@@ -60,8 +60,8 @@ def test_a_repeat_is_found_although_the_first_use_of_its_anchor_continues_differ
 def test_repeats_are_maximal_and_the_rest_keeps_its_layout(spark):
     passage = prose("passage", 55)
     respaced = passage.replace(" ", "\n ", 7)
-    result = remove_repeated_passages(documents(spark, [passage, f" Intro\n\n{respaced} \nThe\tend \n"])).filter("doc_id = 1")
-    assert rows_of(result, "text", "repeats") == [(" Intro\n\nThe\tend \n", [(1, 55)])]
+    result = remove_repeated_passages(documents(spark, [passage, f" Intro\n\n{respaced} \nThe\tend \n"]))
+    assert rows_of(result.filter("doc_id = 1"), "text", "repeats") == [(" Intro\n\nThe\tend \n", [(1, 55)])]
 
 
 def test_odd_rows_and_an_empty_table(spark, small_shards):

@@ -21,7 +21,9 @@ def test_matches_plain_sql(spark, corpus_dir):
 
 
 @pytest.mark.parametrize(
-    "metric, score", [(InnerProduct(), np.dot), (Euclidean(), lambda a, b: -np.dot(a - b, a - b))], ids=["inner", "euclidean"]
+    "metric, score",
+    [(InnerProduct(), np.dot), (Euclidean(), lambda a, b: -np.dot(a - b, a - b))],
+    ids=["inner", "euclidean"],
 )
 def test_many_shards_blocks_and_ties_match_brute_force(spark, metric, score):
     points = np.random.default_rng(0).integers(-2, 3, (400, 4))
@@ -30,7 +32,7 @@ def test_many_shards_blocks_and_ties_match_brute_force(spark, metric, score):
     found = top_k_search(rows.filter("vec_id % 10 = 0"), rows, 6, metric, sizes=SearchSizes(40, 15, 3))
     expected = []
     for query in range(0, 400, 10):
-        ranked = sorted((-int(score(points[query], point)), other) for other, point in enumerate(points) if other != query)
+        ranked = sorted((-int(score(points[query], points[other])), other) for other in range(400) if other != query)
         expected += [(query, rank, other, -negated) for rank, (negated, other) in enumerate(ranked[:6], 1)]
     assert_same_rows(rows_of(found), expected)
 
@@ -59,14 +61,18 @@ def test_a_tree_of_few_points_keeps_them_all(count):
 
 def test_odd_vectors_and_an_empty_table(spark, tmp_path):
     unusable = [None, [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [-math.inf, 1.0]]
-    rows = [(0, [1.0, -0.001]), (1, [0.5]), (2, []), (3, [0.0, 1.0, 9.0]), *((50 * n, v) for n, v in enumerate(unusable, 1))]
+    rows = [(0, [1.0, -0.001]), (1, [0.5]), (2, []), (3, [0.0, 1.0, 9.0])]
+    rows += [(50 * number, vector) for number, vector in enumerate(unusable, 1)]
     with_odd_rows(vectors(spark, rows, "float"), "vec_id").write.parquet(f"{tmp_path}/embeddings.parquet")
-    assert sorted(rows_of(nearest_embeddings(spark, str(tmp_path)))) == [(0, 1, 1, 256 * 128), (0, 2, 2, 0), (0, 3, 3, -256)]
+    found = nearest_embeddings(spark, str(tmp_path))
+    assert sorted(rows_of(found)) == [(0, 1, 1, 256 * 128), (0, 2, 2, 0), (0, 3, 3, -256)]
     fractions = vectors(spark, [(1, [0.5]), (2, [math.nan])], "double")
     assert rows_of(top_k_search(fractions, fractions, 2, exclude_self=False)) == [(1, 1, 1, 0.25)]
-    assert top_k_search(fractions, fractions.limit(0), 2).count() == top_k_search(fractions.limit(0), fractions, 2).count() == 0
+    assert top_k_search(fractions, fractions.limit(0), 2).count() == 0
+    assert top_k_search(fractions.limit(0), fractions, 2).count() == 0
 
 
 def test_scores_beyond_the_precision_of_a_double_stay_exact(spark):
     rows = vectors(spark, [(0, [2**30, 1]), (1, [2**30, 1]), (2, [2**30, 2])])
-    assert sorted(rows_of(top_k_search(rows.filter("vec_id = 0"), rows, 2))) == [(0, 1, 2, 2**60 + 2), (0, 2, 1, 2**60 + 1)]
+    found = top_k_search(rows.filter("vec_id = 0"), rows, 2)
+    assert sorted(rows_of(found)) == [(0, 1, 2, 2**60 + 2), (0, 2, 1, 2**60 + 1)]

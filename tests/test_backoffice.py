@@ -15,7 +15,14 @@ ABSENT = object()
 ROW_BY_ROW = [
     (
         (customers.five_digit_zip_codes, CUSTOMERS, "zip_code", "zip_code"),
-        [("2134-1234", "02134"), ("90210-1234", "90210"), (" 501 ", "00501"), ("", None), ("n/a", None), ("123456", None)],
+        [
+            ("2134-1234", "02134"),
+            ("90210-1234", "90210"),
+            (" 501 ", "00501"),
+            ("", None),
+            ("n/a", None),
+            ("123456", None),
+        ],
     ),
     (
         (customers.phone_check_digits, CUSTOMERS, "phone", "last_digits"),
@@ -23,7 +30,10 @@ ROW_BY_ROW = [
     ),
     (
         (customers.postal_labels, CUSTOMERS, "customer_name address city state zip_code", "label"),
-        [("Ada", "1 Elm St", "Troy", "NY", "12180", "Ada, 1 Elm St, Troy, NY 12180"), ("Bo", None, "Troy", "NY", "1", None)],
+        [
+            ("Ada", "1 Elm St", "Troy", "NY", "12180", "Ada, 1 Elm St, Troy, NY 12180"),
+            ("Bo", None, "Troy", "NY", "1", None),
+        ],
     ),
     (
         (customers.account_ages, CUSTOMERS, "created_at", "years"),
@@ -39,7 +49,11 @@ ROW_BY_ROW = [
     ),
     (
         (orders.stuck_orders, ORDERS, "order_date status total_amount", "order_id"),
-        [("2025-06-04", "pending", 1, 0), ("2025-06-04 00:00:01", "pending", 1, ABSENT), ("2025-01-01", "pending", 0, ABSENT)],
+        [
+            ("2025-06-04", "pending", 1, 0),
+            ("2025-06-04 00:00:01", "pending", 1, ABSENT),
+            ("2025-01-01", "pending", 0, ABSENT),
+        ],
     ),
     (
         (orders.future_dated_orders, ORDERS, "order_date", "days_ahead"),
@@ -47,7 +61,14 @@ ROW_BY_ROW = [
     ),
     (
         (orders.order_size_bands, ORDERS, "total_amount", "band"),
-        [("-0.01", "refund"), (0, "small"), (100, "small"), ("100.01", "medium"), ("500.01", "large"), (None, "unpriced")],
+        [
+            ("-0.01", "refund"),
+            (0, "small"),
+            (100, "small"),
+            ("100.01", "medium"),
+            ("500.01", "large"),
+            (None, "unpriced"),
+        ],
     ),
     (
         (orders.return_deadlines, ORDERS, "order_date status", "return_by"),

@@ -21,7 +21,7 @@ def test_a_row_is_one_line_of_escaped_cells(spark, tmp_path):
 
 
 def test_any_text_makes_the_round_trip(spark, tmp_path):
-    parts = ["", "\\", "\n", "n", "N", "\t", "\r", "\x00", "﻿😀"]
+    parts = ["", "\\", "\n", "n", "N", "\t", "\r", "\x00", "\ufeff😀"]
     texts = [None, *(a + b + c for a in parts for b in parts for c in parts)]
     rows = frame(spark, PRODUCTS, [(number, "", text, 0) for number, text in enumerate(texts)])
     dump_table(rows, str(tmp_path), PRODUCTS)

@@ -22,4 +22,5 @@ def test_disagreements_worked_by_hand(spark):
     found = reconcile(frame(spark, AUDIT_LOG, audit_log), {ORDERS: frame(spark, ORDERS, orders)})
     expected = [(3, name, 3, "differs") for name in ("customer_id", "status", "notes", "total_amount")]
     expected += [(4, name, 4, "differs") for name in ("order_date", "total_amount")]
-    assert_same_rows(rows_of(found.drop("table_name")), [*expected, (5, None, 5, "not_deleted"), (9, None, 7, "missing")])
+    expected += [(5, None, 5, "not_deleted"), (9, None, 7, "missing")]
+    assert_same_rows(rows_of(found.drop("table_name")), expected)

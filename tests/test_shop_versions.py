@@ -24,7 +24,8 @@ def test_ids_move_on_across_purges_stops_and_repeated_jobs(spark, tmp_path):
         raise RuntimeError("stopped")
 
     copying = {"customers": copy_customers(midnight()), "orders": copy_orders(midnight())}
-    shop().create(frame(spark, CUSTOMERS, [(4, "Ada", "ada@example.org")]), frame(spark, ORDERS, [(9, 4, None, "deleted")]))
+    customers = frame(spark, CUSTOMERS, [(4, "Ada", "ada@example.org")])
+    shop().create(customers, frame(spark, ORDERS, [(9, 4, None, "deleted")]))
     shop().run(1, **copying)
     shop().run(2, customers=purge_customer_copies, orders=purge_noted_orders)
     with pytest.raises(RuntimeError, match="stopped"):

@@ -73,7 +73,8 @@ def test_every_named_query_follows_a_table_that_grows_from_one_file_to_four(spar
             for table in streamed + fixed * (number == 0):
                 rows, folder = awkward_shop.TABLES[table], Path(table.path(data_dir))
                 folder.mkdir(parents=True, exist_ok=True)
-                pq.write_table(arrow_table(table, rows if table in fixed else rows[number::4]), folder / f"{number} é.parquet")
+                landing = rows if table in fixed else rows[number::4]
+                pq.write_table(arrow_table(table, landing), folder / f"{number} é.parquet")
             assert_matches_sql(query(session, data_dir, f"{data_dir}/job", batches=2), query, data_dir)
 
     for_each(JOBS, grow_and_compare)

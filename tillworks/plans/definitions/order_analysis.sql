@@ -26,7 +26,8 @@ WITH dealt AS (
     GROUP BY customer_id, slice, order_date, salt
 ), names AS (
     SELECT customer_id, salt, max(customer_name) AS customer_name
-    FROM (SELECT DISTINCT customer_id, salt FROM dealt WHERE status = 'completed') JOIN shop_customers USING (customer_id)
+    FROM (SELECT DISTINCT customer_id, salt FROM dealt WHERE status = 'completed')
+    JOIN shop_customers USING (customer_id)
     GROUP BY customer_id, salt
 ), lines AS (
     SELECT order_id, count(*) AS item_count, sum(quantity) AS total_items

@@ -20,8 +20,8 @@ WITH cells(table_name, texts, others) AS (
 ), measured AS (
     SELECT table_name, len(texts || others) AS width, width - list_count(texts || others) AS nulls,
            coalesce(array_to_string(texts, ''), '') AS text,
-           width + 2 * nulls + strlen(array_to_string(texts || others, '')) + len(regexp_extract_all(text, '[\\\t\n\r]'))
-               AS line_bytes
+           width + 2 * nulls + strlen(array_to_string(texts || others, ''))
+               + len(regexp_extract_all(text, '[\\\t\n\r]')) AS line_bytes
     FROM cells
 )
 SELECT table_name, coalesce(sum(line_bytes), 0)::BIGINT AS dump_bytes, count(width) AS row_count,

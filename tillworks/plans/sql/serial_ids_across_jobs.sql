@@ -1,5 +1,6 @@
 WITH customer_copies AS (
-    SELECT (SELECT max(customer_id) FROM shop_customers) + row_number() OVER (ORDER BY customer_id) AS new_id, customer_id
+    SELECT (SELECT max(customer_id) FROM shop_customers) + row_number() OVER (ORDER BY customer_id) AS new_id,
+           customer_id
     FROM (
         SELECT customer_id FROM shop_customers
         WHERE greatest(length(customer_name) - 251, length(email) - 251, length(city) - 100, length(phone) - 50,
@@ -23,5 +24,6 @@ FROM newcomers
 UNION ALL
 SELECT 'orders', max(order_id) OVER () + row_number() OVER (ORDER BY order_id), 1, order_id, false FROM shop_orders
 UNION ALL
-SELECT 'orders', (SELECT max(order_id) + count(*) FROM shop_orders) + row_number() OVER (ORDER BY order_id), 3, order_id, true
+SELECT 'orders', (SELECT max(order_id) + count(*) FROM shop_orders) + row_number() OVER (ORDER BY order_id),
+       3, order_id, true
 FROM shop_orders WHERE notes IS DISTINCT FROM 'DELETED ROW FOR BLOAT'

@@ -28,7 +28,8 @@ def create_summary(orders: DataFrame, folder: str) -> DataFrame:
 
 def refresh_summary(orders: DataFrame, folder: str) -> DataFrame:
     """Replace the stored summary with that of ``orders``. Wherever this stops, ``read_summary`` finds a whole one."""
-    if not is_complete(orders.sparkSession, summary_path(folder)) and is_complete(orders.sparkSession, _standby(folder)):
+    if read_summary(orders.sparkSession, folder) is not None:
+        # This finishes a refresh that was stopped, before its standby copy is given up.
         create_summary(orders, folder)
     return store(store(sales_summary(orders), _standby(folder)), summary_path(folder))
 

@@ -71,7 +71,7 @@ class BatchedTable:
         return self._visible(self._newest(rows) if len(parts) > 1 else rows)
 
     def unused_folders(self) -> list[str]:
-        """The folders that were merged away and that not even a repeat of the last batch reads. They may be archived."""
+        """The merged folders that not even a repeat of the last batch reads. They may be archived."""
         last = max(self.batches(), default=0)
         in_use = self._parts(before=last)
         return [self._path(part) for part in self._listed() if part.last < last and part not in in_use]

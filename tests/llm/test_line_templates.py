@@ -13,6 +13,8 @@ def made_up_boilerplate(number: int) -> list[str]:
         f"Posted by {prose(('name', number), 1)} in the forum {['news', 'sport', 'arts'][number % 3]}",
         f"{number}:15 INFO  request from user{number}@example.org",
         "All rights reserved.",
+        f"Hello {prose(('name', number), 1)} your order has shipped",
+        f"{prose(('name', number), 1)} and others like this",
     ]
 
 
@@ -26,6 +28,8 @@ def test_variable_fields_are_generalised(spark):
         (1, "Posted by <*> in the forum <*>", 15),
         (2, "<*> INFO request from <*>", 15),
         (3, "All rights reserved.", 15),
+        (4, "Hello <*> your order has shipped", 15),
+        (5, "<*> and others like this", 15),
     }
 
 
@@ -36,7 +40,7 @@ def test_other_lines_stay_also_without_any_broadcast(spark, split_hot_keys, monk
     own[1:4] = [f"{text}\nshared by three documents" for text in own[1:4]]
     corpus = documents(spark, ["\n".join([*made_up_boilerplate(n), text]) for n, text in enumerate(own)])
     cleaned = drop_template_lines(corpus, RULES)
-    assert texts_of(cleaned) == own and set(rows_of(cleaned, "n_removed_lines")) == {(3,)}
+    assert texts_of(cleaned) == own and set(rows_of(cleaned, "n_removed_lines")) == {(5,)}
 
 
 def test_the_first_of_many_copies_can_be_kept(spark):

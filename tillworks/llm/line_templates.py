@@ -1,10 +1,12 @@
 """Dropping lines that follow a template which recurs across documents, such as bylines, notices and log lines.
 
 Lines descend a parse tree of fixed depth, as in the log parser Drain (He et al., ICWS 2017): first by their
-number of tokens, then by their leading tokens. Only lines in one leaf can share a template. Drain then merges
-a leaf's lines one by one. Here a leaf counts how often each token stands at each position, and a line keeps
-the tokens that are about as common as most of its others. That gives the same kind of template, but by
-aggregation, whatever the order of the lines and however many of them share a leaf.
+number of tokens, then by their leading tokens. One of those may be variable, so a line takes the wildcard branch
+at one level, namely where that brings it to the busiest leaf. Only lines in one leaf can share a template.
+
+Drain then merges a leaf's lines one by one. Here a leaf counts how often each token stands at each position, and
+a line keeps the tokens that are about as common as most of its others. That gives the same kind of template, but
+by aggregation, whatever the order of the lines and however many of them share a leaf.
 
 Everything here is a DataFrame operation; no Python runs on the executors.
 """
@@ -36,7 +38,7 @@ class TemplateRules:
     """
 
     min_documents: int = 10
-    leading_tokens: int = 2
+    leading_tokens: int = 3
     similarity: float = 0.6
     min_common_tokens: int = 4
 
@@ -79,19 +81,31 @@ def _recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
 
 def _lines_in_busy_leaves(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     """The masked ``tokens`` of the lines whose ``leaf`` has enough lines for a template to recur in it."""
-    leading = (_masked(F.get("words", level)) for level in range(rules.leading_tokens))
-    lines = lines_of(documents).withColumn("words", words_of("line"))
-    lines = lines.select("doc_id", "line_number", "line", F.xxhash64(F.size("words"), *leading).alias("leaf"))
+    lines, line_key = lines_of(documents), ["doc_id", "line_number"]
+    paths = lines.withColumn("words", words_of("line")).withColumn("leaf", F.explode(_leaves(rules))).drop("words")
+    sizes = paths.groupBy("leaf").count()
+    busy = materialize(sizes.filter(F.col("count") >= rules.min_documents), "leaves")
 
-    sizes = lines.groupBy("leaf").count()
-    busy = materialize(sizes.filter(F.col("count") >= rules.min_documents).select("leaf"), "leaves")
+    busiest = F.max(F.struct("count", "leaf"))["leaf"].alias("leaf")
     if busy.count() <= MAX_BROADCAST_LEAVES:
-        chosen = lines.join(F.broadcast(busy), "leaf")
+        chosen = paths.join(F.broadcast(busy), "leaf").groupBy(*line_key, "line").agg(busiest)
     else:
-        chosen = join_spread(lines, busy, ["leaf"], spread_by="doc_id")
+        reached = join_spread(materialize(paths.drop("line"), "paths"), busy, ["leaf"], spread_by="doc_id")
+        chosen = lines.join(reached.groupBy(*line_key).agg(busiest), line_key)
     return materialize(chosen.withColumn("tokens", F.transform(words_of("line"), _masked)).drop("line"), "lines")
 
 
+def _leaves(rules: TemplateRules) -> Column:
+    """The leaves that a line's ``words`` can reach: one for each level at which it takes the wildcard branch."""
+    levels = range(rules.leading_tokens)
+
+    def leaf(wildcard_level: int) -> Column:
+        path = (F.lit(WILDCARD) if level == wildcard_level else _masked(F.get("words", level)) for level in levels)
+        return F.xxhash64(F.size("words"), *path)
+
+    return F.array_distinct(F.array(*map(leaf, levels)))
+
+
 def _with_templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``template`` of each line that has enough in common with others of its leaf."""
     tokens = lines.select("*", F.size("tokens").alias("length"), F.posexplode("tokens").alias("place", "token"))

@@ -43,7 +43,9 @@ def multivariate_hypergeometric(counts: Column, kinds: int, drawn: Column, key:
     """
 
     def total(part: Column, width: Column) -> Column:
-        return F.aggregate(F.slice(counts, part * width + 1, width), F.lit(0).cast("bigint"), lambda a, b: a + b)
+        # Spark's ``slice`` would copy the whole array each time.
+        places, zero = F.sequence(part * width, (part + 1) * width - 1), F.lit(0).cast("bigint")
+        return F.aggregate(places, zero, lambda so_far, place: so_far + F.coalesce(F.get(counts, place), zero))
 
     def halve(shares: Column, width: Column) -> Column:
         def divide(share: Column, part: Column) -> Column:

@@ -64,23 +64,29 @@ def _count_with_oversized(members: DataFrame, min_baskets: int, block_size: int)
 
 
 def _whole_baskets(members: DataFrame) -> DataFrame:
-    baskets = members.groupBy("basket").agg(F.collect_list("item").alias("items"))
-    return baskets.select(F.col("items").alias("left"), F.col("items").alias("right"))
+    """Each item ``a`` of a basket with the greater items as its ``partners``."""
+    baskets = members.groupBy("basket").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    placed = baskets.select("items", F.posexplode("items").alias("place", "a"))
+    return placed.select("a", F.slice("items", F.col("place") + 2, F.size("items")).alias("partners"))
 
 
 def _block_pairs(members: DataFrame, block_size: int) -> DataFrame:
     counted = members.withColumn("blocks", F.ceil(F.col("size") / block_size))
     blocks = counted.groupBy("basket", "blocks", F.pmod(F.xxhash64("item"), "blocks").alias("own"))
     blocks = blocks.agg(F.collect_list("item").alias("items"))
-    offered = blocks.select("basket", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)), "items")
+    upward = blocks.select("basket", "own", F.explode(F.sequence("own", F.col("blocks") - 1)), "items")
+    downward = blocks.select("basket", F.explode(F.sequence(F.lit(0), "own")), "own", "items")
     meeting = ["basket", "left_block", "right_block"]
     # An explicit count keeps these few, work-heavy rows from being merged into one task.
     partitions = int(members.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    left = offered.toDF("basket", "left_block", "right_block", "left").repartition(partitions, *meeting)
-    right = offered.toDF("basket", "right_block", "left_block", "right").repartition(partitions, *meeting)
-    return left.join(right, meeting).select("left", "right")
+    left = upward.toDF(*meeting, "left").repartition(partitions, *meeting)
+    right = downward.toDF(*meeting, "right").repartition(partitions, *meeting)
+    greater = F.filter("right", lambda item: item > F.col("a"))
+    partners = F.when(F.col("left_block") == F.col("right_block"), greater).otherwise(F.col("right"))
+    return left.join(right, meeting).withColumn("a", F.explode("left")).select("a", partners.alias("partners"))
 
 
-def _count_pairs(blocks: DataFrame) -> DataFrame:
-    pairs = blocks.select(F.explode("left").alias("a"), "right").select("a", F.explode("right").alias("b"))
-    return pairs.filter(F.col("a") < F.col("b")).groupBy("a", "b").agg(F.count("*").alias("together"))
+def _count_pairs(items: DataFrame) -> DataFrame:
+    pairs = items.select("a", F.explode("partners").alias("b"))
+    ascending = pairs.groupBy(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
+    return ascending.agg(F.count("*").alias("together"))

@@ -3,10 +3,11 @@
 import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.support import words
 from tests.support import frame, rows_of
-from tillworks.llm.corpus import one_row_per_id
+from tillworks.llm.corpus import BATCH_BYTES, BATCH_BYTES_SETTING, one_row_per_id, use_small_batches
 from tillworks.llm.word_arrays import Words, slices_by_size, window_hashes
 
 
@@ -32,3 +33,15 @@ def test_slices_cover_every_text_once():
     texts = pa.array(["x" * 30, None, "", "yy", "x" * 8, "z"])
     assert list(slices_by_size(texts, 10)) == [slice(0, 1), slice(1, 5), slice(5, 6)]
     assert not list(slices_by_size(texts[:0], 10))
+
+
+def test_batches_are_small_unless_the_session_says_otherwise(spark):
+    def largest_batch(session) -> int:
+        texts = session.range(200, numPartitions=1).select(F.repeat(F.lit("x"), 100_000))
+        use_small_batches(texts)
+        sizes = texts.mapInArrow(lambda batches: (pa.record_batch({"n": [b.nbytes]}) for b in batches), "n long")
+        return max(rows_of(sizes))[0]
+
+    plain, tuned = spark.newSession(), spark.newSession()
+    tuned.conf.set(BATCH_BYTES_SETTING, "64m")
+    assert largest_batch(plain) < 1.1 * BATCH_BYTES < largest_batch(tuned)

@@ -80,11 +80,11 @@ def test_odd_texts_and_repeated_rows_are_all_packed(spark, name):
 
 
 def test_forgetting_words_changes_no_id(monkeypatch):
-    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 10)
+    monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 100)
     encoder = tokenizing._Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
     tokenizer = Tokenizer.from_file(tokenizer_file())
     for text in [prose(0, 30), prose(1, 30), prose(0, 40), "", prose(1, 5)]:
-        assert encoder.encode(pa.array([text]))[0].tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+        assert encoder.encode(pa.array([text]))[0].as_py() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
 def test_documents_can_be_read_back_from_the_sequences(spark):

@@ -8,6 +8,9 @@ WORD = r"[^\x20\x09-\x0D]+"
 
 DOCUMENT_COLUMNS = ("doc_id", "text", "lang", "source", "n_chars")
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 4 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``documents``, ``embeddings``, ``pages`` or ``conversations`` of a data folder."""
@@ -68,3 +71,14 @@ def bound(value: Column, body) -> Column:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
+def use_small_batches(rows: DataFrame) -> None:
+    """Have the session hand Python a few megabytes at a time, unless it has chosen a size itself.
+
+    Spark's default of 10,000 rows suits numbers. That many texts, buffered several times over outside the heap,
+    would take hundreds of megabytes per core.
+    """
+    settings = rows.sparkSession.conf
+    if settings.get(BATCH_BYTES_SETTING, None) is None:
+        settings.set(BATCH_BYTES_SETTING, BATCH_BYTES)

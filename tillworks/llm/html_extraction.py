@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.corpus import one_row_per_id
+from tillworks.llm.corpus import one_row_per_id, use_small_batches
 from tillworks.llm.html_trees import PAGE, TEXT, parse_pages
 from tillworks.llm.shards import shard_of
 from tillworks.llm.tree_model import Forest, TreeModel
@@ -67,6 +67,7 @@ def extract_main_text(pages: DataFrame, model: TreeModel, *, min_probability: fl
     def scored_blocks(html: pa.Array) -> pa.Array:
         return pa.concat_arrays([_Pages(html[rows]).blocks(model) for rows in slices_by_size(html, WORKING_BYTES)])
 
+    use_small_batches(pages)
     scored = one_row_per_id(pages, "page_id").withColumn("blocks", scored_blocks("html"))
     content = F.filter("blocks", lambda block: block["probability"] > min_probability)
     return scored.withColumn("text", F.array_join(content["text"], BLOCK_SEPARATOR))

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.llm.corpus import one_row_per_id
+from tillworks.llm.corpus import one_row_per_id, use_small_batches
 
 PREDICTION = ("lang_pred", "score", "ambiguous")
 UNDETERMINED = "und"
@@ -107,6 +107,7 @@ def identify_languages(documents: DataFrame, model: LanguageModel, *, min_lead:
     first in sorted order wins. A text that is null or has no letter is ``und`` with score 0, and ambiguous. So
     is every text if the model learned from nothing.
     """
+    use_small_batches(documents)
     shared = documents.sparkSession.sparkContext.broadcast(vars(model))
 
     @F.arrow_udf("lang_pred string, score double, ambiguous boolean")

@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.corpus import lines_of, one_row_per_id, with_findings, without_lines, words_of
+from tillworks.llm.corpus import lines_of, one_row_per_id, use_small_batches, with_findings, without_lines, words_of
 from tillworks.llm.word_arrays import Words, covered, paired, slices_by_size, window_hashes
 from tillworks.operators.skew import join_spread
 from tillworks.sources.tables import materialize
@@ -115,6 +115,7 @@ def with_text_statistics(documents: DataFrame) -> DataFrame:
     - ``n_dup_lines``: lines with a word that equal an earlier line exactly.
     - ``n_repeat_words``: words inside any three-word window that the text has more than once.
     """
+    use_small_batches(documents)
     measure = F.arrow_udf(_statistics, ", ".join(f"{name} bigint" for name in STATISTICS))
     statistics = measure("text")
     return documents.withColumns({name: statistics[name] for name in STATISTICS})

@@ -22,7 +22,7 @@ from tillworks.llm.corpus import shuffle_partitions
 from tillworks.llm.word_arrays import packed
 
 SHARD_BYTES_SETTING = "spark.tillworks.shardBytes"
-DEFAULT_SHARD_BYTES = 6 * 2**20
+DEFAULT_SHARD_BYTES = 4 * 2**20
 MIN_SHARD_BYTES = 2**17
 ROW_BYTES = 64
 

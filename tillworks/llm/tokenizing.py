@@ -1,10 +1,8 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
-import json
 import os
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -14,14 +12,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tillworks.llm.word_arrays import boundaries, packed, ranges, slices_by_size
+from tillworks.llm.corpus import BATCH_BYTES, use_small_batches
+from tillworks.llm.word_arrays import packed, ranges, slices_by_size
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-TOKEN_TYPE = np.dtype("<u4")
-WORKING_BYTES = 6 * 2**20
-MAX_REMEMBERED_WORDS = 1_500_000
-MAX_REMEMBERED_BYTES = 64 * 2**20
+ID_LISTS = pa.list_(pa.uint32())
+MAX_REMEMBERED_BYTES = 48 * 2**20
 TEXTS_PER_CALL = 2000
 
 
@@ -38,6 +35,7 @@ def tokenize_into_pieces(
     ``end_id``. Rows without an id are left out. Every other row counts, also when its id repeats, since a mix
     repeats documents on purpose.
     """
+    use_small_batches(documents)
     path = Path(tokenizer_file) if tokenizer_file else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
     texts = documents.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
     shared = documents.sparkSession.sparkContext.broadcast({"definition": path.read_text(encoding="utf-8")})
@@ -48,15 +46,16 @@ def tokenize_into_pieces(
         # A broadcast value stays loaded in a Python worker, so its next task inherits the remembered words.
         encoder = shared.value.setdefault("encoder", _Encoder(shared.value["definition"]))
         for batch in batches:
-            for rows in slices_by_size(batch["text"], WORKING_BYTES):
-                ids, bounds = encoder.encode(batch["text"][rows])
-                ended = np.insert(ids, bounds[1:], end_id)
-                yield _pieces(batch["doc_id"][rows], ended, np.diff(bounds) + 1, max_tokens)
+            for rows in slices_by_size(batch["text"], BATCH_BYTES):
+                yield _pieces(batch["doc_id"][rows], encoder.encode(batch["text"][rows]), max_tokens, end_id)
 
     return texts.filter(F.col("doc_id").isNotNull()).mapInArrow(tokenize, PIECES)
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, token_counts: np.ndarray, max_tokens: int) -> pa.RecordBatch:
+def _pieces(doc_ids: pa.Array, encoded: pa.ListArray, max_tokens: int, end_id: int) -> pa.RecordBatch:
+    bounds = encoded.offsets.to_numpy()
+    ids = np.insert(encoded.values.to_numpy(), bounds[1:], end_id).astype("<u4", copy=False)
+    token_counts = np.diff(bounds) + 1
     piece_counts = (token_counts + max_tokens - 1) // max_tokens
     numbers = ranges(0, piece_counts)
     lengths = np.minimum(np.repeat(token_counts, piece_counts) - numbers * max_tokens, max_tokens)
@@ -76,20 +75,16 @@ class _Encoder:
 
     def __init__(self, definition: str):
         self._definition = definition
-        self._words = pa.array([], pa.large_string())
-        self._ids, self._bounds = np.zeros(0, TOKEN_TYPE), np.zeros(1, np.int64)
+        self._remembered = pa.schema({"word": pa.string(), "ids": ID_LISTS}).empty_table()
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, end to end, and the bounds between the texts."""
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text."""
         if not self._works_word_by_word:
             return self._encode_afresh(texts)
-        split = pc.ascii_split_whitespace(texts)
+        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
         words = split.flatten().dictionary_encode()
-        entries = self._entries(words.dictionary.cast(pa.large_string()))
-        starts, lengths = self._bounds[entries], self._bounds[entries + 1] - self._bounds[entries]
-        occurrences = words.indices.to_numpy()
-        ids = self._ids[ranges(starts[occurrences], lengths[occurrences])]
-        return ids, boundaries(lengths[occurrences])[split.offsets.to_numpy()]
+        word_ids = self._encode_words(words.dictionary).take(words.indices)
+        return pa.ListArray.from_arrays(word_ids.offsets.take(split.offsets), word_ids.values)
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -101,38 +96,32 @@ class _Encoder:
     @cached_property
     def _works_word_by_word(self) -> bool:
         """True of vocabularies that mark the ends of words and have no token for the white space between them."""
-        definition = json.loads(self._definition)
+        tokenizer = self._tokenizer
         return (
-            bool(definition["model"].get("end_of_word_suffix"))
-            and not self._tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids
-            and all(len(token["content"].split()) == 1 for token in definition["added_tokens"])
+            bool(getattr(tokenizer.model, "end_of_word_suffix", None))
+            and not tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids
+            and all(len(token.content.split()) == 1 for token in tokenizer.get_added_tokens_decoder().values())
         )
 
-    def _entries(self, words: pa.Array) -> np.ndarray:
-        """The places of distinct words among the remembered ones, to which the new ones are added."""
-        if len(self._words) > MAX_REMEMBERED_WORDS or self._words.nbytes + self._ids.nbytes > MAX_REMEMBERED_BYTES:
-            # Common words were met early, so the later half is forgotten.
-            kept = len(self._words) // 2
-            self._words, self._bounds = self._words[:kept], self._bounds[: kept + 1]
-            self._ids = self._ids[: self._bounds[-1]]
-        entries = np.full(len(words), -1)
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of distinct words. Those that are not remembered yet are encoded and remembered."""
+        if self._remembered.nbytes > MAX_REMEMBERED_BYTES:
+            # Common words were met early, so the latest are forgotten.
+            self._remembered = self._remembered[: len(self._remembered) * 3 // 4]
         # Hashing the batch's words and streaming the remembered ones past them needs the smaller table.
-        found = pc.index_in(self._words, value_set=words)
-        entries[found.drop_null().to_numpy()] = pc.indices_nonzero(found.is_valid()).to_numpy()
-
-        new = np.flatnonzero(entries < 0)
-        entries[new] = len(self._words) + np.arange(len(new))
-        ids, bounds = self._encode_afresh(words.take(new))
-        self._words = pa.concat_arrays([self._words, words.take(new)])
-        self._bounds = np.concatenate([self._bounds, bounds[1:] + len(self._ids)])
-        self._ids = np.concatenate([self._ids, ids])
-        return entries
-
-    def _encode_afresh(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        parts, lengths = [np.zeros(0, TOKEN_TYPE)], []
+        places = pc.index_in(self._remembered["word"], value_set=words)
+        known, known_ids = places.drop_null().to_numpy(), self._remembered["ids"].filter(places.is_valid())
+
+        new = np.delete(np.arange(len(words)), known)
+        new_words = words.take(new)
+        new_ids = self._encode_afresh(new_words)
+        self._remembered = pa.concat_tables([self._remembered, pa.table({"word": new_words, "ids": new_ids})])
+        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.append(known, new)))
+
+    def _encode_afresh(self, texts: pa.Array) -> pa.ListArray:
+        parts = [pa.array([], ID_LISTS)]
         for start in range(0, len(texts), TEXTS_PER_CALL):
             some = texts[start : start + TEXTS_PER_CALL].to_pylist()
-            encoded = [encoding.ids for encoding in self._tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-            parts.append(np.fromiter(chain.from_iterable(encoded), TOKEN_TYPE))
-            lengths += map(len, encoded)
-        return np.concatenate(parts), boundaries(np.array(lengths, np.int64))
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            parts.append(pa.array([encoding.ids for encoding in encodings], ID_LISTS))
+        return pa.concat_arrays(parts)

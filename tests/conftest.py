@@ -43,6 +43,8 @@ def spark(tmp_path_factory):
         # Checksum files double the cost of every small write to a local disk.
         "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
         "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+        # Each of the many small state stores would reserve tens of megabytes of disk.
+        "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
         "spark.driver.memory": "6g",
         # Short runs end before the optimizing compiler pays off.
         "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",

@@ -121,7 +121,8 @@ def test_the_upsert_keeps_invalid_offers_with_their_reason(spark, awkward_dir, t
 def test_refused_customer_copies_are_kept_with_their_reason(spark, awkward_dir, tmp_path):
     queries.clone_customers(spark, awkward_dir, str(tmp_path))
     refused = spark.read.parquet(str(tmp_path / "rejected_customers"))
-    assert dict(rows_of(refused, "source_id", "reason")) == {2: "duplicate", 12: "too_long", 13: "too_long"}
+    reasons = dict(rows_of(refused, "source_id", "reason"))
+    assert reasons == {2: "duplicate", 12: "too_long", 13: "too_long", 14: "too_long"}
 
 
 def test_purging_removes_exactly_what_cloning_added(spark, awkward_dir, tmp_path, caplog):

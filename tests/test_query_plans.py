@@ -61,3 +61,7 @@ def test_order_analysis_looks_for_busy_customers_once(spark, shop_dir, split_hot
 def test_the_order_view_computes_only_the_figures_that_are_read(spark, shop_dir, capsys):
     plan = plan_of(sql_repeat_customer_activity(spark, shop_dir), capsys)
     assert "Window" not in plan and "shop_order_items" not in plan
+
+
+def test_order_patterns_do_not_multiply_the_orders(spark, shop_dir, capsys):
+    assert "Expand" not in plan_of(reports.customer_order_patterns(spark, shop_dir), capsys)

@@ -3,8 +3,8 @@ CREATE OR REPLACE TEMPORARY VIEW customer_order_patterns AS
 WITH activity AS (
     SELECT customer_id,
            count(*) AS orders,
-           count(DISTINCT trunc(CAST(order_date AS DATE), 'month')) AS months,
-           count(DISTINCT trunc(CAST(order_date AS DATE), 'week')) AS weeks,
+           bigint(size(collect_set(trunc(CAST(order_date AS DATE), 'month')))) AS months,
+           bigint(size(collect_set(trunc(CAST(order_date AS DATE), 'week')))) AS weeks,
            try_divide(double(sum(total_amount)), count(total_amount)) AS avg_order_value,
            stddev_samp(total_amount) AS order_value_stddev,
            max(order_date) AS last_order_date,

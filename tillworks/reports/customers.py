@@ -6,10 +6,10 @@ share of all orders arrives at the join as one row. Names are not unique: report
 
 from datetime import date
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.functions.dates import in_last_days, month_number, month_start, week_start, whole_years_between
+from tillworks.functions.dates import day_of, in_last_days, month_number, month_start, whole_years_between
 from tillworks.functions.numbers import mean, ratio
 from tillworks.operators.windows import ordered_window
 from tillworks.sources.schemas import COMPLETED
@@ -107,9 +107,14 @@ def customer_lifetime_value(customers: DataFrame, orders: DataFrame, years_ahead
 
 def customer_order_patterns(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """How regularly each customer orders (active months and weeks) and how much the amounts vary."""
+
+    def periods(unit: str) -> Column:
+        # The calendar bounds these sets, and two distinct counts would triple the orders before the shuffle.
+        return F.size(F.collect_set(F.trunc(day_of("order_date"), unit))).cast("bigint")
+
     patterns = orders.groupBy("customer_id").agg(
-        F.count_distinct(month_start("order_date")).alias("active_months"),
-        F.count_distinct(week_start("order_date")).alias("active_weeks"),
+        periods("month").alias("active_months"),
+        periods("week").alias("active_weeks"),
         F.count("*").alias("total_orders"),
         mean("total_amount").alias("avg_order_value"),
         F.stddev_samp("total_amount").alias("order_value_stddev"),

@@ -45,6 +45,13 @@ def test_many_languages_from_a_bounded_sample(spark):
     assert predicted[10].ambiguous and len(model.languages) == 9
 
 
+def test_a_language_with_few_texts_is_learned_beside_a_dominant_one(spark):
+    rows = [(n, made_up_text(int(n < 3), n), "rare" if n < 3 else "common") for n in range(600)]
+    model = fit_language_model(frame(spark, DOCUMENTS, rows))
+    predicted = identify_languages(documents(spark, [made_up_text(0, -1), made_up_text(1, -1)]), model)
+    assert rows_of(predicted.orderBy("doc_id"), "lang_pred") == [("common",), ("rare",)]
+
+
 @pytest.mark.parametrize("languages", [2, 4, 6, 7, 40])
 def test_decoding_corrects_fewer_wrong_bits_than_half_the_least_distance(languages):
     codewords = make_codewords(languages)

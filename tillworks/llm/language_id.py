@@ -29,7 +29,7 @@ IS_ASCII_NON_LETTER = np.array([not chr(point).isalpha() for point in range(128)
 MAX_EXHAUSTIVE_LANGUAGES = 6
 RANDOM_CODE_TRIALS = 200
 TRAINING_TASKS = 6
-LEAST_TEXTS_PER_TASK = 100
+TEXTS_PER_TASK = 250
 EPOCHS = 3
 LEARNING_RATE = 0.5
 # Excerpts of these lengths are learned beside each whole text, so that short texts are recognized too.
@@ -90,9 +90,8 @@ def fit_language_model(labelled: DataFrame, *, sample_per_language: int = 1500,
         learned = _train(rows["text"].to_pylist(), rows["language"].to_pylist(), codewords, seed)
         return pa.table([[array.tobytes()] for array in learned], ["weights", "accuracy"])
 
-    tasks = max(1, min(TRAINING_TASKS, min(*counts.values(), sample_per_language) // LEAST_TEXTS_PER_TASK))
-    sample = _sample(usable, counts, sample_per_language, seed)
-    parts = sample.withColumn("part", F.col("place") % tasks).groupBy("part")
+    tasks = min(TRAINING_TASKS, math.ceil(min(max(counts.values()), sample_per_language) / TEXTS_PER_TASK))
+    parts = _samples(usable, counts, tasks, sample_per_language // tasks, seed).groupBy("part")
     accuracy = np.zeros(codewords.shape)
     for part in sorted(parts.applyInArrow(train, "weights binary, accuracy binary").collect()):
         weights += np.frombuffer(part.weights, np.float32).reshape(weights.shape) / tasks
@@ -144,16 +143,19 @@ def _has_letter() -> Column:
     return F.col("text").rlike(r"\p{L}")
 
 
-def _sample(usable: DataFrame, counts: dict[str, int], size: int, seed: int) -> DataFrame:
-    """At most ``size`` texts of each ``language`` number, with their ``place`` in a random order."""
+def _samples(usable: DataFrame, counts: dict[str, int], parts: int, size: int, seed: int) -> DataFrame:
+    """For each ``part``, at most ``size`` texts of every ``language`` number, with their ``place`` in a random order.
+
+    The parts draw independently, so each of them sees even a language that has a single text.
+    """
     language = (F.array_position(F.lit(list(counts)), F.col("lang")) - 1).cast("int")
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 1) / float(2**63)
-    drawn = usable.select("doc_id", "text", language.alias("language"), draw.alias("draw"))
-    # Thinning out first leaves each language's task a few more rows than it keeps, however common the language.
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "part", "doc_id"), 1) / float(2**63)
+    offered = usable.withColumn("language", language).withColumn("part", F.explode(F.lit(list(range(parts)))))
+    # Thinning out first leaves a few more rows than are kept, however common the language.
     chances = F.lit([(size + 5 * math.sqrt(size)) / count for count in counts.values()])
-    place = F.row_number().over(Window.partitionBy("language").orderBy("draw", "doc_id"))
-    thinned = drawn.filter(F.col("draw") <= F.get(chances, F.col("language")))
-    return thinned.select("text", "language", place.alias("place")).filter(F.col("place") <= size)
+    thinned = offered.filter(draw <= F.get(chances, F.col("language")))
+    place = F.row_number().over(Window.partitionBy("part", "language").orderBy(draw, "doc_id"))
+    return thinned.select("part", "text", "language", place.alias("place")).filter(F.col("place") <= size)
 
 
 def _features(text: str) -> tuple[np.ndarray, np.ndarray]:

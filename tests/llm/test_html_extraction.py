@@ -103,6 +103,7 @@ def test_odd_pages_and_an_empty_table(spark):
     long_text = prose("long", 50_000)
     expected = {None: "", "": "", "<nav><a href=x>Home</a></nav>": "", "<": "<", "plain text": "plain text"}
     expected |= {f"<article><p>{long_text}": long_text, f"<article>{'<div>' * 3000}deep": "deep"}
+    expected |= {f"<article>{'<p></p>' * 500}<p>spaced": "spaced"}
     pages = with_odd_rows(frame(spark, PAGES, enumerate(expected)), "page_id")
     extracted = extract_main_text(pages, fit_content_model(pages))
     assert rows_of(extracted.orderBy("page_id"), "html", "text") == list(expected.items())

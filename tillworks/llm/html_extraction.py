@@ -107,11 +107,13 @@ class _Pages:
 
     def __init__(self, html: pa.Array | pa.ChunkedArray):
         pages, parents, depths, tags, self.names, self.texts, link_chars = zip(*parse_pages(html.to_pylist()))
-        self.pages, self.depths, self.tags = np.array(pages), np.array(depths), np.array(tags)
-        self.forest = Forest(np.array(parents), self.depths)
-        self.roots = np.flatnonzero(self.tags == PAGE)
-        self.is_text = self.tags == TEXT
+        self.pages, self.tags = np.array(pages), np.array(tags)
+        self.roots, self.is_text = np.flatnonzero(self.tags == PAGE), self.tags == TEXT
         self.chars, self.link_chars = np.fromiter(map(len, self.texts), float), np.array(link_chars, float)
+        # Elements without any text are cut loose, or many spacers would outvote their parent's content.
+        has_text = Forest(np.array(parents), np.array(depths)).summed_up(self.chars) > 0
+        self.depths = np.where(has_text, depths, 0)
+        self.forest = Forest(np.where(has_text, parents, -1), self.depths)
 
     def blocks(self, model: TreeModel) -> pa.Array:
         """Each page's text leaves with their marginals."""

@@ -30,6 +30,8 @@ IMPLIED_ENDS = {
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 PAGE, TEXT = "#page", "#text"
+# As in browsers, elements that nest more deeply become siblings. No text is lost.
+MAX_DEPTH = 512
 
 
 class Node(NamedTuple):
@@ -115,7 +117,9 @@ class _TreeBuilder(HTMLParser):
                 self._add(TEXT, "", text, min(self.link_chars, len(text)))
             self.pieces, self.link_chars = [], 0
 
-    def _add(self, *fields: str | int) -> int:
+    def _add(self, tag: str, *fields: str | int) -> int:
         parent = self.open[-1].block
-        self.nodes.append(Node(self.page, parent, self.nodes[parent].depth + 1, *fields))
+        if tag != TEXT and self.nodes[parent].depth == MAX_DEPTH:
+            parent = self.nodes[parent].parent
+        self.nodes.append(Node(self.page, parent, self.nodes[parent].depth + 1, tag, *fields))
         return len(self.nodes) - 1

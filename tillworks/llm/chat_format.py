@@ -81,24 +81,24 @@ def format_conversations(
         "turn",
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
-    ordered = F.sort_array(F.collect_list(F.struct(*TURN_ORDER)))
-    conversations = _in_segments(rows, max_turns).groupBy("conv_id", "segment").agg(ordered.alias("turns"))
-    pieces = conversations.withColumn("pieces", _pieces(_merged(F.col("turns")), template, trained_roles))
+    pieces = _segments(rows, max_turns).withColumn("pieces", _pieces(_merged(F.col("turns")), template, trained_roles))
     formatted, loss_spans = F.array_join("pieces.text", ""), _spans(F.col("pieces"))
     return pieces.select("conv_id", "segment", formatted.alias("formatted"), loss_spans.alias("loss_spans"))
 
 
-def _in_segments(rows: DataFrame, max_turns: int) -> DataFrame:
+def _segments(rows: DataFrame, max_turns: int) -> DataFrame:
+    """The sorted ``turns`` of each ``conv_id`` and ``segment``."""
+    turns, only_segment = F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("turns"), F.lit(0).alias("segment")
     sizes = rows.groupBy("conv_id").count()
     overlong = materialize(sizes.filter(F.col("count") > max_turns).select("conv_id"), "overlong")
     if overlong.isEmpty():
-        return rows.withColumn("segment", F.lit(0))
+        return rows.groupBy("conv_id").agg(only_segment, turns)
 
     tagged = rows.withColumn("tag", F.xxhash64("turn", "text"))
     usual = join_spread(tagged, overlong, ["conv_id"], "left_anti", spread_by="tag")
     long_rows = join_spread(tagged, overlong, ["conv_id"], "left_semi", spread_by="tag")
-    continued = _cut_up(long_rows.select(*rows.columns), max_turns)
-    return usual.select(*rows.columns, F.lit(0).alias("segment")).unionByName(continued)
+    continued = _cut_up(long_rows.select(*rows.columns), max_turns).groupBy("conv_id", "segment").agg(turns)
+    return usual.groupBy("conv_id").agg(only_segment, turns).unionByName(continued)
 
 
 def _cut_up(rows: DataFrame, max_turns: int) -> DataFrame:

@@ -1,6 +1,7 @@
 """Targets follow the weights, quotas are met exactly, and shards are drawn as if without replacement."""
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
@@ -54,6 +55,12 @@ def test_large_multivariate_draws_add_up_and_have_the_right_spread(spark):
     assert draws.std(axis=0) == pytest.approx(np.sqrt(drawn * share * (1 - share) / 2), rel=0.15)
 
 
+def test_a_draw_from_thousands_of_kinds_adds_up(spark):
+    draw = multivariate_hypergeometric(F.array_repeat(F.lit(3), 5000), 5000, F.lit(7000), F.col("id"))
+    [(shares,)] = rows_of(spark.range(1).select(draw))
+    assert len(shares) == 5000 and sum(shares) == 7000 and set(shares) == {0, 1, 2, 3}
+
+
 def test_the_sample_corpus_meets_its_targets_to_the_word(spark, corpus_dir):
     corpus = read_corpus_table(spark, corpus_dir, "documents")
     sizes = words_per_source(rows_of(corpus, "source", "text"))
@@ -92,6 +99,11 @@ def test_small_sources_run_dry_and_odd_rows_do_no_harm(spark, whole_documents):
     assert max(Counter(mixed).values()) == 3 and set(mixed).issubset(rows) == whole_documents
 
 
+def test_the_slots_are_never_broadcast_and_no_python_runs(spark):
+    placements = plan_mix(documents(spark, ["a b", "c"]), cycled_weights([1])).placements
+    assert not re.search("Broadcast|Python|Arrow", placements._jdf.queryExecution().sparkPlan().toString())
+
+
 def test_an_empty_table_and_too_many_sources(spark, monkeypatch):
     assert mix_documents(documents(spark, []), cycled_weights([1])).count() == 0
     monkeypatch.setattr(mixing, "MAX_SOURCES", 0)

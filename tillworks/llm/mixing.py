@@ -122,7 +122,8 @@ def plan_mix(
     laid_out = materialize(_laid_out(sizes, sources, settings.seed), "streams")
     shards = max(settings.min_shards, math.ceil(mix_words / settings.shard_words))
     slots = _splitting_tree(sources, max(source_count, 1), shards, settings.seed)
-    placements = _copies(laid_out, settings).join(slots, ["source_number", "slot"])
+    # The slots grow from one row, so Spark takes them for tiny and would broadcast one row per block of the mix.
+    placements = _copies(laid_out, settings).join(slots.hint("merge"), ["source_number", "slot"])
     return MixPlan(
         laid_out.select("doc_id", "size", "source_size", "target"),
         placements.select("doc_id", "epoch", "words", (F.col("words") < F.col("size")).alias("is_cut"), "shard"),

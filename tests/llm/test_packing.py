@@ -83,10 +83,24 @@ def test_forgetting_words_changes_no_id(monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_BYTES", 100)
     encoder = tokenizing._Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
     tokenizer = Tokenizer.from_file(tokenizer_file())
+    assert encoder._works_word_by_word
     for text in [prose(0, 30), prose(1, 30), prose(0, 40), "", prose(1, 5)]:
         assert encoder.encode(pa.array([text]))[0].as_py() == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_any_text_gets_the_same_ids_word_by_word():
+    encoder = tokenizing._Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+    tokenizer = Tokenizer.from_file(tokenizer_file())
+
+    @settings(deadline=None, database=None, max_examples=300)
+    @given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from("st 'Σ\n\u0301")), min_size=1))
+    def compare(texts):
+        expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+        assert encoder.encode(pa.array(texts)).to_pylist() == expected
+
+    compare()
+
+
 def test_documents_can_be_read_back_from_the_sequences(spark):
     texts, tokenizer = [prose(number, number) for number in range(12)], Tokenizer.from_file(tokenizer_file())
     found = {}

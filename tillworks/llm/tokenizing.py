@@ -1,6 +1,7 @@
 """Turning documents into pieces of token ids that fit a training sequence."""
 
 import os
+import string
 from collections.abc import Iterator
 from functools import cached_property
 from pathlib import Path
@@ -20,6 +21,7 @@ PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
 ID_LISTS = pa.list_(pa.uint32())
 MAX_REMEMBERED_BYTES = 48 * 2**20
 TEXTS_PER_CALL = 2000
+PLAIN_WORD = "^[a-z]+$"
 
 
 def tokenize_into_pieces(
@@ -95,12 +97,14 @@ class _Encoder:
 
     @cached_property
     def _works_word_by_word(self) -> bool:
-        """True of vocabularies that mark the ends of words and have no token for the white space between them."""
-        tokenizer = self._tokenizer
+        """Whether the tokenizer marks the ends of words, drops white space, and hands plain words to its model."""
+        tokenizer, alphabet = self._tokenizer, pa.array([string.ascii_lowercase])
+        added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
         return (
             bool(getattr(tokenizer.model, "end_of_word_suffix", None))
-            and not tokenizer.encode(" \t\n\v\f\r", add_special_tokens=False).ids
-            and all(len(token.content.split()) == 1 for token in tokenizer.get_added_tokens_decoder().values())
+            and not tokenizer.encode(string.whitespace, add_special_tokens=False).ids
+            and self._encode_plain(alphabet) == self._encode_afresh(alphabet)
+            and all(token.split() == [token] and not token.isalpha() for token in added)
         )
 
     def _encode_words(self, words: pa.Array) -> pa.ListArray:
@@ -113,11 +117,18 @@ class _Encoder:
         known, known_ids = places.drop_null().to_numpy(), self._remembered["ids"].filter(places.is_valid())
 
         new = np.delete(np.arange(len(words)), known)
-        new_words = words.take(new)
-        new_ids = self._encode_afresh(new_words)
-        self._remembered = pa.concat_tables([self._remembered, pa.table({"word": new_words, "ids": new_ids})])
+        is_plain = pc.match_substring_regex(words.take(new), PLAIN_WORD).to_numpy(zero_copy_only=False)
+        plain, others = new[is_plain], new[~is_plain]
+        new = np.append(plain, others)
+        new_ids = pa.concat_arrays([self._encode_plain(words.take(plain)), self._encode_afresh(words.take(others))])
+        self._remembered = pa.concat_tables([self._remembered, pa.table({"word": words.take(new), "ids": new_ids})])
         return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.append(known, new)))
 
+    def _encode_plain(self, words: pa.Array) -> pa.ListArray:
+        """Normalizing and splitting would change nothing about these words, and take two thirds of the time."""
+        tokens = map(self._tokenizer.model.tokenize, words.to_pylist())
+        return pa.array([[token.id for token in word] for word in tokens], ID_LISTS)
+
     def _encode_afresh(self, texts: pa.Array) -> pa.ListArray:
         parts = [pa.array([], ID_LISTS)]
         for start in range(0, len(texts), TEXTS_PER_CALL):

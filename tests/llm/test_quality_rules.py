@@ -16,6 +16,10 @@ def test_verdicts_match_plain_sql(spark, corpus_dir):
     assert_matches_its_sql(spark, quality_verdicts, corpus_dir, "documents")
 
 
+def test_verdicts_alone_do_not_rebuild_the_texts(spark, corpus_dir):
+    assert "array_except" not in quality_verdicts(spark, corpus_dir)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_statistics_worked_by_hand(spark):
     expected = {
         None: (0, 0, 0, 0, 0),

@@ -57,10 +57,10 @@ def with_findings(documents: DataFrame, findings: DataFrame, **results: Column)
     """
     replaced = {name.lower() for name in results}
     joined = documents.select("doc_id", F.struct("*").alias("document")).join(findings, "doc_id", "left")
-    packed = F.struct(*(result.alias(name) for name, result in results.items()))
-    computed = joined.withColumn("text", F.col("document.text")).select("document", packed.alias("results"))
+    named = (result.alias(name) for name, result in results.items())
+    computed = joined.withColumn("text", F.col("document.text")).select("document", *named)
     unchanged = (F.col("document")[name].alias(name) for name in documents.columns if name.lower() not in replaced)
-    return computed.select(*unchanged, "results.*")
+    return computed.select(*unchanged, *results)
 
 
 def bound(value: Column, body) -> Column:

@@ -43,6 +43,24 @@ def test_other_lines_stay_also_without_any_broadcast(spark, split_hot_keys, monk
     assert texts_of(cleaned) == own and set(rows_of(cleaned, "n_removed_lines")) == {(5,)}
 
 
+def test_a_rare_value_of_a_mostly_constant_field_is_generalised_too(spark, split_hot_keys):
+    bylines = [f"This page was written by {name} today" for name in ["ann", *["staff"] * 6, "bo"]]
+    others = ["This page was moved to another site"] * 4 + ["This page was left blank on purpose"]
+    found = template_lines(documents(spark, bylines + others), RULES)
+    assert sorted(rows_of(found, "doc_id", "template", "documents", "first_doc_id")) == [
+        (0, "This page was written by <*> today", 8, 0),
+        *((number, bylines[1], 8, 0) for number in range(1, 7)),
+        (7, "This page was written by <*> today", 8, 0),
+        *((number, others[0], 4, 8) for number in range(8, 12)),
+    ]
+
+
+def test_a_line_pieced_together_from_two_templates_stays(spark):
+    texts = ["We are now open on all weekdays"] * 4 + ["We are now closed for the summer"] * 4
+    texts.append("We are now open for the summer")
+    assert texts_of(drop_template_lines(documents(spark, texts), RULES)) == [""] * 8 + texts[8:]
+
+
 def test_the_first_of_many_copies_can_be_kept(spark):
     text = f"{prose(0, 30)}\n{prose(1, 30)}"
     assert texts_of(drop_template_lines(documents(spark, [text] * 4), RULES, keep_first=True)) == [text, "", "", ""]

@@ -6,7 +6,9 @@ at one level, namely where that brings it to the busiest leaf. Only lines in one
 
 Drain then merges a leaf's lines one by one. Here a leaf counts how often each token stands at each position, and
 a line keeps the tokens that are about as common as most of its others. That gives the same kind of template, but
-by aggregation, whatever the order of the lines and however many of them share a leaf.
+by aggregation, whatever the order of the lines and however many of them share a leaf. A field that nearly always
+has one value is generalised only in the few lines with another. Such a *variant* counts with the recurring
+template that it covers.
 
 Everything here is a DataFrame operation; no Python runs on the executors.
 """
@@ -72,11 +74,40 @@ def template_lines(documents: DataFrame, rules: TemplateRules = TemplateRules())
 
 def _recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     parsed = materialize(_with_templates(_lines_in_busy_leaves(documents, rules), rules), "parsed-lines")
-    templates = parsed.groupBy("template_id").agg(
+    variants = materialize(_variants(parsed, _recurring_templates(parsed, rules)), "variants")
+    # A variant is now listed twice, but its own template is too rare to pass the count.
+    lines = parsed.select(*variants.columns).unionByName(variants)
+    recurring = _recurring_templates(lines, rules)
+    return join_spread(lines, recurring, ["template_id"], spread_by="doc_id").drop("template_id")
+
+
+def _recurring_templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    templates = lines.groupBy("template_id").agg(
         F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_doc_id")
     )
-    recurring = materialize(templates.filter(F.col("documents") >= rules.min_documents), "templates")
-    return join_spread(parsed, recurring, ["template_id"], spread_by="doc_id").drop("template_id")
+    return materialize(templates.filter(F.col("documents") >= rules.min_documents), "templates")
+
+
+def _variants(parsed: DataFrame, recurring: DataFrame) -> DataFrame:
+    """The lines whose rare template is a ``recurring`` one with more wildcards, under that one's ``template_id``.
+
+    A line is held against the busiest template of its leaf that has its ``rarest_field``, the most telling of its
+    constant tokens. So the work stays linear, however many templates a leaf has.
+    """
+    rare = materialize(join_spread(parsed, recurring, ["template_id"], "left_anti", spread_by="doc_id"), "rare-lines")
+    first_lines = parsed.join(recurring.withColumnRenamed("first_doc_id", "doc_id"), ["template_id", "doc_id"])
+    templates = first_lines.select("template_id", "leaf", "documents", F.col("template").alias("usual")).distinct()
+    busiest = (
+        templates.select("template_id", "leaf", "documents", F.posexplode(F.split("usual", " ")).alias("place", "token"))
+        .withColumn("rarest_field", _field("place", "token"))
+        .join(rare.select("rarest_field").distinct(), "rarest_field")
+        .groupBy("rarest_field")
+        .agg(F.max(F.struct("documents", "template_id"))["template_id"].alias("template_id"))
+    )
+    nearest = materialize(busiest.join(templates.select("template_id", "usual"), "template_id"), "nearest-templates")
+    met = join_spread(rare.drop("template_id"), nearest, ["rarest_field"], spread_by="doc_id")
+    fits = F.zip_with(F.split("template", " "), F.split("usual", " "), lambda own, usual: own.isin(WILDCARD, usual))
+    return met.filter(F.array_min(fits)).select("doc_id", "line_number", "template", "template_id")
 
 
 def _lines_in_busy_leaves(documents: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -107,15 +138,15 @@ def _leaves(rules: TemplateRules) -> Column:
 
 
 def _with_templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The ``template`` of each line that has enough in common with others of its leaf."""
+    """The ``template`` and ``rarest_field`` of each line that has enough in common with others of its ``leaf``."""
     tokens = lines.select("*", F.size("tokens").alias("length"), F.posexplode("tokens").alias("place", "token"))
-    fields = tokens.withColumn("field", F.xxhash64("leaf", "place", "token")).drop("leaf", "tokens")
+    fields = tokens.withColumn("field", _field("place", "token")).drop("tokens")
     supports = fields.groupBy("field").agg(F.count("*").alias("support"))
     common = materialize(supports.filter(F.col("support") >= rules.min_documents), "fields")
     most_common_first = F.sort_array(F.collect_list(F.struct("support", "place", "token")), asc=False)
     supported = (
         join_spread(fields, common, ["field"], spread_by="doc_id")
-        .groupBy("doc_id", "line_number", "length")
+        .groupBy("doc_id", "line_number", "leaf", "length")
         .agg(most_common_first.alias("fields"))
     )
 
@@ -125,7 +156,19 @@ def _with_templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     constants = F.filter("fields", lambda field: (2 * field["support"] > usual_support) & (field["token"] != WILDCARD))
     similar = supported.filter(F.size("fields") >= needed).withColumn("constants", constants)
     templates = similar.filter(F.size("constants") > 0).withColumn("template", _rendered(F.col("constants"), length))
-    return templates.select("doc_id", "line_number", "template", F.xxhash64("template").alias("template_id"))
+    rarest = F.element_at("constants", -1)
+    return templates.select(
+        "doc_id",
+        "line_number",
+        "leaf",
+        "template",
+        F.xxhash64("leaf", "template").alias("template_id"),
+        _field(rarest["place"], rarest["token"]).alias("rarest_field"),
+    )
+
+
+def _field(place: Column | str, token: Column | str) -> Column:
+    return F.xxhash64("leaf", place, token)
 
 
 def _masked(token: Column) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.support import with_odd_rows
 from tests.support import frame, rows_of
-from tillworks.llm.chat_format import ChatTemplate, conversation_digests, format_conversations
+from tillworks.llm.chat_digests import conversation_digests
+from tillworks.llm.chat_format import ChatTemplate, format_conversations
 
 TURNS = "conv_id bigint, turn bigint, role string, text string"
 

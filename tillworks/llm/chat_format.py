@@ -70,7 +70,7 @@ def format_conversations(
 
     Adjacent turns of one role are merged under one header. ``loss_spans`` lists the ``start`` (from 0) and
     ``length``, in code points, of each text of the ``trained_roles``. ``segment`` is 0, unless a conversation has
-    more than ``max_turns`` rows: it then continues in further segments, so that no task has to hold it whole.
+    more than ``max_turns`` rows: it is then ``divided`` into segments, so that no task has to hold it whole.
 
     A null role or text is empty. Null turn numbers come last, ties are ordered by role and text, and a repeated
     row is a further turn. Rows without a ``conv_id`` are left out, and so are all other columns.
@@ -82,23 +82,24 @@ def format_conversations(
         *(F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")),
     )
     pieces = _segments(rows, max_turns).withColumn("pieces", _pieces(_merged(F.col("turns")), template, trained_roles))
-    formatted, loss_spans = F.array_join("pieces.text", ""), _spans(F.col("pieces"))
-    return pieces.select("conv_id", "segment", formatted.alias("formatted"), loss_spans.alias("loss_spans"))
+    formatted = F.array_join("pieces.text", "").alias("formatted")
+    return pieces.select("conv_id", "segment", formatted, _spans(F.col("pieces")).alias("loss_spans"), "divided")
 
 
 def _segments(rows: DataFrame, max_turns: int) -> DataFrame:
     """The sorted ``turns`` of each ``conv_id`` and ``segment``."""
-    turns, only_segment = F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("turns"), F.lit(0).alias("segment")
+    turns = F.sort_array(F.collect_list(F.struct(*TURN_ORDER))).alias("turns")
+    whole = F.lit(0).alias("segment"), F.lit(False).alias("divided"), turns
     sizes = rows.groupBy("conv_id").count()
     overlong = materialize(sizes.filter(F.col("count") > max_turns).select("conv_id"), "overlong")
     if overlong.isEmpty():
-        return rows.groupBy("conv_id").agg(only_segment, turns)
+        return rows.groupBy("conv_id").agg(*whole)
 
     tagged = rows.withColumn("tag", F.xxhash64("turn", "text"))
     usual = join_spread(tagged, overlong, ["conv_id"], "left_anti", spread_by="tag")
     long_rows = join_spread(tagged, overlong, ["conv_id"], "left_semi", spread_by="tag")
     continued = _cut_up(long_rows.select(*rows.columns), max_turns).groupBy("conv_id", "segment").agg(turns)
-    return usual.groupBy("conv_id").agg(only_segment, turns).unionByName(continued)
+    return usual.groupBy("conv_id").agg(*whole).unionByName(continued.withColumn("divided", F.lit(True)))
 
 
 def _cut_up(rows: DataFrame, max_turns: int) -> DataFrame:
@@ -152,34 +153,3 @@ def _spans(pieces: Column) -> Column:
 
     start = F.struct(F.lit(0).alias("end"), F.array().cast("array<struct<start:int,length:int>>").alias("spans"))
     return F.aggregate(pieces, start, advance, lambda state: state["spans"])
-
-
-def conversation_digests(conversations: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
-    """Checksums of what can be read back from formatted conversations, to hold against their source.
-
-    Per ``conv_id``: ``n_turns``, ``turns_sha256`` (of role, line feed, text and line feed per turn), ``loss_chars`` and
-    ``loss_sha256`` (of the masked texts, joined) and ``formatted_chars``. SHA-256 cannot be computed in parts, so
-    unlike the formatting this needs each conversation to fit into one Spark value.
-    """
-    formatted, turns = F.col("formatted"), F.col("turns")
-    listing = F.transform(turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
-    masked = template.read_masked(formatted, F.col("loss_spans"))
-    read = F.struct("segment", F.array_join(listing, "").alias("listing"), F.array_join(masked, "").alias("masked"))
-    whole = (
-        conversations.withColumn("turns", template.read_turns(formatted))
-        .groupBy("conv_id")
-        .agg(
-            F.sum(F.size(turns)).alias("n_turns"),
-            F.sort_array(F.collect_list(read)).alias("segments"),
-            F.sum(F.length(formatted)).alias("formatted_chars"),
-        )
-    )
-    all_masked = F.array_join("segments.masked", "")
-    return whole.select(
-        "conv_id",
-        "n_turns",
-        F.sha2(F.array_join("segments.listing", ""), 256).alias("turns_sha256"),
-        F.length(all_masked).cast("bigint").alias("loss_chars"),
-        F.sha2(all_masked, 256).alias("loss_sha256"),
-        "formatted_chars",
-    )

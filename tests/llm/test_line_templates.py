@@ -61,6 +61,12 @@ def test_a_line_pieced_together_from_two_templates_stays(spark):
     assert texts_of(drop_template_lines(documents(spark, texts), RULES)) == [""] * 8 + texts[8:]
 
 
+def test_spacing_does_not_matter(spark):
+    texts = [f"{gap}All{gap}rights{gap}reserved{gap}" for gap in (" ", "   ", "\t", "\x0b", "\x0c", "\r", "\u00a0")]
+    found = template_lines(documents(spark, texts), RULES)
+    assert sorted(rows_of(found, "doc_id", "template")) == [(number, "All rights reserved") for number in range(6)]
+
+
 def test_the_first_of_many_copies_can_be_kept(spark):
     text = f"{prose(0, 30)}\n{prose(1, 30)}"
     assert texts_of(drop_template_lines(documents(spark, [text] * 4), RULES, keep_first=True)) == [text, "", "", ""]

@@ -14,17 +14,20 @@ Everything here is a DataFrame operation; no Python runs on the executors.
 """
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillworks.llm.corpus import bound, lines_of, one_row_per_id, with_findings, without_lines, words_of
+from tillworks.llm.corpus import BLANK, bound, lines_of, one_row_per_id, with_findings, without_lines
 from tillworks.operators.skew import join_spread
 from tillworks.sources.tables import materialize
 
 WILDCARD = "<*>"
 # Tokens that are variable wherever they stand: numbers, dates and codes, mail addresses, links.
 ALWAYS_VARIABLE = r"[0-9@]|://"
+UNUSUAL_SPACING = ("  ", "\t", "\v", "\f", "\r")
 MAX_BROADCAST_LEAVES = 1_000_000
 
 
@@ -112,8 +115,13 @@ def _variants(parsed: DataFrame, recurring: DataFrame) -> DataFrame:
 
 def _lines_in_busy_leaves(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     """The masked ``tokens`` of the lines whose ``leaf`` has enough lines for a template to recur in it."""
-    lines, line_key = lines_of(documents), ["doc_id", "line_number"]
-    paths = lines.withColumn("words", words_of("line")).withColumn("leaf", F.explode(_leaves(rules))).drop("words")
+    line, line_key = F.col("line"), ["doc_id", "line_number"]
+    lines = lines_of(documents).withColumn("line", _single_spaced(line))
+    # Most lines end in a quiet leaf, so they get there without being split into all their tokens.
+    length = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
+    head = F.split(F.substring_index(line, " ", rules.leading_tokens), " ")
+    measured = lines.withColumns({"length": length, "head": head})
+    paths = measured.select(*lines.columns, F.explode(_leaves(rules)).alias("leaf"))
     sizes = paths.groupBy("leaf").count()
     busy = materialize(sizes.filter(F.col("count") >= rules.min_documents), "leaves")
 
@@ -123,16 +131,21 @@ def _lines_in_busy_leaves(documents: DataFrame, rules: TemplateRules) -> DataFra
     else:
         reached = join_spread(materialize(paths.drop("line"), "paths"), busy, ["leaf"], spread_by="doc_id")
         chosen = lines.join(reached.groupBy(*line_key).agg(busiest), line_key)
-    return materialize(chosen.withColumn("tokens", F.transform(words_of("line"), _masked)).drop("line"), "lines")
+    return materialize(chosen.withColumn("tokens", F.transform(F.split(line, " "), _masked)).drop("line"), "lines")
+
+
+def _single_spaced(line: Column) -> Column:
+    is_unusual = reduce(or_, map(line.contains, UNUSUAL_SPACING))
+    return F.trim(F.when(is_unusual, F.regexp_replace(line, f"{BLANK}+", " ")).otherwise(line))
 
 
 def _leaves(rules: TemplateRules) -> Column:
-    """The leaves that a line's ``words`` can reach: one for each level at which it takes the wildcard branch."""
+    """The leaves that a line's ``length`` and ``head`` lead to: one for each level that takes the wildcard branch."""
     levels = range(rules.leading_tokens)
 
     def leaf(wildcard_level: int) -> Column:
-        path = (F.lit(WILDCARD) if level == wildcard_level else _masked(F.get("words", level)) for level in levels)
-        return F.xxhash64(F.size("words"), *path)
+        path = (F.lit(WILDCARD) if level == wildcard_level else _masked(F.get("head", level)) for level in levels)
+        return F.xxhash64("length", *path)
 
     return F.array_distinct(F.array(*map(leaf, levels)))
 

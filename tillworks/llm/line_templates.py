@@ -76,7 +76,7 @@ def template_lines(documents: DataFrame, rules: TemplateRules = TemplateRules())
 
 
 def _recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
-    parsed = materialize(_with_templates(_lines_in_busy_leaves(documents, rules), rules), "parsed-lines")
+    parsed = _parsed(_lines_in_busy_leaves(documents, rules), rules)
     variants = materialize(_variants(parsed, _recurring_templates(parsed, rules)), "variants")
     # A variant is now listed twice, but its own template is too rare to pass the count.
     lines = parsed.select(*variants.columns).unionByName(variants)
@@ -100,8 +100,9 @@ def _variants(parsed: DataFrame, recurring: DataFrame) -> DataFrame:
     rare = materialize(join_spread(parsed, recurring, ["template_id"], "left_anti", spread_by="doc_id"), "rare-lines")
     first_lines = parsed.join(recurring.withColumnRenamed("first_doc_id", "doc_id"), ["template_id", "doc_id"])
     templates = first_lines.select("template_id", "leaf", "documents", F.col("template").alias("usual")).distinct()
+    tokens = F.posexplode(F.split("usual", " ")).alias("place", "token")
     busiest = (
-        templates.select("template_id", "leaf", "documents", F.posexplode(F.split("usual", " ")).alias("place", "token"))
+        templates.select("template_id", "leaf", "documents", tokens)
         .withColumn("rarest_field", _field("place", "token"))
         .join(rare.select("rarest_field").distinct(), "rarest_field")
         .groupBy("rarest_field")
@@ -114,7 +115,7 @@ def _variants(parsed: DataFrame, recurring: DataFrame) -> DataFrame:
 
 
 def _lines_in_busy_leaves(documents: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The masked ``tokens`` of the lines whose ``leaf`` has enough lines for a template to recur in it."""
+    """The lines whose ``leaf`` has enough lines for a template to recur in it. Equal ones share a ``line_id``."""
     line, line_key = F.col("line"), ["doc_id", "line_number"]
     lines = lines_of(documents).withColumn("line", _single_spaced(line))
     # Most lines end in a quiet leaf, so they get there without being split into all their tokens.
@@ -131,7 +132,7 @@ def _lines_in_busy_leaves(documents: DataFrame, rules: TemplateRules) -> DataFra
     else:
         reached = join_spread(materialize(paths.drop("line"), "paths"), busy, ["leaf"], spread_by="doc_id")
         chosen = lines.join(reached.groupBy(*line_key).agg(busiest), line_key)
-    return materialize(chosen.withColumn("tokens", F.transform(F.split(line, " "), _masked)).drop("line"), "lines")
+    return materialize(chosen.withColumn("line_id", F.xxhash64(line)), "lines")
 
 
 def _single_spaced(line: Column) -> Column:
@@ -150,16 +151,25 @@ def _leaves(rules: TemplateRules) -> Column:
     return F.array_distinct(F.array(*map(leaf, levels)))
 
 
+def _parsed(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The lines that have a template. It is worked out once for all ``copies`` of a line."""
+    distinct = lines.groupBy("line_id", "leaf", "line").agg(F.count("*").alias("copies"))
+    masked = distinct.withColumn("tokens", F.transform(F.split("line", " "), _masked)).drop("line")
+    templates = materialize(_with_templates(materialize(masked, "distinct-lines"), rules), "line-templates")
+    parsed = join_spread(lines.drop("leaf", "line"), templates, ["line_id"], spread_by="doc_id")
+    return materialize(parsed.drop("line_id"), "parsed-lines")
+
+
 def _with_templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     """The ``template`` and ``rarest_field`` of each line that has enough in common with others of its ``leaf``."""
     tokens = lines.select("*", F.size("tokens").alias("length"), F.posexplode("tokens").alias("place", "token"))
     fields = tokens.withColumn("field", _field("place", "token")).drop("tokens")
-    supports = fields.groupBy("field").agg(F.count("*").alias("support"))
+    supports = fields.groupBy("field").agg(F.sum("copies").alias("support"))
     common = materialize(supports.filter(F.col("support") >= rules.min_documents), "fields")
     most_common_first = F.sort_array(F.collect_list(F.struct("support", "place", "token")), asc=False)
     supported = (
-        join_spread(fields, common, ["field"], spread_by="doc_id")
-        .groupBy("doc_id", "line_number", "leaf", "length")
+        join_spread(fields, common, ["field"], spread_by="line_id")
+        .groupBy("line_id", "leaf", "length")
         .agg(most_common_first.alias("fields"))
     )
 
@@ -171,8 +181,7 @@ def _with_templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     templates = similar.filter(F.size("constants") > 0).withColumn("template", _rendered(F.col("constants"), length))
     rarest = F.element_at("constants", -1)
     return templates.select(
-        "doc_id",
-        "line_number",
+        "line_id",
         "leaf",
         "template",
         F.xxhash64("leaf", "template").alias("template_id"),

@@ -64,6 +64,17 @@ def test_an_overlong_conversation_continues_in_segments(spark, split_hot_keys):
     assert rows_of(conversation_digests(formatted).filter("conv_id = 1").drop("formatted_chars")) == [expected]
 
 
+def test_digests_do_not_depend_on_segments_or_batches(spark, settings):
+    roles = {1: "user", 2: "assistant", 3: None}
+    rows = [(conv_id, number, role, "é😀<text>" * number) for conv_id, role in roles.items() for number in range(7)]
+    turns = frame(spark, TURNS, rows)
+    with settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 3}):
+        whole, divided = (rows_of(conversation_digests(format_conversations(turns, max_turns=n))) for n in (7, 2))
+    # Each of the three further segments repeats the header.
+    headers = {conv_id: 3 * len(f"<turn>{role or ''}</turn>") for conv_id, role in roles.items()}
+    assert len(whole) == 3 and sorted(divided) == sorted((*row[:-1], row[-1] + headers[row[0]]) for row in whole)
+
+
 @pytest.mark.parametrize("marks", [("##",), ("<a", "<ab"), ("<\\>",), ("x",), ("<text>",)])
 def test_templates_that_escaping_cannot_protect_are_refused(marks):
     with pytest.raises(ValueError, match="control strings"):

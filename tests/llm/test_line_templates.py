@@ -1,5 +1,7 @@
 """Recurring templates go, whatever stands in their variable fields, and prose stays."""
 
+import pytest
+
 from tests.llm.support import ODD_TEXTS, documents, prose, with_odd_rows
 from tests.support import rows_of
 from tillworks.llm import line_templates
@@ -61,6 +63,29 @@ def test_a_line_pieced_together_from_two_templates_stays(spark):
     assert texts_of(drop_template_lines(documents(spark, texts), RULES)) == [""] * 8 + texts[8:]
 
 
+@pytest.mark.parametrize("levels", [["INFO", "INFO", "ERROR"], ["INFO", "WARN", "ERROR"]])
+def test_mostly_numeric_templates_do_not_hide_each_other(spark, levels):
+    # Log lines, made up for the test.
+    texts = [f"2024-01-01 12:00:{n:02d} {level} 500 {n}ms" for n, level in enumerate(levels * 4)]
+    assert sorted(rows_of(template_lines(documents(spark, texts), RULES), "doc_id", "template", "documents")) == [
+        (n, f"<*> <*> {level} <*> <*>", 4 * levels.count(level)) for n, level in enumerate(levels * 4)
+    ]
+
+
+def test_a_line_without_constant_words_counts_under_its_own_text(spark, split_hot_keys):
+    # Addresses and a footer, made up for the test.
+    footer = "https://example.org/terms\ninfo@example.org\n版权所有©2024示例公司\n555 0100"
+    own = [f"https://example.org/{n}\n{n} {n + 1}" for n in range(4)]
+    assert texts_of(drop_template_lines(documents(spark, [f"{text}\n{footer}" for text in own]), RULES)) == own
+
+
+def test_a_value_that_one_document_repeats_among_numbers_is_variable(spark):
+    # Log lines, made up for the test.
+    users = ["ann", "bo", "cy", *["staff"] * 4, "di", "ed"]
+    texts = ["\n".join(f"2024-01-01 12:0{d}:0{n} login {user} {n}ms" for n in range(4)) for d, user in enumerate(users)]
+    assert set(rows_of(drop_template_lines(documents(spark, texts), RULES), "text", "n_removed_lines")) == {("", 4)}
+
+
 def test_spacing_does_not_matter(spark):
     texts = [f"{gap}All{gap}rights{gap}reserved{gap}" for gap in (" ", "   ", "\t", "\x0b", "\x0c", "\r", "\u00a0")]
     found = template_lines(documents(spark, texts), RULES)

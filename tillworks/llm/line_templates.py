@@ -10,6 +10,11 @@ by aggregation, whatever the order of the lines and however many of them share a
 has one value is generalised only in the few lines with another. Such a *variant* counts with the recurring
 template that it covers.
 
+Masked tokens, such as numbers, match across all templates of a leaf, so beside them the words of a quieter template
+look rare. A line's first *reading* therefore weighs its words only against each other. That can take a value which
+a few documents repeat for a constant, so a second reading weighs them against the masked tokens too. A line goes by
+the first reading that recurs. One that has only masked tokens is its own template.
+
 Everything here is a DataFrame operation; no Python runs on the executors.
 """
 
@@ -54,8 +59,8 @@ def drop_template_lines(
     """Remove from ``text`` the lines whose template recurs, and add ``n_removed_lines``.
 
     With ``keep_first``, a template stays in the document with the smallest id, so a much-copied text is not lost
-    altogether. Every document is returned, even if nothing is left of it. Blank lines and lines of nothing but
-    numbers stay, and a null text stays null.
+    altogether. Every document is returned, even if nothing is left of it. A line of nothing but numbers, addresses
+    and links goes only if that very line recurs. Blank lines stay, and a null text stays null.
     """
     documents = one_row_per_id(documents)
     recurring = _recurring_lines(documents, rules)
@@ -81,7 +86,9 @@ def _recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     # A variant is now listed twice, but its own template is too rare to pass the count.
     lines = parsed.select(*variants.columns).unionByName(variants)
     recurring = _recurring_templates(lines, rules)
-    return join_spread(lines, recurring, ["template_id"], spread_by="doc_id").drop("template_id")
+    found = join_spread(lines, recurring, ["template_id"], spread_by="doc_id")
+    first_reading = (F.min_by(name, "reading").alias(name) for name in ("template", "documents", "first_doc_id"))
+    return found.groupBy("doc_id", "line_number").agg(*first_reading)
 
 
 def _recurring_templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -111,7 +118,7 @@ def _variants(parsed: DataFrame, recurring: DataFrame) -> DataFrame:
     nearest = materialize(busiest.join(templates.select("template_id", "usual"), "template_id"), "nearest-templates")
     met = join_spread(rare.drop("template_id"), nearest, ["rarest_field"], spread_by="doc_id")
     fits = F.zip_with(F.split("template", " "), F.split("usual", " "), lambda own, usual: own.isin(WILDCARD, usual))
-    return met.filter(F.array_min(fits)).select("doc_id", "line_number", "template", "template_id")
+    return met.filter(F.array_min(fits)).select("doc_id", "line_number", "reading", "template", "template_id")
 
 
 def _lines_in_busy_leaves(documents: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -152,16 +159,22 @@ def _leaves(rules: TemplateRules) -> Column:
 
 
 def _parsed(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The lines that have a template. It is worked out once for all ``copies`` of a line."""
+    """The template of each ``reading`` of the lines. It is worked out once for all ``copies`` of a line."""
     distinct = lines.groupBy("line_id", "leaf", "line").agg(F.count("*").alias("copies"))
-    masked = distinct.withColumn("tokens", F.transform(F.split("line", " "), _masked)).drop("line")
-    templates = materialize(_with_templates(materialize(masked, "distinct-lines"), rules), "line-templates")
+    masked = distinct.withColumn("tokens", F.transform(F.split("line", " "), _masked))
+    wordless = F.when(F.forall("tokens", lambda token: token == WILDCARD), F.col("line"))
+    masked = materialize(masked.withColumn("wordless", wordless).drop("line"), "distinct-lines")
+    literal = masked.dropna(subset="wordless").select(
+        "line_id", F.lit(0).alias("reading"), F.col("wordless").alias("template"), F.col("line_id").alias("template_id")
+    )
+    generalised = _with_templates(masked.filter(F.col("wordless").isNull()), rules)
+    templates = materialize(generalised.unionByName(literal, allowMissingColumns=True), "line-templates")
     parsed = join_spread(lines.drop("leaf", "line"), templates, ["line_id"], spread_by="doc_id")
     return materialize(parsed.drop("line_id"), "parsed-lines")
 
 
 def _with_templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The ``template`` and ``rarest_field`` of each line that has enough in common with others of its ``leaf``."""
+    """Each reading's ``template`` and ``rarest_field``, for the lines that share enough with their ``leaf``."""
     tokens = lines.select("*", F.size("tokens").alias("length"), F.posexplode("tokens").alias("place", "token"))
     fields = tokens.withColumn("field", _field("place", "token")).drop("tokens")
     supports = fields.groupBy("field").agg(F.sum("copies").alias("support"))
@@ -175,14 +188,21 @@ def _with_templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
 
     length = F.col("length")
     needed = F.greatest(F.ceil(length * rules.similarity).cast("int"), F.least(length, F.lit(rules.min_common_tokens)))
-    usual_support = F.get("fields", needed - 1)["support"]
-    constants = F.filter("fields", lambda field: (2 * field["support"] > usual_support) & (field["token"] != WILDCARD))
-    similar = supported.filter(F.size("fields") >= needed).withColumn("constants", constants)
-    templates = similar.filter(F.size("constants") > 0).withColumn("template", _rendered(F.col("constants"), length))
+    words = F.filter("fields", lambda field: field["token"] != WILDCARD)
+    similar = supported.filter(F.size("fields") >= needed).withColumn("words", words)
+
+    def constants_beside(usual: Column) -> Column:
+        return bound(usual["support"], lambda support: F.filter("words", lambda word: 2 * word["support"] > support))
+
+    usual_fields = F.get("words", F.least(needed, F.size("words")) - 1), F.get("fields", needed - 1)
+    readings = F.posexplode(F.array_distinct(F.array(*map(constants_beside, usual_fields))))
+    read = similar.select("line_id", "leaf", "length", readings.alias("reading", "constants"))
+    templates = read.filter(F.size("constants") > 0).withColumn("template", _rendered(F.col("constants"), length))
     rarest = F.element_at("constants", -1)
     return templates.select(
         "line_id",
         "leaf",
+        "reading",
         "template",
         F.xxhash64("leaf", "template").alias("template_id"),
         _field(rarest["place"], rarest["token"]).alias("rarest_field"),

@@ -57,6 +57,16 @@ def test_a_rare_value_of_a_mostly_constant_field_is_generalised_too(spark, split
     ]
 
 
+@pytest.mark.parametrize("block_size", [1, line_templates.TEMPLATES_PER_BLOCK])
+def test_a_variant_finds_its_template_beside_a_busier_sibling(spark, split_hot_keys, monkeypatch, block_size):
+    monkeypatch.setattr(line_templates, "TEMPLATES_PER_BLOCK", block_size)
+    copies = {"written in English": 30, "written in French": 20, "edited in French": 35}
+    texts = [f"This page was {how} by staff" for how, count in copies.items() for _ in range(count)]
+    found = template_lines(documents(spark, [*texts, "This page was written in French by bob"]))
+    rows = sorted(rows_of(found, "doc_id", "template", "documents", "first_doc_id"))
+    assert len(rows) == 86 and rows[-1] == (85, "This page was written in French by <*>", 21, 30)
+
+
 def test_a_line_pieced_together_from_two_templates_stays(spark):
     texts = ["We are now open on all weekdays"] * 4 + ["We are now closed for the summer"] * 4
     texts.append("We are now open for the summer")

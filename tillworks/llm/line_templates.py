@@ -34,6 +34,7 @@ WILDCARD = "<*>"
 ALWAYS_VARIABLE = r"[0-9@]|://"
 UNUSUAL_SPACING = ("  ", "\t", "\v", "\f", "\r")
 MAX_BROADCAST_LEAVES = 1_000_000
+TEMPLATES_PER_BLOCK = 256
 
 
 @dataclass(frozen=True)
@@ -101,24 +102,37 @@ def _recurring_templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
 def _variants(parsed: DataFrame, recurring: DataFrame) -> DataFrame:
     """The lines whose rare template is a ``recurring`` one with more wildcards, under that one's ``template_id``.
 
-    A line is held against the busiest template of its leaf that has its ``rarest_field``, the most telling of its
-    constant tokens. So the work stays linear, however many templates a leaf has.
+    Only a template that has a line's ``rarest_field``, the most telling of its constant tokens, can fit it. Each
+    distinct rare template is held against all of those, and takes the busiest that fits. The templates with one field
+    are dealt into blocks, so that a field which many of them have does not fall to one task.
     """
     rare = materialize(join_spread(parsed, recurring, ["template_id"], "left_anti", spread_by="doc_id"), "rare-lines")
+    rare = rare.dropna(subset="rarest_field").withColumnRenamed("template_id", "rare_id")
     first_lines = parsed.join(recurring.withColumnRenamed("first_doc_id", "doc_id"), ["template_id", "doc_id"])
     templates = first_lines.select("template_id", "leaf", "documents", F.col("template").alias("usual")).distinct()
     tokens = F.posexplode(F.split("usual", " ")).alias("place", "token")
-    busiest = (
-        templates.select("template_id", "leaf", "documents", tokens)
-        .withColumn("rarest_field", _field("place", "token"))
-        .join(rare.select("rarest_field").distinct(), "rarest_field")
-        .groupBy("rarest_field")
-        .agg(F.max(F.struct("documents", "template_id"))["template_id"].alias("template_id"))
+    holders = materialize(
+        templates.select("template_id", "leaf", tokens)
+        .select("template_id", _field("place", "token").alias("rarest_field"))
+        .join(rare.select("rarest_field").distinct(), "rarest_field"),
+        "template-fields",
     )
-    nearest = materialize(busiest.join(templates.select("template_id", "usual"), "template_id"), "nearest-templates")
-    met = join_spread(rare.drop("template_id"), nearest, ["rarest_field"], spread_by="doc_id")
+    blocks = holders.groupBy("rarest_field").agg(F.ceil(F.count("*") / TEMPLATES_PER_BLOCK).alias("blocks"))
+    candidates = materialize(
+        join_spread(holders, blocks, ["rarest_field"], spread_by="template_id")
+        .join(templates, "template_id")
+        .select("rarest_field", F.pmod("template_id", "blocks").alias("block"), "template_id", "documents", "usual"),
+        "candidate-templates",
+    )
+    distinct = rare.select("rare_id", "template", "rarest_field").distinct()
+    trials = join_spread(distinct, blocks, ["rarest_field"], spread_by="rare_id")
+    trials = trials.withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    met = join_spread(trials, candidates, ["rarest_field", "block"], spread_by="rare_id")
     fits = F.zip_with(F.split("template", " "), F.split("usual", " "), lambda own, usual: own.isin(WILDCARD, usual))
-    return met.filter(F.array_min(fits)).select("doc_id", "line_number", "reading", "template", "template_id")
+    busiest = F.max_by("template_id", F.struct("documents", "template_id")).alias("template_id")
+    nearest = materialize(met.filter(F.array_min(fits)).groupBy("rare_id").agg(busiest), "nearest-templates")
+    variants = join_spread(rare, nearest, ["rare_id"], spread_by="doc_id")
+    return variants.select("doc_id", "line_number", "reading", "template", "template_id")
 
 
 def _lines_in_busy_leaves(documents: DataFrame, rules: TemplateRules) -> DataFrame:

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 
 from tillworks.llm.corpus import DOCUMENT_COLUMNS, WORD, read_corpus_table
 from tillworks.llm.jaccard_join import Similarity, drop_near_duplicates
-from tillworks.llm.line_templates import drop_template_lines
+from tillworks.llm.line_templates import TemplateRules, drop_template_lines
 from tillworks.llm.mixing import MixSettings, cycled_weights, mix_documents
 from tillworks.llm.packing import pack_documents
 from tillworks.llm.quality_rules import apply_quality_rules
-from tillworks.llm.queries import SOURCE_WEIGHTS
+from tillworks.llm.queries import MIN_VERBATIM_TEXTS, SOURCE_WEIGHTS
 from tillworks.sources.tables import materialize
 
 
@@ -26,7 +26,8 @@ def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 def drop_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove recurring templates from all but their first document, and drop documents that lose every word."""
-    cleaned = drop_template_lines(docs.select(*DOCUMENT_COLUMNS), keep_first=True)
+    rules = TemplateRules(min_verbatim_texts=MIN_VERBATIM_TEXTS)
+    cleaned = drop_template_lines(docs.select(*DOCUMENT_COLUMNS), rules, keep_first=True)
     return _as_documents(cleaned.filter((F.col("n_removed_lines") == 0) | F.col("text").rlike(WORD)))
 
 

@@ -2,10 +2,12 @@
 
 import pytest
 
+import corpus_pipeline
 from tests.llm.support import ODD_TEXTS, documents, prose, with_odd_rows
 from tests.support import rows_of
 from tillworks.llm import line_templates
 from tillworks.llm.line_templates import TemplateRules, drop_template_lines, template_lines
+from tillworks.llm.queries import texts_without_templates
 
 RULES = TemplateRules(min_documents=4)
 
@@ -96,6 +98,18 @@ def test_a_value_that_one_document_repeats_among_numbers_is_variable(spark):
     assert set(rows_of(drop_template_lines(documents(spark, texts), RULES), "text", "n_removed_lines")) == {("", 4)}
 
 
+def test_a_line_of_several_words_goes_if_three_different_texts_share_it(spark, tmp_path):
+    own = [f"{prose(n, 8)}\nThank you" for n in range(3)]
+    others = [*[prose("copied", 8)] * 3, *(f"{prose(n, 8)}\nshared by only two" for n in (3, 4))]
+    texts = [*(f"{text}\nAll rights  reserved." for text in own), *others]
+    corpus = documents(spark, texts)
+    corpus.write.parquet(f"{tmp_path}/documents.parquet")
+    assert texts_of(texts_without_templates(spark, str(tmp_path))) == own + others
+    assert texts_of(corpus_pipeline.drop_recurring_lines(spark, corpus, "")) == [texts[0], *own[1:], *others]
+    found = template_lines(corpus, TemplateRules(min_verbatim_texts=3))
+    assert sorted(rows_of(found)) == [(n, 2, "All rights reserved.", 3, 0) for n in range(3)]
+
+
 def test_spacing_does_not_matter(spark):
     texts = [f"{gap}All{gap}rights{gap}reserved{gap}" for gap in (" ", "   ", "\t", "\x0b", "\x0c", "\r", "\u00a0")]
     found = template_lines(documents(spark, texts), RULES)

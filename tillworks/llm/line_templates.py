@@ -35,6 +35,7 @@ ALWAYS_VARIABLE = r"[0-9@]|://"
 UNUSUAL_SPACING = ("  ", "\t", "\v", "\f", "\r")
 MAX_BROADCAST_LEAVES = 1_000_000
 TEMPLATES_PER_BLOCK = 256
+VERBATIM_READING = 2
 
 
 @dataclass(frozen=True)
@@ -46,12 +47,17 @@ class TemplateRules:
         leading_tokens: the levels of the tree below the token count.
         similarity: the share of a line's tokens that it must have in common with the others of its template,
         min_common_tokens: and their least number, so that short sentences do not match by chance.
+        min_verbatim_texts: if set, a line also recurs if it stands word for word in this many different texts, so
+            that exact copies of a document count once,
+        min_verbatim_tokens: and has at least this many tokens.
     """
 
     min_documents: int = 10
     leading_tokens: int = 3
     similarity: float = 0.6
     min_common_tokens: int = 4
+    min_verbatim_texts: int | None = None
+    min_verbatim_tokens: int = 3
 
 
 def drop_template_lines(
@@ -78,7 +84,12 @@ def drop_template_lines(
 def template_lines(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
     """The lines that ``drop_template_lines`` removes: ``doc_id``, ``line_number`` (from 0), their ``template`` with
     ``<*>`` for variable fields, and its number of ``documents`` and ``first_doc_id``."""
-    return _recurring_lines(one_row_per_id(documents), rules)
+    documents = one_row_per_id(documents)
+    found = _recurring_lines(documents, rules)
+    if rules.min_verbatim_texts is None:
+        return found
+    with_text = found.join(lines_of(documents), ["doc_id", "line_number"])
+    return with_text.withColumn("template", F.coalesce("template", _single_spaced(F.col("line")))).drop("line")
 
 
 def _recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
@@ -88,10 +99,29 @@ def _recurring_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
     lines = parsed.select(*variants.columns).unionByName(variants)
     recurring = _recurring_templates(lines, rules)
     found = join_spread(lines, recurring, ["template_id"], spread_by="doc_id")
+    if rules.min_verbatim_texts is not None:
+        found = found.unionByName(_verbatim_lines(documents, rules), allowMissingColumns=True)
     first_reading = (F.min_by(name, "reading").alias(name) for name in ("template", "documents", "first_doc_id"))
     return found.groupBy("doc_id", "line_number").agg(*first_reading)
 
 
+def _verbatim_lines(documents: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The lines that enough different texts share word for word, however quiet their leaf. Only hashes are shuffled."""
+    line = F.col("line")
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_id"))
+    lines = lines_of(texts, "text_id").withColumn("line", _single_spaced(line))
+    hashed = lines.withColumns({"line_id": F.xxhash64(line), "length": _token_count(line)}).drop("line")
+    hashed = materialize(hashed, "line-hashes").filter(F.col("length") >= rules.min_verbatim_tokens)
+    counts = hashed.groupBy("line_id").agg(
+        F.count_distinct("text_id").alias("texts"),
+        F.count_distinct("doc_id").alias("documents"),
+        F.min("doc_id").alias("first_doc_id"),
+    )
+    shared = materialize(counts.filter(F.col("texts") >= rules.min_verbatim_texts), "verbatim-lines")
+    found = join_spread(hashed, shared, ["line_id"], spread_by="doc_id")
+    return found.select("doc_id", "line_number", F.lit(VERBATIM_READING).alias("reading"), "documents", "first_doc_id")
+
+
 def _recurring_templates(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     templates = lines.groupBy("template_id").agg(
         F.count_distinct("doc_id").alias("documents"), F.min("doc_id").alias("first_doc_id")
@@ -140,9 +170,8 @@ def _lines_in_busy_leaves(documents: DataFrame, rules: TemplateRules) -> DataFra
     line, line_key = F.col("line"), ["doc_id", "line_number"]
     lines = lines_of(documents).withColumn("line", _single_spaced(line))
     # Most lines end in a quiet leaf, so they get there without being split into all their tokens.
-    length = F.octet_length(line) - F.octet_length(F.replace(line, F.lit(" "))) + 1
     head = F.split(F.substring_index(line, " ", rules.leading_tokens), " ")
-    measured = lines.withColumns({"length": length, "head": head})
+    measured = lines.withColumns({"length": _token_count(line), "head": head})
     paths = measured.select(*lines.columns, F.explode(_leaves(rules)).alias("leaf"))
     sizes = paths.groupBy("leaf").count()
     busy = materialize(sizes.filter(F.col("count") >= rules.min_documents), "leaves")
@@ -161,6 +190,10 @@ def _single_spaced(line: Column) -> Column:
     return F.trim(F.when(is_unusual, F.regexp_replace(line, f"{BLANK}+", " ")).otherwise(line))
 
 
+def _token_count(single_spaced: Column) -> Column:
+    return F.octet_length(single_spaced) - F.octet_length(F.replace(single_spaced, F.lit(" "))) + 1
+
+
 def _leaves(rules: TemplateRules) -> Column:
     """The leaves that a line's ``length`` and ``head`` lead to: one for each level that takes the wildcard branch."""
     levels = range(rules.leading_tokens)

@@ -18,6 +18,7 @@ from tillworks.llm.vector_search import top_k_search
 
 SOURCE_WEIGHTS = (1, 2, 3)
 QUANTIZATION_STEPS = 256
+MIN_VERBATIM_TEXTS = 3
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,7 +85,10 @@ def packed_sequences(
     return pack_documents(documents, tokenizer_file, capacity=capacity, keep_ids=False)
 
 
-def texts_without_templates(spark: SparkSession, data_dir: str, min_documents: int = 10) -> DataFrame:
+def texts_without_templates(
+    spark: SparkSession, data_dir: str, min_documents: int = 10, min_verbatim_texts: int = MIN_VERBATIM_TEXTS
+) -> DataFrame:
     """Remove the lines whose template recurs across documents."""
-    cleaned = drop_template_lines(read_corpus_table(spark, data_dir, "documents"), TemplateRules(min_documents))
+    rules = TemplateRules(min_documents, min_verbatim_texts=min_verbatim_texts)
+    cleaned = drop_template_lines(read_corpus_table(spark, data_dir, "documents"), rules)
     return cleaned.select("doc_id", "text", "n_removed_lines")

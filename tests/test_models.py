@@ -9,7 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import assert_same_rows, rows_of, run_sql
-from tillworks.models import queries
+from tillworks.models import queries, recommendations
+from tillworks.operators.skew import TASK_ROWS_SETTING
 from tillworks.sources.schemas import ORDER_ITEMS, ORDERS, PRODUCTS, QUERY_LOG
 from tillworks.sources.tables import read_table, store_table
 
@@ -131,6 +132,22 @@ def test_suggestions_equal_scoring_every_product_for_every_customer(spark, data_
     assert_same_rows(suggestions, expected)
 
 
+@pytest.mark.parametrize("customers", [100, 400])
+def test_more_customers_are_ranked_in_more_tasks_and_not_in_larger_ones(
+    spark, tmp_path, settings, split_hot_keys, customers
+):
+    purchases = spark.range(2 * customers).selectExpr(
+        "id div 2 AS customer_id", "id % 31 AS product_id", "string(id % 31 % 3) AS category"
+    )
+    model_path = str(tmp_path / "model")
+    recommendations.fit(purchases, model_path)
+    with settings({TASK_ROWS_SETTING: 200}):
+        suggestions = rows_of(recommendations.suggest(purchases, model_path).withColumn("task", F.spark_partition_id()))
+    assert len(suggestions) == 10 * customers
+    assert max(Counter(row[-1] for row in suggestions).values()) <= 200
+    assert_same_rows([row[:-1] for row in suggestions], rows_of(recommendations.suggest(purchases, model_path)))
+
+
 def test_the_forecast_beats_the_mean_of_the_last_four_weeks(spark, data_dir):
     demand = Counter(dict(run_sql(data_dir, DEMAND).fetchall()))
     categories = {category for category, day in demand if day < date(2025, 5, 21)}

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, frame, rows_of
 from tillworks.operators.baskets import frequent_pairs
 from tillworks.operators.graphs import connected_groups, follow_chains
-from tillworks.operators.skew import hot_cuts, join_spread
+from tillworks.operators.skew import TASK_ROWS_SETTING, hot_cuts, join_spread
 from tillworks.operators.windows import exact_medians, ordered_window, with_serial_ids
 from tillworks.sources.tables import materialize
 
@@ -102,6 +102,33 @@ def test_no_task_gets_the_whole_hot_key(spark, lopsided, settings):
             assert largest_task_share(ranked, "place") < 1 / 4
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_bounded_join_equals_a_plain_join(spark, events, settings, split_hot_keys, how):
+    lookup = frame(spark, "key string, value int", [("hot", 1), ("hot", 2), ("cold 3", 3), (None, 4), ("unused", 5)])
+    with settings({TASK_ROWS_SETTING: 100}):
+        bounded = join_spread(events, lookup, ["key"], how, spread_by="id", bounded=True)
+    assert_same_rows(rows_of(bounded), rows_of(events.join(lookup, "key", how)))
+
+
+@pytest.mark.parametrize("keys", [["key"], ["id"], []])
+def test_a_bounded_window_equals_a_plain_window(events, settings, split_hot_keys, keys):
+    with settings({TASK_ROWS_SETTING: 100}):
+        bounded = ordered_window(events, keys, ["moment", "id"], rank="r", lags={"p": "amount"}, bounded=True)
+    ordered = Window.partitionBy(*keys).orderBy("moment", "id")
+    plain = events.select("*", F.rank().over(ordered), F.lag("amount").over(ordered))
+    assert_same_rows(rows_of(bounded), rows_of(plain))
+
+
+def test_bounded_tasks_stay_small_in_a_session_with_few_partitions(spark, lopsided, settings):
+    lookup = spark.range(600_000).select(F.col("id").alias("key"), F.col("id").alias("value"))
+    few_partitions = {"spark.sql.autoBroadcastJoinThreshold": -1, "spark.sql.shuffle.partitions": 2}
+    with settings({**few_partitions, TASK_ROWS_SETTING: 15_000}):
+        joined = join_spread(lopsided, lookup, ["key"], spread_by="id", bounded=True)
+        assert largest_task_share(joined, "value") < 1 / 8
+        ranked = ordered_window(lopsided, ["key"], ["id"], rank="place", bounded=True)
+        assert largest_task_share(ranked, "place") < 1 / 8
+
+
 def test_evenly_spread_keys_are_not_cut(lopsided):
     assert hot_cuts(lopsided, ["id"]) == []
 

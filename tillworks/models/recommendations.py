@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillworks.functions.dates import midnight
-from tillworks.operators.skew import join_spread
+from tillworks.operators.skew import in_bounded_tasks, join_spread
 from tillworks.operators.windows import ordered_window, top_per_group
 from tillworks.reports.lines import with_category, with_orders
 from tillworks.sources.tables import materialize, store
@@ -50,10 +50,11 @@ def fit(purchases: DataFrame, model_path: str) -> None:
 def suggest(purchases: DataFrame, model_path: str, count: int = 10) -> DataFrame:
     """Each customer's ``count`` best products that they have not bought, with ``position`` and ``score``."""
     shelves = purchases.sparkSession.read.parquet(model_path)
-    owned = join_spread(purchases, shelves, ["product_id"], spread_by="customer_id")
+    owned = join_spread(purchases, shelves, ["product_id"], spread_by="customer_id", bounded=True)
     owned = materialize(owned.select("customer_id", "shelf", "place"), "owned")
+    per_shelf = ["customer_id", "shelf"]
     sequenced = ordered_window(
-        owned, ["customer_id", "shelf"], ["place"], rank="nth", size="purchases", lags={"previous": "place"}
+        owned, per_shelf, ["place"], rank="nth", size="purchases", lags={"previous": "place"}, bounded=True
     )
 
     # The free places lie in the gap before each owned one and after the last. A place is among the first
@@ -64,12 +65,15 @@ def suggest(purchases: DataFrame, model_path: str, count: int = 10) -> DataFrame
     free = sequenced.withColumn("place", F.explode(F.concat(gap_before, after_last)))
 
     first_places = owned.withColumn("place", 1 + F.pmod(F.xxhash64("customer_id", "place"), count))
-    candidates = join_spread(free, shelves, ["shelf", "place"], spread_by="customer_id", like=first_places)
+    candidates = join_spread(
+        free, shelves, ["shelf", "place"], spread_by="customer_id", like=first_places, bounded=True
+    )
     score = F.col("purchases") * F.col("per_purchase") + F.col("base")
+    # A customer has at most ``count`` candidates per shelf, so one shuffle can serve both steps below.
+    per_customer = candidates.select("customer_id", "product_id", score.alias("score")).repartition("customer_id")
     scored = (
-        candidates.select("customer_id", "product_id", score.alias("score"))
-        # A customer has at most ``count`` candidates per shelf, so one shuffle can serve both steps below.
-        .repartition("customer_id")
+        # A customer has at most one more shelf than purchases, so the purchases stand in for the shelves.
+        in_bounded_tasks(per_customer, ["customer_id"], count * purchases.count())
         .groupBy("customer_id", "product_id")
         .agg(F.max("score").alias("score"))
     )

@@ -6,6 +6,7 @@ probe only decides which task handles a row. Every row is processed, and no resu
 """
 
 import json
+import math
 from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
@@ -19,6 +20,8 @@ SLICES_PER_PARTITION = 4
 MAX_SLICES_SETTING = "spark.tillworks.maxSlices"
 DEFAULT_MAX_SLICES = 8192
 PROBE_ROWS_PER_SLICE = 40
+TASK_ROWS_SETTING = "spark.tillworks.rowsPerTask"
+DEFAULT_TASK_ROWS = 500_000
 
 EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
 
@@ -41,9 +44,26 @@ def position(keys: Sequence[str], order_by: Sequence[Column] = ()) -> Column:
     return F.struct(key_hash(keys).alias("key"), *ordering)
 
 
-def hot_cuts(rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column] = ()) -> list[Cut]:
+def in_bounded_tasks(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Partition by ``keys`` into enough tasks that each gets a bounded share of about ``row_count`` rows.
+
+    Spark never exceeds the session's number of partitions, and merges them by their compressed size. Narrow
+    rows take many times that in a sort or a hash table. Rows that fit one task are left to Spark.
+    """
+    spark = rows.sparkSession
+    tasks = _task_count(spark, row_count)
+    if tasks < 2:
+        return rows
+    at_once = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    return rows.repartition(max(tasks, at_once), *keys)
+
+
+def hot_cuts(
+    rows: DataFrame, keys: Sequence[str], order_by: Sequence[Column] = (), row_count: int | None = None
+) -> list[Cut]:
     """Where to cut the keys that span more than a slice, in ascending order. Without keys, the table is one key."""
-    row_count = rows.count()
+    if row_count is None:
+        row_count = rows.count()
     slices = _slice_count(rows.sparkSession, row_count, whole_table=not keys)
     if slices < 2:
         return []
@@ -67,6 +87,7 @@ def join_spread(
     spread_by: str,
     like: DataFrame | None = None,
     cuts: Sequence[Cut] | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
     """Join ``rows``, in which a key may dominate, to a ``lookup`` with one or a few rows per key.
 
@@ -77,25 +98,44 @@ def join_spread(
 
     Finding the hot keys reads the key columns of ``rows`` twice more. If ``rows`` is costly, pass as
     ``like`` a cheap frame whose keys are spread similarly, or as ``cuts`` those that an earlier step has found.
+
+    With ``bounded``, a lookup that is not broadcast is counted too, and the join runs ``in_bounded_tasks``.
+    So do the steps that follow it up to the next shuffle. ``like`` must then also be of a similar size.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"A {how} join would repeat the unmatched lookup rows of a hot key.")
     if rows.select(*keys).dtypes != lookup.select(*keys).dtypes:
         raise ValueError(f"The keys {keys} must have the same types on both sides.")
     if _is_broadcast_by_spark(lookup):
-        cuts = []
-    elif cuts is None:
-        cuts = hot_cuts(rows if like is None else like, keys)
-    if not cuts:
         return rows.join(lookup, list(keys), how)
 
+    probed = rows if like is None else like
+    row_count = probed.count() if bounded else None
+    joined_rows = row_count + lookup.count() if bounded else 0
+    if cuts is None:
+        cuts = hot_cuts(probed, keys, row_count=row_count)
+    if not cuts:
+        return _join(rows, lookup, keys, how, joined_rows)
+
     cuts_per_key = Counter(cut.key_hash for cut in cuts)
     hashes = list(cuts_per_key)
     cuts_of = F.map_from_arrays(F.lit(hashes).cast("array<bigint>"), F.lit(list(cuts_per_key.values())))
     last_salt = F.when(key_hash(keys).isin(hashes), cuts_of[key_hash(keys)]).otherwise(0)
     dealt = rows.withColumn("_salt", F.pmod(F.hash(spread_by), last_salt + 1))
     repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
-    return dealt.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return _join(dealt, repeated, [*keys, "_salt"], how, joined_rows).drop("_salt")
+
+
+def _join(rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, row_count: int) -> DataFrame:
+    if _task_count(rows.sparkSession, row_count) > 1:
+        rows = in_bounded_tasks(rows, keys, row_count)
+        # A task's share of the lookup is now known to fit in memory, so neither side has to be sorted.
+        lookup = in_bounded_tasks(lookup, keys, row_count).hint("shuffle_hash")
+    return rows.join(lookup, list(keys), how)
+
+
+def _task_count(spark: SparkSession, row_count: int) -> int:
+    return math.ceil(row_count / int(spark.conf.get(TASK_ROWS_SETTING, str(DEFAULT_TASK_ROWS))))
 
 
 def _slice_count(spark: SparkSession, row_count: int, *, whole_table: bool) -> int:
@@ -105,7 +145,7 @@ def _slice_count(spark: SparkSession, row_count: int, *, whole_table: bool) -> i
         # Even a modest table is cut, so that a trial on a sample runs the same plan as the full job.
         worthwhile = max(worthwhile, min(partitions, row_count // PROBE_ROWS_PER_SLICE))
     most = int(spark.conf.get(MAX_SLICES_SETTING, str(DEFAULT_MAX_SLICES)))
-    return min(worthwhile, partitions * SLICES_PER_PARTITION, most)
+    return min(worthwhile, max(partitions * SLICES_PER_PARTITION, _task_count(spark, row_count)), most)
 
 
 def _is_broadcast_by_spark(lookup: DataFrame) -> bool:

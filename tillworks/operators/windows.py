@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillworks.operators.skew import EXACT_JSON, Cut, hot_cuts, join_spread, key_hash, position
+from tillworks.operators.skew import EXACT_JSON, Cut, hot_cuts, in_bounded_tasks, join_spread, key_hash, position
 
 
 def ordered_window(
@@ -25,6 +25,7 @@ def ordered_window(
     spread_ties_by: str | None = None,
     like: DataFrame | None = None,
     cuts: Sequence[Cut] | None = None,
+    bounded: bool = False,
 ) -> DataFrame:
     """Add window columns over each group of ``keys`` in ascending ``order_by``, nulls first.
 
@@ -36,16 +37,26 @@ def ordered_window(
         spread_ties_by: a column that differs among tied rows. With it, a huge tie is split as well.
         like: a cheap frame with similar keys and order, to choose the slices from if ``rows`` is costly.
         cuts: the ``hot_cuts`` of these keys and this order, if the caller has them already.
+        bounded: whether to sort ``in_bounded_tasks``. ``like`` must then also be of a similar size.
     """
     order = [F.col(column) if isinstance(column, str) else column for column in order_by]
     window = _SlicedWindow(keys, order, sums or {}, lags or {})
+    probed = rows if like is None else like
+    row_count = probed.count() if bounded else None
+
+    def within(part: DataFrame, *subdivisions: str) -> DataFrame:
+        dealt = in_bounded_tasks(part, [*keys, *subdivisions], row_count) if bounded else part
+        return window.within(dealt, *subdivisions)
+
     if cuts is None:
-        cuts = hot_cuts(rows if like is None else like, keys, order)
+        cuts = hot_cuts(probed, keys, order, row_count)
     if cuts:
         sliced = window.with_slices(rows, cuts, spread_ties_by)
-        windowed = window.corrected(window.within(sliced, "_slice", "_salt"), window.carried_over(sliced))
+        # Spark drops a constant salt from a window's keys, and would shuffle rows that were dealt by it again.
+        subdivisions = ["_slice", "_salt"] if spread_ties_by else ["_slice"]
+        windowed = window.corrected(within(sliced, *subdivisions), window.carried_over(sliced))
     else:
-        windowed = window.within(rows)
+        windowed = within(rows)
     counts = [F.col(column).alias(name) for column, name in (("_rank", rank), ("_size", size)) if name]
     return windowed.select(*rows.columns, *counts, *window.sums, *window.lags)
 

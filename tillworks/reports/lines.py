@@ -9,7 +9,7 @@ from tillworks.operators.skew import join_spread
 def with_orders(lines: DataFrame, orders: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """The lines of the given orders, with the order's ``customer_id`` and ``order_date``."""
     heads = orders.select("order_id", "customer_id", "order_date")
-    return join_spread(lines, heads, ["order_id"], spread_by="order_item_id", like=like)
+    return join_spread(lines, heads, ["order_id"], spread_by="order_item_id", like=like, bounded=True)
 
 
 def within_ids_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
@@ -23,4 +23,5 @@ def within_ids_of(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
 def with_category(lines: DataFrame, products: DataFrame) -> DataFrame:
     """The lines of the given products, with the product's ``category``."""
-    return join_spread(lines, products.select("product_id", "category"), ["product_id"], spread_by="order_item_id")
+    categories = products.select("product_id", "category")
+    return join_spread(lines, categories, ["product_id"], spread_by="order_item_id", bounded=True)

@@ -4,10 +4,13 @@ import re
 
 import pytest
 
+from tests.support import frame
 from tillworks.health.queries import table_bloat
 from tillworks.operators import skew
 from tillworks.plans.queries import sql_repeat_customer_activity
 from tillworks.reports import queries as reports
+from tillworks.reports.sales import category_sales_rollup
+from tillworks.sources.schemas import ORDER_ITEMS, ORDERS, PRODUCTS
 
 
 def plan_of(result, capsys) -> str:
@@ -15,6 +18,17 @@ def plan_of(result, capsys) -> str:
     return capsys.readouterr().out
 
 
+def most_rows_made(step) -> int:
+    """The most rows that this step of an executed plan, or any step below it, put out."""
+    if step.nodeName() == "AdaptiveSparkPlan":
+        return most_rows_made(step.executedPlan())
+    if step.nodeName().endswith("QueryStage"):
+        return most_rows_made(step.plan())
+    made, inputs = step.metrics().get("numOutputRows"), step.children()
+    below = (most_rows_made(inputs.apply(index)) for index in range(inputs.size()))
+    return max([made.get().value() if made.isDefined() else 0, *below])
+
+
 def test_the_customer_report_filters_in_the_scan_and_reads_only_what_it_needs(spark, shop_dir, capsys):
     plan = plan_of(reports.customer_report(spark, shop_dir), capsys)
     assert "EqualTo(status,completed)" in plan and "GreaterThan(order_date,2025-03-20T00:00)" in plan
@@ -65,3 +79,12 @@ def test_the_order_view_computes_only_the_figures_that_are_read(spark, shop_dir,
 
 def test_order_patterns_do_not_multiply_the_orders(spark, shop_dir, capsys):
     assert "Expand" not in plan_of(reports.customer_order_patterns(spark, shop_dir), capsys)
+
+
+def test_the_rollup_does_not_repeat_the_orders_for_each_level(spark):
+    products = frame(spark, PRODUCTS, [(1, "Kite", "Toys")])
+    lines = frame(spark, ORDER_ITEMS, [(number, number, 1, 1, "2.00", "0") for number in range(200)])
+    orders = frame(spark, ORDERS, [(number, number, "2024-03-01 10:00:00", "completed") for number in range(200)])
+    rollup = category_sales_rollup(products, lines, orders)
+    assert [(row.order_count, row.unique_customers) for row in rollup.collect()] == [(200, 200)] * 3
+    assert most_rows_made(rollup._jdf.queryExecution().executedPlan()) == 200

@@ -6,10 +6,11 @@ from decimal import Decimal
 import pytest
 
 from tests.support import assert_same_rows, at, frame, rows_of
+from tillworks.operators.skew import TASK_ROWS_SETTING
 from tillworks.reports import customers as customer_reports
 from tillworks.reports.orders import above_average_orders, order_analysis
 from tillworks.reports.products import top_products
-from tillworks.reports.sales import daily_revenue_trend, monthly_revenue
+from tillworks.reports.sales import category_sales_rollup, daily_revenue_trend, monthly_revenue
 from tillworks.sources.schemas import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS
 
 RUN_DATE = date(2024, 3, 31)
@@ -124,3 +125,26 @@ def test_trailing_window_has_the_length_asked_for(orders):
         (1, Decimal("540.01"), 2),
         (0, Decimal("40.00"), 1),
     ]
+
+
+def test_the_rollup_counts_each_order_and_buyer_once_per_level(spark, settings, split_hot_keys):
+    march, april = at("2024-03-01"), at("2024-04-01")
+    products = frame(spark, PRODUCTS, [(1, "Kite", "Toys"), (2, "Ball", "Toys"), (3, "Box", None)])
+    heads = [(1, 7, march), (2, 7, march), (3, 7, april), (4, 8, None), (5, None, april)]
+    orders = frame(spark, ORDERS, [(*head, "completed") for head in heads])
+    sold = [(1, 1), (1, 2), (1, 3), (2, 1), (3, 2), (4, 1), (4, 3), (5, 3)]
+    lines = frame(spark, ORDER_ITEMS, [(number, *line, 1, "0.01", "50") for number, line in enumerate(sold)])
+    with settings({TASK_ROWS_SETTING: 2}):
+        rollup = category_sales_rollup(products, lines, orders)
+    expected = [
+        ("total", None, None, 8, Decimal("0.04"), 5, 2),
+        ("category", "Toys", None, 5, Decimal("0.03"), 4, 2),
+        ("category", None, None, 3, Decimal("0.02"), 3, 2),
+        ("month", "Toys", march, 3, Decimal("0.02"), 2, 1),
+        ("month", "Toys", april, 1, Decimal("0.01"), 1, 1),
+        ("month", "Toys", None, 1, Decimal("0.01"), 1, 1),
+        ("month", None, march, 1, Decimal("0.01"), 1, 1),
+        ("month", None, april, 1, Decimal("0.01"), 1, 0),
+        ("month", None, None, 1, Decimal("0.01"), 1, 1),
+    ]
+    assert_same_rows(rows_of(rollup), expected)

@@ -90,7 +90,8 @@ def category_sales_rollup(products: DataFrame, order_items: DataFrame, orders: D
     """Units, net revenue, orders and buyers of completed orders per category and month, per category, and in all.
 
     Lines are first reduced to one row per order and category. Orders can then be counted as rows, taking
-    each order's first row for the total, which leaves only the buyers to be counted as distinct values.
+    each order's first row for the total. Buyers are counted likewise, from one row per customer, category and
+    month. Every figure is then a sum, so only the monthly sums, not the orders, are repeated for each level.
     """
     completed = orders.filter(F.col("status") == COMPLETED)
     per_order = (
@@ -99,9 +100,35 @@ def category_sales_rollup(products: DataFrame, order_items: DataFrame, orders: D
         .agg(F.sum("quantity").alias("units"), F.sum(line_value()).alias("value"))
         .withColumn("nth_category", F.row_number().over(Window.partitionBy("order_id").orderBy("category")))
     )
+    by_category = Window.partitionBy("customer_id").orderBy("category")
+    per_buyer = (
+        per_order.groupBy("customer_id", "category", "month")
+        .agg(
+            F.sum("units").alias("units"),
+            F.sum("value").alias("value"),
+            F.count("*").alias("orders"),
+            F.count_if(F.col("nth_category") == 1).alias("orders_in_total"),
+        )
+        .withColumns({"nth": F.row_number().over(by_category), "category_start": F.rank().over(by_category)})
+    )
+    buyer, nth = F.col("customer_id"), F.col("nth")
+    per_month = per_buyer.groupBy("category", "month").agg(
+        *(F.sum(name).alias(name) for name in ("units", "value", "orders", "orders_in_total")),
+        F.count(buyer).alias("buyers"),
+        F.count(F.when(nth == F.col("category_start"), buyer)).alias("buyers_in_category"),
+        F.count(F.when(nth == 1, buyer)).alias("buyers_in_total"),
+    )
+    counts_by_level = (
+        F.struct(F.lit(name).alias("level"), F.col(order_count).alias("orders"), F.col(buyer_count).alias("buyers"))
+        for name, order_count, buyer_count in (
+            ("total", "orders_in_total", "buyers_in_total"),
+            ("category", "orders", "buyers_in_category"),
+            ("month", "orders", "buyers"),
+        )
+    )
     level = F.col("level")
     return (
-        per_order.withColumn("level", F.explode(F.lit(["total", "category", "month"])))
+        per_month.select("category", "month", "units", "value", F.inline(F.array(*counts_by_level)))
         .groupBy(
             level,
             F.when(level != "total", F.col("category")).alias("category"),
@@ -110,7 +137,7 @@ def category_sales_rollup(products: DataFrame, order_items: DataFrame, orders: D
         .agg(
             F.sum("units").alias("units"),
             total_in_cents("value").alias("revenue"),
-            F.count_if((level != "total") | (F.col("nth_category") == 1)).alias("order_count"),
-            F.count_distinct("customer_id").alias("unique_customers"),
+            F.zeroifnull(F.sum("orders")).alias("order_count"),
+            F.zeroifnull(F.sum("buyers")).alias("unique_customers"),
         )
     )

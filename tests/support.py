@@ -2,6 +2,7 @@
 
 import math
 import re
+import uuid
 from collections.abc import Callable, Iterable, Mapping
 from datetime import date, datetime
 from pathlib import Path
@@ -79,6 +80,22 @@ def assert_scalable(rows: DataFrame) -> None:
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """The number of rows that Spark's tasks read from storage while ``action`` runs."""
+    context, tracker = spark.sparkContext._jsc.sc(), spark.sparkContext.statusTracker()
+    tag = uuid.uuid4().hex
+    spark.sparkContext.addJobTag(tag)
+    try:
+        action()
+    finally:
+        spark.sparkContext.removeJobTag(tag)
+    context.listenerBus().waitUntilEmpty()
+    jobs = context.statusTracker().getJobIdsForTag(tag)
+    stages = {stage for job in jobs for stage in tracker.getJobInfo(job).stageIds}
+    assert stages
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:
     return [tuple(row) for row in (result.select(*columns) if columns else result).collect()]
 

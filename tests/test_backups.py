@@ -4,10 +4,11 @@ from pathlib import Path
 
 import pytest
 
-from tests.support import assert_same_rows, frame, rows_of, write_folder
+from tests.support import assert_same_rows, frame, rows_of, rows_read, write_folder
 from tillworks.plans import backups
 from tillworks.sources.dumps import DumpError, dump_table, read_dump
 from tillworks.sources.schemas import ORDER_ITEMS, PRODUCTS
+from tillworks.sources.tables import read_table
 
 PRODUCT_LINE = b"1\tPen\t\\N\t1.50\t\\N\t\\N\t\\N\t2025-01-02 03:04:05.000000\t\\N\n"
 
@@ -50,6 +51,8 @@ def test_a_line_that_does_not_fit_is_refused(spark, tmp_path, good, bad):
     (tmp_path / "products" / "bad.txt").write_bytes(PRODUCT_LINE.replace(good, bad))
     with pytest.raises(DumpError, match="products"):
         read_dump(spark, str(tmp_path), PRODUCTS)
+    with pytest.raises(DumpError, match="products"):
+        read_dump(spark, str(tmp_path), PRODUCTS, staging_dir=str(tmp_path / "staged"))
 
 
 def test_a_restore_writes_nothing_from_a_damaged_dump_and_shows_a_changed_value(spark, tmp_path):
@@ -66,3 +69,22 @@ def test_a_restore_writes_nothing_from_a_damaged_dump_and_shows_a_changed_value(
     backups.restore_database(spark, dump, restored)
     compared = backups.compare_restored(spark, source, dump, restored).filter("differing_rows > 0")
     assert rows_of(compared, "table_name", "row_count", "differing_rows") == [("order_items", 2, 2)]
+
+
+def test_a_new_restore_parses_each_line_once_and_an_older_one_is_replaced_only_by_a_sound_dump(spark, tmp_path):
+    products = [(number // 2, "", None, 0) for number in range(1000)]
+    source = write_folder(tmp_path / "source", {PRODUCTS: products})
+    dump, restored = str(tmp_path / "dump"), str(tmp_path / "new" / "restored")
+    backups.dump_database(spark, source, dump)
+    assert rows_read(spark, lambda: backups.restore_database(spark, dump, restored)) < 1.5 * len(products)
+
+    # A deliberately damaged dump, made up for the test.
+    (file,) = Path(dump).glob("products/*.txt")
+    file.write_bytes(PRODUCT_LINE[:-1])
+    with pytest.raises(DumpError, match="whole line"):
+        backups.restore_database(spark, dump, restored)
+    assert_same_rows(rows_of(read_table(spark, restored, PRODUCTS)), rows_of(read_table(spark, source, PRODUCTS)))
+
+    file.write_bytes(PRODUCT_LINE)
+    assert backups.restore_database(spark, dump, restored)[PRODUCTS] == len(PRODUCT_LINE)
+    assert rows_of(read_table(spark, restored, PRODUCTS), "product_name") == [("Pen",)]

@@ -1,11 +1,14 @@
 """Dumping the shop database as text, restoring it, and proving that the round trip changed nothing."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.operators.concurrency import for_each
 from tillworks.operators.frames import union_all
 from tillworks.sources.dumps import dump_bytes, dump_table, read_dump
+from tillworks.sources.folders import can_move, scratch_folder, try_move
 from tillworks.sources.schemas import AUDIT_LOG, SHOP_TABLES, Table
 from tillworks.sources.tables import read_table, store_table
 
@@ -17,14 +20,31 @@ def dump_database(spark: SparkSession, data_dir: str, dump_dir: str) -> None:
     for_each(DUMPED_TABLES, lambda table: dump_table(read_table(spark, data_dir, table), dump_dir, table))
 
 
-def restore_database(spark: SparkSession, dump_dir: str, data_dir: str) -> None:
-    """Write the tables of a dump with their declared types. If any line does not fit, nothing is written."""
-    dumped = for_each(DUMPED_TABLES, lambda table: read_dump(spark, dump_dir, table))
-    for_each(DUMPED_TABLES, lambda table: store_table(dumped[table], data_dir, table))
+def restore_database(spark: SparkSession, dump_dir: str, data_dir: str) -> dict[Table, int]:
+    """Write the tables of a dump with their declared types, and return the size of each one's dump.
+
+    If any line does not fit, nothing is written to ``data_dir``. A new folder is filled in scratch space while the
+    lines are checked, and then moved into place. Where it cannot be moved, the dump is checked first and read again.
+    """
+    sizes = _dump_sizes(spark, dump_dir)
+    scratch = f"{scratch_folder(spark, 'restore')}/tables"
+    staging_dir = scratch if can_move(spark, scratch, data_dir) else None
+    dumped = for_each(
+        DUMPED_TABLES, lambda table: read_dump(spark, dump_dir, table, staging_dir=staging_dir, size=sizes[table])
+    )
+    if not (staging_dir and try_move(spark, staging_dir, data_dir)):
+        for_each(DUMPED_TABLES, lambda table: store_table(dumped[table], data_dir, table))
+    return sizes
+
 
+def compare_restored(
+    spark: SparkSession, source_dir: str, dump_dir: str, restored_dir: str, sizes: Mapping[Table, int] | None = None
+) -> DataFrame:
+    """Per table: the size of its dump, figures of the restored table, and the rows that only one side has.
 
-def compare_restored(spark: SparkSession, source_dir: str, dump_dir: str, restored_dir: str) -> DataFrame:
-    """Per table: the size of its dump, figures of the restored table, and the rows that only one side has."""
+    With the ``sizes`` that ``restore_database`` has returned, the dump is not measured again.
+    """
+    sizes = sizes or _dump_sizes(spark, dump_dir)
 
     def compare(table: Table) -> DataFrame:
         sides = union_all(
@@ -45,9 +65,13 @@ def compare_restored(spark: SparkSession, source_dir: str, dump_dir: str, restor
             .agg(F.count_if(~F.col("is_restored")).alias("originals"), F.count_if("is_restored").alias("restored"))
             .agg(
                 F.lit(table.name).alias("table_name"),
-                F.lit(dump_bytes(spark, dump_dir, table)).cast("bigint").alias("dump_bytes"),
+                F.lit(sizes[table]).cast("bigint").alias("dump_bytes"),
                 *(F.zeroifnull(F.sum(figure)).alias(name) for name, figure in figures.items()),
             )
         )
 
     return union_all(for_each(DUMPED_TABLES, compare).values())
+
+
+def _dump_sizes(spark: SparkSession, dump_dir: str) -> dict[Table, int]:
+    return for_each(DUMPED_TABLES, lambda table: dump_bytes(spark, dump_dir, table))

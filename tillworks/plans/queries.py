@@ -86,8 +86,8 @@ def dump_and_restore_database(spark: SparkSession, data_dir: str, output_dir: st
     folder = output_folder(spark, data_dir, output_dir)
     dump_dir, restored_dir = f"{folder}/dump", output_folder(spark, data_dir, f"{folder}/restored")
     backups.dump_database(spark, data_dir, dump_dir)
-    backups.restore_database(spark, dump_dir, restored_dir)
-    return backups.compare_restored(spark, data_dir, dump_dir, restored_dir)
+    sizes = backups.restore_database(spark, dump_dir, restored_dir)
+    return backups.compare_restored(spark, data_dir, dump_dir, restored_dir, sizes)
 
 
 def run_report_workload(

@@ -4,12 +4,12 @@ A row is one line. Null is ``\\N``, and in text a backslash, tab, line feed or c
 backslash. Timestamps have six decimals and no zone. Spark's CSV source cannot write or read exactly this.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.sources.folders import data_files
 from tillworks.sources.schemas import TIMESTAMP, Field, Table
-from tillworks.sources.tables import WRITE_OPTIONS, conform
+from tillworks.sources.tables import WRITE_OPTIONS, conform, store_table
 
 NULL = r"\N"
 BACKSLASH = "\\"
@@ -31,9 +31,16 @@ def dump_bytes(spark: SparkSession, folder: str, table: Table) -> int:
     return data_files(spark, _path(folder, table)).agg(F.zeroifnull(F.sum("length"))).first()[0]
 
 
-def read_dump(spark: SparkSession, folder: str, table: Table) -> DataFrame:
+def read_dump(
+    spark: SparkSession, folder: str, table: Table, *, staging_dir: str | None = None, size: int | None = None
+) -> DataFrame:
     """The rows of a dump, with the table's declared types.
 
+    Args:
+        staging_dir: a data folder to store the rows in while they are checked, so that the text is parsed only once.
+            If the dump is refused, what was stored there must not be used.
+        size: the table's ``dump_bytes``, if the caller has them already.
+
     Raises:
         DumpError: if a line lacks a required value or is not what ``dump_table`` would write for the values that
             can be read from it, or if a file was cut off inside a line.
@@ -45,13 +52,22 @@ def read_dump(spark: SparkSession, folder: str, table: Table) -> DataFrame:
     fits = F.col("value") == _line(table)
     for field in table.fields:
         fits = fits & F.col(field.name).isNotNull() if field.required else fits
-    misfits, line_bytes = rows.agg(F.count_if(~fits), F.zeroifnull(F.sum(F.octet_length("value") + 1))).first()
+    judged = rows.withColumns({"fits": fits, "line_bytes": F.octet_length("value") + 1}).drop("value")
+    totals = F.count_if(~F.col("fits")).alias("misfits"), F.zeroifnull(F.sum("line_bytes")).alias("line_bytes")
+    if staging_dir:
+        seen = Observation()
+        parsed = store_table(judged.observe(seen, *totals), staging_dir, table)
+        misfits, line_bytes = seen.get["misfits"], seen.get["line_bytes"]
+    else:
+        parsed = rows.drop("value")
+        misfits, line_bytes = judged.agg(*totals).first()
+
     if misfits:
         example = rows.filter(~fits).select(F.left("value", F.lit(200))).first()[0]
         raise DumpError(f"{misfits} lines do not fit {table.name}, such as {example!r}.")
-    if line_bytes != dump_bytes(spark, folder, table):
+    if line_bytes != (dump_bytes(spark, folder, table) if size is None else size):
         raise DumpError(f"A file of {table.name} does not end with a whole line.")
-    return rows.drop("value")
+    return parsed
 
 
 def _path(folder: str, table: Table) -> str:

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from urllib.parse import unquote, urlsplit
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +62,27 @@ def is_folder(spark: SparkSession, path: str) -> bool:
     return file_system.isDirectory(location)
 
 
+def can_move(spark: SparkSession, folder: str, target: str) -> bool:
+    """Whether nothing is at ``target`` yet and it is on the same file system as ``folder``."""
+    file_system, location = _locate(spark, target)
+    return file_system.getUri().equals(_locate(spark, folder)[0].getUri()) and not file_system.exists(location)
+
+
+def try_move(spark: SparkSession, folder: str, target: str) -> bool:
+    """Rename a folder that this run has written, and say whether that worked. Nothing is ever replaced."""
+    if not can_move(spark, folder, target):
+        return False
+    file_system, location = _locate(spark, _qualified(spark, target))
+    file_system.mkdirs(location.getParent())
+    try:
+        return file_system.rename(_locate(spark, folder)[1], location)
+    except Py4JJavaError:
+        # A rename between mount points or encryption zones is refused before anything has moved.
+        if file_system.exists(location):
+            raise
+        return False
+
+
 def stored_bytes(spark: SparkSession, folder: str) -> int:
     """The size of all files in and below ``folder``."""
     file_system, location = _locate(spark, folder)

@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, rows_read
 from tillworks.functions.dates import midnight
 from tillworks.plans.shop_versions import (
     ShopVersions,
@@ -11,6 +11,7 @@ from tillworks.plans.shop_versions import (
     purge_customer_copies,
     purge_noted_orders,
 )
+from tillworks.sources.counters import read_counters
 from tillworks.sources.schemas import CUSTOMERS, ORDERS
 from tillworks.sources.tables import read_table
 
@@ -42,3 +43,23 @@ def test_ids_move_on_across_purges_stops_and_repeated_jobs(spark, tmp_path):
         ("orders", 11, 5, 9, True),
     ]
     assert sorted(rows_of(read_table(spark, shop().data_dir(5), ORDERS), "order_id")) == [(9,), (11,)]
+
+
+def test_issued_ids_are_counted_without_being_read_back(spark, tmp_path):
+    shop = ShopVersions(spark, str(tmp_path / "shop"))
+    shop.create(frame(spark, CUSTOMERS, []), frame(spark, ORDERS, [(number, 1) for number in range(60)]))
+    copy, orders = copy_orders(midnight()), read_table(spark, shop.data_dir(0), ORDERS)
+
+    by_change = rows_read(spark, lambda: copy(orders, 60, str(tmp_path / "alone")))
+    by_job = rows_read(spark, lambda: shop.run(1, customers=purge_customer_copies, orders=copy))
+    assert by_job - by_change < 1.5 * 60
+
+
+def test_repeated_ids_null_values_and_refused_copies_move_the_counters_by_the_rows_added(spark, tmp_path):
+    shop = ShopVersions(spark, str(tmp_path))
+    shop.create(frame(spark, CUSTOMERS, [(4, None, None)]), frame(spark, ORDERS, [(None,), (-3,), (-3,)]))
+    shop.run(1, customers=copy_customers(midnight()), orders=copy_orders(midnight()))
+
+    assert read_counters(spark, shop.data_dir(1)) == {CUSTOMERS: 5, ORDERS: 1}
+    issued = rows_of(shop.issued_ids(), "new_id", "source_id", "still_stored")
+    assert sorted(issued) == [(-2, None, True)] + 4 * [(-1, -3, True)]

@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillworks.changes.copies import COPY_NOTE, load_customer_copies, order_copies, without_customer_copies
@@ -56,7 +56,9 @@ class ShopVersions:
                 issued = self.spark.createDataFrame([], ISSUED_IDS_SCHEMA)
             else:
                 issued = added.select(F.col(table.key).alias("new_id"), F.lit(job).alias("job"), "source_id")
-            counters[table] += store(issued, f"{after}/issued_{table.name}").count()
+            written = Observation()
+            store(issued.observe(written, F.count("*").alias("ids")), f"{after}/issued_{table.name}")
+            counters[table] += written.get["ids"]
         store_counters(self.spark, after, counters)
 
     def jobs(self) -> list[int]:

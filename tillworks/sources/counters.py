@@ -10,6 +10,8 @@ from tillworks.sources.folders import is_complete
 from tillworks.sources.schemas import SHOP_TABLES, Table
 from tillworks.sources.tables import store
 
+COUNTERS_SCHEMA = "table_name string, next_id bigint"
+
 
 def has_counters(spark: SparkSession, folder: str) -> bool:
     """Whether counters were completely written to ``folder``."""
@@ -18,7 +20,7 @@ def has_counters(spark: SparkSession, folder: str) -> bool:
 
 def read_counters(spark: SparkSession, folder: str) -> dict[Table, int]:
     """The next id of each table that has a counter."""
-    by_name = dict(spark.read.parquet(_path(folder)).collect())
+    by_name = dict(spark.read.schema(COUNTERS_SCHEMA).parquet(_path(folder)).collect())
     return {table: by_name[table.name] for table in SHOP_TABLES if table.name in by_name}
 
 
